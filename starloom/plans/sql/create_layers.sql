@@ -1,0 +1 @@
+SELECT unnest(['bronze', 'silver', 'gold']) AS layer, count(*) AS row_count FROM crm_cust_info

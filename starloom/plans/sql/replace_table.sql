@@ -1,0 +1,5 @@
+SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+       coalesce(sum(length(cell)), 0)::BIGINT AS char_count
+FROM bronze_cells
+WHERE table_name = 'crm_prd_info'
+GROUP BY ALL
