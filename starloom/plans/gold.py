@@ -8,6 +8,8 @@ multiplies rows. Surrogate keys follow from the rows alone, so every read of unc
 but they shift when the tables change: use the dimensions and the fact of one moment together.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +125,23 @@ def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame, *fur
     )
 
 
+def weighted_fact(
+    sales: DataFrame, silver: Layer, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The star for reports, which need its attributes and multiplicities but not its surrogate keys.
+
+    Cleansed sales lines get ``customer_id`` and ``product_number``, null without a match, and the named columns of
+    each dimension. A row stands for ``copies`` fact rows.
+    """
+    spark = sales.sparkSession
+    products = product_members(spark, silver).groupBy("product_number", *product_columns)
+    customers = customer_members(spark, silver).groupBy("customer_id", *customer_columns)
+    lines = lookup(sales, products.agg(F.sum("copies").alias("_products")), {"sls_prd_key": "product_number"})
+    lines = lookup(lines, customers.agg(F.sum("copies").alias("_customers")), {"sls_cust_id": "customer_id"})
+    copies = F.coalesce("_products", F.lit(1)) * F.coalesce("_customers", F.lit(1))
+    return lines.withColumn("copies", copies).drop("_products", "_customers")
+
+
 def publish_star(warehouse: Warehouse, sales_table: str = SALES) -> None:
     """Create or replace the three gold views. They show later changes to silver without being published again."""
     names = {table: warehouse.silver(table).name for table in SILVER}

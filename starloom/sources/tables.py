@@ -3,8 +3,9 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,9 @@ from starloom.operators.joins import lookup
 from starloom.session import setting
 from starloom.sources.folders import Folder, OwnFolder
 
+# Whether an overwrite spares the partitions that get no rows is a setting of the session, which threads share.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_MODE_LOCK = Lock()
 
 # Notes in a staging folder: the partitions left without rows, "all rows are staged" and "nothing is left to do".
 _EMPTIED, _READY, _SETTLED = "emptied.json", "ready", "settled"
@@ -95,19 +98,15 @@ class Table:
         """
         for staging in self._unsettled():
             staging.write_note(_SETTLED)
-        if not self.partition_by:
-            return self._insert(rows, overwrite=True)
-        with setting(rows.sparkSession, _OVERWRITE_MODE, "static"):
-            return self._insert(rows, overwrite=True)
+        return self._overwrite(rows, "static")
 
     def replace_partition(self, rows: DataFrame, value: str | None) -> None:
         """Replace one partition, named by its value as text. ``rows`` need not have the partition column."""
-        with setting(rows.sparkSession, _OVERWRITE_MODE, "static"):
-            rows.sparkSession.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = :value) SELECT * FROM {{rows}}",
-                args={"value": value},
-                rows=rows.select(*self.schema.names[:-1]),
-            )
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = :value) SELECT * FROM {{rows}}",
+            args={"value": value},
+            rows=rows.select(*self.schema.names[:-1]),
+        )
 
     def read_for_update(self) -> DataFrame:
         """Finish a :meth:`rewrite` that was stopped midway, then read."""
@@ -140,25 +139,23 @@ class Table:
 
         Only partitions that gain or lose a row are rewritten. ``rows`` is read several times.
         """
+        self.rewrite(*self.prepare_merge(rows, keys))
+
+    def prepare_merge(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str | None]]:
+        """What :meth:`merge` passes to :meth:`rewrite`: the new rows of the touched partitions, and their names."""
         stored, replaced = self.read_for_update(), rows.select(*keys).distinct()
         partitions = []
         if self.partition_by:
-            partitions = self.partitions_touched(rows, keys)
-            stored = self.in_partitions(stored, partitions)
-        kept = lookup(stored, replaced, keys, "anti")
-        self.rewrite(kept.unionByName(rows.select(*self.schema.names)), partitions)
-
-    def partitions_touched(self, rows: DataFrame, keys: Sequence[str]) -> list[str | None]:
-        """The partitions, as text, that hold one of the keys of ``rows`` or would get one of the rows."""
-        losing = lookup(self.read(), rows.select(*keys).distinct(), keys, "semi").select(self.partition_by)
-        touched = losing.union(rows.select(self.partition_by)).distinct()
-        return [value for (value,) in touched.select(F.col(self.partition_by).cast("string")).collect()]
-
-    def in_partitions(self, rows: DataFrame, partitions: Sequence[str | None]) -> DataFrame:
-        """Those of ``rows`` that fall in the partitions named as text; other partitions are not read."""
-        partition = F.col(self.partition_by).cast("string")
-        listed = partition.isin([value for value in partitions if value is not None])
-        return rows.where(listed | partition.isNull() if None in partitions else listed)
+            losing = lookup(stored, replaced, keys, "semi").select(self.partition_by)
+            touched = losing.union(rows.select(self.partition_by)).distinct()
+            partitions = [value for (value,) in touched.select(F.col(self.partition_by).cast("string")).collect()]
+            stored = stored.where(self.in_partitions(partitions))
+        return lookup(stored, replaced, keys, "anti").unionByName(rows.select(*self.schema.names)), partitions
+
+    def in_partitions(self, partitions: Sequence[str | None]) -> Column:
+        """Whether a row falls in one of the partitions named as text; never null."""
+        listed = F.col(self.partition_by).cast("string").isin([value for value in partitions if value is not None])
+        return F.coalesce(listed, F.lit(None in partitions))
 
     @property
     def _staging_root(self) -> str:
@@ -171,11 +168,16 @@ class Table:
 
     def _apply(self, staging: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{staging.uri}/rows")
-        with setting(self.spark, _OVERWRITE_MODE, "dynamic"):
-            self._insert(rows, overwrite=True)
+        self._overwrite(rows, "dynamic")
         for value in json.loads(staging.read_note(_EMPTIED)):
             self.replace_partition(self._no_rows(), value)
 
+    def _overwrite(self, rows: DataFrame, mode: str) -> int:
+        if not self.partition_by:
+            return self._insert(rows, overwrite=True)
+        with _OVERWRITE_MODE_LOCK, setting(rows.sparkSession, _OVERWRITE_MODE, mode):
+            return self._insert(rows, overwrite=True)
+
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> int:
         rows = rows.select(*self.schema.names)
         if self.partition_by:

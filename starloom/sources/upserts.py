@@ -1,0 +1,49 @@
+"""Tables that a stream upserts into."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from starloom.operators.joins import lookup
+from starloom.sources.warehouse import Warehouse
+
+
+class UpsertTable:
+    """A table with one row per key, stored as the rows that each micro-batch changed.
+
+    An upsert writes only its own rows, into the partition of its batch, so its cost does not grow with the table and
+    a replayed batch simply overwrites itself. A view under the table's name shows the latest row of each key.
+    """
+
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType, keys: Sequence[str]) -> None:
+        columns = StructType([*schema, StructField("batch_id", LongType())])
+        self._log = warehouse.table(layer, f"{name}_changes", columns, partition_by="batch_id")
+        latest = [column if column in keys else f"max_by({column}, batch_id) AS {column}" for column in schema.names]
+        self._latest_sql = f"SELECT {', '.join(latest)} FROM {{changes}} GROUP BY {', '.join(keys)}"
+        warehouse.publish_view(layer, name, self._latest_sql.format(changes=self._log.name))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new state of some keys, one row each."""
+        self._log.replace_partition(rows.hint("rebalance"), str(batch_id))
+
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has upserted."""
+        return self._log.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def read(self, *, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The table, or its rows with the key columns of ``matching``; now, or as it was ``before`` a batch."""
+        changes = self._log.read_for_update()
+        if before is not None:
+            changes = changes.where(F.col("batch_id") < before)
+        if matching is not None:
+            changes = lookup(changes, matching.distinct(), matching.columns, "semi")
+        return changes.sparkSession.sql(self._latest_sql, changes=changes)
+
+    def compact(self) -> None:
+        """Drop superseded rows, while the stream is not running. The last batch stays apart, as it may be replayed."""
+        batches = sorted(self._log.read_for_update().agg(F.collect_set("batch_id")).first()[0])
+        if len(batches) > 2:
+            folded = self.read(before=batches[-1]).withColumn("batch_id", F.lit(batches[-2]))
+            self._log.rewrite(folded, [str(batch) for batch in batches[:-1]])
