@@ -14,6 +14,7 @@ from starloom.functions.money import total
 from starloom.operators.joins import lookup
 from starloom.operators.projection import project, union_all
 from starloom.plans.cleansing import cleanse_sales
+from starloom.sources.scratch import checkpointed
 from starloom.sources.tables import Table
 from starloom.sources.upserts import UpsertTable
 from starloom.sources.warehouse import Warehouse
@@ -92,7 +93,7 @@ def upsert_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> UpsertT
         ]
         sums = [F.sum(name).alias(name) for name in measures]
         updated = union_all(parts).groupBy("order_date").agg(*sums, F.bool_or("moved").alias("moved"))
-        days.upsert(updated.where("moved"), batch_id)
+        days.upsert(checkpointed(updated.where("moved")), batch_id)
 
     for_each_update(warehouse, "daily_revenue", totals, apply)
     return days
