@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.plans.silver import Layer
 from starloom.schemas import CUSTOMERS, SALES
-from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
 
-_CUSTOMER_ID = {CUSTOMERS: "cst_id", SALES: "sls_cust_id"}
 _LOTS = 1_000_000
 
 
@@ -23,12 +21,12 @@ def store_customer_sample(warehouse: Warehouse, raw: Layer, fraction: float = 0.
 
     Returns the stored records and lines of each chosen customer.
     """
-    customers, sales = (raw(table).where(is_sampled(F.col(key), fraction)) for table, key in _CUSTOMER_ID.items())
-    known_sales = lookup(sales, customers.select("cst_id").distinct(), {"sls_cust_id": "cst_id"}, "semi")
-    samples = {CUSTOMERS: customers, SALES: known_sales}
-    stored = run_together(warehouse.spark, lambda name: warehouse.store("bronze", f"{name}_sample", samples[name]), samples)
+    customers = raw(CUSTOMERS).where(is_sampled(F.col("cst_id"), fraction))
+    ids = broadcast_if_small(customers.select("cst_id").distinct())
+    sales = lookup(raw(SALES).where(is_sampled(F.col("sls_cust_id"), fraction)), ids, {"sls_cust_id": "cst_id"}, "semi")
+    stored = warehouse.store_all("bronze", {f"{CUSTOMERS}_sample": customers, f"{SALES}_sample": sales})
     records, lines = (
-        stored[table].read().groupBy(F.col(_CUSTOMER_ID[table]).alias("customer_id")).agg(F.count("*").alias(label))
-        for table, label in ((CUSTOMERS, "record_count"), (SALES, "line_count"))
+        table.read().groupBy(F.col(key).alias("customer_id")).agg(F.count("*").alias(label))
+        for table, key, label in zip(stored, ["cst_id", "sls_cust_id"], ["record_count", "line_count"])
     )
     return records.join(lines, "customer_id", "left").fillna(0, ["line_count"])

@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The days of each month in a leap year.
+_LONGEST_MONTHS = [31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+
 
 def whole_quotient(dividend: Column, divisor: int) -> Column:
     """Integer division, without the rounding that a detour over doubles would bring."""
@@ -21,11 +24,9 @@ def parse_int_date(number: Column) -> Column:
     Arithmetic is several times faster than formatting the number and parsing the text.
     """
     year, month, day = whole_quotient(number, 10_000), whole_quotient(number, 100) % 100, number % 100
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(
-        _has_eight_digits(number) & month.between(1, 12) & (day >= 1),
-        F.when((day <= 28) | (day <= days_in_month), F.make_date(year, month, day)),
-    )
+    fits_month = day.between(1, F.get(F.lit(_LONGEST_MONTHS), month.cast("int") - 1))
+    fits_year = (number % 10_000 != 229) | (year % F.when(year % 100 == 0, 400).otherwise(4) == 0)
+    return F.when(_has_eight_digits(number) & fits_month & fits_year, F.make_date(year, month, day))
 
 
 def is_impossible_date(number: Column) -> Column:

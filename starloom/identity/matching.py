@@ -16,7 +16,7 @@ from starloom.functions.codes import known
 from starloom.identity.clusters import namesake_links, real_birthdates
 from starloom.operators.joins import lookup
 from starloom.operators.projection import union_all
-from starloom.operators.similarity import SMALL_BLOCK, is_near, links_to_smallest, with_block_size
+from starloom.operators.similarity import is_near, links_to_smallest, with_block_size
 from starloom.sources.scratch import written
 
 SAME, CLOSE, DIFFERENT = "same", "close", "different"
@@ -30,6 +30,8 @@ FIELDS = {
     "gender": _VALUE_GUESS,
     "country": _VALUE_GUESS,
 }
+# A combination of fields is rare if at most so many people hold it.
+RARE_HOLDERS = 10
 # The first guess weighs as much as so many known matches.
 _GUESS_WEIGHT = 10
 _ITERATIONS = 50
@@ -65,7 +67,6 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
         *((name, F.soundex(other)) for name, other in ((first, last), (last, first))),
         *((name, F.soundex(F.reverse(other))) for name, other in ((first, last), (last, first))),
         *((name, F.col("birthdate")) for name in (first, last)),
-        (last, F.col("country"), F.col("gender")),
         (first, last, F.col("country"), F.col("gender")),
     ]
     blocks = [
@@ -74,7 +75,7 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
     ]
     in_rare_blocks = (
         with_block_size(people.select("node", F.explode(F.array(*blocks)).alias("block")).dropna())
-        .where(F.col("members") <= SMALL_BLOCK)
+        .where(F.col("members") <= RARE_HOLDERS)
         .groupBy("block")
         .agg(F.collect_list("node").alias("nodes"))
         .selectExpr("explode(nodes) AS a", "nodes")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.incremental import customers, members
+from starloom.incremental.deliveries import apply_deliveries
 from starloom.incremental.products import merge_product_deliveries
 from starloom.incremental.sales import CurrentSales, MonthlySales, month_movements
 from starloom.operators.ordering import with_dense_key
 from starloom.plans.extracts import RUN_DATE, Extracts
-from starloom.plans.silver import load_silver_table, stored_silver
+from starloom.plans.gold import joined_star
+from starloom.plans.silver import fill_silver, load_silver_table, stored_silver
 from starloom.schemas import (
     CUSTOMER_DELIVERIES,
     CUSTOMERS,
@@ -86,3 +88,13 @@ def restate_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     before = checkpointed(summary.table.read())
     summary.apply(extracts.raw(SALES_DELIVERIES))
     return month_movements(before, summary.table.read())
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the published star, with their customers and products, once all deliveries have been applied."""
+    warehouse, raw = Warehouse.scratch(spark), Extracts(spark, data_dir).raw
+    warehouse.bronze(PRODUCTS).replace(raw(PRODUCTS))
+    fill_silver(warehouse, raw, RUN_DATE)
+    apply_deliveries(warehouse, raw)
+    details = "customer_id", "country", "product_number", "category", "cost"
+    return joined_star(warehouse, *details).select("order_number", "order_date", "sales_amount", *details)

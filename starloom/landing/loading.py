@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.schemas import BRONZE, LOCATIONS
-from starloom.session import run_together
 from starloom.sources.lines import parse_placed_lines, parse_records, place_lines, starts_record
 from starloom.sources.scratch import written
 from starloom.sources.tables import Table
@@ -36,6 +35,5 @@ def sort_records(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
 def load_landed_feed(warehouse: Warehouse, lines: DataFrame, feed: str) -> Table:
     """Replace the bronze tables ``<feed>_landed`` and ``<feed>_landed_quarantine``, and return the first."""
     good, bad = sort_records(lines, feed)
-    outputs = {f"{feed}_landed": good, f"{feed}_landed_quarantine": bad}
-    stored = run_together(warehouse.spark, lambda name: warehouse.store("bronze", name, outputs[name]), outputs)
-    return stored[f"{feed}_landed"]
+    loaded, _ = warehouse.store_all("bronze", {f"{feed}_landed": good, f"{feed}_landed_quarantine": bad})
+    return loaded

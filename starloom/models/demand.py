@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal
 from starloom.functions.money import total
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 
 # The level of demand is taken from so many days. A year is 52 weeks here, so that weekdays line up.
 LEVEL_DAYS, YEAR_DAYS = 28, 364
@@ -25,7 +25,7 @@ def category_forecasts(sales: DataFrame, products: DataFrame, first_day: date, d
     """
     categories = products.dropna(subset="category").groupBy("product_number").agg(F.min("category").alias("category"))
     daily = (
-        lookup(sales, categories, {"sls_prd_key": "product_number"}, "inner")
+        lookup(sales, broadcast_if_small(categories), {"sls_prd_key": "product_number"}, "inner")
         .groupBy("category", F.datediff("sls_order_dt", date_literal(first_day)).alias("day"))
         .count()
         .where(F.col("day") < days)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.ordering import with_dense_key
 from starloom.operators.projection import union_all
 from starloom.reports.customers import purchases
@@ -23,10 +23,10 @@ PRODUCTS_PER_PIECE = 4096
 PRIOR_LINKS = 4
 
 
-def next_offers(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
+def next_offers(sales: DataFrame, cutoff: date, offers: int = 10, neighbours: int = 6) -> DataFrame:
     """The best ``offers`` products that each buyer had not bought before ``cutoff``, or all that are left.
 
-    Each product that a buyer owns votes for its strongest neighbours. Popular products fill the remaining places.
+    Each product that a buyer owns votes for its strongest ``neighbours``. Popular products fill the remaining places.
     """
     firsts = written(
         purchases(sales)
@@ -35,11 +35,11 @@ def next_offers(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
         .agg(F.min("sls_order_dt").alias("day"))
     )
     popularity = firsts.groupBy("product_number").agg((-F.count("*")).alias("rarity"))
-    catalogue = written(with_dense_key(popularity, "product", ["rarity"]).drop("rarity"))
+    catalogue = broadcast_if_small(with_dense_key(popularity, "product", ["rarity"]).drop("rarity"))
     history = lookup(firsts, catalogue, ["product_number"], "inner")
     owned = firsts.groupBy("customer_id").agg(F.count("*").alias("owned"))
 
-    votes = lookup(history, _neighbours(history, owned, offers), ["product"], "inner")
+    votes = lookup(history, broadcast_if_small(_neighbours(history, owned, neighbours)), ["product"], "inner")
     candidates = [
         votes.selectExpr("customer_id", "neighbour AS product", "score"),
         _popular(owned, offers, catalogue.count()),
@@ -59,7 +59,7 @@ def next_offers(sales: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
 
 def _neighbours(history: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     """The ``count`` strongest neighbours of each product, scored by their share of its links."""
-    long_histories = owned.where(F.col("owned") > PRODUCTS_PER_PIECE)
+    long_histories = broadcast_if_small(owned.where(F.col("owned") > PRODUCTS_PER_PIECE))
     piece = F.col("product") % F.ceil(F.col("owned") / PRODUCTS_PER_PIECE)
     in_time = Window.partitionBy("customer_id", piece).orderBy("day", F.xxhash64("customer_id", "product"))
     links = written(

@@ -42,10 +42,10 @@ def _centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list
         return checkpointed(buyers.groupBy(F.array(*cell)).agg(mean.alias("features"), F.count("*").alias("buyers")))
 
     cells = pooled([F.floor(axis / CELL_EDGE) for axis in point])
-    cell_count = cells.count()
-    if cell_count == 0:
-        return [[0.0] * len(point)]
+    if cells.count() < MIN_CELLS:
+        cells = pooled(point)
+        if len(few := cells.take(segments + 1)) <= segments:
+            return [row.features.toArray().tolist() for row in few] or [[0.0] * len(point)]
     # Each seeding step is all but sure to find a new point, so even very few buyers fill every segment.
     k_means = KMeans(k=segments, weightCol="buyers", initSteps=segments, tol=0.01, maxIter=100, seed=1)
-    model = k_means.fit(cells if cell_count >= MIN_CELLS else pooled(point))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return [centre.tolist() for centre in k_means.fit(cells).clusterCenters()]

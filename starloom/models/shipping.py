@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import or_unknown
 from starloom.functions.dates import date_literal
 from starloom.models.logistic import learn_probability
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.plans.silver import Layer
 from starloom.schemas import CUSTOMERS, LOCATIONS, SALES
 from starloom.sources.scratch import written
@@ -31,7 +31,7 @@ def late_risks(silver: Layer, cutoff: date) -> DataFrame:
     shipped = orders.where((F.col("order_date") < start) & F.isnotnull("known_late"))
     overall = shipped.agg((F.count_if("known_late") + 0.5) / (F.count("*") + 1)).first()[0]
     late_share = (F.count_if("known_late") + PRIOR_ORDERS * overall) / (F.count("*") + PRIOR_ORDERS)
-    countries = shipped.groupBy("country").agg(late_share.alias("country_share"))
+    countries = broadcast_if_small(shipped.groupBy("country").agg(late_share.alias("country_share")))
 
     country_share = F.coalesce("country_share", F.lit(overall))
     days_allowed = F.least(F.greatest(F.datediff("due_date", "order_date"), F.lit(0)), F.lit(MAX_DAYS_ALLOWED))
@@ -66,5 +66,5 @@ def _orders(silver: Layer, cutoff: date) -> DataFrame:
         .dropna(subset=["order_date", "due_date"])
     )
     places = silver(LOCATIONS).groupBy("cid").agg(F.min(F.upper("cntry")).alias("country"))
-    homes = lookup(silver(CUSTOMERS), places, {"cst_key": "cid"}, "inner").select("cst_id", "country")
+    homes = broadcast_if_small(lookup(silver(CUSTOMERS), places, {"cst_key": "cid"}).select("cst_id", "country"))
     return lookup(orders, homes, ["cst_id"]).withColumn("country", or_unknown("country")).drop("cst_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import seconds_between, utc_date
 from starloom.functions.money import total
-from starloom.operators.ordering import value_at_percent, with_preceding, with_previous
+from starloom.operators.ordering import cumulated, value_at_percent, with_preceding, with_previous
 from starloom.sources.audit_log import COMPLETED, END_STEP, FAILED, LOAD_MESSAGE, LOAD_STEP_PREFIX, START_STEP
 
 _LOG_ORDER = ["execution_ts", "log_id"]
@@ -48,7 +48,7 @@ def step_durations(log: DataFrame) -> DataFrame:
     )
     spent = F.sum(F.col("seconds").cast("double") * F.col("loads"))
     return (
-        with_preceding(histogram, ["step_name", "log_month"], ["seconds"], sums=["loads"])
+        cumulated(histogram, ["step_name", "log_month"], "seconds", "loads")
         .groupBy("step_name", "log_month")
         .agg(
             F.sum("loads").alias("loads"),

@@ -1,114 +1,146 @@
-"""Exact co-occurrence of items in baskets of any size, without listing all pairs of a huge basket.
-
-The input has one row per distinct ``basket`` and ``item``, and is read several times.
-"""
+"""Exact co-occurrence of items in baskets of any size, without listing all pairs of a huge basket."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import ROW_BYTES, broadcast_if_small, broadcast_within_limit, lookup
+from starloom.session import run_together
 from starloom.sources.scratch import checkpointed, written
 
-# A basket with more items than this is wide.
-NARROW_ITEMS = 32
-# The most rows of two numbers that are broadcast.
-BROADCAST_ROWS = 2_000_000
-ITERATIONS_PER_CHECKPOINT = 4
+# A basket with more lines than this is wide.
+NARROW_LINES = 32
+# Up to this rank, Spark thins out each task's rows before it shuffles them for a ranking.
+_MAX_CLOSED = 1000
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets as sets of integer items, which rise with how often an item occurs.
+
+    ``narrow`` has one row per basket, with its sorted ``items``. ``wide`` has one row per ``basket`` and ``item``,
+    with the basket's ``width``. ``items`` gives each ``item`` its ``name`` and the number of ``baskets`` that hold it.
+    """
 
+    narrow: DataFrame
+    wide: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: str, item: str, narrow_lines: int = NARROW_LINES) -> "Baskets":
+        """Gather the rows that have both a basket and an item. Repeats do not matter."""
+        lines = rows.select(F.col(basket).alias("basket"), F.col(item).alias("name")).dropna()
+        number = F.monotonically_increasing_id()
+        rarest_first = lines.groupBy("name").count().orderBy("count", "name").select("name", number.alias("item"))
+        too_long = lines.groupBy("basket").count().where(F.col("count") > narrow_lines)
+        tables = [rarest_first, too_long.select("basket", number.alias("wide"))]
+        names, wide_baskets = run_together(rows.sparkSession, broadcast_if_small, tables)
+        # Each item of a wide basket is a group of its own.
+        packed = written(
+            lookup(lookup(lines, names, ["name"]), wide_baskets, ["basket"])
+            .groupBy("basket", "wide", F.when(F.isnotnull("wide"), F.col("item")))
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .select("wide", "items")
+        )
+        members = packed.where("wide IS NOT NULL").selectExpr("wide AS basket", "items[0] AS item")
+        wide = written(lookup(members, members.groupBy("basket").agg(F.count("*").alias("width")), ["basket"]))
+        counts = packed.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
+        return cls(packed.where("wide IS NULL").select("items"), wide, broadcast_if_small(counts.join(names, "item")))
 
-def with_width(held: DataFrame) -> DataFrame:
-    """Add ``width``: the number of items of a wide basket, and null for a narrow one."""
-    wide = held.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > NARROW_ITEMS)
-    return lookup(held, wide, ["basket"])
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.narrow.select().union(self.wide.select("basket").distinct().select()).count()
 
 
-def frequent_sets(held: DataFrame, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
-    """For each size from 2 to ``max_size``, the sets of ``items`` that ``min_baskets`` or more ``baskets`` share.
+def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
+    """For each size from 2 to ``max_size``: the sets (``item_1``, ...) that ``min_baskets`` or more ``baskets`` hold.
 
-    ``held`` has a ``width``. Sets grow by one item at a time, rarest first, and only from frequent parts. A frequent
-    set must turn up in a basket other than the ``min_baskets - 1`` widest ones of the set that it grows from. So
-    those are never expanded; they are only asked whether they hold what the other baskets propose.
+    Sets grow by one item at a time, rarest first, and only if they are frequent so far. A frequent set must turn up in
+    a basket other than the ``min_baskets - 1`` widest ones of the set that it grows from. So those are *closed*: never
+    expanded, only asked whether they hold what the other baskets propose.
     """
-    counts = held.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    found = lookup(held, counts, ["item"], "inner").selectExpr(
-        "basket", "width", "item AS item_1", "baskets AS last_baskets"
-    )
+    frequent = baskets.items.where(F.col("baskets") >= min_baskets).select("item")
+    narrow = lookup(_extended(baskets.narrow, "item_1"), frequent, {"item_1": "item"}, "semi")
+    wide = lookup(baskets.wide, frequent, ["item"], "semi").withColumnRenamed("item", "item_1")
     for size in range(2, max_size + 1):
-        found = written(found)
         *stem, last, added = items = [f"item_{place}" for place in range(1, size + 1)]
         widest_first = Window.partitionBy(*stem, last).orderBy(F.desc("width"), "basket")
-        wide = found.dropna(subset="width").withColumn("closed", F.row_number().over(widest_first) < min_baskets)
-        opened = found.where(F.isnull("width")).unionByName(wide.where("NOT closed").drop("closed"))
-        closed = wide.where("closed").groupBy(*stem, last).agg(F.collect_list("basket").alias("closed"))
-
-        partners = found.selectExpr("basket", *stem, f"{last} AS {added}", "last_baskets AS added_baskets", "width")
-        is_later = F.expr(f"last_baskets < added_baskets OR last_baskets = added_baskets AND {last} < {added}")
-        met = lookup(opened.drop("width"), partners, ["basket", *stem], "inner", also=is_later)
-        proposed = lookup(met.groupBy(*items).count(), closed, [*stem, last]).where(
-            F.col("count") + F.zeroifnull(F.array_size("closed")) >= min_baskets
+        closed = (
+            wide.withColumn("place", F.row_number().over(widest_first))
+            .where(F.col("place") < min(min_baskets, _MAX_CLOSED))
+            .groupBy(*stem, last)
+            .agg(F.collect_list("basket").alias("closed"))
         )
-        asked = proposed.select(*items, "count", F.explode_outer("closed").alias("basket"))
-        answered = lookup(asked, partners.dropna(subset="width"), ["basket", *stem, added])
-        baskets = (F.max("count") + F.count("width")).alias("baskets")
-        frequent = written(answered.groupBy(*items).agg(baskets).where(F.col("baskets") >= min_baskets))
-        yield frequent.select(F.sort_array(F.array(*items)).alias("items"), "baskets")
-
-        skipped = lookup(frequent, closed, [*stem, last], "inner").select(*items, F.explode("closed").alias("basket"))
-        confirmed = lookup(skipped, partners.dropna(subset="width"), ["basket", *stem, added], "inner")
-        found = lookup(met.drop("last_baskets"), frequent, items, "semi").unionByName(confirmed)
-        found = found.withColumnRenamed("added_baskets", "last_baskets")
-
-
-def neighbour_counts(held: DataFrame) -> DataFrame:
-    """For each item that shares a basket, the number of distinct ``neighbours`` that it shares one with.
-
-    ``held`` has a ``width``. An item's widest basket counts by its size, without being expanded. Neighbours from its
-    other baskets count unless they are in that one too.
+        opened = lookup(wide, closed, [*stem, last], "anti", also=F.expr("array_contains(closed, basket)"))
+        partners = wide.select("basket", *stem, F.col(last).alias(added))
+        met = lookup(opened, partners, ["basket", *stem], "inner", also=F.col(last) < F.col(added))
+        narrow = _extended(narrow, added)
+
+        seen = narrow.select(*items).union(met.select(*items)).groupBy(*items).agg(F.count("*").alias("baskets"))
+        at_most = F.col("baskets") + F.zeroifnull(F.array_size("closed"))
+        proposed = written(lookup(seen, closed, [*stem, last]).where(at_most >= min_baskets))
+        asked = proposed.select(*items, F.explode("closed").alias("basket"))
+        confirmed = lookup(asked, wide.withColumnRenamed(last, added), ["basket", *stem, added], "inner")
+        tallies = proposed.select(*items, "baskets").union(confirmed.select(*items, F.lit(1)))
+        frequent = tallies.groupBy(*items).agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
+        if size < max_size:
+            frequent = written(frequent)
+            narrow = lookup(narrow, frequent, items, "semi")
+            wide = written(lookup(met.unionByName(confirmed), frequent, items, "semi"))
+        yield frequent
+
+
+def _extended(narrow: DataFrame, added: str) -> DataFrame:
+    """One row for each of the ``items``, which keeps only the later ones."""
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return narrow.select("*", F.posexplode("items").alias("place", added)).withColumn("items", later).drop("place")
+
+
+def narrow_edges(baskets: Baskets) -> DataFrame:
+    """For each ``item`` and ``other`` item, the ``weight``: how many narrow baskets hold both."""
+    pairs = _extended(_extended(baskets.narrow, "a"), "b").groupBy("a", "b").agg(F.count("*").alias("weight"))
+    return written(pairs).selectExpr("stack(2, a, b, b, a) AS (item, other)", "weight")
+
+
+def neighbour_counts(edges: DataFrame, wide: DataFrame) -> DataFrame:
+    """The distinct ``neighbours`` with which each item shares :func:`narrow_edges` or a ``wide`` basket.
+
+    An item's widest basket counts by its size, without being expanded. Neighbours from its other baskets count unless
+    they are in that one too.
     """
-    wide = held.dropna(subset="width")
     homes = wide.groupBy("item").agg(F.max(F.struct("width", "basket")).alias("home"))
-    homes = homes.selectExpr("item", "home.basket AS home", "home.width - 1 AS neighbours")
-    away = lookup(held.drop("width"), homes.drop("neighbours"), ["item"]).where("basket IS DISTINCT FROM home")
-    met = lookup(away, held.selectExpr("basket", "item AS other"), ["basket"], "inner", also=F.expr("item != other"))
-    at_home = wide.selectExpr("basket AS home", "item AS other")
-    further = lookup(met.select("item", "home", "other").distinct(), at_home, ["home", "other"], "anti")
-    counted = further.selectExpr("item", "1L AS neighbours").unionByName(homes.drop("home"))
+    homes = broadcast_if_small(homes.selectExpr("item", "home.basket AS home", "home.width - 1 AS neighbours"))
+    away = lookup(wide, homes, {"item": "item", "basket": "home"}, "anti")
+    met = lookup(away, wide.selectExpr("basket", "item AS other"), ["basket"], "inner", also=F.expr("item != other"))
+    others = lookup(edges.drop("weight").union(met.select("item", "other")).distinct(), homes, ["item"])
+    further = lookup(others, wide.selectExpr("basket AS home", "item AS other"), ["home", "other"], "anti")
+    counted = further.selectExpr("item", "1L AS neighbours").union(homes.drop("home"))
     return counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def page_rank(held: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The PageRank ``score`` of each item that shares a basket; an edge weighs as many baskets as hold both ends.
+def page_rank(edges: DataFrame, wide: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The PageRank ``score`` of each item that shares a basket; a link weighs as many baskets as hold both ends.
 
-    The edges are never built. Scores flow from items into their baskets and back, and each item then takes out what
-    it put in itself. That is the same product of matrix and vector, at a cost linear in ``held``.
+    The links of ``wide`` baskets are never built. Scores flow from the items into such a basket and back, and each item
+    takes out what it put in itself. That is the same product of matrix and vector, at a cost linear in the basket.
     """
-    number = F.monotonically_increasing_id()
-    sizes = held.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    hubs = written(sizes.withColumn("hub", number))
-    shared = lookup(held, hubs, ["basket"], "inner")
-    degrees = shared.groupBy("item").agg(F.count("*").alias("baskets"), F.sum("others").alias("strength"))
-    nodes = written(degrees.withColumn("node", number))
-    node_count, hub_count = nodes.count(), hubs.count()
-    # Each item also has a hub of its own, through which it takes back its share.
-    links = written(
-        lookup(shared, nodes, ["item"], "inner")
-        .selectExpr("node", "hub", "strength", "1L AS weight")
-        .union(nodes.selectExpr("node", "-1 - node", "strength", "-baskets"))
-    )
-
-    def spread(values: DataFrame, key: str, rows: int) -> DataFrame:
-        if rows <= BROADCAST_ROWS:
-            return links.join(F.broadcast(values), key)
-        return lookup(links, values, [key], "inner")
-
-    start = 1 / max(node_count, 1)
-    scores = nodes.select("node", F.lit(start).alias("score"))
-    for iteration in range(1, iterations + 1):
-        pooled = spread(scores, "node", node_count).groupBy("hub").agg(F.expr("sum(score / strength) AS pool"))
-        score = (1 - damping) * start + damping * F.expr("sum(pool * weight)")
-        scores = spread(pooled, "hub", hub_count + node_count).groupBy("node").agg(score.alias("score"))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
-    return nodes.join(scores, "node").select("item", "score")
+    wide = wide.where("width > 1")
+    weights = edges.drop("other").union(wide.selectExpr("item", "width - 1"))
+    strengths = broadcast_if_small(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
+    direct = edges.union(wide.groupBy("item").count().selectExpr("item", "item", "-count"))
+    direct = written(lookup(direct, strengths, ["item"]).selectExpr("item", "other", "weight / strength AS share"))
+    members = written(lookup(wide.drop("width"), strengths, ["item"]))
+    item_count, basket_count = strengths.count(), members.select("basket").distinct().count()
+
+    start = 1 / max(item_count, 1)
+    score = ((1 - damping) * start + damping * F.sum("flow")).alias("score")
+    scores = strengths.select("item", F.lit(start).alias("score"))
+    for _ in range(iterations):
+        scores = broadcast_within_limit(scores, item_count * 2 * ROW_BYTES)
+        pools = lookup(members, scores, ["item"]).groupBy("basket").agg(F.expr("sum(score / strength) AS pool"))
+        returned = lookup(members, broadcast_within_limit(pools, basket_count * 2 * ROW_BYTES), ["basket"])
+        flows = lookup(direct, scores, ["item"]).selectExpr("other AS item", "score * share AS flow")
+        scores = checkpointed(flows.union(returned.select("item", "pool")).groupBy("item").agg(score))
+    return scores

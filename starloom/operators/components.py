@@ -20,9 +20,9 @@ LINKS_PER_TASK = 250_000
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Add ``component``: a label that two rows share if their ``node`` is equal or tied by a chain of ``links``.
+    """Add ``component``: the smallest node that a chain of ``links`` ties to the row's ``node``, or that node itself.
 
-    ``links`` has two non-null integer columns ``a`` and ``b``. The label is one of the component's nodes.
+    ``links`` has two non-null integer columns ``a`` and ``b``.
     """
     merges = []
     links = _simplified(links)

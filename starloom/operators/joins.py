@@ -2,13 +2,47 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.money import total
+from starloom.sources.scratch import written
+
+# The session setting for the most bytes that the library broadcasts, and its default.
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.starloom.broadcastBytes", 128 * 2**20
+# What a row takes in memory besides its values.
+ROW_BYTES = 24
 # How many consecutive versions of a key travel together in an as-of join.
 VERSIONS_PER_ERA = 64
 
 
+def broadcast_within_limit(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table of ``size`` bytes for broadcast, unless that exceeds the limit; then joins shuffle it as usual."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return F.broadcast(table) if size <= limit else table
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and store a table of plain columns now, measuring it on the way for :func:`broadcast_within_limit`.
+
+    Adaptive execution would also notice a small table, but only after it has shuffled the large side of the join.
+    """
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    size = Observation()
+    stored = written(table.observe(size, total(sum(texts, F.lit(ROW_BYTES + 8 * len(table.columns)))).alias("bytes")))
+    return broadcast_within_limit(stored, size.get["bytes"])
+
+
+def splittable_match_sql(left: str, right: str) -> str:
+    """SQL for the equality of two join keys, in a form in which adaptive execution can always split a hot key.
+
+    Spark splits a skewed join only if both sides are shuffled for that join alone: not if one was just grouped or
+    joined by the key, nor if the result will be next. ``greatest(key, key)`` is the key, but shares its partitioning
+    with no other step.
+    """
+    return f"greatest({left}, {left}) = greatest({right}, {right})"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -16,22 +50,14 @@ def lookup(
     how: str = "left",
     also: Column | None = None,
 ) -> DataFrame:
-    """Join ``table`` to ``rows`` in a shape in which adaptive execution can always split a hot key.
+    """Join ``table`` to ``rows`` so that a hot key can be split; see :func:`splittable_match_sql`.
 
     ``on`` maps columns of ``rows`` to columns of ``table``, or lists names that both have; those come out once.
     ``also`` is a further join condition. Null keys never match, and repeated keys of ``table`` multiply rows.
-    Spark broadcasts ``table`` only if it finds it small.
-
-    Spark splits a skewed join only if both sides are shuffled for that join alone: not if ``table`` was just
-    grouped by the key, nor if the result is grouped by it next. Joining on ``greatest(key, key)`` has the same
-    meaning, but shares its partitioning with neither.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     shared = {right: f"_by_{right}" for left, right in pairs.items() if left == right}
-    matches = [
-        F.greatest(left, left) == F.greatest(shared.get(right, right), shared.get(right, right))
-        for left, right in pairs.items()
-    ]
+    matches = [F.expr(splittable_match_sql(left, shared.get(right, right))) for left, right in pairs.items()]
     keyed = table.dropna(subset=list(pairs.values())).withColumnsRenamed(shared)
     return rows.join(keyed, matches if also is None else [*matches, also], how).drop(*shared.values())
 

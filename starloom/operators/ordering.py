@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import written
+
 # Random cuts make uneven slices; several per task even that out.
 SLICES_PER_PARTITION = 8
 # Bounds the array of cuts and the broadcast table of offsets.
 MAX_SLICES = 2**16
-# The most copies of one row that a task numbers in one piece.
+# The most copies of one row that a task spells out in one piece.
 COPIES_PER_PIECE = 2**16
 
 
@@ -51,33 +53,31 @@ def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[
     """SQL that gives ``key`` from 1 without gaps, then ``columns``. It is text so that views can hold it.
 
     ``source`` is a query with ``columns`` and ``copies``, the number of rows that each of its rows stands for. Rows
-    are numbered by ``order``, then by their other columns, and copies take consecutive keys. Copies travel as one
-    row until they have their range of keys, which is then spelt out in pieces by many tasks.
+    are numbered by ``order``, then by their other columns, and copies take consecutive keys. The first shuffle lets
+    many tasks spell out the copies of one row, and all later steps read it again instead of ``source``.
     """
-    listed = ", ".join(columns)
     full_order = [*order, *(name for name in columns if name not in order)]
     return f"""
-        WITH _counted AS (SELECT {listed}, sum(copies) AS copies FROM ({source}) GROUP BY {listed}),
-        _sliced AS ({_sliced_sql("_counted", [*full_order, "copies"], slices)}),
+        WITH _pieces AS (
+            SELECT struct({", ".join(full_order)}) AS _row, copies,
+                   explode(sequence(1, copies, {COPIES_PER_PIECE})) AS _first
+            FROM ({source})
+            DISTRIBUTE BY _row, _first),
+        _rows AS (
+            SELECT _row, explode(sequence(_first, least(_first + {COPIES_PER_PIECE - 1}, copies))) AS _copy
+            FROM _pieces),
+        _sliced AS ({_sliced_sql("_rows", ["_row", "_copy"], slices)}),
+        _placed AS (SELECT *, row_number() OVER (PARTITION BY _slice ORDER BY _row) AS _place FROM _sliced),
         _offsets AS (
-            SELECT _slice, sum(sum(copies)) OVER (ORDER BY _slice) - sum(copies) AS _offset
+            SELECT _slice, sum(count(*)) OVER (ORDER BY _slice) - count(*) AS _offset
             FROM _sliced
-            GROUP BY _slice),
-        _ranges AS (
-            SELECT /*+ BROADCAST(_offsets) */ *,
-                   _offset + sum(copies) OVER (
-                       PARTITION BY _slice ORDER BY {", ".join(full_order)} ROWS UNBOUNDED PRECEDING) AS _last
-            FROM _sliced JOIN _offsets USING (_slice)),
-        _pieces AS (
-            SELECT *, explode(sequence(_last - copies + 1, _last, {COPIES_PER_PIECE})) AS _first
-            FROM _ranges
-            DISTRIBUTE BY _first)
-        SELECT explode(sequence(_first, least(_first + {COPIES_PER_PIECE - 1}, _last))) AS {key}, {listed}
-        FROM _pieces"""
+            GROUP BY _slice)
+        SELECT /*+ BROADCAST(_offsets) */ _offset + _place AS {key}, {", ".join(f"_row.{name}" for name in columns)}
+        FROM _placed JOIN _offsets USING (_slice)"""
 
 
 def with_dense_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 without gaps, by ``order`` and then by their other columns, in a new first column."""
+    """Number distinct rows from 1 without gaps, by ``order`` and then their other columns, in a new first column."""
     spark = rows.sparkSession
     query = numbered_sql("SELECT *, 1L AS copies FROM {rows}", key, rows.columns, order, slice_count(spark))
     return spark.sql(query, rows=rows)
@@ -154,16 +154,18 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         sliced.withColumn("_back", F.row_number().over(backwards))
         .where(F.col("_back") <= count)
         .groupBy(*keys, "_slice")
-        .agg(F.sort_array(F.collect_list(placed))[value].alias("_tail"))
+        .agg(F.when(F.count(value) > 0, F.sort_array(F.collect_list(placed))[value]).alias("_tail"))
         .select(*keys, "_slice", closest("_tail", Window.partitionBy(*keys).orderBy("_slice")).alias("_tails"))
     )
     previous = F.slice(F.concat(closest(value, in_slice.orderBy(*order)), F.flatten("_tails")), 1, count)
     return _join_slices(sliced, carried, keys).select(*rows.columns, previous.alias("previous"))
 
 
-def value_at_percent(value: str, count: str, percent: int) -> Column:
-    """Aggregate: the exact value at place ``ceil(n * percent / 100)`` in ascending order.
+def cumulated(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add ``<count>_before`` and ``<count>_total`` to the counts of each key's distinct integer values."""
+    return with_preceding(written(histogram), keys, [value], sums=[count], slice_by=F.shiftright(value, 16))
 
-    It runs over a histogram of ``value`` whose ``count`` has been summed by :func:`with_preceding`.
-    """
+
+def value_at_percent(value: str, count: str, percent: int) -> Column:
+    """Aggregate over a :func:`cumulated` histogram: the exact value at place ``ceil(n * percent / 100)``."""
     return F.max(F.when(F.col(f"{count}_before") * 100 < F.col(f"{count}_total") * percent, F.col(value)))

@@ -20,4 +20,4 @@ def load_bronze(
         table = warehouse.empty_table("bronze", feed, BRONZE[feed])
         return table.load_if_empty(rows) if feed == CUSTOMERS else table.replace(rows)
 
-    return run_together(warehouse.spark, load, BRONZE)
+    return dict(zip(BRONZE, run_together(warehouse.spark, load, BRONZE)))

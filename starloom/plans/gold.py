@@ -8,13 +8,11 @@ multiplies rows. Surrogate keys follow from the rows alone, so every read of unc
 but they shift when the tables change: use the dimensions and the fact of one moment together.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import prefer_source_sql
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup, splittable_match_sql
 from starloom.operators.ordering import numbered_sql, slice_count
 from starloom.plans.silver import Layer, stored_silver
 from starloom.schemas import SALES, SILVER
@@ -71,13 +69,14 @@ _CUSTOMER_MEMBERS = f"""
     LEFT JOIN (SELECT cid, bdate, gen, count(*) AS copies FROM {{erp_cust_az12}} GROUP BY ALL) AS person
         ON person.cid = cst_key
     LEFT JOIN (SELECT cid, cntry, count(*) AS copies FROM {{erp_loc_a101}} GROUP BY ALL) AS place
-        ON place.cid = cst_key"""
+        ON {splittable_match_sql("place.cid", "cst_key")}"""
 
 _PRODUCT_MEMBERS = f"""
-    SELECT {_select_list(PRODUCT_COLUMNS)}, 1L AS copies
+    SELECT {_select_list(PRODUCT_COLUMNS)}, count(*) AS copies
     FROM {{crm_prd_info}}
     LEFT JOIN {{erp_px_cat_g1v2}} ON id = cat_id
-    WHERE prd_end_dt IS NULL"""
+    WHERE prd_end_dt IS NULL
+    GROUP BY ALL"""
 
 
 def _dimension_sql(spark: SparkSession, name: str) -> str:
@@ -120,26 +119,34 @@ def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame, *fur
 
     A line gets the product's current version, whatever its order date. ``sales`` may be a stream.
     """
-    return sales.sparkSession.sql(
-        _fact_sql(*further), crm_sales_details=sales, dim_customers=customers, dim_products=products
-    )
+    spark = sales.sparkSession
+    key_maps = [customers.select("customer_id", "customer_key"), products.select("product_number", "product_key")]
+    customers, products = run_together(spark, broadcast_if_small, key_maps)
+    return spark.sql(_fact_sql(*further), crm_sales_details=sales, dim_customers=customers, dim_products=products)
 
 
-def weighted_fact(
-    sales: DataFrame, silver: Layer, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()
-) -> DataFrame:
+def weighted_fact(sales: DataFrame, silver: Layer, *attributes: str) -> DataFrame:
     """The star for reports, which need its attributes and multiplicities but not its surrogate keys.
 
-    Cleansed sales lines get ``customer_id`` and ``product_number``, null without a match, and the named columns of
-    each dimension. A row stands for ``copies`` fact rows.
+    Cleansed sales lines get the named ``attributes`` of either dimension, null without a match. A row stands for
+    ``copies`` fact rows.
     """
+
+    def weights(members: DataFrame, key: str, referring: str) -> DataFrame:
+        shown = [name for name in attributes if name in members.columns]
+        grouped = members.groupBy(F.col(key).alias(referring), *shown).agg(F.sum("copies").alias(f"_{key}_copies"))
+        # A dimension that shows nothing matters only where it multiplies.
+        return grouped if shown else grouped.where(f"_{key}_copies > 1")
+
     spark = sales.sparkSession
-    products = product_members(spark, silver).groupBy("product_number", *product_columns)
-    customers = customer_members(spark, silver).groupBy("customer_id", *customer_columns)
-    lines = lookup(sales, products.agg(F.sum("copies").alias("_products")), {"sls_prd_key": "product_number"})
-    lines = lookup(lines, customers.agg(F.sum("copies").alias("_customers")), {"sls_cust_id": "customer_id"})
-    copies = F.coalesce("_products", F.lit(1)) * F.coalesce("_customers", F.lit(1))
-    return lines.withColumn("copies", copies).drop("_products", "_customers")
+    tables = [
+        weights(product_members(spark, silver), "product_number", "sls_prd_key"),
+        weights(customer_members(spark, silver), "customer_id", "sls_cust_id"),
+    ]
+    products, customers = run_together(spark, broadcast_if_small, tables)
+    return lookup(lookup(sales, products, ["sls_prd_key"]), customers, ["sls_cust_id"]).selectExpr(
+        *sales.columns, *attributes, "coalesce(_product_number_copies, 1) * coalesce(_customer_id_copies, 1) AS copies"
+    )
 
 
 def publish_star(warehouse: Warehouse, sales_table: str = SALES) -> None:
@@ -155,8 +162,8 @@ def publish_star(warehouse: Warehouse, sales_table: str = SALES) -> None:
 def store_dimensions(warehouse: Warehouse, silver: Layer) -> tuple[DataFrame, DataFrame]:
     """Store both dimensions as tables, and return the stored customers and products."""
     dimensions = {name: dimension(warehouse.spark, name, silver) for name in (DIM_CUSTOMERS, DIM_PRODUCTS)}
-    stored = run_together(warehouse.spark, lambda name: warehouse.store("gold", name, dimensions[name]), dimensions)
-    return stored[DIM_CUSTOMERS].read(), stored[DIM_PRODUCTS].read()
+    customers, products = warehouse.store_all("gold", dimensions)
+    return customers.read(), products.read()
 
 
 def store_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
@@ -169,7 +176,19 @@ def store_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
     warehouse.store("gold", FACT_SALES, fact.withColumn("order_month", F.trunc("order_date", "month")), "order_month")
 
 
-def joined_star(warehouse: Warehouse) -> DataFrame:
-    """Every gold fact row with the columns of the dimension rows that its keys point to."""
-    customers, products, fact = (warehouse.read("gold", name) for name in STAR)
-    return lookup(lookup(fact, customers, ["customer_key"]), products, ["product_key"])
+def load_gold(warehouse: Warehouse, *, materialize: bool = False) -> None:
+    """Make the star available over the stored silver tables: as views, or with ``materialize`` as tables."""
+    if materialize:
+        store_star(warehouse)
+    else:
+        publish_star(warehouse)
+
+
+def joined_star(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """Every gold fact row with the named ``attributes`` of the dimension rows that its keys point to."""
+    *dimensions, fact = (warehouse.read("gold", name) for name in STAR)
+    wanted = ["customer_key", "product_key", *attributes]
+    tables = [rows.select(*(name for name in wanted if name in rows.columns)) for rows in dimensions]
+    customers, products = run_together(warehouse.spark, broadcast_if_small, tables)
+    joined = lookup(lookup(fact, customers, ["customer_key"]), products, ["product_key"])
+    return joined.select(*fact.columns, *attributes)

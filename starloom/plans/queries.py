@@ -11,18 +11,8 @@ from starloom.operators.projection import labelled_union
 from starloom.plans import gold
 from starloom.plans.extracts import RUN_DATE, Extracts
 from starloom.plans.inventory import gold_inventory, numbered_log
-from starloom.plans.silver import load_silver, load_silver_table, stored_silver
-from starloom.schemas import (
-    CATEGORIES,
-    CUSTOMER_DELIVERIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    SILVER,
-)
-from starloom.session import run_together
+from starloom.plans.silver import fill_silver, load_silver, load_silver_table, stored_silver
+from starloom.schemas import CATEGORIES, CUSTOMER_DELIVERIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starloom.sources.inputs import read_input
 from starloom.sources.scratch import checkpointed
 from starloom.sources.tables import TableNotEmptyError
@@ -86,9 +76,9 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines with the surrogate keys of both dimensions, also as a view of the session."""
-    sales = Extracts(spark, data_dir).silver(SALES)
-    fact = gold.sales_fact(sales, dim_customers(spark, data_dir), dim_products(spark, data_dir))
-    return _session_view(gold.FACT_SALES, fact)
+    silver = Extracts(spark, data_dir).silver
+    customers, products = (gold.dimension(spark, name, silver) for name in (gold.DIM_CUSTOMERS, gold.DIM_PRODUCTS))
+    return _session_view(gold.FACT_SALES, gold.sales_fact(silver(SALES), customers, products))
 
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +98,8 @@ def refresh_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, publish the three gold views over it, and return the rows and nulls of each view's columns."""
-    warehouse, raw = Warehouse.scratch(spark), Extracts(spark, data_dir).raw
-    run_together(spark, lambda table: load_silver_table(warehouse, table, raw(table), RUN_DATE), SILVER)
+    warehouse = Warehouse.scratch(spark)
+    fill_silver(warehouse, Extracts(spark, data_dir).raw, RUN_DATE)
     gold.publish_star(warehouse)
     return gold_inventory(warehouse)
 
@@ -119,7 +109,7 @@ def materialize_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     gold.store_star(warehouse, Extracts(spark, data_dir).silver)
     return (
-        gold.joined_star(warehouse)
+        gold.joined_star(warehouse, "customer_id", "product_line")
         .groupBy("order_month")
         .agg(
             F.count("*").alias("line_count"),

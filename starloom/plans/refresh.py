@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from starloom.plans.bronze import load_bronze
-from starloom.plans.gold import publish_star, store_star
+from starloom.plans.gold import load_gold
 from starloom.plans.silver import load_silver
 from starloom.sources.warehouse import Warehouse
 
@@ -37,8 +37,5 @@ def refresh_warehouse(
     warehouse = Warehouse(spark, location, prefix)
     load_bronze(warehouse, source_dir, infer=infer, single_line=single_line)
     load_silver(warehouse, run_date or today(), strict=strict)
-    if materialize:
-        store_star(warehouse)
-    else:
-        publish_star(warehouse)
+    load_gold(warehouse, materialize=materialize)
     return warehouse

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.cleansing import cleanse, require_convertible
 from starloom.schemas import LOAD_TIME, SILVER
+from starloom.session import run_together
 from starloom.sources.audit_log import LOAD_STEP_PREFIX, UNKNOWN_STEP, AuditLog
 from starloom.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def load_silver(
     cannot be converted is such an error. With ``resume``, the tables that a stopped load for the same date has
     finished are left alone; the log is the only record needed for that.
     """
-    raw = raw or (lambda table: warehouse.bronze(table).read())
+    raw = raw or stored_bronze(warehouse)
     log = AuditLog(warehouse)
     finished = log.steps_to_keep(run_date) if resume else set()
     began = time.monotonic()
@@ -57,6 +58,16 @@ def load_silver(
     log.ended(time.monotonic() - began)
 
 
+def fill_silver(warehouse: Warehouse, raw: Layer, run_date: date) -> None:
+    """Load the six silver tables side by side and without a log, for a warehouse that no one depends on yet."""
+    run_together(warehouse.spark, lambda table: load_silver_table(warehouse, table, raw(table), run_date), SILVER)
+
+
+def stored_bronze(warehouse: Warehouse) -> Layer:
+    """The stored bronze tables."""
+    return lambda table: warehouse.bronze(table).read()
+
+
 def stored_silver(warehouse: Warehouse) -> Layer:
     """The business columns of the stored silver tables."""
     return lambda table: warehouse.silver(table).read().drop(LOAD_TIME)

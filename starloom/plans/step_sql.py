@@ -42,9 +42,7 @@ LOOKUP_PRODUCT_KEY = """
     SELECT sls_ord_num, sls_prd_key, product_key
     FROM crm_sales_details LEFT JOIN dim_products ON product_number = sls_prd_key"""
 
-LOAD_OVERWRITE = "SELECT * FROM crm_prd_info"
 LOAD_IF_EMPTY = "SELECT * FROM crm_cust_info"
 SCAN_TABLE = "SELECT * FROM crm_sales_details"
-TRUNCATE_INSERT = "SELECT * FROM silver_locations"
 PUBLISH_VIEW = "SELECT * FROM current_versions"
 AUDIT_LOAD = "SELECT step_name, status, rows_affected, rows_affected AS stored_rows FROM refresh_silver"

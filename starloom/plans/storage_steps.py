@@ -1,4 +1,4 @@
-"""Each storage step of the load on its own, over a data folder and into a scratch warehouse.
+"""Storage steps of the load on their own, over a data folder and into a scratch warehouse.
 
 They prove a new catalog or file system one step at a time before the whole load is pointed at it.
 """
@@ -6,39 +6,12 @@ They prove a new catalog or file system one step at a time before the whole load
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.projection import labelled_union
 from starloom.plans.extracts import RUN_DATE, Extracts
-from starloom.plans.inventory import bronze_inventory, verified_log
+from starloom.plans.inventory import verified_log
 from starloom.plans.silver import load_silver, stamped
-from starloom.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, PRODUCT_DELIVERIES, PRODUCTS, SALES
-from starloom.session import run_together
+from starloom.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES
 from starloom.sources.inputs import read_input
-from starloom.sources.warehouse import LAYERS, Warehouse
-
-
-def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the customers into each new layer, create the layers again, and return the rows that each still has."""
-    first = Warehouse.scratch(spark)
-    run_together(spark, lambda layer: first.store(layer, CUSTOMERS, read_input(spark, data_dir, CUSTOMERS)), LAYERS)
-    again = Warehouse(spark, first.location, first.prefix)
-    counts = {layer: again.read(layer, CUSTOMERS).agg(F.count("*").alias("row_count")) for layer in LAYERS}
-    return labelled_union("layer", counts)
-
-
-def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the products, replace their table by an empty one, load it anew, and return its control totals."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.store("bronze", PRODUCTS, read_input(spark, data_dir, PRODUCT_DELIVERIES))
-    warehouse.empty_table("bronze", PRODUCTS, BRONZE[PRODUCTS]).append(read_input(spark, data_dir, PRODUCTS))
-    return bronze_inventory(warehouse, [PRODUCTS])
-
-
-def load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered products, overwrite them with the extract, and return what is stored."""
-    table = Warehouse.scratch(spark).bronze(PRODUCTS)
-    table.replace(read_input(spark, data_dir, PRODUCT_DELIVERIES))
-    table.replace(read_input(spark, data_dir, PRODUCTS))
-    return table.read()
+from starloom.sources.warehouse import Warehouse
 
 
 def load_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +28,6 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("bronze", SALES)
 
 
-def truncate_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the silver locations with raw rows, refill them with cleansed ones, and return what is stored."""
-    extracts, table = Extracts(spark, data_dir), Warehouse.scratch(spark).silver(LOCATIONS)
-    table.replace(stamped(extracts.raw(LOCATIONS)))
-    table.replace(stamped(extracts.silver(LOCATIONS)))
-    return table.read().drop(LOAD_TIME)
-
-
 def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver sales, and count the rows, those with a load time and the distinct load times."""
     table = Warehouse.scratch(spark).silver(SALES)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.extracts import Extracts
+from starloom.plans.extracts import RUN_DATE, Extracts
+from starloom.plans.gold import store_star
+from starloom.plans.silver import fill_silver
 from starloom.quality import keys, products, sales, values
+from starloom.quality.integrity import integrity_checks
 from starloom.schemas import BRONZE, PRODUCTS, SALES
 from starloom.sources.inputs import read_input
 from starloom.sources.warehouse import Warehouse
@@ -68,3 +71,11 @@ def order_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines priced over five times above or below their product's median, which no repair catches."""
     return sales.outlying_prices(read_input(spark, data_dir, SALES))
+
+
+def warehouse_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold in a scratch warehouse, and check that no layer has lost or invented rows or revenue."""
+    warehouse, raw = Warehouse.scratch(spark), Extracts(spark, data_dir).raw
+    fill_silver(warehouse, raw, RUN_DATE)
+    store_star(warehouse)
+    return integrity_checks(warehouse, raw)

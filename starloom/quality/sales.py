@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_int_date
 from starloom.functions.money import total
-from starloom.operators.joins import lookup
-from starloom.operators.ordering import value_at_percent, with_preceding
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.operators.ordering import cumulated, value_at_percent
 from starloom.operators.projection import project
 from starloom.plans.cleansing import SALES_DATES, cleanse_sales
 from starloom.plans.gold import weighted_fact
 from starloom.plans.silver import Layer
+from starloom.sources.scratch import written
 
 # How far an amount may lie from quantity times price and still count as equal.
 MONEY_TOLERANCE = 0.001
@@ -49,7 +50,7 @@ def repair_effects(raw: DataFrame) -> DataFrame:
 
 def monthly_reconciliation(raw: DataFrame, silver: Layer) -> DataFrame:
     """Lines and revenue per order month in each layer, with the differences due to repairs and to multiplying joins."""
-    lines = weighted_fact(_cleansed_beside_raw(raw), silver)
+    lines = weighted_fact(_cleansed_beside_raw(raw), silver, "customer_id", "product_number")
     gold_amount = F.col("sls_sales") * F.col("copies")
     return (
         lines.groupBy(F.trunc("sls_order_dt", "month").alias("order_month"))
@@ -61,35 +62,41 @@ def monthly_reconciliation(raw: DataFrame, silver: Layer) -> DataFrame:
             total(gold_amount).alias("gold_amount"),
             total(F.when(F.isnull("customer_id") | F.isnull("product_number"), gold_amount)).alias("orphan_amount"),
         )
-        .selectExpr("*", "silver_amount - bronze_amount AS repair_effect", "gold_amount - silver_amount AS fanout_effect")
+        .withColumn("repair_effect", F.col("silver_amount") - F.col("bronze_amount"))
+        .withColumn("fanout_effect", F.col("gold_amount") - F.col("silver_amount"))
     )
 
 
 def inconsistent_orders(raw: DataFrame) -> DataFrame:
-    """The orders whose lines name several customers or dates, ship or fall due too early, or repeat each other."""
-    copies = F.col("count")
-    return (
-        raw.dropna(subset="sls_ord_num")
-        .groupBy(*raw.columns)
-        .count()
-        .withColumns({name: parse_int_date(F.col(name)) for name in SALES_DATES})
-        .groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt")
-        .agg(
-            F.sum(copies).alias("line_count"),
-            total(F.when(F.col("sls_ship_dt") < F.col("sls_order_dt"), copies)).alias("early_ship_lines"),
-            total(F.when(F.col("sls_due_dt") < F.col("sls_order_dt"), copies)).alias("early_due_lines"),
-            F.sum(copies - 1).alias("repeated_lines"),
-        )
-        .groupBy(F.col("sls_ord_num").alias("order_number"))
+    """The orders whose lines name several customers or dates, ship or fall due too early, or repeat each other.
+
+    Distinct customers and dates are counted only for the few orders whose smallest and greatest differ.
+    """
+    lines = raw.dropna(subset="sls_ord_num").withColumnRenamed("sls_ord_num", "order_number")
+    dated = lines.withColumns({name: parse_int_date(F.col(name)) for name in SALES_DATES})
+    repeats = lines.groupBy(*lines.columns).count().where("count > 1").selectExpr("order_number", "count - 1 AS extra")
+    distinct = {"customer_count": "sls_cust_id", "date_count": "sls_order_dt"}
+    disagrees = F.expr("min(sls_cust_id) < max(sls_cust_id) OR min(sls_order_dt) < max(sls_order_dt)")
+    faulty = written(
+        dated.unionByName(repeats, allowMissingColumns=True)
+        .groupBy("order_number")
         .agg(
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("sls_cust_id").alias("customer_count"),
-            # The calendar bounds this set, which saves a second pass for distinct values.
-            F.size(F.collect_set("sls_order_dt")).cast("long").alias("date_count"),
-            *(F.sum(name).alias(name) for name in ("early_ship_lines", "early_due_lines", "repeated_lines")),
+            F.count_if(F.isnull("extra")).alias("line_count"),
+            *(F.least(F.count(column), F.lit(1)).alias(name) for name, column in distinct.items()),
+            F.count_if(F.col("sls_ship_dt") < F.col("sls_order_dt")).alias("early_ship_lines"),
+            F.count_if(F.col("sls_due_dt") < F.col("sls_order_dt")).alias("early_due_lines"),
+            total("extra").alias("repeated_lines"),
+            disagrees.alias("disagrees"),
         )
-        .where("greatest(customer_count, date_count) > 1 OR early_ship_lines + early_due_lines + repeated_lines > 0")
+        .where("disagrees OR early_ship_lines + early_due_lines + repeated_lines > 0")
+    )
+    counted = (
+        lookup(dated, broadcast_if_small(faulty.where("disagrees").select("order_number")), ["order_number"], "semi")
+        .groupBy("order_number")
+        .agg(F.struct(*(F.count_distinct(column).alias(name) for name, column in distinct.items())).alias("exact"))
     )
+    exact = {name: F.coalesce(f"exact.{name}", name) for name in distinct}
+    return faulty.join(counted, "order_number", "left").withColumns(exact).drop("exact", "disagrees")
 
 
 def outlying_prices(raw: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
@@ -97,8 +104,8 @@ def outlying_prices(raw: DataFrame, factor: int = 5, min_lines: int = 5) -> Data
     names = {"sls_ord_num": "order_number", "sls_prd_key": "product_number", "sls_price": "price"}
     lines = project(raw, names).where("product_number IS NOT NULL AND price > 0")
     histogram = lines.groupBy("product_number", "price").count()
-    medians = (
-        with_preceding(histogram, ["product_number"], ["price"], sums=["count"])
+    medians = broadcast_if_small(
+        cumulated(histogram, ["product_number"], "price", "count")
         .where(F.col("count_total") >= min_lines)
         .groupBy("product_number")
         .agg(value_at_percent("price", "count", 50).alias("median_price"))

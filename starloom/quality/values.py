@@ -14,7 +14,6 @@ from starloom.operators.projection import labelled_union
 from starloom.plans.cleansing import UNCONVERTIBLE
 from starloom.plans.silver import Layer
 from starloom.schemas import CUSTOMERS, DELIVERY_OF, DEMOGRAPHICS, INPUTS, LOCATIONS, PRODUCTS
-from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
 
 # The coded columns, with their tables and code lists.
@@ -111,7 +110,7 @@ def screen_unconvertible(warehouse: Warehouse, raw: Layer) -> DataFrame:
     outputs = {}
     for table in tables:
         outputs[f"{table}_passed"], outputs[f"{table}_unconvertible"] = split_unconvertible(table, raw(table))
-    stored = run_together(warehouse.spark, lambda name: warehouse.store("bronze", name, outputs[name]), outputs)
-    values = {table: stored[f"{table}_unconvertible"].read().select(F.inline("reasons")) for table in tables}
+    warehouse.store_all("bronze", outputs)
+    values = {table: warehouse.read("bronze", f"{table}_unconvertible").select(F.inline("reasons")) for table in tables}
     grouped = labelled_union("table_name", values).groupBy("table_name", "column_name", "raw_value")
     return grouped.agg(F.count("*").alias("row_count"))

@@ -3,47 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import frequent_sets, neighbour_counts, page_rank, with_width
+from starloom.operators.baskets import Baskets, frequent_sets, narrow_edges, neighbour_counts, page_rank
 from starloom.operators.joins import lookup
-from starloom.operators.projection import project, union_all
-from starloom.sources.scratch import written
+from starloom.operators.projection import union_all
 
 
-def _baskets(sales: DataFrame) -> DataFrame:
-    return written(with_width(project(sales, {"sls_ord_num": "basket", "sls_prd_key": "item"}).dropna().distinct()))
+def order_baskets(sales: DataFrame) -> Baskets:
+    """The products of each order, from raw or cleansed lines. All reports in this module start from these."""
+    return Baskets.of(sales, "sls_ord_num", "sls_prd_key")
 
 
-def _order_count(held: DataFrame) -> int:
-    return held.agg(F.count_distinct("basket")).first()[0]
+def _with_products(sets: DataFrame, orders: Baskets) -> DataFrame:
+    """The ``baskets`` of each set, and its ``products`` in order: each one's ``name`` and own ``baskets``."""
+    items = sets.drop("baskets").columns
+    for item in items:
+        products = orders.items.select(F.col("item").alias(item), F.struct("name", "baskets").alias(f"of_{item}"))
+        sets = lookup(sets, products, [item])
+    return sets.select(F.sort_array(F.array(*(f"of_{item}" for item in items))).alias("products"), "baskets")
 
 
-def pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
+def pairs(orders: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share ``min_orders`` or more orders, with confidence and lift."""
-    held = _baskets(sales)
-    (frequent,) = frequent_sets(held, min_orders, 2)
-    report = frequent.selectExpr("items[0] AS product_a", "items[1] AS product_b", "baskets AS pair_orders")
-    for side in "ab":
-        orders = held.groupBy("item").count().toDF(f"product_{side}", f"orders_{side}")
-        report = lookup(report, orders, [f"product_{side}"])
+    (frequent,) = frequent_sets(orders, min_orders, 2)
+    report = _with_products(frequent, orders).selectExpr(
+        "products[0].name AS product_a",
+        "products[1].name AS product_b",
+        "baskets AS pair_orders",
+        "products[0].baskets AS orders_a",
+        "products[1].baskets AS orders_b",
+    )
     confidence = F.col("pair_orders") / F.col("orders_a")
-    lift = F.col("pair_orders") * float(_order_count(held)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    lift = F.col("pair_orders") * float(orders.count()) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return report.withColumns({"confidence": confidence, "lift": lift})
 
 
-def bundles(sales: DataFrame, max_size: int = 4, min_orders: int = 5, one_order_in: int = 10_000) -> DataFrame:
+def bundles(orders: Baskets, max_size: int = 4, min_orders: int = 5, one_order_in: int = 10_000) -> DataFrame:
     """The sets of 2 to ``max_size`` products held by at least ``min_orders`` and at least ``one_order_in`` orders."""
-    held = _baskets(sales)
-    orders = _order_count(held)
-    return union_all(frequent_sets(held, max(min_orders, -(-orders // one_order_in)), max_size)).select(
-        *(F.get("items", place).alias(f"product_{place + 1}") for place in range(max_size)),
-        F.size("items").alias("bundle_size"),
+    order_count = orders.count()
+    by_size = frequent_sets(orders, max(min_orders, -(-order_count // one_order_in)), max_size)
+    return union_all(_with_products(sets, orders) for sets in by_size).select(
+        *(F.get("products", place)["name"].alias(f"product_{place + 1}") for place in range(max_size)),
+        F.size("products").alias("bundle_size"),
         F.col("baskets").alias("order_count"),
-        (F.col("baskets") / orders).alias("support"),
+        (F.col("baskets") / order_count).alias("support"),
     )
 
 
-def centrality(sales: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def centrality(orders: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The number of products that each product is bought with, and its weighted PageRank among them."""
-    held = _baskets(sales)
-    ranked = neighbour_counts(held).join(page_rank(held, iterations, damping), "item")
-    return ranked.withColumnRenamed("item", "product_number")
+    edges = narrow_edges(orders)
+    ranked = neighbour_counts(edges, orders.wide).join(page_rank(edges, orders.wide, iterations, damping), "item")
+    return ranked.join(orders.items, "item").selectExpr("name AS product_number", "neighbours", "score")

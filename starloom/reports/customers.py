@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal, month_number
 from starloom.functions.money import total
-from starloom.operators.ordering import with_preceding
+from starloom.operators.ordering import cumulated
 from starloom.operators.projection import project
-from starloom.sources.scratch import checkpointed
+from starloom.sources.scratch import written
 
 RFM_SCORES = 5
 
@@ -85,11 +85,11 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
 
     A score only depends on which of four thresholds a value reaches, so only those are collected.
     """
-    buyers = checkpointed(rfm_measures(sales, as_of))
+    buyers = written(rfm_measures(sales, as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     histogram = buyers.withColumns(merits).unpivot([], list(merits), "name", "merit").groupBy("name", "merit").count()
     thresholds = (
-        with_preceding(histogram, ["name"], ["merit"], sums=["count"])
+        cumulated(histogram, ["name"], "merit", "count")
         .groupBy("name", F.expr(f"1 + {RFM_SCORES} * count_before DIV count_total").alias("score"))
         .agg(F.min("merit").alias("merit"))
         .collect()

@@ -12,6 +12,7 @@ from starloom.plans.gold import weighted_fact
 from starloom.plans.silver import Layer
 from starloom.reports.revenue import fact_total
 from starloom.schemas import SALES
+from starloom.sources.scratch import written
 
 # A product is in a class if those ranked before it hold less than this percentage of all revenue; the rest are C.
 ABC_PERCENTS = {"A": 80, "B": 95}
@@ -20,8 +21,8 @@ ABC_PERCENTS = {"A": 80, "B": 95}
 def best_sellers(silver: Layer, places: int = 5) -> DataFrame:
     """The products with the most revenue in each country and category, with their share of it."""
     market = ["country", "category"]
-    revenues = (
-        weighted_fact(silver(SALES), silver, ["country"], ["category"])
+    revenues = written(
+        weighted_fact(silver(SALES), silver, *market, "product_number")
         .dropna(subset="product_number")
         .groupBy(*(or_unknown(name).alias(name) for name in market), "product_number")
         .agg(fact_total("sls_sales").alias("revenue"))
@@ -74,7 +75,7 @@ def margins_at_order_date(sales: DataFrame, versions: DataFrame) -> DataFrame:
 
 def abc_classes(sales: DataFrame) -> DataFrame:
     """Rank the products that have revenue, and class them by the share of revenue that better ones hold."""
-    revenues = (
+    revenues = written(
         sales.dropna(subset="sls_prd_key")
         .groupBy(F.col("sls_prd_key").alias("product_number"))
         .agg(F.sum("sls_sales").alias("revenue"))

@@ -87,14 +87,14 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share three or more orders, for cross-selling."""
-    return baskets.pairs(Extracts(spark, data_dir).raw(SALES))
+    return baskets.pairs(baskets.order_baskets(Extracts(spark, data_dir).raw(SALES)))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles of two to four products that many orders share."""
-    return baskets.bundles(Extracts(spark, data_dir).raw(SALES))
+    return baskets.bundles(baskets.order_baskets(Extracts(spark, data_dir).raw(SALES)))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return baskets.centrality(Extracts(spark, data_dir).raw(SALES))
+    return baskets.centrality(baskets.order_baskets(Extracts(spark, data_dir).raw(SALES)))

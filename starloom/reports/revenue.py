@@ -25,7 +25,7 @@ def fact_total(column: str) -> Column:
 def category_years(silver: Layer) -> DataFrame:
     """Lines, orders, revenue and units per product category and order year; unknown ones are null."""
     return (
-        weighted_fact(silver(SALES), silver, product_columns=["category"])
+        weighted_fact(silver(SALES), silver, "category")
         .groupBy("category", F.year("sls_order_dt").alias("order_year"))
         .agg(
             F.sum("copies").alias("line_count"),
@@ -44,7 +44,7 @@ def cube(silver: Layer) -> DataFrame:
     """
     cell = ["country", "category", "order_year"]
     return (
-        weighted_fact(silver(SALES), silver, ["country"], ["category"])
+        weighted_fact(silver(SALES), silver, "customer_id", "country", "category")
         .withColumn("order_year", F.year("sls_order_dt"))
         .groupBy(*cell, "customer_id")
         .agg(F.sum("copies").alias("line_count"), fact_total("sls_sales").alias("revenue"))
@@ -82,7 +82,7 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 
 def demographic_groups(silver: Layer) -> DataFrame:
     """Lines, buyers and revenue of known customers by age at purchase, gender, marital status and product line."""
-    lines = weighted_fact(silver(SALES), silver, ["gender", "marital_status", "birthdate"], ["product_line"])
+    lines = weighted_fact(silver(SALES), silver, "customer_id", "gender", "marital_status", "birthdate", "product_line")
     bands = [F.when(F.col("age").between(*ages), band) for band, ages in AGE_BANDS.items()]
     return (
         lines.dropna(subset="customer_id")

@@ -9,6 +9,7 @@ from starloom.functions.codes import or_unknown
 from starloom.functions.dates import date_literal
 from starloom.functions.money import total
 from starloom.operators.ordering import value_at_percent
+from starloom.operators.projection import with_computed
 from starloom.plans.cleansing import SALES_DATES, cleanse_sales
 from starloom.plans.gold import weighted_fact
 from starloom.plans.silver import Layer
@@ -21,15 +22,12 @@ def shipping_times(silver: Layer) -> DataFrame:
     Percentiles come from a count per number of days, so the calendar bounds each window.
     """
     group = ["country", "order_month"]
-    shipped = silver(SALES).where("sls_ship_dt >= sls_order_dt AND sls_due_dt IS NOT NULL")
+    days = F.when(F.isnotnull("sls_due_dt"), F.datediff("sls_ship_dt", "sls_order_dt"))
+    shipped = with_computed(silver(SALES), days=days).where("days >= 0")
     of_group = Window.partitionBy(*group)
     return (
-        weighted_fact(shipped, silver, ["country"])
-        .groupBy(
-            or_unknown("country").alias("country"),
-            F.trunc("sls_order_dt", "month").alias("order_month"),
-            F.datediff("sls_ship_dt", "sls_order_dt").alias("days"),
-        )
+        weighted_fact(shipped, silver, "country")
+        .groupBy(or_unknown("country").alias("country"), F.trunc("sls_order_dt", "month").alias("order_month"), "days")
         .agg(F.sum("copies").alias("lines"), F.expr("sum(if(sls_ship_dt > sls_due_dt, copies, 0))").alias("late"))
         .withColumn("lines_before", F.sum("lines").over(of_group.orderBy("days")) - F.col("lines"))
         .withColumn("lines_total", F.sum("lines").over(of_group))

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose shuffled table turns out small in every partition is hashed, which saves sorting the sales.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,13 +41,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
-def run_together[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Submit one independent Spark job per item, so that small tables do not wait for large ones.
+def run_together[Item, Result](spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit one independent Spark job per item, so that small ones do not wait for large ones.
 
-    All jobs have ended when this returns or raises the first error.
+    All jobs have ended when this returns their results in order, or raises the first error.
     """
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in running]

@@ -64,11 +64,11 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read CSV files with a declared schema. Quoted fields may span lines unless ``single_line`` rules it out.
 
-    Spark's reader cannot split a file with such fields. If one is larger than ``whole_file_bytes``, the files are
-    read as lines instead, and many tasks put the records together.
+    Spark's reader cannot split a file with such fields, and turns CRLF inside them into LF. If one is larger than
+    ``whole_file_bytes`` or has such a line end, the files are read as lines, and many tasks put the records together.
     """
-    largest = 0 if single_line else _largest_multiline_file(spark, path)
-    if largest <= whole_file_bytes:
+    largest, has_crlf = (0, False) if single_line else _multiline_files(spark, path)
+    if largest <= whole_file_bytes and not has_crlf:
         return spark.read.options(**_DIALECT, multiLine=largest > 0).schema(schema).csv(path)
     placed = place_lines(read_lines(spark, path, line_end="\n"))
     line = F.when(F.col("ends_inside"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
@@ -79,15 +79,28 @@ def read_typed_csv(
 
 def read_inferred_csv(spark: SparkSession, path: str, *, single_line: bool = False) -> DataFrame:
     """Read CSV files with names from the header and types from a first pass over all values."""
-    multiline = not single_line and _largest_multiline_file(spark, path) > 0
+    multiline = not single_line and _multiline_files(spark, path)[0] > 0
     rows = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=True).csv(path)
     return rows.withColumns({name: rows[f"`{name}`"].cast("long") for name, kind in rows.dtypes if kind == "int"})
 
 
-def _largest_multiline_file(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the largest file with a field that spans lines; 0 if there is none."""
-    open_lines = spark.read.text(path).where(F.col("value").contains('"') & has_odd_quotes(F.col("value")))
-    return open_lines.select("_metadata.file_size").agg(F.max("file_size")).first()[0] or 0
+def _multiline_files(spark: SparkSession, path: str) -> tuple[int, bool]:
+    """Of the files with a field that spans lines: the bytes of the largest, 0 if none, and whether any uses CRLF.
+
+    A quote that is never closed raises an error here, as Spark's reader would take the rest of the file for a value.
+    """
+    line = F.col("value")
+    largest, has_crlf, unclosed = (
+        spark.read.text(path, lineSep="\n")
+        .where(line.contains('"') & has_odd_quotes(line))
+        .groupBy("_metadata.file_path", "_metadata.file_size")
+        .agg(F.count("*").alias("lines"), F.bool_or(line.endswith("\r")).alias("has_crlf"))
+        .selectExpr("max(file_size)", "bool_or(has_crlf)", "min(file_path) FILTER (WHERE lines % 2 = 1)")
+        .first()
+    )
+    if unclosed:
+        raise ValueError(f"Malformed record: a quote is never closed in {unclosed}")
+    return largest or 0, bool(has_crlf)
 
 
 def _strict_cast(name: str, kind: str) -> Column:

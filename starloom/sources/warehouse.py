@@ -1,6 +1,7 @@
 """A warehouse: one folder, and one catalog namespace for each layer in it."""
 
 import re
+from collections.abc import Mapping
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.schemas import BRONZE, SILVER
+from starloom.session import run_together
 from starloom.sources.folders import Folder
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import Table, forget
@@ -68,6 +70,10 @@ class Warehouse:
         table.replace(rows)
         return table
 
+    def store_all(self, layer: str, results: Mapping[str, DataFrame]) -> list[Table]:
+        """Like :meth:`store` for several results by name, side by side."""
+        return run_together(self.spark, lambda name: self.store(layer, name, results[name]), results)
+
     def publish_view(self, layer: str, name: str, query: str) -> None:
         """Create or replace a view, which is evaluated whenever it is read."""
         view, catalog = self.name_of(layer, name), self.spark.catalog

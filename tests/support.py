@@ -1,9 +1,12 @@
 """Helpers shared by the tests: small tables, data folders, and comparison with DuckDB."""
 
+import csv
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.schemas import INPUTS
+from starloom.schemas import BRONZE, INPUTS
+from starloom.sources.feeds import feed_path
 
 
 def sample_dir(scale: str) -> str:
@@ -84,3 +88,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert row == expected_row or all(map(_same, row, expected_row)), f"{row} instead of {expected_row}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it: final if the result has been read, else initial."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def write_feeds(source_dir: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write the six CSV feeds with the given rows, one file each."""
+    for feed, schema in BRONZE.items():
+        path = Path(feed_path(str(source_dir), feed))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([schema.names, *tables.get(feed, [])])
+    return str(source_dir)
