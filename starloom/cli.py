@@ -76,7 +76,10 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "refresh": (_refresh, "source_dir location --prefix --run-date --infer --single-line --strict --materialize --verify"),
+    "refresh": (
+        _refresh,
+        "source_dir location --prefix --run-date --infer --single-line --strict --materialize --verify",
+    ),
     "bronze": (_bronze, "source_dir location --prefix --infer --single-line"),
     "silver": (_silver, "location --prefix --run-date --strict --resume"),
     "gold": (_gold, "location --prefix --materialize"),

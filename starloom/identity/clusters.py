@@ -15,19 +15,19 @@ from starloom.sources.scratch import written
 # What the ERP stores when it does not know a birthdate.
 PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 
+_NAMES = {"node": "cst_id", "component": "cluster_id"}
+
 
 def by_shared_numbers(records: DataFrame) -> DataFrame:
     """The cluster of every id in raw customer ``records``. Ids are linked if they ever had the same trimmed number."""
     number = F.nullif(strip(F.col("cst_key")), F.lit(""))
-    held = written(records.dropna(subset="cst_id").select(F.col("cst_id").alias("node"), number.alias("number")).distinct())
-    labelled = with_component(held, "node", links_to_smallest(held.dropna(), "number"))
-    clusters = labelled.groupBy("component").agg(
-        F.min("node").alias("cluster_id"),
-        F.count_distinct("node").alias("cluster_size"),
-        F.count_distinct("number").alias("number_count"),
+    numbers = records.dropna(subset="cst_id").select(F.col("cst_id").alias("node"), number.alias("number"))
+    held = written(numbers.distinct())
+    labelled = with_component(held, "node", links_to_smallest(held.dropna(), "number")).withColumnsRenamed(_NAMES)
+    clusters = labelled.groupBy("cluster_id").agg(
+        F.count_distinct("cst_id").alias("cluster_size"), F.count_distinct("number").alias("number_count")
     )
-    ids = labelled.selectExpr("node AS cst_id", "component").distinct()
-    return lookup(ids, clusters, ["component"], "inner").drop("component")
+    return lookup(labelled.select("cst_id", "cluster_id").distinct(), clusters, ["cluster_id"])
 
 
 def real_birthdates(demographics: DataFrame) -> DataFrame:
@@ -66,10 +66,8 @@ def by_name_and_birthdate(customers: DataFrame, demographics: DataFrame) -> Data
             "cst_create_date",
         )
     )
-    members = with_component(people.select("node", "cst_create_date").distinct(), "node", namesake_links(people))
-    newest = F.max(F.struct("cst_create_date", F.bitwise_not("node"), "node"))["node"]
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"), newest.alias("survivor_id")
-    )
-    ids = members.selectExpr("node AS cst_id", "component")
-    return lookup(ids, clusters.where("cluster_size > 1"), ["component"], "inner").drop("component")
+    records = people.select("node", "cst_create_date").distinct()
+    members = with_component(records, "node", namesake_links(people)).withColumnsRenamed(_NAMES)
+    newest = F.max_by("cst_id", F.struct("cst_create_date", F.bitwise_not("cst_id")))
+    clusters = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), newest.alias("survivor_id"))
+    return lookup(members.select("cst_id", "cluster_id"), clusters.where("cluster_size > 1"), ["cluster_id"], "inner")

@@ -16,22 +16,19 @@ def segmented(buyers: DataFrame, segments: int = 5) -> DataFrame:
     """Add ``segment`` by k-means on the standardised logarithms of the :data:`MEASURES`; 0 spends least on average."""
     buyers = written(buyers)
     point = _standardised(buyers)
-    distances = [
-        F.struct(sum((axis - value) * (axis - value) for axis, value in zip(point, centre)), F.lit(place).alias("place"))
-        for place, centre in enumerate(_centres(buyers, point, segments))
-    ]
-    nearest = F.array_min(F.array(*distances))["place"]
+    centres = _centres(buyers, point, segments)
+    distances = F.array(*(sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances))
     by_spend = buyers.groupBy(nearest.alias("place")).agg(F.avg("monetary").alias("spend")).collect()
     places = [row.place for row in sorted(by_spend, key=lambda row: (row.spend, row.place))]
-    return buyers.withColumn("segment", F.array_position(F.lit(places).cast("array<int>"), nearest).cast("int") - 1)
+    return buyers.withColumn("segment", F.array_position(F.lit(places).cast("array<long>"), nearest).cast("int") - 1)
 
 
 def _standardised(buyers: DataFrame) -> list[Column]:
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(F.log1p(name))) for name in MEASURES]
     means, spreads = buyers.agg(F.array(*(F.avg(F.log1p(name)) for name in MEASURES)), F.array(*spreads)).first()
-    return [
-        (F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in zip(MEASURES, means, spreads)
-    ]
+    scales = zip(MEASURES, means, spreads)
+    return [(F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scales]
 
 
 def _centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:

@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose shuffled table turns out small in every partition is hashed, which saves sorting the sales.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,7 +42,9 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
-def run_together[Item, Result](spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_together[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Submit one independent Spark job per item, so that small ones do not wait for large ones.
 
     All jobs have ended when this returns their results in order, or raises the first error.

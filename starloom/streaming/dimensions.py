@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import default_cost
 from starloom.operators.versions import day_before_next
 from starloom.plans.cleansing import cleanse_customer_fields, newest_customer_records
-from starloom.sources.upserts import UpsertTable
+from starloom.sources.batches import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sinks import for_each_update, upsert_stream
 
@@ -35,9 +35,9 @@ def upsert_product_versions(warehouse: Warehouse, deliveries: DataFrame) -> Upse
     versions = UpsertTable(warehouse, "silver", "delivered_product_versions", columns, version)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        delivered.upsert(changed, batch_id)
-        touched = delivered.read(matching=delivered.changed_in(batch_id).select("prd_key"))
-        versions.upsert(touched.withColumn("prd_end_dt", end), batch_id)
+        delivered.write(changed, batch_id)
+        touched = delivered.read(matching=delivered.batch(batch_id).select("prd_key"))
+        versions.write(touched.withColumn("prd_end_dt", end), batch_id)
 
     for_each_update(warehouse, "delivered_product_versions", winners, apply)
     return versions

@@ -9,8 +9,8 @@ from starloom.plans.cleansing import cleanse_sales
 from starloom.plans.gold import sales_fact
 from starloom.plans.silver import stamped
 from starloom.schemas import BRONZE, SALES
+from starloom.sources.batches import UpsertTable
 from starloom.sources.tables import Table
-from starloom.sources.upserts import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sinks import append_stream, upsert_stream
 
@@ -25,7 +25,9 @@ def append_landed_sales(warehouse: Warehouse, lines: DataFrame) -> Table:
     return append_stream(warehouse, "silver", "streamed_sales", stamped(cleanse_sales(good)))
 
 
-def append_fact_journal(warehouse: Warehouse, deliveries: DataFrame, customers: DataFrame, products: DataFrame) -> Table:
+def append_fact_journal(
+    warehouse: Warehouse, deliveries: DataFrame, customers: DataFrame, products: DataFrame
+) -> Table:
     """Journal every delivered line, cleansed and with the surrogate keys of two stored dimensions."""
     keyed = sales_fact(cleanse_sales(deliveries), customers, products, "delivered_ts")
     return append_stream(warehouse, "gold", "sales_journal", keyed)
@@ -33,7 +35,8 @@ def append_fact_journal(warehouse: Warehouse, deliveries: DataFrame, customers:
 
 def append_distinct_lines(warehouse: Warehouse, deliveries: DataFrame) -> Table:
     """Pass on each distinct raw line once, however often and however much later it is sent again."""
-    return append_stream(warehouse, "bronze", "distinct_sales_lines", deliveries.select(*BRONZE[SALES].names).distinct())
+    unseen = deliveries.select(*BRONZE[SALES].names).distinct()
+    return append_stream(warehouse, "bronze", "distinct_sales_lines", unseen)
 
 
 def upsert_delivery_quality(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTable:

@@ -4,21 +4,18 @@ A *statement* is all lines of an order with one ``delivered_ts``. Its lines may
 stream keeps running totals per statement, which also keeps the state of a huge order small.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.money import total
 from starloom.operators.joins import lookup
-from starloom.operators.projection import project, union_all
+from starloom.operators.projection import union_all
 from starloom.plans.cleansing import cleanse_sales
+from starloom.sources.batches import UpsertTable
 from starloom.sources.scratch import checkpointed
-from starloom.sources.tables import Table
-from starloom.sources.upserts import UpsertTable
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.sinks import append_stream, for_each_update
+from starloom.streaming.sinks import for_each_update
 
 _STATEMENT = ["order_number", "delivered_ts"]
 
@@ -51,9 +48,9 @@ def upsert_order_status(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTa
     statuses = UpsertTable(warehouse, "gold", "order_status", _status(totals).schema, ["order_number"])
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        statements.upsert(changed, batch_id)
-        orders = statements.changed_in(batch_id).select("order_number")
-        statuses.upsert(_status(statements.read(matching=orders)), batch_id)
+        statements.write(changed, batch_id)
+        orders = statements.batch(batch_id).select("order_number")
+        statuses.write(_status(statements.read(matching=orders)), batch_id)
 
     for_each_update(warehouse, "order_status", totals, apply)
     return statuses
@@ -84,8 +81,8 @@ def upsert_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> UpsertT
     days = UpsertTable(warehouse, "gold", "daily_revenue", columns, ["order_date"])
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        statements.upsert(changed, batch_id)
-        orders = statements.changed_in(batch_id).select("order_number")
+        statements.write(changed, batch_id)
+        orders = statements.batch(batch_id).select("order_number")
         parts = [
             days.read(before=batch_id).withColumn("moved", F.lit(False)),
             _contributions(statements.read(matching=orders, before=batch_id), -1).withColumn("moved", F.lit(True)),
@@ -93,48 +90,7 @@ def upsert_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> UpsertT
         ]
         sums = [F.sum(name).alias(name) for name in measures]
         updated = union_all(parts).groupBy("order_date").agg(*sums, F.bool_or("moved").alias("moved"))
-        days.upsert(checkpointed(updated.where("moved")), batch_id)
+        days.write(checkpointed(updated.where("moved")), batch_id)
 
     for_each_update(warehouse, "daily_revenue", totals, apply)
     return days
-
-
-def append_customer_matches(
-    warehouse: Warehouse,
-    sales_deliveries: DataFrame,
-    customer_deliveries: DataFrame,
-    within: timedelta = timedelta(hours=48),
-    lanes: int = 4,
-) -> Table:
-    """Pair each delivery of an order with every delivery of its customer at most ``within`` earlier or later.
-
-    Joining on the customer alone would put a walk-in account in one task and compare all its rows with each other.
-    The join key also holds a slot of time and one of ``lanes`` shares of the orders; a customer delivery is copied to
-    every lane of the two slots that it can reach.
-    """
-    reach = within // timedelta(microseconds=1)
-
-    def slot(micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(2 * reach))
-
-    order_micros, customer_micros = F.unix_micros("order_ts"), F.unix_micros("customer_ts")
-    names = {"sls_ord_num": "order_number", "sls_cust_id": "customer_id", "delivered_ts": "order_ts"}
-    orders = (
-        project(sales_deliveries, names)
-        .dropna()
-        .distinct()
-        .withColumns({"slot": slot(order_micros), "lane": F.pmod(F.hash("order_number"), F.lit(lanes))})
-    )
-    customers = (
-        project(customer_deliveries, {"cst_id": "customer_id", "delivered_ts": "customer_ts"})
-        .dropna()
-        .distinct()
-        .withColumn("slot", F.explode(F.array(slot(customer_micros - reach), slot(customer_micros + reach))))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    )
-    matches = (
-        orders.join(customers, ["customer_id", "slot", "lane"])
-        .where(F.abs(order_micros - customer_micros) <= reach)
-        .selectExpr(*names.values(), "customer_ts", "customer_ts > order_ts AS customer_was_late")
-    )
-    return append_stream(warehouse, "silver", "order_customer_matches", matches)

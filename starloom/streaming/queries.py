@@ -7,7 +7,7 @@ from starloom.plans.gold import store_dimensions
 from starloom.schemas import CUSTOMER_DELIVERIES, FEED_LINES, LOAD_TIME, PRODUCT_DELIVERIES, SALES_DELIVERIES
 from starloom.sources.inputs import stream_input
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming import dimensions, lines, orders
+from starloom.streaming import dimensions, lines, matches, orders
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries of an order and of its customer that lie within 48 hours of each other."""
     sales, customers = (stream_input(spark, data_dir, name) for name in (SALES_DELIVERIES, CUSTOMER_DELIVERIES))
-    return orders.append_customer_matches(Warehouse.scratch(spark), sales, customers).read()
+    return matches.append_customer_matches(Warehouse.scratch(spark), sales, customers).read()

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.session import setting
+from starloom.sources.batches import UpsertTable
 from starloom.sources.tables import Table
-from starloom.sources.upserts import UpsertTable
 from starloom.sources.warehouse import Warehouse
 
 # Used unless the session has settings of its own.
@@ -38,12 +38,12 @@ def append_stream(warehouse: Warehouse, layer: str, name: str, rows: DataFrame)
 
 
 def for_each_update(warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with the rows of a streaming aggregation that each batch changed. A batch may come twice."""
+    """Call ``apply`` with the rows of a stateful stream that each batch adds or changes. A batch may come twice."""
     _catch_up(warehouse, name, rows.writeStream.outputMode("update").foreachBatch(apply))
 
 
 def upsert_stream(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, keys: list[str]) -> UpsertTable:
     """Keep a table equal to a streaming aggregation."""
     table = UpsertTable(warehouse, layer, name, rows.schema, keys)
-    for_each_update(warehouse, name, rows, table.upsert)
+    for_each_update(warehouse, name, rows, table.write)
     return table

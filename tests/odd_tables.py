@@ -9,7 +9,8 @@ from starloom import schemas
 _DAYS = [date(2020, 2, 29), date(2021, 1, 1), date(2023, 6, 30), date(2023, 7, 1), date(2025, 5, 31), None]
 _INT_DAYS = [
     *(20220101, 20230228, 20230630, 20230701, 20230705, 20240229, 20240301, 20240630, 20241130, 20250102, 20250510),
-    *(20230229, 19000229, 20001301, 20240400, 20240431, 20000229, 19000101, 20991231, 0, -20240101, 1234, 202401011, None),
+    *(20230229, 19000229, 20001301, 20240400, 20240431, 20000229, 19000101, 20991231),
+    *(0, -20240101, 1234, 202401011, None),
 ]
 _NUMBERS = [f"C{number}" for number in range(24)]
 _NAMES = ["Ada", "ADA", " Ada\t", "Adda", "Éda", "　Bo\xa0", "", " ", "Ｚoe", "😀", "Жан", "x" * 300, None]
@@ -92,7 +93,7 @@ def _feed_lines(random: Random) -> list[tuple]:
 
 
 def _log(random: Random) -> list[tuple]:
-    steps = ["PROCEDURE_START", "PROCEDURE_END", "UNKNOWN_STEP", "load_silver_", *["load_silver_a", "load_silver_b"] * 3]
+    steps = ["PROCEDURE_START", "PROCEDURE_END", "UNKNOWN_STEP", *(f"load_silver_{table}" for table in ["", *"ababab"])]
     entries = []
     for number in range(300):
         rows = random.choice([100, 101, 49, 50, 200, 203, 0, -1, None])

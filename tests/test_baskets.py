@@ -30,7 +30,8 @@ def orders(spark, lines):
 def _assert_ranked_like_the_matrix(ranked, lines, iterations):
     expected = brute_force.page_rank(brute_force.grouped(lines).values(), iterations)
     assert sorted(ranked.collect()) == [
-        (product, neighbours, pytest.approx(score, rel=1e-9)) for product, (neighbours, score) in sorted(expected.items())
+        (product, neighbours, pytest.approx(score, rel=1e-9))
+        for product, (neighbours, score) in sorted(expected.items())
     ]
 
 
@@ -61,4 +62,5 @@ def test_an_order_of_the_whole_catalogue_is_never_expanded(spark):
     huge = spark.range(products).selectExpr("'huge' AS sls_ord_num", "string(id) AS sls_prd_key")
     orders = baskets.order_baskets(huge.union(frame(spark, "a string, b string", [(o, p) for o in "xy" for p in "12"])))
     assert bag(baskets.pairs(orders).select("product_a", "product_b", "pair_orders")) == bag([("1", "2", 3)])
-    assert bag(baskets.centrality(orders, iterations=1).groupBy("neighbours").count()) == bag([(products - 1, products)])
+    ranked = baskets.centrality(orders, iterations=1)
+    assert bag(ranked.groupBy("neighbours").count()) == bag([(products - 1, products)])

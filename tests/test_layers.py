@@ -44,7 +44,9 @@ def test_a_second_refresh_gives_the_same_star_and_a_longer_log(spark, warehouse,
     source_dir = write_feeds(tmp_path / "feeds", tables)
     fed = {name: [tuple(None if value == "" else value for value in row) for row in tables[name]] for name in BRONZE}
     for materialize in (True, False):
-        refresh_warehouse(spark, source_dir, warehouse.location, RUN_DATE, prefix=warehouse.prefix, materialize=materialize)
+        refresh_warehouse(
+            spark, source_dir, warehouse.location, RUN_DATE, prefix=warehouse.prefix, materialize=materialize
+        )
 
     for name in BRONZE:
         assert bag(warehouse.read("bronze", name)) == bag(fed[name])
@@ -115,4 +117,5 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     main(["list"])
     assert "monthly_sales_trend" in capsys.readouterr().out
     main(["query", "monthly_sales_trend", data_folder(tmp_path, **SHOP), "--output", str(tmp_path / "out")])
-    assert bag(spark.read.parquet(str(tmp_path / "out")).select("order_month", "revenue")) == bag([(date(2021, 5, 1), 20)])
+    trend = spark.read.parquet(str(tmp_path / "out"))
+    assert bag(trend.select("order_month", "revenue")) == bag([(date(2021, 5, 1), 20)])

@@ -86,12 +86,14 @@ def test_segments_are_tight_and_ordered_by_spend(spark):
 
 @pytest.mark.parametrize("spends", [[7], [1, 2, 3], [1000, 1001, 1002, 1003, 10**15]])
 def test_few_distinct_buyers_each_get_a_segment(spark, spends):
-    buyers = frame(spark, "recency_days int, frequency bigint, monetary bigint", [(3, 1, spend) for spend in spends] * 3)
+    columns = "recency_days int, frequency bigint, monetary bigint"
+    buyers = frame(spark, columns, [(3, 1, spend) for spend in spends] * 3)
     assert set(bag(segmented(buyers).select("segment", "monetary"))) == set(enumerate(spends))
 
 
 def _histories_and_offers(spark, data_dir):
-    lines = Extracts(spark, data_dir).silver(SALES).select("sls_cust_id", "sls_prd_key", "sls_order_dt").dropna().collect()
+    sales = Extracts(spark, data_dir).silver(SALES)
+    lines = sales.select("sls_cust_id", "sls_prd_key", "sls_order_dt").dropna().collect()
     before = brute_force.grouped(line[:2] for line in lines if line[2] < queries.ORDER_CUTOFF)
     later = brute_force.grouped(line[:2] for line in lines if line[2] >= queries.ORDER_CUTOFF)
     offered = defaultdict(list)
@@ -112,8 +114,8 @@ def test_offers_beat_the_bestseller_list(spark):
     buyers = Counter(product for owned in before.values() for product in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     hits = sum(any(row.product_number in later[buyer] for row in offered[buyer]) for buyer in before)
-    plain = sum(bool(later[buyer] & set([p for p in popular if p not in owned][:10])) for buyer, owned in before.items())
-    assert hits >= 1.3 * plain
+    plain = {buyer: [product for product in popular if product not in owned][:10] for buyer, owned in before.items()}
+    assert hits >= 1.3 * sum(not later[buyer].isdisjoint(products) for buyer, products in plain.items())
 
 
 def test_offers_are_complete_for_long_histories_and_ignore_the_future(spark, odd_dir, tmp_path, monkeypatch):
@@ -158,8 +160,9 @@ def test_new_products_get_their_true_category(spark):
 
 def test_a_proposal_ignores_case_and_padding_and_needs_no_name(spark):
     columns = "product_name string, product_line string, cost bigint, category string"
-    training = frame(spark, columns, [("Big Tent", "n/a", 0, "Shelter"), ("Pan", "n/a", -1, ""), (None, "n/a", None, "")])
+    examples = [("Big Tent", "n/a", 0, "Shelter"), ("Pan", "n/a", -1, ""), (None, "n/a", None, "")]
     products = frame(spark, columns, [(name, "n/a", 5, None) for name in ("big tent", "　BIG TENT\t", None)])
-    plain, padded, nameless = proposed_categories(training, products).select("predicted_category", "confidence").collect()
+    proposed = proposed_categories(frame(spark, columns, examples), products)
+    plain, padded, nameless = proposed.select("predicted_category", "confidence").collect()
     assert plain == padded and plain.predicted_category == "Shelter"
     assert nameless.predicted_category == "" and 0.5 <= nameless.confidence <= 1

@@ -57,7 +57,8 @@ def test_previous_values_reach_back_over_slices_without_any(rows):
 
 @pytest.mark.parametrize("percent", [50, 95])
 def test_percentiles_are_exact(rows, percent):
-    histogram = ordering.cumulated(rows.dropna(subset="value").groupBy("key", "value").count(), ["key"], "value", "count")
+    counts = rows.dropna(subset="value").groupBy("key", "value").count()
+    histogram = ordering.cumulated(counts, ["key"], "value", "count")
     found = histogram.groupBy("key").agg(ordering.value_at_percent("value", "count", percent))
     expected = rows.groupBy("key").agg(F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY value)"))
     assert bag(found) == bag(expected)
@@ -106,7 +107,7 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, rows, limit, is_broa
 
 
 def test_a_hot_key_is_split_even_between_two_groupings(spark):
-    lines = spark.range(300_000, numPartitions=6).selectExpr("if(id % 3 > 0, 0, id % 1000) AS key", "xxhash64(id) AS hash")
+    lines = spark.range(300_000, numPartitions=6).selectExpr("if(id % 3 > 0, 0, id % 1000) AS key", "xxhash64(id)")
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),

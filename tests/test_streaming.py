@@ -9,7 +9,7 @@ from starloom.plans.extracts import Extracts
 from starloom.plans.gold import store_dimensions
 from starloom.schemas import BRONZE, CUSTOMER_DELIVERIES, FEED_LINES, LOAD_TIME, PRODUCT_DELIVERIES, SALES_DELIVERIES
 from starloom.sources.inputs import stream_input
-from starloom.streaming import dimensions, lines, orders
+from starloom.streaming import dimensions, lines, matches, orders
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, data_folder, land
 
@@ -23,7 +23,7 @@ JOBS = {
     "stream_product_versions": (dimensions.upsert_product_versions, PRODUCT_DELIVERIES),
     "stream_order_status": (orders.upsert_order_status, SALES_DELIVERIES),
     "stream_daily_revenue": (orders.upsert_daily_revenue, SALES_DELIVERIES),
-    "stream_match_late_customers": (orders.append_customer_matches, SALES_DELIVERIES, CUSTOMER_DELIVERIES),
+    "stream_match_late_customers": (matches.append_customer_matches, SALES_DELIVERIES, CUSTOMER_DELIVERIES),
 }
 
 

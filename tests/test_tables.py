@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from starloom.sources.batches import UpsertTable
 from starloom.sources.scratch import shared_folder, written
 from starloom.sources.tables import Table, TableNotEmptyError
-from starloom.sources.upserts import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, frame
 
@@ -74,7 +74,7 @@ def test_upserts_survive_replays_and_compaction(spark, warehouse):
     table = UpsertTable(warehouse, "silver", "states", StructType.fromDDL(COLUMNS), ["id"])
     batches = [(0, OLD), (1, [(1, "lost")]), (1, [(2, None)]), (2, [(None, "x")]), (3, [(3, "y")])]
     for batch_id, rows in batches:
-        table.upsert(frame(spark, COLUMNS, rows), batch_id)
+        table.write(frame(spark, COLUMNS, rows), batch_id)
     expected = bag([(1, "a"), (2, None), (3, "y"), (4, None), (5, "c"), (None, "x")])
     assert bag(table.read()) == expected
     table.compact()
