@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,6 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], outcome:
     # Half an example of each outcome keeps the fit finite when the real ones are few, all alike or absent.
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(0.5))
     training = checkpointed(cells.union(prior).withColumn("features", array_to_vector(F.col("features"))))
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4).fit(training)
     terms = (round(float(weight), _DECIMALS) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS)))))

@@ -35,8 +35,9 @@ def _assert_sharp_and_calibrated(outcomes, tolerance):
     assert fmean(score for _, score in outcomes) == pytest.approx(fmean(flag for flag, _ in outcomes), abs=tolerance)
 
 
-def test_churn_scores_predict_who_stays_away(spark):
-    scored = queries.customer_churn_scores(spark, sample_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_churn_scores_predict_who_stays_away(spark, scale):
+    scored = queries.customer_churn_scores(spark, sample_dir(scale))
     _assert_sharp_and_calibrated(scored.select("churned", "churn_score").collect(), 0.1)
 
 
@@ -51,8 +52,9 @@ def test_churn_scores_cover_recent_buyers_and_ignore_the_future(spark, odd_dir,
     assert bag(blind.drop("churned")) == bag(scored.where("churn_score BETWEEN 0 AND 1").drop("churned"))
 
 
-def test_late_scores_predict_late_shipments(spark):
-    scored = queries.late_shipment_risk(spark, sample_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_late_scores_predict_late_shipments(spark, scale):
+    scored = queries.late_shipment_risk(spark, sample_dir(scale))
     _assert_sharp_and_calibrated(scored.select("was_late", "late_score").dropna(subset="was_late").collect(), 0.05)
 
 
