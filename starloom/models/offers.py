@@ -15,6 +15,7 @@ from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.ordering import with_dense_key
 from starloom.operators.projection import union_all
 from starloom.reports.customers import purchases
+from starloom.session import task_count
 from starloom.sources.scratch import written
 
 # A longer history is handled in pieces of about this many products.
@@ -83,7 +84,7 @@ def _popular(owned: DataFrame, offers: int, products: int) -> DataFrame:
     last = F.least(F.col("owned") + offers, F.lit(products))
     return (
         owned.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PRODUCTS_PER_PIECE))))
-        .repartition("customer_id", "first")
+        .repartition(task_count(owned.sparkSession), "customer_id", "first")
         .withColumn("product", F.explode(F.sequence("first", F.least(F.col("first") + PRODUCTS_PER_PIECE - 1, last))))
         .select("customer_id", "product", F.lit(0.0).alias("score"))
     )

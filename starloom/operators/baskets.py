@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import ROW_BYTES, broadcast_if_small, broadcast_within_limit, lookup
-from starloom.session import run_together
+from starloom.session import run_together, task_count
 from starloom.sources.scratch import checkpointed, written
 
 # A basket with more lines than this is wide.
@@ -74,6 +74,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
             .agg(F.collect_list("basket").alias("closed"))
         )
         opened = lookup(wide, closed, [*stem, last], "anti", also=F.expr("array_contains(closed, basket)"))
+        opened = opened.repartition(task_count(wide.sparkSession), "basket", *stem, last)
         partners = wide.select("basket", *stem, F.col(last).alias(added))
         met = lookup(opened, partners, ["basket", *stem], "inner", also=F.col(last) < F.col(added))
         narrow = _extended(narrow, added)
@@ -81,14 +82,18 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
         seen = narrow.select(*items).union(met.select(*items)).groupBy(*items).agg(F.count("*").alias("baskets"))
         at_most = F.col("baskets") + F.zeroifnull(F.array_size("closed"))
         proposed = written(lookup(seen, closed, [*stem, last]).where(at_most >= min_baskets))
-        asked = proposed.select(*items, F.explode("closed").alias("basket"))
+        asked = proposed.select(*items, "baskets", F.explode("closed").alias("basket"))
         confirmed = lookup(asked, wide.withColumnRenamed(last, added), ["basket", *stem, added], "inner")
-        tallies = proposed.select(*items, "baskets").union(confirmed.select(*items, F.lit(1)))
-        frequent = tallies.groupBy(*items).agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
+        frequent = (
+            confirmed.unionByName(proposed.where(F.col("baskets") >= min_baskets), allowMissingColumns=True)
+            .groupBy(*items)
+            .agg((F.max("baskets") + F.count("basket")).alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+        )
         if size < max_size:
             frequent = written(frequent)
             narrow = lookup(narrow, frequent, items, "semi")
-            wide = written(lookup(met.unionByName(confirmed), frequent, items, "semi"))
+            wide = written(lookup(met.unionByName(confirmed.drop("baskets")), frequent, items, "semi"))
         yield frequent
 
 
@@ -113,6 +118,7 @@ def neighbour_counts(edges: DataFrame, wide: DataFrame) -> DataFrame:
     homes = wide.groupBy("item").agg(F.max(F.struct("width", "basket")).alias("home"))
     homes = broadcast_if_small(homes.selectExpr("item", "home.basket AS home", "home.width - 1 AS neighbours"))
     away = lookup(wide, homes, {"item": "item", "basket": "home"}, "anti")
+    away = away.repartition(task_count(wide.sparkSession), "item", "basket")
     met = lookup(away, wide.selectExpr("basket", "item AS other"), ["basket"], "inner", also=F.expr("item != other"))
     others = lookup(edges.drop("weight").union(met.select("item", "other")).distinct(), homes, ["item"])
     further = lookup(others, wide.selectExpr("basket AS home", "item AS other"), ["home", "other"], "anti")

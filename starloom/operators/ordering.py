@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.session import task_count
 from starloom.sources.scratch import written
 
 # Random cuts make uneven slices; several per task even that out.
@@ -25,28 +26,29 @@ COPIES_PER_PIECE = 2**16
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices suit the session's number of shuffle partitions."""
-    return min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_SLICES, SLICES_PER_PARTITION * task_count(spark)) - 1
 
 
 def _sliced_sql(source: str, order: Sequence[str], slices: int) -> str:
-    """Add ``_slice``: draw one cut from each hash class of the rows, then place each row by binary search."""
+    """Add ``_slice``: draw one cut from each hash class of the rows, then place each row by binary search.
+
+    Each halving is a projection, because Spark compiles those but interprets a loop over an array. The last
+    ``explode`` yields one row; it keeps the optimizer from unfolding all halvings when it traces a join key.
+    """
     columns = ", ".join(order)
-    steps = ", ".join(str(2**power) for power in reversed(range(slices.bit_length())))
-    return f"""
-        SELECT * EXCEPT (_cuts),
-               coalesce(
-                   aggregate(array({steps}), 0, (_at, _step) ->
-                       _at + if(get(_cuts, _at + _step - 1) <= struct({columns}), _step, 0)),
-                   0) AS _slice
-        FROM (
-            SELECT *, (
-                SELECT sort_array(collect_list(drawn.cut))
-                FROM (
-                    SELECT min(struct(xxhash64({columns}), struct({columns}) AS cut)) AS drawn
-                    FROM {source}
-                    GROUP BY pmod(xxhash64({columns}), {slices}))
-            ) AS _cuts
-            FROM {source})"""
+    query = f"""
+        SELECT *, struct({columns}) AS _point, 0 AS _slice, (
+            SELECT sort_array(collect_list(drawn.cut))
+            FROM (
+                SELECT min(struct(xxhash64({columns}), struct({columns}) AS cut)) AS drawn
+                FROM {source}
+                GROUP BY pmod(xxhash64({columns}), {slices}))
+        ) AS _cuts
+        FROM {source}"""
+    for step in (2**power for power in reversed(range(slices.bit_length()))):
+        moved = f"_slice + if(get(_cuts, _slice + {step - 1}) <= _point, {step}, 0)"
+        query = f"SELECT * EXCEPT (_slice), {moved} AS _slice FROM ({query})"
+    return f"SELECT * EXCEPT (_point, _cuts, _slice), explode(array(_slice)) AS _slice FROM ({query})"
 
 
 def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[str], slices: int) -> str:

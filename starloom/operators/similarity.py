@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import whole_quotient
 from starloom.operators.joins import lookup
 from starloom.operators.projection import union_all
+from starloom.session import task_count
 from starloom.sources.scratch import written
 
 MAX_EDITS = 2
@@ -84,7 +85,7 @@ def _thirds(text: Column) -> Column:
 def _patterns(rows: DataFrame) -> DataFrame:
     """Every way to cut two gaps of no or one letter out of a text. Gap ``2n`` is before letter n; ``2n + 1`` is it."""
     return (
-        rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+        rows.repartition(task_count(rows.sparkSession), "node")
         .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS first")
         .selectExpr("*", "explode(sequence(first + first % 2, 2 * length(text))) AS second")
         .selectExpr(

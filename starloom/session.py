@@ -28,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions. Naming them keeps Spark from merging those of few rows that will fan out."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a session setting for the duration of a block, then put the earlier value back."""
