@@ -3,11 +3,13 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from starloom.catalogue import ready_made_queries
 from starloom.incremental.deliveries import apply_deliveries
+from starloom.landing.inspection import store_verdicts
 from starloom.plans.bronze import load_bronze
 from starloom.plans.extracts import Extracts
 from starloom.plans.gold import load_gold
@@ -15,7 +17,10 @@ from starloom.plans.refresh import refresh_warehouse, today
 from starloom.plans.silver import load_silver
 from starloom.quality.integrity import integrity_checks
 from starloom.session import build_session
+from starloom.sources.feeds import read_feed_lines
+from starloom.sources.inputs import stream_input
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.catch_up import catch_up
 
 _ARGUMENTS = {
     "source_dir": {"help": "folder with the CSV feeds under crm/ and erp/"},
@@ -30,6 +35,7 @@ _ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "keep the tables that a stopped load has finished"},
     "--materialize": {"action": "store_true", "help": "store gold as tables instead of views"},
     "--verify": {"action": "store_true", "help": "fail unless every layer adds up afterwards"},
+    "--compact": {"action": "store_true", "help": "drop superseded rows from the upserted tables afterwards"},
     "--output": {"help": "write the result as Parquet to this new folder, instead of showing its first rows"},
 }
 
@@ -46,6 +52,13 @@ def _refresh(spark: SparkSession, given: Namespace) -> None:
         raise SystemExit(f"The warehouse does not add up: {failed}")
 
 
+def _validate(spark: SparkSession, given: Namespace) -> None:
+    """Check the CSV feeds without loading them, and store a verdict on each file."""
+    verdicts = store_verdicts(_warehouse(spark, given), read_feed_lines(spark, given.source_dir))
+    if rejected := verdicts.read().where("NOT accepted").count():
+        raise SystemExit(f"Rejected files: {rejected}. See {verdicts.path}")
+
+
 def _bronze(spark: SparkSession, given: Namespace) -> None:
     """Load the CSV feeds into bronze."""
     load_bronze(_warehouse(spark, given), given.source_dir, infer=given.infer, single_line=given.single_line)
@@ -66,6 +79,11 @@ def _deliver(spark: SparkSession, given: Namespace) -> None:
     apply_deliveries(_warehouse(spark, given), Extracts(spark, given.data_dir).raw)
 
 
+def _stream(spark: SparkSession, given: Namespace) -> None:
+    """Let the delivery streams catch up with the files that have landed."""
+    catch_up(_warehouse(spark, given), partial(stream_input, spark, given.data_dir), compact=given.compact)
+
+
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query."""
     result = ready_made_queries()[given.name](spark, given.data_dir)
@@ -80,10 +98,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
         _refresh,
         "source_dir location --prefix --run-date --infer --single-line --strict --materialize --verify",
     ),
+    "validate": (_validate, "source_dir location --prefix"),
     "bronze": (_bronze, "source_dir location --prefix --infer --single-line"),
     "silver": (_silver, "location --prefix --run-date --strict --resume"),
     "gold": (_gold, "location --prefix --materialize"),
     "deliver": (_deliver, "data_dir location --prefix"),
+    "stream": (_stream, "data_dir location --prefix --compact"),
     "query": (_query, "name data_dir --output"),
 }
 

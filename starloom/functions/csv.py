@@ -22,6 +22,11 @@ def has_odd_quotes(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def breaks_inside_quotes(line: Column) -> Column:
+    """Whether a quoted field is still open at a carriage return or at the end of the line."""
+    return line.contains('"') & line.rlike(r'\A[^"]*+(?:"[^"\r]*+"[^"]*+)*+"')
+
+
 def split_record(record: Column) -> Column:
     """The unquoted, untrimmed fields of a record; null if its quoting is faulty."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

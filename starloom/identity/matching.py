@@ -35,6 +35,7 @@ RARE_HOLDERS = 10
 # The first guess weighs as much as so many known matches.
 _GUESS_WEIGHT = 10
 _ITERATIONS = 50
+_GROUP_SIZE = 100
 
 
 def profiles(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -90,11 +91,12 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
 def scored_pairs(people: DataFrame) -> DataFrame:
     """Every candidate pair of :func:`profiles`, with how each field compares and the ``match_probability``."""
     people = written(people)
-    described = written(_with_shares(people))
+    described = written(_with_holders(people))
     pairs = candidate_pairs(people)
     for end, side in (("a", "left"), ("b", "right")):
         pairs = lookup(pairs, described.select(F.col("node").alias(end), F.struct("*").alias(side)), [end], "inner")
-    population, by_chance = _among_strangers(described)
+    population = people.count()
+    by_chance = _among_strangers(described, population)
     compared = written(_compared(pairs).select("a", "b", *FIELDS, by_chance.alias("log_chance")))
 
     # One row per way to compare and half unit of chance, however many pairs there are.
@@ -116,7 +118,7 @@ def review_queue(scored: DataFrame, review_from: float = 0.1, match_from: float
     return scored.where(probability >= review_from).withColumn("decision", decision)
 
 
-def _with_shares(people: DataFrame) -> DataFrame:
+def _with_holders(people: DataFrame) -> DataFrame:
     """Add ``<field>_holders``: how many people have the same value."""
     described = people
     for field in FIELDS:
@@ -139,13 +141,14 @@ def _log_rate(field: str, rates: dict[str, float | Column]) -> Column:
     return F.coalesce(*(F.when(F.col(field) == level, F.ln(F.lit(rate))) for level, rate in rates.items()), F.lit(0.0))
 
 
-def _among_strangers(described: DataFrame) -> tuple[int, Column]:
-    """The number of people, and the log of the chance that two strangers compare as a pair does.
+def _among_strangers(described: DataFrame, population: int) -> Column:
+    """The log of the chance that two strangers compare as a pair does.
 
     For equal values that is the share of people who hold the value. The other rates are measured by comparing
-    everyone with their neighbour in a shuffled order.
+    everyone with their neighbour in a small random group.
     """
-    shuffled = Window.partitionBy(F.pmod(F.hash("node"), F.lit(2**10))).orderBy(F.xxhash64("node"))
+    lot = F.xxhash64("node")
+    shuffled = Window.partitionBy(F.pmod(lot, F.lit(population // _GROUP_SIZE + 1))).orderBy(lot)
     strangers = described.select(F.struct("*").alias("left"), F.lag(F.struct("*")).over(shuffled).alias("right"))
     tallies = [
         F.struct(
@@ -155,12 +158,12 @@ def _among_strangers(described: DataFrame) -> tuple[int, Column]:
         )
         for field in FIELDS
     ]
-    population, *counted = _compared(strangers).agg(F.count("*"), *tallies).first()
+    counted = _compared(strangers).agg(*tallies).first()
     terms = []
     for field, tally in zip(FIELDS, counted):
         rates = {level: (tally[level] + 1) / (tally.compared + 2) for level in (CLOSE, DIFFERENT)}
         terms.append(_log_rate(field, {SAME: F.col("left")[f"{field}_holders"] / max(tally.filled, 1), **rates}))
-    return population, sum(terms)
+    return sum(terms)
 
 
 def _learn(patterns: pd.DataFrame, population: int) -> tuple[float, dict[str, dict[str, float]]]:

@@ -10,6 +10,8 @@ from starloom.operators.projection import union_all, with_computed
 from starloom.schemas import BRONZE, LOCATIONS
 from starloom.sources.lines import FAULTS, parse_placed_lines, place_lines, record_fault, starts_record
 from starloom.sources.scratch import written
+from starloom.sources.tables import Table
+from starloom.sources.warehouse import Warehouse
 
 # The types that can be inferred, in order of preference, each with a bit of its own.
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "boolean": 8}
@@ -42,6 +44,11 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_verdicts(warehouse: Warehouse, lines: DataFrame) -> Table:
+    """Replace the bronze table ``file_verdicts`` by the :func:`file_verdicts` on these lines."""
+    return warehouse.store("bronze", "file_verdicts", file_verdicts(lines))
+
+
 def header_drift(lines: DataFrame) -> DataFrame:
     """The columns that a header adds, lacks or moves. Case, quotes and padding of names do not matter."""
     found = F.transform(F.split("line", ","), lambda name: F.lower(strip(F.replace(name, F.lit('"')))))

@@ -62,6 +62,12 @@ def lookup(
     return rows.join(keyed, matches if also is None else [*matches, also], how).drop(*shared.values())
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """A left :func:`lookup` for a ``table`` that may have a hot key too, which Spark splits only in an inner join."""
+    unmatched = lookup(rows, table.select(*on.values()).distinct(), on, "anti")
+    return lookup(rows, table, on, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, start: str) -> DataFrame:
     """Give each row the columns of the version of its ``key`` with the latest ``start`` on or before its ``day``.
 

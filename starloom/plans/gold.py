@@ -20,6 +20,7 @@ from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
 
 DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = STAR = ("dim_customers", "dim_products", "fact_sales")
+DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
 
 # The columns of each relation, with the silver values that they show.
 CUSTOMER_COLUMNS = {
@@ -117,7 +118,8 @@ def dimension(spark: SparkSession, name: str, silver: Layer) -> DataFrame:
 def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame, *further: str) -> DataFrame:
     """Cleansed sales lines with the keys of both dimensions, then their ``further`` columns.
 
-    A line gets the product's current version, whatever its order date. ``sales`` may be a stream.
+    A line gets the product's current version, whatever its order date. The keys are read now and then stay fixed, so
+    ``sales`` may be a stream.
     """
     spark = sales.sparkSession
     key_maps = [customers.select("customer_id", "customer_key"), products.select("product_number", "product_key")]
@@ -154,14 +156,14 @@ def publish_star(warehouse: Warehouse, sales_table: str = SALES) -> None:
     names = {table: warehouse.silver(table).name for table in SILVER}
     names |= {name: warehouse.name_of("gold", name) for name in STAR}
     names[SALES] = warehouse.name_of("silver", sales_table)
-    for name in (DIM_CUSTOMERS, DIM_PRODUCTS):
+    for name in DIMENSIONS:
         warehouse.publish_view("gold", name, _dimension_sql(warehouse.spark, name).format(**names))
     warehouse.publish_view("gold", FACT_SALES, _fact_sql().format(**names))
 
 
 def store_dimensions(warehouse: Warehouse, silver: Layer) -> tuple[DataFrame, DataFrame]:
     """Store both dimensions as tables, and return the stored customers and products."""
-    dimensions = {name: dimension(warehouse.spark, name, silver) for name in (DIM_CUSTOMERS, DIM_PRODUCTS)}
+    dimensions = {name: dimension(warehouse.spark, name, silver) for name in DIMENSIONS}
     customers, products = warehouse.store_all("gold", dimensions)
     return customers.read(), products.read()
 
@@ -184,9 +186,14 @@ def load_gold(warehouse: Warehouse, *, materialize: bool = False) -> None:
         publish_star(warehouse)
 
 
+def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three gold relations by name, the fact last, as any query of this session sees them."""
+    return {name: warehouse.spark.table(warehouse.name_of("gold", name)) for name in STAR}
+
+
 def joined_star(warehouse: Warehouse, *attributes: str) -> DataFrame:
     """Every gold fact row with the named ``attributes`` of the dimension rows that its keys point to."""
-    *dimensions, fact = (warehouse.read("gold", name) for name in STAR)
+    *dimensions, fact = read_star(warehouse).values()
     wanted = ["customer_key", "product_key", *attributes]
     tables = [rows.select(*(name for name in wanted if name in rows.columns)) for rows in dimensions]
     customers, products = run_together(warehouse.spark, broadcast_if_small, tables)

@@ -10,7 +10,7 @@ from starloom.functions.money import total
 from starloom.operators.ordering import with_preceding
 from starloom.operators.projection import labelled_union
 from starloom.operators.summary import column_summary
-from starloom.plans.gold import STAR
+from starloom.plans.gold import read_star
 from starloom.schemas import BRONZE, SILVER
 from starloom.sources.audit_log import COMPLETED, LOAD_STEP_PREFIX, START_STEP, AuditLog
 from starloom.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def silver_inventory(warehouse: Warehouse) -> DataFrame:
 
 def gold_inventory(warehouse: Warehouse) -> DataFrame:
     """Place, rows and nulls of every column of the star."""
-    return labelled_union("view_name", {name: column_summary(warehouse.read("gold", name)) for name in STAR})
+    return labelled_union("view_name", {name: column_summary(rows) for name, rows in read_star(warehouse).items()})
 
 
 def numbered_log(warehouse: Warehouse) -> DataFrame:

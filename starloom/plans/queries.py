@@ -77,7 +77,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines with the surrogate keys of both dimensions, also as a view of the session."""
     silver = Extracts(spark, data_dir).silver
-    customers, products = (gold.dimension(spark, name, silver) for name in (gold.DIM_CUSTOMERS, gold.DIM_PRODUCTS))
+    customers, products = (gold.dimension(spark, name, silver) for name in gold.DIMENSIONS)
     return _session_view(gold.FACT_SALES, gold.sales_fact(silver(SALES), customers, products))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import codes, dates, keys, money, text
 from starloom.operators import versions
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup, lookup_all
 from starloom.operators.projection import project
 from starloom.plans import cleansing, gold
 from starloom.plans.extracts import RUN_DATE, Extracts
@@ -137,7 +137,7 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with each demographics record of their number."""
     silver = Extracts(spark, data_dir).silver
-    return lookup(silver(CUSTOMERS), silver(DEMOGRAPHICS), {"cst_key": "cid"})
+    return lookup_all(silver(CUSTOMERS), silver(DEMOGRAPHICS), {"cst_key": "cid"})
 
 
 def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with each location of their number."""
     silver = Extracts(spark, data_dir).silver
-    return lookup(silver(CUSTOMERS), silver(LOCATIONS), {"cst_key": "cid"})
+    return lookup_all(silver(CUSTOMERS), silver(LOCATIONS), {"cst_key": "cid"})
 
 
 def join_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,11 +172,11 @@ def product_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer keys that every sales line finds."""
-    sales, key_map = read_input(spark, data_dir, SALES), customer_surrogate_key(spark, data_dir)
+    sales, key_map = read_input(spark, data_dir, SALES), broadcast_if_small(customer_surrogate_key(spark, data_dir))
     return lookup(sales, key_map, {"sls_cust_id": "customer_id"}).select("sls_ord_num", "sls_cust_id", "customer_key")
 
 
 def lookup_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product keys that every sales line finds."""
-    sales, key_map = read_input(spark, data_dir, SALES), product_surrogate_key(spark, data_dir)
+    sales, key_map = read_input(spark, data_dir, SALES), broadcast_if_small(product_surrogate_key(spark, data_dir))
     return lookup(sales, key_map, {"sls_prd_key": "product_number"}).select("sls_ord_num", "sls_prd_key", "product_key")

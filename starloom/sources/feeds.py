@@ -1,13 +1,15 @@
 """The CSV feeds: comma-separated, one header row, fields quoted where needed and inner quotes doubled.
 
-Text is read as it is, except that empty text becomes null. A record that does not fit stops the read.
+Records end in LF or CRLF. Text is read as it is, except that empty text becomes null. A record that does not fit stops
+the read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.csv import has_odd_quotes
+from starloom.functions.csv import breaks_inside_quotes, has_odd_quotes
+from starloom.operators.projection import labelled_union
 from starloom.schemas import BRONZE, LOCATIONS
 from starloom.sources.lines import parse_placed_lines, place_lines, read_lines
 from starloom.sources.scratch import written
@@ -65,10 +67,10 @@ def read_typed_csv(
     """Read CSV files with a declared schema. Quoted fields may span lines unless ``single_line`` rules it out.
 
     Spark's reader cannot split a file with such fields, and turns CRLF inside them into LF. If one is larger than
-    ``whole_file_bytes`` or has such a line end, the files are read as lines, and many tasks put the records together.
+    ``whole_file_bytes`` or has such a CR, the files are read as lines, and many tasks put the records together.
     """
-    largest, has_crlf = (0, False) if single_line else _multiline_files(spark, path)
-    if largest <= whole_file_bytes and not has_crlf:
+    largest, has_returns = (0, False) if single_line else _multiline_files(spark, path)
+    if largest <= whole_file_bytes and not has_returns:
         return spark.read.options(**_DIALECT, multiLine=largest > 0).schema(schema).csv(path)
     placed = place_lines(read_lines(spark, path, line_end="\n"))
     line = F.when(F.col("ends_inside"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
@@ -84,23 +86,28 @@ def read_inferred_csv(spark: SparkSession, path: str, *, single_line: bool = Fal
     return rows.withColumns({name: rows[f"`{name}`"].cast("long") for name, kind in rows.dtypes if kind == "int"})
 
 
+def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The numbered lines of all six feeds, unparsed, as :mod:`starloom.landing` takes them."""
+    return labelled_union("feed", {feed: read_lines(spark, feed_path(source_dir, feed)) for feed in BRONZE})
+
+
 def _multiline_files(spark: SparkSession, path: str) -> tuple[int, bool]:
-    """Of the files with a field that spans lines: the bytes of the largest, 0 if none, and whether any uses CRLF.
+    """Of the files with a field that spans lines: the bytes of the largest, 0 if none, and whether a CR is involved.
 
     A quote that is never closed raises an error here, as Spark's reader would take the rest of the file for a value.
     """
     line = F.col("value")
-    largest, has_crlf, unclosed = (
+    largest, has_returns, unclosed = (
         spark.read.text(path, lineSep="\n")
-        .where(line.contains('"') & has_odd_quotes(line))
+        .where(breaks_inside_quotes(line))
         .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("lines"), F.bool_or(line.endswith("\r")).alias("has_crlf"))
-        .selectExpr("max(file_size)", "bool_or(has_crlf)", "min(file_path) FILTER (WHERE lines % 2 = 1)")
+        .agg(F.count_if(has_odd_quotes(line)).alias("flips"), F.bool_or(line.contains("\r")).alias("has_returns"))
+        .selectExpr("max(file_size)", "bool_or(has_returns)", "min(file_path) FILTER (WHERE flips % 2 = 1)")
         .first()
     )
     if unclosed:
         raise ValueError(f"Malformed record: a quote is never closed in {unclosed}")
-    return largest or 0, bool(has_crlf)
+    return largest or 0, bool(has_returns)
 
 
 def _strict_cast(name: str, kind: str) -> Column:

@@ -28,7 +28,7 @@ def append_landed_sales(warehouse: Warehouse, lines: DataFrame) -> Table:
 def append_fact_journal(
     warehouse: Warehouse, deliveries: DataFrame, customers: DataFrame, products: DataFrame
 ) -> Table:
-    """Journal every delivered line, cleansed and with the surrogate keys of two stored dimensions."""
+    """Journal every delivered line, cleansed and with the surrogate keys of the two dimensions."""
     keyed = sales_fact(cleanse_sales(deliveries), customers, products, "delivered_ts")
     return append_stream(warehouse, "gold", "sales_journal", keyed)
 

@@ -27,6 +27,12 @@ def test_text_survives_a_round_trip(spark, tmp_path, monkeypatch, whole_file_byt
         assert bag(read) == bag([*rows, ("cid", "cntry"), (None, None)])
 
 
+@pytest.mark.parametrize("text", ["lone\rreturn", "\r", '""', "\0", "next\x85line\u2028"])
+def test_odd_characters_survive_in_a_file_without_other_line_breaks(spark, tmp_path, text):
+    rows = [(text, text), ("cid", "cntry")]
+    assert bag(read_feed(spark, write_feeds(tmp_path, {LOCATIONS: rows}), LOCATIONS)) == bag(rows)
+
+
 # The records are broken on purpose.
 @both_readers
 @pytest.mark.parametrize("record", ["C1,2023-02-29,M", "C1,soon,M", "C1,", "C1,,M,extra", '"C1"x,,M', 'C1,,"open'])

@@ -1,11 +1,8 @@
-"""The batch load from CSV feeds to the star: repeated, stopped, resumed and run from the command line."""
-
-from datetime import date
+"""The batch load from CSV feeds to the star: repeated, stopped and resumed."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from starloom.cli import main
 from starloom.crosscheck import crosscheck_sql
 from starloom.plans import gold
 from starloom.plans.bronze import load_bronze
@@ -14,20 +11,11 @@ from starloom.plans.inventory import numbered_log
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.silver import fill_silver, load_silver, load_silver_table
 from starloom.quality.integrity import integrity_checks
-from starloom.schemas import BRONZE, CATEGORIES, CUSTOMERS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SILVER
+from starloom.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, SALES, SILVER
 from tests.odd_tables import odd_tables
+from tests.shop import SHOP
 from tests.support import assert_matches_sql, bag, data_folder, frame, write_feeds
 
-SHOP = {
-    CUSTOMERS: [(30, "C30", "Cy", "Oak", "S", "M", None), (10, "C10", "Al", "Elm", "M", None, None)],
-    PRODUCTS: [
-        (1, "AA-BB-P-1", "Tent", "5", "M", date(2021, 1, 1), date(2021, 12, 31)),
-        (2, "AA-BB-P-1", "Tent II", "6", "M", date(2022, 1, 1), None),
-    ],
-    SALES: [("SO1", "P-1", 30, 20210501, 0, 0, 20, 2, 10), ("SO2", "P-9", 99, 0, 0, 0, 7, 1, 7)],
-    LOCATIONS: [("C-30", "US"), ("C-30", "DE")],
-    CATEGORIES: [("AA_BB", "Shelter", "Tents", "Yes")],
-}
 IMPOSSIBLE_SALE = ("SO3", "P-1", 10, 20230231, 0, 0, 1, 1, 1)
 
 
@@ -105,17 +93,3 @@ def test_storing_the_star_again_leaves_no_stale_month_and_the_check_notices_unti
     assert bag(failed) == bag([(SALES, "rows", 2, 1), ("fact_sales", "rows", 1, 3), ("fact_sales", "revenue", 1, 47)])
     gold.store_star(warehouse)
     assert bag(warehouse.read("gold", gold.FACT_SALES).select("order_number", "order_month")) == bag([("SO3", None)])
-
-
-def test_the_command_line_loads_and_verifies_a_warehouse(warehouse, tmp_path):
-    source_dir = write_feeds(tmp_path / "feeds", SHOP)
-    main(["refresh", source_dir, warehouse.location, "--prefix", warehouse.prefix, "--materialize", "--verify"])
-    assert warehouse.read("gold", gold.FACT_SALES).count() == 3
-
-
-def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
-    main(["list"])
-    assert "monthly_sales_trend" in capsys.readouterr().out
-    main(["query", "monthly_sales_trend", data_folder(tmp_path, **SHOP), "--output", str(tmp_path / "out")])
-    trend = spark.read.parquet(str(tmp_path / "out"))
-    assert bag(trend.select("order_month", "revenue")) == bag([(date(2021, 5, 1), 20)])

@@ -29,10 +29,11 @@ def test_dense_keys_equal_a_global_row_number(rows):
     assert bag(ordering.with_dense_key(rows.repartition(5, "id"), "place", ["day", "key"])) == bag(expected)
 
 
-def test_copies_take_consecutive_keys_across_pieces(spark):
+@pytest.mark.parametrize("slices", [1, 16, ordering.MAX_SLICES])
+def test_copies_take_consecutive_keys_across_pieces(spark, slices):
     many = 2 * ordering.COPIES_PER_PIECE + 5
     source = f"SELECT * FROM VALUES ('z', 2L), ('m', {many}L), (NULL, 1L) AS members (name, copies)"
-    numbered = spark.sql(ordering.numbered_sql(source, "place", ["name"], ["name"], slices=16))
+    numbered = spark.sql(ordering.numbered_sql(source, "place", ["name"], ["name"], slices))
     spans = numbered.groupBy("name").agg(F.min("place"), F.max("place"), F.count_distinct("place"), F.count("*"))
     assert bag(spans) == bag([(None, 1, 1, 1, 1), ("m", 2, many + 1, many, many), ("z", many + 2, many + 3, 2, 2)])
 
@@ -97,6 +98,11 @@ def test_a_lookup_is_a_plain_join(spark, rows, how):
     assert bag(joins.lookup(rows, table, ["key"], how)) == bag(expected)
 
 
+def test_a_lookup_into_a_skewed_table_is_a_left_join(spark, rows):
+    few = frame(spark, "name string", [("hot",), ("hot",), ("unused",), (None,)])
+    assert bag(joins.lookup_all(few, rows, {"name": "key"})) == bag(few.join(rows, F.expr("name = key"), "left"))
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**4, False)])
 def test_only_a_table_measured_as_small_is_broadcast(spark, rows, limit, is_broadcast):
     table = spark.range(10).withColumn("note", F.repeat(F.lit("é"), 1000))
