@@ -13,7 +13,7 @@ from starloom.sources.scratch import checkpointed, written
 # A basket with more lines than this is wide.
 NARROW_LINES = 32
 # Up to this rank, Spark thins out each task's rows before it shuffles them for a ranking.
-_MAX_CLOSED = 1000
+_MAX_CLOSED = 999
 
 
 @dataclass(frozen=True)
@@ -61,35 +61,21 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
     a basket other than the ``min_baskets - 1`` widest ones of the set that it grows from. So those are *closed*: never
     expanded, only asked whether they hold what the other baskets propose.
     """
-    frequent = baskets.items.where(F.col("baskets") >= min_baskets).select("item")
+    is_frequent = F.col("baskets") >= min_baskets
+    frequent = baskets.items.where(is_frequent).select("item")
     narrow = lookup(_extended(baskets.narrow, "item_1"), frequent, {"item_1": "item"}, "semi")
     wide = lookup(baskets.wide, frequent, ["item"], "semi").withColumnRenamed("item", "item_1")
     for size in range(2, max_size + 1):
-        *stem, last, added = items = [f"item_{place}" for place in range(1, size + 1)]
-        widest_first = Window.partitionBy(*stem, last).orderBy(F.desc("width"), "basket")
-        closed = (
-            wide.withColumn("place", F.row_number().over(widest_first))
-            .where(F.col("place") < min(min_baskets, _MAX_CLOSED))
-            .groupBy(*stem, last)
-            .agg(F.collect_list("basket").alias("closed"))
-        )
-        opened = lookup(wide, closed, [*stem, last], "anti", also=F.expr("array_contains(closed, basket)"))
-        opened = opened.repartition(task_count(wide.sparkSession), "basket", *stem, last)
-        partners = wide.select("basket", *stem, F.col(last).alias(added))
-        met = lookup(opened, partners, ["basket", *stem], "inner", also=F.col(last) < F.col(added))
-        narrow = _extended(narrow, added)
+        *parent, added = items = [f"item_{place}" for place in range(1, size + 1)]
+        closed = _widest_baskets(wide, parent, min(min_baskets - 1, _MAX_CLOSED))
+        narrow, met = _extended(narrow, added), _extended_unless_closed(wide, closed, items)
 
         seen = narrow.select(*items).union(met.select(*items)).groupBy(*items).agg(F.count("*").alias("baskets"))
         at_most = F.col("baskets") + F.zeroifnull(F.array_size("closed"))
-        proposed = written(lookup(seen, closed, [*stem, last]).where(at_most >= min_baskets))
-        asked = proposed.select(*items, "baskets", F.explode("closed").alias("basket"))
-        confirmed = lookup(asked, wide.withColumnRenamed(last, added), ["basket", *stem, added], "inner")
-        frequent = (
-            confirmed.unionByName(proposed.where(F.col("baskets") >= min_baskets), allowMissingColumns=True)
-            .groupBy(*items)
-            .agg((F.max("baskets") + F.count("basket")).alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
+        proposed = written(lookup(seen, closed, parent).where(at_most >= min_baskets))
+        confirmed = _found_in_closed(proposed, wide, items)
+        evidence = confirmed.unionByName(proposed.where(is_frequent), allowMissingColumns=True).groupBy(*items)
+        frequent = evidence.agg((F.max("baskets") + F.count("basket")).alias("baskets")).where(is_frequent)
         if size < max_size:
             frequent = written(frequent)
             narrow = lookup(narrow, frequent, items, "semi")
@@ -97,6 +83,29 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
         yield frequent
 
 
+def _widest_baskets(wide: DataFrame, items: list[str], count: int) -> DataFrame:
+    """For each set, the ``count`` widest baskets that hold it, as the array ``closed``."""
+    place = F.row_number().over(Window.partitionBy(*items).orderBy(F.desc("width"), "basket"))
+    widest = wide.withColumn("place", place).where(F.col("place") <= count)
+    return widest.groupBy(*items).agg(F.collect_list("basket").alias("closed"))
+
+
+def _extended_unless_closed(wide: DataFrame, closed: DataFrame, items: list[str]) -> DataFrame:
+    """Join the sets of a wide basket that differ only in their last item, which gives sets of all ``items``."""
+    *stem, last, added = items
+    opened = lookup(wide, closed, [*stem, last], "anti", also=F.expr("array_contains(closed, basket)"))
+    spread = opened.repartition(task_count(wide.sparkSession), "basket", *stem, last)
+    partners = wide.select("basket", *stem, F.col(last).alias(added))
+    return lookup(spread, partners, ["basket", *stem], "inner", also=F.col(last) < F.col(added))
+
+
+def _found_in_closed(proposed: DataFrame, wide: DataFrame, items: list[str]) -> DataFrame:
+    """One row for each proposed set and ``closed`` basket that holds it."""
+    *stem, last, added = items
+    asked = proposed.select(*items, "baskets", F.explode("closed").alias("basket"))
+    return lookup(asked, wide.withColumnRenamed(last, added), ["basket", *stem, added], "inner")
+
+
 def _extended(narrow: DataFrame, added: str) -> DataFrame:
     """One row for each of the ``items``, which keeps only the later ones."""
     later = F.slice("items", F.col("place") + 2, F.size("items"))

@@ -24,12 +24,12 @@ MAX_SLICES = 2**16
 COPIES_PER_PIECE = 2**16
 
 
-def slice_count(spark: SparkSession) -> int:
-    """How many slices suit the session's number of shuffle partitions."""
+def cut_count(spark: SparkSession) -> int:
+    """How many cuts suit the session's number of shuffle partitions."""
     return min(MAX_SLICES, SLICES_PER_PARTITION * task_count(spark)) - 1
 
 
-def _sliced_sql(source: str, order: Sequence[str], slices: int) -> str:
+def _sliced_sql(source: str, order: Sequence[str], cuts: int) -> str:
     """Add ``_slice``: draw one cut from each hash class of the rows, then place each row by binary search.
 
     Each halving is a projection, because Spark compiles those but interprets a loop over an array. The last
@@ -42,16 +42,16 @@ def _sliced_sql(source: str, order: Sequence[str], slices: int) -> str:
             FROM (
                 SELECT min(struct(xxhash64({columns}), struct({columns}) AS cut)) AS drawn
                 FROM {source}
-                GROUP BY pmod(xxhash64({columns}), {slices}))
+                GROUP BY pmod(xxhash64({columns}), {cuts}))
         ) AS _cuts
         FROM {source}"""
-    for step in (2**power for power in reversed(range(slices.bit_length()))):
+    for step in (2**power for power in reversed(range(cuts.bit_length()))):
         moved = f"_slice + if(get(_cuts, _slice + {step - 1}) <= _point, {step}, 0)"
         query = f"SELECT * EXCEPT (_slice), {moved} AS _slice FROM ({query})"
     return f"SELECT * EXCEPT (_point, _cuts, _slice), explode(array(_slice)) AS _slice FROM ({query})"
 
 
-def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[str], slices: int) -> str:
+def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[str], cuts: int) -> str:
     """SQL that gives ``key`` from 1 without gaps, then ``columns``. It is text so that views can hold it.
 
     ``source`` is a query with ``columns`` and ``copies``, the number of rows that each of its rows stands for. Rows
@@ -68,7 +68,7 @@ def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[
         _rows AS (
             SELECT _row, explode(sequence(_first, least(_first + {COPIES_PER_PIECE - 1}, copies))) AS _copy
             FROM _pieces),
-        _sliced AS ({_sliced_sql("_rows", ["_row", "_copy"], slices)}),
+        _sliced AS ({_sliced_sql("_rows", ["_row", "_copy"], cuts)}),
         _placed AS (SELECT *, row_number() OVER (PARTITION BY _slice ORDER BY _row) AS _place FROM _sliced),
         _offsets AS (
             SELECT _slice, sum(count(*)) OVER (ORDER BY _slice) - count(*) AS _offset
@@ -81,12 +81,12 @@ def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[
 def with_dense_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number distinct rows from 1 without gaps, by ``order`` and then their other columns, in a new first column."""
     spark = rows.sparkSession
-    query = numbered_sql("SELECT *, 1L AS copies FROM {rows}", key, rows.columns, order, slice_count(spark))
+    query = numbered_sql("SELECT *, 1L AS copies FROM {rows}", key, rows.columns, order, cut_count(spark))
     return spark.sql(query, rows=rows)
 
 
 def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.sparkSession.sql(_sliced_sql("{rows}", order, slice_count(rows.sparkSession)), rows=rows)
+    return rows.sparkSession.sql(_sliced_sql("{rows}", order, cut_count(rows.sparkSession)), rows=rows)
 
 
 def _join_slices(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:

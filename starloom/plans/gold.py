@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import prefer_source_sql
 from starloom.operators.joins import broadcast_if_small, lookup, splittable_match_sql
-from starloom.operators.ordering import numbered_sql, slice_count
+from starloom.operators.ordering import cut_count, numbered_sql
 from starloom.plans.silver import Layer, stored_silver
 from starloom.schemas import SALES, SILVER
 from starloom.session import run_together
@@ -85,7 +85,7 @@ def _dimension_sql(spark: SparkSession, name: str) -> str:
         DIM_CUSTOMERS: (_CUSTOMER_MEMBERS, "customer_key", CUSTOMER_COLUMNS, ["customer_id"]),
         DIM_PRODUCTS: (_PRODUCT_MEMBERS, "product_key", PRODUCT_COLUMNS, ["start_date", "product_number"]),
     }[name]
-    return numbered_sql(members, key, list(columns), order, slice_count(spark))
+    return numbered_sql(members, key, list(columns), order, cut_count(spark))
 
 
 def _fact_sql(*further: str) -> str:

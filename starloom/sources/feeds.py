@@ -4,6 +4,8 @@ Records end in LF or CRLF. Text is read as it is, except that empty text becomes
 the read.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +17,7 @@ from starloom.sources.lines import parse_placed_lines, place_lines, read_lines
 from starloom.sources.scratch import written
 
 # The largest file that one task reads from end to end.
-WHOLE_FILE_BYTES = 256 * 2**20
+WHOLE_FILE_BYTES = 128 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -29,6 +31,13 @@ _DIALECT = {
 }
 
 
+class _LineBreaks(NamedTuple):
+    """Of the files with a line break inside a field: the size of the largest, and whether such a line holds a CR."""
+
+    file_bytes: int = 0
+    has_returns: bool = False
+
+
 def source_system(feed: str) -> str:
     """``crm`` or ``erp``."""
     return feed.partition("_")[0]
@@ -69,9 +78,9 @@ def read_typed_csv(
     Spark's reader cannot split a file with such fields, and turns CRLF inside them into LF. If one is larger than
     ``whole_file_bytes`` or has such a CR, the files are read as lines, and many tasks put the records together.
     """
-    largest, has_returns = (0, False) if single_line else _multiline_files(spark, path)
-    if largest <= whole_file_bytes and not has_returns:
-        return spark.read.options(**_DIALECT, multiLine=largest > 0).schema(schema).csv(path)
+    breaks = _LineBreaks() if single_line else _find_line_breaks(spark, path)
+    if breaks.file_bytes <= whole_file_bytes and not breaks.has_returns:
+        return spark.read.options(**_DIALECT, multiLine=breaks.file_bytes > 0).schema(schema).csv(path)
     placed = place_lines(read_lines(spark, path, line_end="\n"))
     line = F.when(F.col("ends_inside"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
     records = parse_placed_lines(written(placed.withColumn("line", line).where("starts_inside OR line != ''")), schema)
@@ -81,7 +90,7 @@ def read_typed_csv(
 
 def read_inferred_csv(spark: SparkSession, path: str, *, single_line: bool = False) -> DataFrame:
     """Read CSV files with names from the header and types from a first pass over all values."""
-    multiline = not single_line and _multiline_files(spark, path)[0] > 0
+    multiline = not single_line and _find_line_breaks(spark, path).file_bytes > 0
     rows = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=True).csv(path)
     return rows.withColumns({name: rows[f"`{name}`"].cast("long") for name, kind in rows.dtypes if kind == "int"})
 
@@ -91,11 +100,8 @@ def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return labelled_union("feed", {feed: read_lines(spark, feed_path(source_dir, feed)) for feed in BRONZE})
 
 
-def _multiline_files(spark: SparkSession, path: str) -> tuple[int, bool]:
-    """Of the files with a field that spans lines: the bytes of the largest, 0 if none, and whether a CR is involved.
-
-    A quote that is never closed raises an error here, as Spark's reader would take the rest of the file for a value.
-    """
+def _find_line_breaks(spark: SparkSession, path: str) -> _LineBreaks:
+    """Scan the files once. A quote that never closes is an error, as Spark would read all the rest as one value."""
     line = F.col("value")
     largest, has_returns, unclosed = (
         spark.read.text(path, lineSep="\n")
@@ -107,7 +113,7 @@ def _multiline_files(spark: SparkSession, path: str) -> tuple[int, bool]:
     )
     if unclosed:
         raise ValueError(f"Malformed record: a quote is never closed in {unclosed}")
-    return largest or 0, bool(has_returns)
+    return _LineBreaks(largest or 0, bool(has_returns))
 
 
 def _strict_cast(name: str, kind: str) -> Column:

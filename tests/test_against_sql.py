@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what DuckDB finds for that statement."""
+"""Every query that SQL can state returns what DuckDB finds for that statement, on odd rows and on a sample."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,15 +9,22 @@ from starloom.crosscheck import crosscheck_sql, statements
 from tests.support import assert_matches_sql, sample_dir
 
 QUERIES = ready_made_queries()
-STATED = [name for name in QUERIES if name in statements()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), crosscheck_sql(name), odd_dir)
+@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+def comparisons(request, spark, odd_dir):
+    """The running comparison of each selected query. Tiny jobs mostly wait, so several run at a time."""
+    data_dir = odd_dir if request.param == "odd" else sample_dir(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), crosscheck_sql(name), data_dir)
+
+    pool = ThreadPoolExecutor(4)
+    yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, name):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), crosscheck_sql(name), data_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in statements()])
+def test_a_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -29,11 +29,11 @@ def test_dense_keys_equal_a_global_row_number(rows):
     assert bag(ordering.with_dense_key(rows.repartition(5, "id"), "place", ["day", "key"])) == bag(expected)
 
 
-@pytest.mark.parametrize("slices", [1, 16, ordering.MAX_SLICES])
-def test_copies_take_consecutive_keys_across_pieces(spark, slices):
+@pytest.mark.parametrize("cuts", [1, 16, ordering.MAX_SLICES - 1])
+def test_copies_take_consecutive_keys_across_pieces(spark, cuts):
     many = 2 * ordering.COPIES_PER_PIECE + 5
     source = f"SELECT * FROM VALUES ('z', 2L), ('m', {many}L), (NULL, 1L) AS members (name, copies)"
-    numbered = spark.sql(ordering.numbered_sql(source, "place", ["name"], ["name"], slices))
+    numbered = spark.sql(ordering.numbered_sql(source, "place", ["name"], ["name"], cuts))
     spans = numbered.groupBy("name").agg(F.min("place"), F.max("place"), F.count_distinct("place"), F.count("*"))
     assert bag(spans) == bag([(None, 1, 1, 1, 1), ("m", 2, many + 1, many, many), ("z", many + 2, many + 3, 2, 2)])
 
