@@ -12,6 +12,8 @@ from starloom.sources.scratch import written
 BROADCAST_SETTING, BROADCAST_BYTES = "spark.starloom.broadcastBytes", 128 * 2**20
 # What a row takes in memory besides its values.
 ROW_BYTES = 24
+# A key of a lookup table is hot if more rows than this hold it.
+HOT_KEY_ROWS = 100_000
 # How many consecutive versions of a key travel together in an as-of join.
 VERSIONS_PER_ERA = 64
 
@@ -68,6 +70,11 @@ def lookup_all(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> Data
     return lookup(rows, table, on, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def has_hot_key(table: DataFrame, key: str) -> bool:
+    """Whether a lookup table calls for :func:`lookup_all`, which reads the other side twice."""
+    return not table.dropna(subset=key).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty()
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, start: str) -> DataFrame:
     """Give each row the columns of the version of its ``key`` with the latest ``start`` on or before its ``day``.
 

@@ -1,6 +1,6 @@
 """Gold: the star schema of two dimensions and the sales fact.
 
-Each relation is stated once, as SQL with the names of its tables in braces. Filled with catalog names, the text
+Each dimension is stated once, as SQL with the names of its tables in braces. Filled with catalog names, the text
 becomes a lasting view; filled with DataFrames, it becomes a DataFrame.
 
 All joins are left joins on keys that the sources do not enforce. A row without a partner stays, and a repeated key
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import prefer_source_sql
-from starloom.operators.joins import broadcast_if_small, lookup, splittable_match_sql
+from starloom.operators.joins import broadcast_if_small, has_hot_key, lookup, lookup_all, splittable_match_sql
 from starloom.operators.ordering import cut_count, numbered_sql
 from starloom.plans.silver import Layer, stored_silver
 from starloom.schemas import SALES, SILVER
@@ -79,6 +79,12 @@ _PRODUCT_MEMBERS = f"""
     WHERE prd_end_dt IS NULL
     GROUP BY ALL"""
 
+_FACT_VIEW = f"""
+    SELECT {_select_list(FACT_COLUMNS)}
+    FROM {{crm_sales_details}}
+    LEFT JOIN {{dim_products}} ON product_number = sls_prd_key
+    LEFT JOIN {{dim_customers}} ON customer_id = sls_cust_id"""
+
 
 def _dimension_sql(spark: SparkSession, name: str) -> str:
     members, key, columns, order = {
@@ -88,14 +94,6 @@ def _dimension_sql(spark: SparkSession, name: str) -> str:
     return numbered_sql(members, key, list(columns), order, cut_count(spark))
 
 
-def _fact_sql(*further: str) -> str:
-    return f"""
-        SELECT {", ".join([_select_list(FACT_COLUMNS), *further])}
-        FROM {{crm_sales_details}}
-        LEFT JOIN {{dim_products}} ON product_number = sls_prd_key
-        LEFT JOIN {{dim_customers}} ON customer_id = sls_cust_id"""
-
-
 def _over(spark: SparkSession, query: str, silver: Layer) -> DataFrame:
     return spark.sql(query, **{table: silver(table) for table in SILVER if f"{{{table}}}" in query})
 
@@ -121,10 +119,19 @@ def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame, *fur
     A line gets the product's current version, whatever its order date. The keys are read now and then stay fixed, so
     ``sales`` may be a stream.
     """
-    spark = sales.sparkSession
-    key_maps = [customers.select("customer_id", "customer_key"), products.select("product_number", "product_key")]
-    customers, products = run_together(spark, broadcast_if_small, key_maps)
-    return spark.sql(_fact_sql(*further), crm_sales_details=sales, dim_customers=customers, dim_products=products)
+    key_maps = {
+        "sls_prd_key": products.select(F.col("product_number").alias("_natural"), "product_key"),
+        "sls_cust_id": customers.select(F.col("customer_id").alias("_natural"), "customer_key"),
+    }
+
+    def measured(key_map: DataFrame) -> tuple[DataFrame, bool]:
+        stored = broadcast_if_small(key_map)
+        return stored, has_hot_key(stored, "_natural")
+
+    for referring, (key_map, is_hot) in zip(key_maps, run_together(sales.sparkSession, measured, key_maps.values())):
+        join = lookup_all if is_hot else lookup
+        sales = join(sales, key_map, {referring: "_natural"}).drop("_natural")
+    return sales.select(*(F.col(source).alias(name) for name, source in FACT_COLUMNS.items()), *further)
 
 
 def weighted_fact(sales: DataFrame, silver: Layer, *attributes: str) -> DataFrame:
@@ -158,7 +165,7 @@ def publish_star(warehouse: Warehouse, sales_table: str = SALES) -> None:
     names[SALES] = warehouse.name_of("silver", sales_table)
     for name in DIMENSIONS:
         warehouse.publish_view("gold", name, _dimension_sql(warehouse.spark, name).format(**names))
-    warehouse.publish_view("gold", FACT_SALES, _fact_sql().format(**names))
+    warehouse.publish_view("gold", FACT_SALES, _FACT_VIEW.format(**names))
 
 
 def store_dimensions(warehouse: Warehouse, silver: Layer) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,8 @@ from starloom.streaming import dimensions, lines, matches, orders
 def catch_up(warehouse: Warehouse, streams: Layer, *, compact: bool = False) -> None:
     """Take in whatever the three delivery ``streams`` have brought since the last call.
 
-    The fact journal takes its keys from the stored silver tables. ``compact`` then drops superseded rows from the
-    upserted tables, which makes them quicker to read.
+    The fact journal gets the keys that the stored silver tables give at this moment. ``compact`` then drops
+    superseded rows from the upserted tables, which makes them quicker to read.
     """
     sales, customers = streams(SALES_DELIVERIES), streams(CUSTOMER_DELIVERIES)
     keyed_by = [dimension(warehouse.spark, name, stored_silver(warehouse)) for name in DIMENSIONS]

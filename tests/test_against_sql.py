@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what DuckDB finds for that statement, on odd rows and on a sample."""
+"""Every query that SQL can state returns what DuckDB finds for that statement, on odd, no and sample rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,10 +11,10 @@ from tests.support import assert_matches_sql, sample_dir
 QUERIES = ready_made_queries()
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
-def comparisons(request, spark, odd_dir):
+@pytest.fixture(scope="module", params=["odd", "empty", "sf0.001"])
+def comparisons(request, spark, odd_dir, empty_dir):
     """The running comparison of each selected query. Tiny jobs mostly wait, so several run at a time."""
-    data_dir = odd_dir if request.param == "odd" else sample_dir(request.param)
+    data_dir = {"odd": odd_dir, "empty": empty_dir}.get(request.param) or sample_dir(request.param)
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
 
     def compare(name):
@@ -28,3 +28,9 @@ def comparisons(request, spark, odd_dir):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statements()])
 def test_a_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in statements()])
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    assert [row[2:] for row in rows] == ([(0, 0, 0, 0)] * 3 if name == "approx_key_overlap" else [])

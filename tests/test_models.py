@@ -168,3 +168,18 @@ def test_a_proposal_ignores_case_and_padding_and_needs_no_name(spark):
     plain, padded, nameless = proposed.select("predicted_category", "confidence").collect()
     assert plain == padded and plain.predicted_category == "Shelter"
     assert nameless.predicted_category == "" and 0.5 <= nameless.confidence <= 1
+
+
+def test_every_odd_product_outside_the_training_rows_gets_a_proposal(spark, odd_dir):
+    statement = standalone("""
+        SELECT product_key, product_number, category, category IS NOT NULL AND start_date < DATE '2024-01-01'
+        FROM dim_products""")
+    products = duck(odd_dir).sql(statement).fetchall()
+    proposed = queries.product_category_classifier(spark, odd_dir).collect()
+    assert bag(row[:3] for row in proposed) == bag(row for *row, is_example in products if not is_example)
+    assert {row.predicted_category for row in proposed} <= {row[2] for *row, is_example in products if is_example}
+
+
+def test_a_single_known_category_is_always_proposed(spark):
+    products = spark.sql("SELECT 'Tent' AS product_name, 'n/a' AS product_line, 1L AS cost, 'Shelter' AS category")
+    assert proposed_categories(products, products).first()[-2:] == ("Shelter", 1.0)

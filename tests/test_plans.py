@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from starloom.crosscheck import crosscheck_sql
+from starloom.operators import joins
 from starloom.plans import gold
 from starloom.plans.extracts import Extracts
+from starloom.plans.queries import fact_sales
 from starloom.reports import queries as reports
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 
 @pytest.fixture
@@ -43,3 +46,10 @@ def test_one_month_of_the_stored_fact_is_read_alone(warehouse, silver):
     gold.store_star(warehouse, silver)
     plan = physical_plan(warehouse.read("gold", gold.FACT_SALES).where("order_month = DATE '2024-03-01'"))
     assert re.search(r"PartitionFilters: \[[^]]*2024-03-01", plan)
+
+
+def test_a_dimension_with_a_hot_member_is_joined_so_that_both_sides_can_be_split(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    fact = fact_sales(spark, odd_dir)
+    assert "LeftOuter" not in physical_plan(fact)
+    assert_matches_sql(fact, crosscheck_sql("fact_sales"), odd_dir)
