@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from starloom.catalogue import ready_made_queries
-from starloom.incremental.deliveries import apply_deliveries
+from starloom.incremental.deliveries import apply_deliveries, latest_sales_table
 from starloom.landing.inspection import store_verdicts
 from starloom.plans.bronze import load_bronze
 from starloom.plans.extracts import Extracts
@@ -70,13 +70,14 @@ def _silver(spark: SparkSession, given: Namespace) -> None:
 
 
 def _gold(spark: SparkSession, given: Namespace) -> None:
-    """Publish the star schema over silver."""
-    load_gold(_warehouse(spark, given), materialize=given.materialize)
+    """Publish the star schema over silver, with any deliveries that were applied to it."""
+    warehouse = _warehouse(spark, given)
+    load_gold(warehouse, materialize=given.materialize, sales_table=latest_sales_table(warehouse))
 
 
 def _deliver(spark: SparkSession, given: Namespace) -> None:
     """Apply CRM deliveries to a loaded warehouse."""
-    apply_deliveries(_warehouse(spark, given), Extracts(spark, given.data_dir).raw)
+    apply_deliveries(_warehouse(spark, given), Extracts(spark, given.data_dir).raw, materialize=given.materialize)
 
 
 def _stream(spark: SparkSession, given: Namespace) -> None:
@@ -102,7 +103,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "bronze": (_bronze, "source_dir location --prefix --infer --single-line"),
     "silver": (_silver, "location --prefix --run-date --strict --resume"),
     "gold": (_gold, "location --prefix --materialize"),
-    "deliver": (_deliver, "data_dir location --prefix"),
+    "deliver": (_deliver, "data_dir location --prefix --materialize"),
     "stream": (_stream, "data_dir location --prefix --compact"),
     "query": (_query, "name data_dir --output"),
 }

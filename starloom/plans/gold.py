@@ -185,12 +185,17 @@ def store_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
     warehouse.store("gold", FACT_SALES, fact.withColumn("order_month", F.trunc("order_date", "month")), "order_month")
 
 
-def load_gold(warehouse: Warehouse, *, materialize: bool = False) -> None:
-    """Make the star available over the stored silver tables: as views, or with ``materialize`` as tables."""
+def load_gold(warehouse: Warehouse, *, materialize: bool = False, sales_table: str = SALES) -> None:
+    """Make the star available over the stored silver tables: as views, or with ``materialize`` as tables.
+
+    The fact takes its lines from the silver table ``sales_table``.
+    """
     if materialize:
-        store_star(warehouse)
+        silver = stored_silver(warehouse)
+        sales = silver(SALES) if sales_table == SALES else warehouse.read("silver", sales_table)
+        store_star(warehouse, lambda table: sales if table == SALES else silver(table))
     else:
-        publish_star(warehouse)
+        publish_star(warehouse, sales_table)
 
 
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:

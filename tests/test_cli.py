@@ -33,6 +33,7 @@ def test_layer_by_layer_and_then_deliveries(warehouse, tmp_path):
     main(["silver", *target, "--run-date", "2025-06-01", "--strict"])
     main(["gold", *target])
     main(["deliver", data_dir, *target])
+    main(["gold", *target, "--materialize"])
     main(["stream", data_dir, *target, "--compact"])
 
     columns = "order_number", "customer_key", "sales_amount"

@@ -11,6 +11,7 @@ from starloom.plans.extracts import Extracts
 from starloom.plans.queries import fact_sales
 from starloom.reports import queries as reports
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starloom.streaming.queries import stream_fact_sales
 from tests.support import assert_matches_sql, physical_plan
 
 
@@ -48,8 +49,9 @@ def test_one_month_of_the_stored_fact_is_read_alone(warehouse, silver):
     assert re.search(r"PartitionFilters: \[[^]]*2024-03-01", plan)
 
 
-def test_a_dimension_with_a_hot_member_is_joined_so_that_both_sides_can_be_split(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("query", [fact_sales, stream_fact_sales])
+def test_a_dimension_with_a_hot_member_is_joined_so_that_both_sides_can_be_split(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
-    fact = fact_sales(spark, odd_dir)
+    fact = query(spark, odd_dir)
     assert "LeftOuter" not in physical_plan(fact)
-    assert_matches_sql(fact, crosscheck_sql("fact_sales"), odd_dir)
+    assert_matches_sql(fact, crosscheck_sql(query.__name__), odd_dir)
