@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import Baskets, frequent_sets, narrow_edges, neighbour_counts, page_rank
+from starloom.operators.baskets import Baskets, frequent_sets, narrow_edges
+from starloom.operators.item_graph import neighbour_counts, page_rank
 from starloom.operators.joins import lookup
 from starloom.operators.projection import union_all
 

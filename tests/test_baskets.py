@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets
 from starloom.operators.joins import BROADCAST_SETTING
@@ -57,10 +58,12 @@ def test_the_copurchase_rank_of_odd_rows(spark, odd_dir):
     _assert_ranked_like_the_matrix(queries.product_copurchase_rank(spark, odd_dir), lines, 20)
 
 
-def test_an_order_of_the_whole_catalogue_is_never_expanded(spark):
+@pytest.mark.parametrize(("huge_orders", "small_orders"), [("a", "xy"), ("ab", "x")])
+def test_orders_of_the_whole_catalogue_are_never_expanded(spark, huge_orders, small_orders):
     products = 100_000
-    huge = spark.range(products).selectExpr("'huge' AS sls_ord_num", "string(id) AS sls_prd_key")
-    orders = baskets.order_baskets(huge.union(frame(spark, "a string, b string", [(o, p) for o in "xy" for p in "12"])))
+    huge = spark.range(products).select(F.explode(F.lit(list(huge_orders))), F.col("id").cast("string"))
+    small = frame(spark, "sls_ord_num string, sls_prd_key string", [(o, p) for o in small_orders for p in "12"])
+    orders = baskets.order_baskets(small.union(huge))
     assert bag(baskets.pairs(orders).select("product_a", "product_b", "pair_orders")) == bag([("1", "2", 3)])
     ranked = baskets.centrality(orders, iterations=1)
     assert bag(ranked.groupBy("neighbours").count()) == bag([(products - 1, products)])
