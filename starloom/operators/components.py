@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.session import let_workers_import
 from starloom.sources.scratch import written
 
 # Once no more links than this are left, one task finishes them, which saves the long tail of tiny steps.
@@ -36,6 +37,17 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task:
     return _relabelled(rows.withColumn("component", F.col(node)), "component", labels)
 
 
+def smallest_reachable(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within one task: the nodes of an array of pairs, and the smallest node that each is tied to."""
+    nodes, places = np.unique(links, return_inverse=True)
+    places, parent = places.reshape(-1, 2), np.arange(len(nodes))
+    while ((roots := parent[places])[:, 0] != roots[:, 1]).any():
+        np.minimum.at(parent, roots.max(axis=1), roots.min(axis=1))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return nodes, nodes[parent]
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     return written(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
@@ -57,12 +69,8 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _finish(links: DataFrame) -> DataFrame:
     def label_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
-        nodes, places = np.unique(ends, return_inverse=True)
-        places, parent = places.reshape(-1, 2), np.arange(len(nodes))
-        while ((roots := parent[places])[:, 0] != roots[:, 1]).any():
-            np.minimum.at(parent, roots.max(axis=1), roots.min(axis=1))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-        yield pd.DataFrame({"node": nodes, "label": nodes[parent]})
+        nodes, labels = smallest_reachable(ends)
+        yield pd.DataFrame({"node": nodes, "label": labels})
 
+    let_workers_import(links.sparkSession)
     return links.coalesce(1).mapInPandas(label_nodes, "node bigint, label bigint")

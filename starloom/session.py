@@ -1,8 +1,10 @@
 """Spark sessions, and settings that hold for one block of work."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,6 +35,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Put the library on the path of Python workers on this machine. A cluster gets it through ``--py-files``."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle partitions. Naming them keeps Spark from merging those of few rows that will fan out."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

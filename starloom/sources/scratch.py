@@ -1,9 +1,12 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive any executor."""
 
 import tempfile
+from typing import Any, Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starloom.session import setting
 from starloom.sources.folders import OwnFolder
 
 
@@ -38,3 +41,34 @@ def written(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession).uri}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """The large intermediate tables of one job. As a context manager it removes them when the block ends.
+
+    The shuffle files behind a table are released as soon as the table is stored, so a job of many steps needs the
+    disk of its largest step and not of all together.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """Compute and store ``rows`` now."""
+        path = f"{self._folder.uri}/{uuid4().hex}"
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`written`, and also compute named aggregates of the rows in the same pass."""
+        seen = Observation()
+        stored = self.written(rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())))
+        return stored, seen.get
