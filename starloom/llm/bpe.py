@@ -55,6 +55,10 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def __getstate__(self) -> dict:
+        """What a process has remembered stays with it."""
+        return {name: value for name, value in vars(self).items() if name not in ("_remembered_fit", "_prefixes")}
+
     def packed_ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
         return b"".join(map(self._prefixes.__getitem__, map(str.encode, self.pattern.findall(text, concurrent=False))))

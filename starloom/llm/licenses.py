@@ -21,8 +21,6 @@ from starloom.sources.scratch import written
 # A notice may be this many times as long as its template.
 STRETCH = 1.25
 
-_WINDOW = [*KEY, "stride", "window"]
-
 
 def scan_licenses(
     docs: DataFrame,
@@ -49,12 +47,12 @@ def scan_licenses(
     retrievable = templates.select("stride", "template", F.explode(_bands(rows_per_band)).alias("band"))
     windows = written(_windows(docs, templates, shingle_words))
     candidates = (
-        windows.select(*_WINDOW, F.explode(_bands(rows_per_band)).alias("band"))
+        windows.select("place", "stride", F.explode(_bands(rows_per_band)).alias("band"))
         .join(F.broadcast(retrievable), ["stride", "band"])
-        .select(*_WINDOW, "template")
+        .select("place", "template")
         .distinct()
     )
-    found = written(_verified(candidates.join(windows, _WINDOW), templates, shingle_words))
+    found = written(_verified(candidates.join(windows, "place"), templates, shingle_words))
     matches = F.coalesce("matches", F.array().cast(found.schema["matches"].dataType))
     scanned = with_findings(docs, found).select("doc_id", "document", matches.alias("matches"))
     return scanned.withColumn("licenses", F.array_distinct(F.filter("matches", _is_unbeaten)["license"]))
@@ -77,8 +75,8 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]], shingl
     listed = spark.range(1).select(F.posexplode(F.lit(texts).cast("array<array<string>>")).alias("template", "notice"))
     named = listed.selectExpr("template", "notice[0] AS license", "notice[1] AS text")
     stride = F.pow(F.lit(2), F.ceil(F.log2(F.count("*") * STRETCH))).cast("int")
-    shingles = _with_shingles(named, ["template", "license"], shingle_words)
-    return shingles.groupBy("template", "license").agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
+    shingles = _with_shingles(named, ["template", "license"], shingle_words).groupBy("template", "license")
+    return shingles.agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
 
 
 def _with_band_settings(templates: DataFrame, containment: float, rows: int, miss_probability: float) -> DataFrame:
@@ -99,7 +97,7 @@ def _windows(docs: DataFrame, templates: DataFrame, shingle_words: int) -> DataF
         _with_shingles(corpus(docs), KEY, shingle_words)
         .join(F.broadcast(known), "shingle")
         .withColumn("window", F.explode(F.array(block - 1, block)))
-        .groupBy(*_WINDOW, "least_need", "bands")
+        .groupBy(F.struct(*KEY, "stride", "window").alias("place"), "stride", "least_need", "bands")
         .agg(F.collect_set(F.struct("shingle", "position")).alias("placed"))
         .withColumn("shingles", F.array_distinct("placed.shingle"))
         .where(F.size("shingles") >= F.col("least_need"))
@@ -129,7 +127,7 @@ def _verified(candidates: DataFrame, templates: DataFrame, shingle_words: int) -
     return (
         candidates.join(F.broadcast(wanted), "template")
         .where(contained >= F.col("needs"))
-        .groupBy(*KEY, "template")
+        .groupBy(*(f"place.{name}" for name in KEY), "template")
         .agg(F.min(F.struct(-contained, match.alias("match")))["match"].alias("match"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
