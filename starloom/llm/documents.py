@@ -37,7 +37,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The :func:`corpus` with the columns of ``findings``, which has at most one row for each id and version."""
     rows, found = corpus(docs).drop("text"), findings.withColumnsRenamed({name: f"_of_{name}" for name in KEY})
     same = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in KEY]
-    joined = rows.join(found, same, "left").drop(*(f"_of_{name}" for name in KEY))
+    # Findings grow with the corpus, and their compressed size says little about their lists, so they are not broadcast.
+    joined = rows.join(found.hint("merge"), same, "left").drop(*(f"_of_{name}" for name in KEY))
     return joined.withColumn("text", _text_or_empty("document.text"))
 
 

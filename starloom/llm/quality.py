@@ -58,7 +58,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
         draws, counts = space.measured(draws.withColumn("draw", F.col("log_weight") + _gumbel(seed)), docs=F.count("*"))
         ranked = written(with_dense_key(draws.withColumn("place", -F.col("draw")), "rank", ["place"]))
     selected = (F.col("rank") <= round(share * counts["docs"])).alias("selected")
-    return with_findings(docs, ranked).select("doc_id", "document", "n_features", "log_weight", "draw", "rank", selected)
+    drawn = with_findings(docs, ranked)
+    return drawn.select("doc_id", "document", "n_features", "log_weight", "draw", "rank", selected)
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

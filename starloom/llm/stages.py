@@ -43,7 +43,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """For every row ``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to its text."""
+    """For every row ``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to its text."""
     vocabulary = default_vocabulary(spark)
     encoded = corpus(docs).withColumn("token_ids", bpe.encode("text", vocabulary))
     round_trips = bpe.decode("token_ids", vocabulary) == F.col("text").cast("binary")
