@@ -6,6 +6,7 @@ a default birthdate says little. How often the records of one person do is learn
 """
 
 import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import known
-from starloom.identity.clusters import namesake_links, real_birthdates
+from starloom.identity.clusters import real_birthdates
 from starloom.operators.joins import lookup
-from starloom.operators.projection import union_all
+from starloom.operators.projection import with_computed
 from starloom.operators.similarity import is_near, links_to_smallest, with_block_size
+from starloom.session import task_count
 from starloom.sources.scratch import written
 
 SAME, CLOSE, DIFFERENT = "same", "close", "different"
@@ -30,8 +32,9 @@ FIELDS = {
     "gender": _VALUE_GUESS,
     "country": _VALUE_GUESS,
 }
-# A combination of fields is rare if at most so many people hold it.
-RARE_HOLDERS = 10
+# The model is learned from the blocks in which the first guess allows the higher of these probabilities, and in them
+# from the pairs that it gives the lower one.
+_LEARN_BLOCKS_FROM, _LEARN_PAIRS_FROM = 0.1, 0.001
 # The first guess weighs as much as so many known matches.
 _GUESS_WEIGHT = 10
 _ITERATIONS = 50
@@ -56,66 +59,106 @@ def profiles(customers: DataFrame, demographics: DataFrame, locations: DataFrame
     )
 
 
-def candidate_pairs(people: DataFrame) -> DataFrame:
-    """The distinct pairs ``a < b`` of :func:`profiles` that are worth scoring.
+@dataclass(frozen=True)
+class MatchModel:
+    """The log odds that a random pair is one person, and how one person's records and strangers compare by field."""
 
-    These are the pairs that share a rare combination of fields; each combination survives another typo or gap. What
-    crowds share tells no one apart, so people in a crowd are tied by exact rules instead, with few links each: to
-    their namesakes of the same birthdate, and to whoever equals them in every field.
-    """
-    first, last = F.col("first_name"), F.col("last_name")
-    combinations = [
-        *((name, F.soundex(other)) for name, other in ((first, last), (last, first))),
-        *((name, F.soundex(F.reverse(other))) for name, other in ((first, last), (last, first))),
-        *((name, F.col("birthdate")) for name in (first, last)),
-        (first, last, F.col("country"), F.col("gender")),
-    ]
-    blocks = [
-        F.when(F.concat(*(part.cast("string") for part in parts)).isNotNull(), F.xxhash64(F.lit(place), *parts))
-        for place, parts in enumerate(combinations)
-    ]
-    in_rare_blocks = (
-        with_block_size(people.select("node", F.explode(F.array(*blocks)).alias("block")).dropna())
-        .where(F.col("members") <= RARE_HOLDERS)
-        .groupBy("block")
-        .agg(F.collect_list("node").alias("nodes"))
-        .selectExpr("explode(nodes) AS a", "nodes")
-        .selectExpr("a", "explode(nodes) AS b")
-        .where("a < b")
-    )
-    namesakes = namesake_links(people.dropna(subset=["first_name", "last_name", "birthdate"]))
-    equals = links_to_smallest(people.withColumn("profile", F.struct(*FIELDS)), "profile")
-    return union_all([in_rare_blocks, namesakes, equals]).distinct()
-
-
-def scored_pairs(people: DataFrame) -> DataFrame:
-    """Every candidate pair of :func:`profiles`, with how each field compares and the ``match_probability``."""
-    people = written(people)
-    described = written(_with_holders(people))
-    pairs = candidate_pairs(people)
-    for end, side in (("a", "left"), ("b", "right")):
-        pairs = lookup(pairs, described.select(F.col("node").alias(end), F.struct("*").alias(side)), [end], "inner")
-    population = people.count()
-    by_chance = _among_strangers(described, population)
-    compared = written(_compared(pairs).select("a", "b", *FIELDS, by_chance.alias("log_chance")))
+    log_prior: float
+    same_person: dict[str, dict[str, float]]
+    strangers: dict[str, dict[str, float]]
+    # How many people have a value in each field.
+    filled: dict[str, int]
+
+    def log_chance(self) -> Column:
+        """The log of the chance that strangers compare as a pair does. For equal values it is their holders' share."""
+        return sum(_log_rate(field, {SAME: self._share(field), **self.strangers[field]}) for field in FIELDS)
+
+    def log_odds(self) -> Column:
+        """The log odds that a compared pair is one person."""
+        return self.log_prior + sum(_log_rate(field, self.same_person[field]) for field in FIELDS) - self.log_chance()
 
+    def best_log_odds(self, shared: Column) -> Column:
+        """What the person ``left`` can reach with someone who shares only the fields whose bits are set in ``shared``.
+
+        At best the other fields are missing, but for one name that is close.
+        """
+        weights, typos = [], [F.lit(0.0)]
+        for bit, (field, rates) in enumerate(self.same_person.items()):
+            is_shared = F.getbit(shared, F.lit(bit)) == 1
+            weights.append(F.when(is_shared, F.ln(rates[SAME] / self._share(field))).otherwise(0.0))
+            if CLOSE in rates:
+                typos.append(F.when(~is_shared, math.log(rates[CLOSE] / self.strangers[field][CLOSE])))
+        return self.log_prior + sum(weights) + F.greatest(*typos)
+
+    def _share(self, field: str) -> Column:
+        return F.col("left")[f"{field}_holders"] / max(self.filled[field], 1)
+
+
+def fit_model(people: DataFrame) -> tuple[DataFrame, MatchModel]:
+    """Store the :func:`profiles` with the number of holders of each of their values, and learn the model from them."""
+    described = written(_with_holders(written(people)))
+    population = described.count()
+    guess = MatchModel(_log_prior(population / 100, population), FIELDS, *_among_strangers(described, population))
+    compared = _likely_pairs(described, guess, _LEARN_BLOCKS_FROM, _LEARN_PAIRS_FROM)
     # One row per way to compare and half unit of chance, however many pairs there are.
     patterns = compared.groupBy(*FIELDS, (F.round(F.col("log_chance") * 2) / 2).alias("log_chance")).count()
-    log_prior, rates = _learn(pd.DataFrame(sorted(patterns.collect(), key=repr), columns=patterns.columns), population)
-    log_odds = log_prior + sum(_log_rate(field, rates[field]) for field in FIELDS) - F.col("log_chance")
-    return compared.select(
+    counts = pd.DataFrame(sorted(patterns.collect(), key=repr), columns=patterns.columns)
+    return described, _learn(counts, guess, population)
+
+
+def scored_pairs(described: DataFrame, model: MatchModel, review_from: float = 0.1) -> DataFrame:
+    """The pairs of :func:`fit_model` that reach ``review_from``, with how each field compares.
+
+    No block is too crowded: a pair is only left uncompared if what it shares cannot lift it that far, even with the
+    help of one close name. People who are equal in every field are paired with the smallest of them, who stands for
+    them in all other pairs.
+    """
+    return _likely_pairs(described, model, review_from, review_from).select(
         F.col("a").alias("customer_id_a"),
         F.col("b").alias("customer_id_b"),
         *(F.col(field).alias(f"{field}_match") for field in FIELDS),
-        (1 / (1 + F.exp(-log_odds))).alias("match_probability"),
+        "match_probability",
     )
 
 
-def review_queue(scored: DataFrame, review_from: float = 0.1, match_from: float = 0.95) -> DataFrame:
-    """The :func:`scored_pairs` that deserve attention: a ``match`` is safe to merge, a ``review`` needs a person."""
-    probability = F.col("match_probability")
-    decision = F.when(probability >= match_from, "match").otherwise("review")
-    return scored.where(probability >= review_from).withColumn("decision", decision)
+def review_queue(scored: DataFrame, match_from: float = 0.95) -> DataFrame:
+    """Add a ``decision`` to the :func:`scored_pairs`: a ``match`` is safe to merge, a ``review`` needs a person."""
+    return scored.withColumn("decision", F.when(F.col("match_probability") >= match_from, "match").otherwise("review"))
+
+
+def _likely_pairs(described: DataFrame, model: MatchModel, blocks_from: float, pairs_from: float) -> DataFrame:
+    people = described.select("node", F.struct("*").alias("left"))
+    equals = written(links_to_smallest(described.withColumn("profile", F.struct(*FIELDS)), "profile"))
+    blocks = written(with_block_size(_blocks(lookup(people, equals, {"node": "b"}, "anti"), model, blocks_from)))
+    spread = blocks.repartition(task_count(people.sparkSession), "node").withColumnRenamed("node", "a")
+    partners = blocks.selectExpr("block", "node AS b", "left AS right")
+    sharing = lookup(spread, partners, ["block"], "inner", F.expr("a < b"))
+    twins = lookup(equals, people, {"b": "node"}, "inner").selectExpr("a", "b", "left", "left AS right")
+    probability = (1 / (1 + F.exp(-model.log_odds()))).alias("match_probability")
+    scored = _compared(sharing.select(*twins.columns).union(twins))
+    scored = scored.select("a", "b", *FIELDS, model.log_chance().alias("log_chance"), probability)
+    return scored.where(F.col("match_probability") >= pairs_from).distinct()
+
+
+def _blocks(people: DataFrame, model: MatchModel, least: float) -> DataFrame:
+    """A ``block`` for each set of a person's values that could give a pair the probability ``least``.
+
+    So a common name is divided by further fields, while a rare one is a block by itself, in which a missing birthdate
+    meets any other. A set that would do without one of its values is left out, as the smaller block holds its pairs.
+    """
+    shared = F.col("shared")
+
+    def suffices(fields: Column) -> Column:
+        return model.best_log_odds(fields) >= math.log(least / (1 - least))
+
+    has = [F.getbit(shared, F.lit(bit)) == 1 for bit in range(len(FIELDS))]
+    could_spare = F.greatest(*(has[bit] & suffices(shared - 2**bit) for bit in range(len(FIELDS))))
+    values = [F.when(is_shared, F.col("left")[field]) for is_shared, field in zip(has, FIELDS)]
+    return (
+        people.withColumn("shared", F.explode(F.lit(list(range(2 ** len(FIELDS))))))
+        .where(suffices(shared) & ~could_spare)
+        .select("node", "left", F.xxhash64(shared, *values).alias("block"))
+    )
 
 
 def _with_holders(people: DataFrame) -> DataFrame:
@@ -134,18 +177,17 @@ def _compared(pairs: DataFrame) -> DataFrame:
         is_close = is_near(left, right) if CLOSE in FIELDS[field] else F.lit(False)
         return F.when(left == right, SAME).when(is_close, CLOSE).when(left != right, DIFFERENT)
 
-    return pairs.withColumns({field: level(field) for field in FIELDS})
+    return with_computed(pairs, **{field: level(field) for field in FIELDS})
 
 
 def _log_rate(field: str, rates: dict[str, float | Column]) -> Column:
     return F.coalesce(*(F.when(F.col(field) == level, F.ln(F.lit(rate))) for level, rate in rates.items()), F.lit(0.0))
 
 
-def _among_strangers(described: DataFrame, population: int) -> Column:
-    """The log of the chance that two strangers compare as a pair does.
+def _among_strangers(described: DataFrame, population: int) -> tuple[dict[str, dict[str, float]], dict[str, int]]:
+    """How often strangers are close or different in each field, and how many people have a value in it.
 
-    For equal values that is the share of people who hold the value. The other rates are measured by comparing
-    everyone with their neighbour in a small random group.
+    The rates are measured by comparing everyone with their neighbour in a small random group.
     """
     lot = F.xxhash64("node")
     shuffled = Window.partitionBy(F.pmod(lot, F.lit(population // _GROUP_SIZE + 1))).orderBy(lot)
@@ -158,25 +200,28 @@ def _among_strangers(described: DataFrame, population: int) -> Column:
         )
         for field in FIELDS
     ]
-    counted = _compared(strangers).agg(*tallies).first()
-    terms = []
-    for field, tally in zip(FIELDS, counted):
-        rates = {level: (tally[level] + 1) / (tally.compared + 2) for level in (CLOSE, DIFFERENT)}
-        terms.append(_log_rate(field, {SAME: F.col("left")[f"{field}_holders"] / max(tally.filled, 1), **rates}))
-    return sum(terms)
+    counted = dict(zip(FIELDS, _compared(strangers).agg(*tallies).first()))
+    rates = {
+        field: {level: (tally[level] + 1) / (tally.compared + 2) for level in (CLOSE, DIFFERENT)}
+        for field, tally in counted.items()
+    }
+    return rates, {field: tally.filled for field, tally in counted.items()}
+
+
+def _log_prior(matches: float, population: int) -> float:
+    return math.log((matches + 1) / max(math.comb(population, 2), 1))
 
 
-def _learn(patterns: pd.DataFrame, population: int) -> tuple[float, dict[str, dict[str, float]]]:
-    """The log odds that a random pair is one person, and how the records of one person compare in each field."""
-    all_pairs = max(math.comb(population, 2), 1)
+def _learn(patterns: pd.DataFrame, start: MatchModel, population: int) -> MatchModel:
+    """Learn the prior, and how the records of one person compare in each field."""
     counts, log_chance = patterns["count"].to_numpy(float), patterns["log_chance"].to_numpy(float)
     has = {(field, level): (patterns[field] == level).to_numpy() for field, guess in FIELDS.items() for level in guess}
-    log_prior, rates = math.log((population / 100 + 1) / all_pairs), dict(FIELDS)
+    log_prior, rates = start.log_prior, dict(start.same_person)
     for _ in range(_ITERATIONS):
         log_odds = log_prior + sum(math.log(rates[field][level]) * mask for (field, level), mask in has.items())
         matches = counts / (1 + np.exp(log_chance - log_odds))
-        log_prior = math.log((matches.sum() + 1) / all_pairs)
+        log_prior = _log_prior(matches.sum(), population)
         for field, guess in FIELDS.items():
             weights = {level: matches[has[field, level]].sum() + _GUESS_WEIGHT * rate for level, rate in guess.items()}
             rates[field] = {level: float(weight / sum(weights.values())) for level, weight in weights.items()}
-    return log_prior, rates
+    return replace(start, log_prior=log_prior, same_person=rates)

@@ -38,4 +38,4 @@ def probabilistic_customer_matching(spark: SparkSession, data_dir: str) -> DataF
     extracts = Extracts(spark, data_dir)
     customers = cleanse_customers(_all_customer_records(extracts))
     people = matching.profiles(customers, extracts.silver(DEMOGRAPHICS), extracts.silver(LOCATIONS))
-    return matching.review_queue(matching.scored_pairs(people))
+    return matching.review_queue(matching.scored_pairs(*matching.fit_model(people)))

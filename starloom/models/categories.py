@@ -6,8 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model has one weight per category and hashed word. Words are hashed more coarsely to stay within this many.
-MODEL_WEIGHTS = 2**19
+# Words are hashed to this many slots, and the model has one weight per category and slot.
+WORD_SLOTS = 2**16
 _SMOOTHING = 0.1
 
 
@@ -19,8 +19,7 @@ def proposed_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     if not indexer.labels:
         return products.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-    slots = max(MODEL_WEIGHTS // len(indexer.labels), 1)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(_with_words(indexer.transform(training))))
     return model.transform(hashing.transform(_with_words(products))).select(
         *products.columns,

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal
 from starloom.operators.joins import broadcast_if_small, lookup
-from starloom.operators.ordering import with_dense_key
+from starloom.operators.ordering import with_dense_key, with_previous
 from starloom.operators.projection import union_all
 from starloom.reports.customers import purchases
 from starloom.session import task_count
 from starloom.sources.scratch import written
 
-# A longer history is handled in pieces of about this many products.
+# The popular products that stand by for a buyer with a long history are listed by several tasks, so many each.
 PRODUCTS_PER_PIECE = 4096
 # A product's links are weighed as if it had so many more, which discounts those of rarely bought products.
 PRIOR_LINKS = 4
@@ -40,7 +40,7 @@ def next_offers(sales: DataFrame, cutoff: date, offers: int = 10, neighbours: in
     history = lookup(firsts, catalogue, ["product_number"], "inner")
     owned = firsts.groupBy("customer_id").agg(F.count("*").alias("owned"))
 
-    votes = lookup(history, broadcast_if_small(_neighbours(history, owned, neighbours)), ["product"], "inner")
+    votes = lookup(history, broadcast_if_small(_neighbours(history, neighbours)), ["product"], "inner")
     candidates = [
         votes.selectExpr("customer_id", "neighbour AS product", "score"),
         _popular(owned, offers, catalogue.count()),
@@ -58,14 +58,13 @@ def next_offers(sales: DataFrame, cutoff: date, offers: int = 10, neighbours: in
     return lookup(best, catalogue, ["product"], "inner").select("customer_id", "offer_rank", "product_number", "score")
 
 
-def _neighbours(history: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+def _neighbours(history: DataFrame, count: int) -> DataFrame:
     """The ``count`` strongest neighbours of each product, scored by their share of its links."""
-    long_histories = broadcast_if_small(owned.where(F.col("owned") > PRODUCTS_PER_PIECE))
-    piece = F.col("product") % F.ceil(F.col("owned") / PRODUCTS_PER_PIECE)
-    in_time = Window.partitionBy("customer_id", piece).orderBy("day", F.xxhash64("customer_id", "product"))
+    # Products that were first bought on the same day follow each other in an order that is drawn by hash.
+    drawn = history.select("customer_id", "day", F.xxhash64("customer_id", "product").alias("lot"), "product")
     links = written(
-        lookup(history, long_histories, ["customer_id"])
-        .select("product", F.lag("product").over(in_time).alias("before"))
+        with_previous(drawn, ["customer_id"], ["day", "lot", "product"], "product", 1)
+        .select("product", F.get("previous", 0).alias("before"))
         .dropna()
         .selectExpr("stack(2, product, before, before, product) AS (product, neighbour)")
         .groupBy("product", "neighbour")

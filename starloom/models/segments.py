@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from starloom.sources.scratch import checkpointed, written
 
 MEASURES = ("recency_days", "frequency", "monetary")
-# Buyers are pooled in cubes with this edge, in standard deviations, provided that there are enough such cubes.
-CELL_EDGE, MIN_CELLS = 0.1, 500
 
 
 def segmented(buyers: DataFrame, segments: int = 5) -> DataFrame:
@@ -32,17 +30,11 @@ def _standardised(buyers: DataFrame) -> list[Column]:
 
 
 def _centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    """K-means over weighted cells, so that its iterations do not read every buyer."""
-
-    def pooled(cell: list[Column]) -> DataFrame:
-        mean = array_to_vector(F.array(*map(F.avg, point)))
-        return checkpointed(buyers.groupBy(F.array(*cell)).agg(mean.alias("features"), F.count("*").alias("buyers")))
-
-    cells = pooled([F.floor(axis / CELL_EDGE) for axis in point])
-    if cells.count() < MIN_CELLS:
-        cells = pooled(point)
-        if len(few := cells.take(segments + 1)) <= segments:
-            return [row.features.toArray().tolist() for row in few] or [[0.0] * len(point)]
+    """K-means over the distinct points, each weighted by its buyers."""
+    distinct = buyers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("buyers"))
+    points = checkpointed(distinct.select(array_to_vector(F.col("point")).alias("features"), "buyers"))
+    if len(few := points.take(segments + 1)) <= segments:
+        return [row.features.toArray().tolist() for row in few] or [[0.0] * len(point)]
     # Each seeding step is all but sure to find a new point, so even very few buyers fill every segment.
     k_means = KMeans(k=segments, weightCol="buyers", initSteps=segments, tol=0.01, maxIter=100, seed=1)
-    return [centre.tolist() for centre in k_means.fit(cells).clusterCenters()]
+    return [centre.tolist() for centre in k_means.fit(points).clusterCenters()]

@@ -16,8 +16,6 @@ from starloom.sources.scratch import written
 
 # A country's late share starts from so many orders at the overall share, so that rare spellings stay near it.
 PRIOR_ORDERS = 20
-# Longer terms and larger orders are taken as this long and this large.
-MAX_DAYS_ALLOWED, MAX_LINES = 60, 20
 
 
 def late_risks(silver: Layer, cutoff: date) -> DataFrame:
@@ -34,12 +32,12 @@ def late_risks(silver: Layer, cutoff: date) -> DataFrame:
     countries = broadcast_if_small(shipped.groupBy("country").agg(late_share.alias("country_share")))
 
     country_share = F.coalesce("country_share", F.lit(overall))
-    days_allowed = F.least(F.greatest(F.datediff("due_date", "order_date"), F.lit(0)), F.lit(MAX_DAYS_ALLOWED))
+    days_allowed = F.datediff("due_date", "order_date")
     season = F.month("order_date") * (math.tau / 12)
     features = [
         F.ln(country_share / (1 - country_share)),
-        2 * F.log1p(days_allowed),
-        F.sqrt(F.least("lines", F.lit(MAX_LINES))),
+        2 * F.sign(days_allowed) * F.log1p(F.abs(days_allowed)),
+        F.ln("lines"),
         F.sin(season),
         F.cos(season),
     ]

@@ -22,7 +22,7 @@ def _mistyped(random: Random, text: str, letters: str) -> str:
     return text[:place] + random.choice(["", *letters]) + text[place + random.randrange(2) :]
 
 
-@pytest.mark.parametrize("links_per_task", [0, 10_000])
+@pytest.mark.parametrize("links_per_task", [0, 50, 10_000])
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, links_per_task):
     random = Random(3)
     nodes = random.sample(range(-(2**61), 2**61), 700)
@@ -73,7 +73,7 @@ def test_duplicate_clusters_equal_comparing_all_pairs(spark, odd_dir, data):
     assert bag(queries.duplicate_customer_clusters(spark, data_dir)) == bag(expected)
 
 
-def test_matching_finds_planted_duplicates_despite_typos_and_gaps(spark):
+def _people_with_duplicates() -> list[list]:
     random, letters = Random(5), "abcdefghiklmnoprstuz"
     # Made-up people. A third have a default birthdate, and every tenth is entered again with a typo or a gap.
     first_names, last_names = (["".join(random.choices(letters, k=7)) for _ in range(count)] for count in (300, 1500))
@@ -94,9 +94,23 @@ def test_matching_finds_planted_duplicates_despite_typos_and_gaps(spark):
         if random.random() < 0.4:
             copy[random.randrange(1, 6)] = None
         people.append(copy)
-    people += [[node, None, None, None, None, None] for node in range(20_000, 20_050)]
+    return people + [[node, None, None, None, None, None] for node in range(20_000, 20_050)]
+
+
+def test_a_duplicate_without_a_birthdate_is_queued_however_many_namesakes_there_are(spark):
+    people, crowds = _people_with_duplicates(), (10, 11, 500)
+    for size in crowds:
+        name, days = [f"maria{size}" * 3, f"smith{size}" * 3], range(1, size)
+        people += [[size * 10**5 + day, *name, date(1950, 1, 1) + timedelta(day), "female", "peru"] for day in days]
+        people.append([size * 10**5, *name, None, "female", None])
+    scored = matching.scored_pairs(*matching.fit_model(frame(spark, PROFILE, people)), review_from=0.0005)
+    partners = scored.where("customer_id_a % 100000 = 0 AND customer_id_a > 0 AND last_name_match = 'same'")
+    assert bag(partners.groupBy("customer_id_a").count()) == bag((size * 10**5, size - 1) for size in crowds)
 
-    queue = matching.review_queue(matching.scored_pairs(frame(spark, PROFILE, people))).collect()
+
+def test_matching_finds_planted_duplicates_despite_typos_and_gaps(spark):
+    fitted = matching.fit_model(frame(spark, PROFILE, _people_with_duplicates()))
+    queue = matching.review_queue(matching.scored_pairs(*fitted)).collect()
     planted = [row for row in queue if row.customer_id_b - row.customer_id_a == 10_000]
     sure = [row for row in queue if row.decision == "match"]
     assert len(planted) >= 0.85 * 300

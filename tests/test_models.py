@@ -120,9 +120,10 @@ def test_offers_beat_the_bestseller_list(spark):
     assert hits >= 1.3 * sum(not later[buyer].isdisjoint(products) for buyer, products in plain.items())
 
 
-def test_offers_are_complete_for_long_histories_and_ignore_the_future(spark, odd_dir, tmp_path, monkeypatch):
+def test_offers_are_complete_and_ignore_the_future_and_the_size_of_pieces(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(offers, "PRODUCTS_PER_PIECE", 3)
     *_, offered = _histories_and_offers(spark, odd_dir)
+    monkeypatch.setattr(offers, "PRODUCTS_PER_PIECE", 1_000_000)
     *_, blind = _histories_and_offers(spark, _with_sales(tmp_path, _ordered_before(queries.ORDER_CUTOFF)))
     assert offered == blind
 
