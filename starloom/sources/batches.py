@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from starloom.operators.joins import lookup
 from starloom.sources.warehouse import Warehouse
 
 
@@ -41,25 +40,35 @@ class BatchLog:
 class UpsertTable(BatchLog):
     """One row per key: the one that was written last. A batch may write each key once.
 
-    The batches lie in the table ``<name>_changes``, and a view under ``name`` shows the result.
+    The batches lie in the table ``<name>_changes``, and a view under ``name`` shows the result. Columns that are
+    ``only_if_restated`` keep their earlier value unless the written row has ``restated`` set, so a batch can change
+    part of a row without reading the rest.
     """
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType, keys: Sequence[str]) -> None:
-        super().__init__(warehouse, layer, f"{name}_changes", schema)
-        latest = [column if column in keys else f"max_by({column}, batch_id) AS {column}" for column in schema.names]
-        self._latest_sql = f"SELECT {', '.join(latest)} FROM {{changes}} GROUP BY {', '.join(keys)}"
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layer: str,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        only_if_restated: Sequence[str] = (),
+    ) -> None:
+        flag = [StructField("restated", BooleanType())] if only_if_restated else []
+        super().__init__(warehouse, layer, f"{name}_changes", StructType([*schema, *flag]))
+        latest = {column: f"max_by({column}, batch_id)" for column in schema.names} | {key: key for key in keys}
+        latest |= {column: f"{latest[column]} FILTER (WHERE restated)" for column in only_if_restated}
+        columns = ", ".join(f"{value} AS {column}" for column, value in latest.items())
+        self._latest_sql = f"SELECT {columns} FROM {{changes}} GROUP BY {', '.join(keys)}"
         warehouse.publish_view(layer, name, self._latest_sql.format(changes=self._table.name))
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows with the key columns of ``matching``; now, or as it was ``before`` a batch."""
-        changes = self._batches(before)
-        if matching is not None:
-            changes = lookup(changes, matching.distinct(), matching.columns, "semi")
-        return changes.sparkSession.sql(self._latest_sql, changes=changes)
+    def read(self, *, before: int | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a batch."""
+        return self._table.spark.sql(self._latest_sql, changes=self._batches(before))
 
     def compact(self) -> None:
         """Drop superseded rows, while the stream is not running. The last batch stays apart, as it may be replayed."""
         batches = sorted(self._batches(None).agg(F.collect_set("batch_id")).first()[0])
         if len(batches) > 2:
-            folded = self.read(before=batches[-1]).withColumn("batch_id", F.lit(batches[-2]))
+            folded = self.read(before=batches[-1]).selectExpr("*", "true AS restated", f"{batches[-2]} AS batch_id")
             self._table.rewrite(folded, [str(batch) for batch in batches[:-1]])

@@ -20,24 +20,29 @@ def upsert_customers(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTable
 def upsert_product_versions(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTable:
     """Keep one version per full product key and start, each ending the day before the next one starts.
 
-    The latest delivery wins, then the greatest id and raw cost. A batch revises all versions of the keys it touches.
+    The latest delivery wins, then the greatest id and raw cost. The state has the winner of each version and the
+    starts of each key, so a batch revises the ends of all versions of its keys without reading the table.
     """
-    version = ["prd_key", "prd_start_dt"]
-    winners = (
-        deliveries.dropna(subset=version)
-        .groupBy(*version)
-        .agg(F.max(F.struct("delivered_ts", "prd_id", "prd_cost")).alias("winner"))
-        .select(*version, "winner.prd_id", default_cost(F.col("winner.prd_cost")).alias("prd_cost"))
+    start, cost = F.col("prd_start_dt"), default_cost(F.col("winner.prd_cost"))
+    state = (
+        deliveries.dropna(subset=["prd_key", "prd_start_dt"])
+        .withColumn("version", F.explode(F.array(start, F.lit(None))))
+        .groupBy("prd_key", "version")
+        .agg(F.max(F.struct("delivered_ts", "prd_id", "prd_cost")), F.collect_set(start))
+        .toDF("prd_key", "version", "winner", "starts")
     )
-    end = day_before_next(*version)
-    delivered = UpsertTable(warehouse, "bronze", "delivered_products", winners.schema, version)
-    columns = winners.withColumn("prd_end_dt", F.col("prd_start_dt")).schema
-    versions = UpsertTable(warehouse, "silver", "delivered_product_versions", columns, version)
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        delivered.write(changed, batch_id)
-        touched = delivered.read(matching=delivered.batch(batch_id).select("prd_key"))
-        versions.write(touched.withColumn("prd_end_dt", end), batch_id)
-
-    for_each_update(warehouse, "delivered_product_versions", winners, apply)
+    def revised(changed: DataFrame) -> DataFrame:
+        """The row of a key, which has no ``version``, lists all starts. Only changed versions bring their winner."""
+        return (
+            changed.withColumn("prd_start_dt", F.explode("starts"))
+            .groupBy("prd_key", start)
+            .agg(F.max(F.when(F.isnotnull("version"), F.col("winner"))).alias("winner"))
+            .select("prd_key", start, "winner.prd_id", cost.alias("prd_cost"), F.isnotnull("winner").alias("restated"))
+            .withColumn("prd_end_dt", day_before_next("prd_key", "prd_start_dt"))
+        )
+
+    name, columns = "delivered_product_versions", revised(state).drop("restated").schema
+    versions = UpsertTable(warehouse, "silver", name, columns, ["prd_key", "prd_start_dt"], ["prd_id", "prd_cost"])
+    for_each_update(warehouse, name, state, lambda changed, batch_id: versions.write(revised(changed), batch_id))
     return versions

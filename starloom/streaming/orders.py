@@ -1,23 +1,26 @@
 """Streams that follow whole orders.
 
-A *statement* is all lines of an order with one ``delivered_ts``. Its lines may come in different batches, so the
-stream keeps running totals per statement, which also keeps the state of a huge order small.
+A *statement* is all lines of an order with one ``delivered_ts``. Its lines may come in different batches. What a later
+batch needs to know is kept, already reduced, in the stream's keyed state, so no batch reads the history of the tables.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from starloom.functions.money import total
-from starloom.operators.joins import lookup
-from starloom.operators.projection import union_all
 from starloom.plans.cleansing import cleanse_sales
+from starloom.session import let_workers_import
 from starloom.sources.batches import UpsertTable
 from starloom.sources.scratch import checkpointed
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sinks import for_each_update
 
-_STATEMENT = ["order_number", "delivered_ts"]
+_DAY_TOTALS = "order_date date, line_count bigint, order_count bigint, revenue bigint"
 
 
 def _order_lines(deliveries: DataFrame) -> DataFrame:
@@ -25,72 +28,96 @@ def _order_lines(deliveries: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({"sls_ord_num": "order_number", "sls_order_dt": "order_date"})
 
 
-def _status(statements: DataFrame) -> DataFrame:
-    lines, shipped = F.max_by("lines", "delivered_ts"), F.max_by("shipped", "delivered_ts")
-    return statements.groupBy("order_number").agg(
-        F.count("*").alias("statements"),
-        F.min("delivered_ts").alias("first_ts"),
-        F.max("delivered_ts").alias("last_ts"),
-        lines.alias("line_count"),
-        F.when(shipped == lines, "shipped").when(shipped == 0, "open").otherwise("partial").alias("order_status"),
-        F.min(F.when(F.col("shipped") == F.col("lines"), F.col("delivered_ts"))).alias("shipped_ts"),
-    )
-
-
 def upsert_order_status(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTable:
-    """Keep, for each order, whether its latest statement is open, partial or shipped, and when it first shipped."""
+    """Keep, for each order, whether its latest statement is open, partial or shipped, and when it first shipped.
+
+    The state has the lines of each statement, and for each order the times of its statements with shipped and with
+    unshipped lines. A batch that adds nothing to an order's latest statement leaves the stored line count alone.
+    """
+    delivered, is_shipped = F.col("delivered_ts"), F.isnotnull("sls_ship_dt")
     totals = (
         _order_lines(deliveries)
-        .groupBy(*_STATEMENT)
-        .agg(F.count("*").alias("lines"), F.count("sls_ship_dt").alias("shipped"))
+        .withColumn("statement", F.explode(F.array(delivered, F.lit(None))))
+        .groupBy("order_number", "statement")
+        .agg(
+            F.count("*").alias("lines"),
+            F.collect_set(F.when(is_shipped, delivered)).alias("shipped"),
+            F.collect_set(F.when(~is_shipped, delivered)).alias("unshipped"),
+        )
     )
-    statements = UpsertTable(warehouse, "silver", "order_statements", totals.schema, _STATEMENT)
-    statuses = UpsertTable(warehouse, "gold", "order_status", _status(totals).schema, ["order_number"])
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        statements.write(changed, batch_id)
-        orders = statements.batch(batch_id).select("order_number")
-        statuses.write(_status(statements.read(matching=orders)), batch_id)
-
-    for_each_update(warehouse, "order_status", totals, apply)
+    columns, keys = _status(totals).drop("restated").schema, ["order_number"]
+    statuses = UpsertTable(warehouse, "gold", "order_status", columns, keys, only_if_restated=["line_count"])
+    for_each_update(warehouse, "order_status", totals, lambda changed, batch: statuses.write(_status(changed), batch))
     return statuses
 
 
-def _contributions(statements: DataFrame, sign: int) -> DataFrame:
-    """What the latest statement of each order adds to its order dates or, with a negative sign, takes back."""
-    latest = statements.groupBy("order_number").agg(F.max("delivered_ts").alias("delivered_ts"))
-    return lookup(statements, latest, _STATEMENT, "semi").selectExpr(
-        "order_date", f"{sign} * line_count AS line_count", f"{sign} AS order_count", f"{sign} * revenue AS revenue"
+def _status(changed: DataFrame) -> DataFrame:
+    """From the row of an order, which has no ``statement``, and the rows of its changed statements."""
+    of_order = F.max(F.when(F.isnull("statement"), F.struct("shipped", "unshipped")))
+    return (
+        changed.groupBy("order_number")
+        .agg(of_order.alias("times"), F.max(F.struct("statement", "lines")).alias("newest"))
+        .selectExpr("*", "times.*", "array_union(times.shipped, times.unshipped) AS stated")
+        .selectExpr(
+            "order_number",
+            "bigint(size(stated)) AS statements",
+            "array_min(stated) AS first_ts",
+            "array_max(stated) AS last_ts",
+            "newest.lines AS line_count",
+            """CASE WHEN NOT array_contains(unshipped, last_ts) THEN 'shipped'
+                    WHEN NOT array_contains(shipped, last_ts) THEN 'open' ELSE 'partial' END AS order_status""",
+            "array_min(array_except(shipped, unshipped)) AS shipped_ts",
+            "newest.statement = last_ts AS restated",
+        )
     )
 
 
 def upsert_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTable:
     """Keep lines, orders and revenue per order date, counting only the latest statement of each order.
 
-    A batch takes back what its orders had contributed and adds what they contribute now. It starts from the totals
-    before it, so a replay gives the same result. A day that has lost all its lines stays, with zeros.
+    The state of an order is what that statement adds to each date. A batch takes back what its orders had added and
+    adds what they add now. It starts from the totals that the batch before it wrote, one row per date, so a replay
+    gives the same result. A day that has lost all its lines stays, with zeros.
     """
-    measures = ["line_count", "order_count", "revenue"]
-    totals = (
-        _order_lines(deliveries)
-        .groupBy(*_STATEMENT, "order_date")
-        .agg(F.count("*").alias("line_count"), total("sls_sales").alias("revenue"))
+    let_workers_import(warehouse.spark)
+    figures = "unix_micros(delivered_ts) AS micros", "order_date", "1L AS lines", "zeroifnull(sls_sales) AS amount"
+    lines = _order_lines(deliveries).selectExpr("order_number", *figures)
+    state = "micros bigint, dates array<struct<order_date: date, lines: bigint, amount: bigint>>"
+    movements = (
+        lines.mapInArrow(_summed_nearby, lines.schema)
+        .groupBy("order_number")
+        .applyInPandasWithState(_movements, _DAY_TOTALS, state, "update", GroupStateTimeout.NoTimeout)
     )
-    statements = UpsertTable(warehouse, "silver", "order_revenue", totals.schema, [*_STATEMENT, "order_date"])
-    columns = StructType.fromDDL("order_date date, line_count bigint, order_count bigint, revenue bigint")
-    days = UpsertTable(warehouse, "gold", "daily_revenue", columns, ["order_date"])
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        statements.write(changed, batch_id)
-        orders = statements.batch(batch_id).select("order_number")
-        parts = [
-            days.read(before=batch_id).withColumn("moved", F.lit(False)),
-            _contributions(statements.read(matching=orders, before=batch_id), -1).withColumn("moved", F.lit(True)),
-            _contributions(statements.read(matching=orders), 1).withColumn("moved", F.lit(True)),
-        ]
-        sums = [F.sum(name).alias(name) for name in measures]
-        updated = union_all(parts).groupBy("order_date").agg(*sums, F.bool_or("moved").alias("moved"))
-        days.write(checkpointed(updated.where("moved")), batch_id)
-
-    for_each_update(warehouse, "daily_revenue", totals, apply)
+    days = UpsertTable(warehouse, "gold", "daily_revenue", StructType.fromDDL(_DAY_TOTALS), ["order_date"])
+
+    def apply(moved: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(name).alias(name) for name in moved.columns[1:]]
+        days.write(checkpointed(moved.union(days.batch(batch_id - 1)).groupBy("order_date").agg(*sums)), batch_id)
+
+    for_each_update(warehouse, "daily_revenue", movements, apply)
     return days
+
+
+def _summed_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add lines up before they are shuffled, so that a huge order does not reach its task line by line."""
+    for batch in batches:
+        keys, measures = batch.schema.names[:3], batch.schema.names[3:]
+        summed = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in measures])
+        yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+
+def _movements(order: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest, before = state.getOption or (None, [])
+    dates = {day: (lines, amount) for day, lines, amount in before}
+    for rows in arrived:
+        for micros, day, lines, amount in zip(rows["micros"], rows["order_date"], rows["lines"], rows["amount"]):
+            if latest is None or micros > latest:
+                latest, dates = micros, {}
+            if micros == latest:
+                lines_so_far, amount_so_far = dates.get(day, (0, 0))
+                dates[day] = lines_so_far + lines, amount_so_far + amount
+    after = [(day, *totals) for day, totals in dates.items()]
+    state.update((latest, after))
+    signed = [(-1, *totals) for totals in before] + [(1, *totals) for totals in after]
+    moved = [(day, sign * lines, sign, sign * amount) for sign, day, lines, amount in signed]
+    yield pd.DataFrame(moved, columns=["order_date", "line_count", "order_count", "revenue"])

@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are batched, and when a batch is replayed after a crash."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from starloom.crosscheck import crosscheck_sql
 from starloom.plans.extracts import Extracts
 from starloom.plans.gold import store_dimensions
 from starloom.schemas import BRONZE, CUSTOMER_DELIVERIES, FEED_LINES, LOAD_TIME, PRODUCT_DELIVERIES, SALES_DELIVERIES
+from starloom.sources.batches import BatchLog
 from starloom.sources.inputs import stream_input
 from starloom.streaming import dimensions, lines, matches, orders
 from tests.odd_tables import odd_tables
@@ -55,3 +57,21 @@ def test_batches_restarts_and_replays_change_nothing(spark, warehouse, tmp_path,
     if job is orders.upsert_daily_revenue:
         result = result.where("line_count > 0")
     assert_matches_sql(result, crosscheck_sql(name), data_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_order_status", "stream_daily_revenue", "stream_product_versions"])
+def test_a_batch_reads_no_more_stored_rows_after_a_long_history(spark, warehouse, tmp_path, monkeypatch, name):
+    (job, table), moment, rows_read, batch = JOBS[name], datetime(2025, 6, 1, tzinfo=UTC), [], BatchLog.batch
+
+    def counted(log, batch_id):
+        rows_read.append(batch(log, batch_id).count())
+        return batch(log, batch_id)
+
+    monkeypatch.setattr(BatchLog, "batch", counted)
+    monkeypatch.setattr(BatchLog, "_batches", lambda *_: pytest.fail("A batch has read the whole table"))
+    for key in "abcd":
+        row = {"sls_ord_num": key, "sls_order_dt": 20250601, "prd_key": key, "prd_start_dt": moment.date()}
+        land(tmp_path, table, [row | {"delivered_ts": moment}])
+    stored = job(warehouse, stream_input(spark, str(tmp_path), table, files_per_batch=1))
+    monkeypatch.undo()
+    assert max(rows_read, default=0) <= 1 and not stored.read().isEmpty()
