@@ -26,7 +26,7 @@ LEAKS = "array<struct<item_id: long, edits: int>>"
 
 _ASCII_SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK blocks.
-_OTHER_SIGNS = re.compile("[\u0080-¿ -⁯　-〄〈-〟]")
+_OTHER_SIGNS = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u301f]")
 
 
 def find_leaks(

@@ -36,7 +36,7 @@ def odd_docs() -> list[Doc]:
         (9001, ""),
         (9002, " \t\r\n\x0b\x0c\n"),
         (9003, "one"),
-        (9004, "\0 İSTANBUL ẞ 😀   " * 30),
+        (9004, "\0 İSTANBUL ẞ 😀\xa0\u2028 " * 30),
         (9005, prose(9005, 40_000)),
         (9006, "x" * 70_000),
         (9007, prose(9007, 90)),

@@ -66,7 +66,8 @@ def test_only_the_entries_near_a_change_are_computed(monkeypatch):
 
 
 def test_columns_encode_and_decode_whole_texts(spark, vocabulary):
-    docs = table(spark, [*odd_docs(), (1, "<|endoftext|> isn't special")]).withColumn("ids", bpe.encode("text", vocabulary))
+    docs = table(spark, [*odd_docs(), (1, "<|endoftext|> isn't special")])
+    docs = docs.withColumn("ids", bpe.encode("text", vocabulary))
     rows = docs.select("text", "ids", bpe.pack("ids"), bpe.decode("ids", vocabulary)).collect()
     assert len(rows) == len(odd_docs()) + 1
     for text, ids, as_bytes, decoded in rows:
