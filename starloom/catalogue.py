@@ -15,6 +15,7 @@ _MODULES = (
     "landing.queries",
     "incremental.queries",
     "streaming.queries",
+    "upkeep.queries",
     "quality.queries",
     "identity.queries",
     "monitoring.queries",

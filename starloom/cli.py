@@ -5,32 +5,38 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalogue import ready_made_queries
-from starloom.incremental.deliveries import apply_deliveries, latest_sales_table
-from starloom.landing.inspection import store_verdicts
+from starloom.incremental.deliveries import apply_deliveries
+from starloom.landing.inspection import feed_verdicts, store_verdicts
 from starloom.plans.bronze import load_bronze
 from starloom.plans.extracts import Extracts
 from starloom.plans.gold import load_gold
 from starloom.plans.refresh import refresh_warehouse, today
 from starloom.plans.silver import load_silver
 from starloom.quality.integrity import integrity_checks
+from starloom.reports.stored import REPORTS, run_report
+from starloom.schemas import SALES_DELIVERIES
 from starloom.session import build_session
-from starloom.sources.feeds import read_feed_lines
 from starloom.sources.inputs import stream_input
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.catch_up import catch_up
+from starloom.upkeep.erasure import erase_inactive
+from starloom.upkeep.journal import compact_journal, journal_deliveries
 
 _ARGUMENTS = {
     "source_dir": {"help": "folder with the CSV feeds under crm/ and erp/"},
     "location": {"help": "folder of the warehouse"},
     "data_dir": {"help": "folder with one <table>.parquet per input table"},
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "a query that 'list' shows"},
+    "report": {"choices": list(REPORTS), "help": "a report on what the warehouse holds"},
+    "statement": {"help": "Spark SQL over <prefix>_bronze, <prefix>_silver and <prefix>_gold"},
+    "cutoff": {"type": date.fromisoformat, "help": "customers who were neither created nor ordered since are erased"},
     "--prefix": {"default": "dwh", "help": "the layers are called <prefix>_bronze and so on (default: dwh)"},
     "--run-date": {"type": date.fromisoformat, "help": "later birthdates are blanked (default: today)"},
     "--infer": {"action": "store_true", "help": "type the feeds by their contents first"},
-    "--single-line": {"action": "store_true", "help": "promise that only locations have line breaks in fields"},
+    "--single-line": {"action": "store_true", "help": "allow line breaks in fields only in the locations"},
     "--strict": {"action": "store_true", "help": "stop at a value that cannot be converted"},
     "--resume": {"action": "store_true", "help": "keep the tables that a stopped load has finished"},
     "--materialize": {"action": "store_true", "help": "store gold as tables instead of views"},
@@ -54,7 +60,8 @@ def _refresh(spark: SparkSession, given: Namespace) -> None:
 
 def _validate(spark: SparkSession, given: Namespace) -> None:
     """Check the CSV feeds without loading them, and store a verdict on each file."""
-    verdicts = store_verdicts(_warehouse(spark, given), read_feed_lines(spark, given.source_dir))
+    judged = feed_verdicts(spark, given.source_dir, single_line=given.single_line)
+    verdicts = store_verdicts(_warehouse(spark, given), judged)
     if rejected := verdicts.read().where("NOT accepted").count():
         raise SystemExit(f"Rejected files: {rejected}. See {verdicts.path}")
 
@@ -71,8 +78,7 @@ def _silver(spark: SparkSession, given: Namespace) -> None:
 
 def _gold(spark: SparkSession, given: Namespace) -> None:
     """Publish the star schema over silver, with any deliveries that were applied to it."""
-    warehouse = _warehouse(spark, given)
-    load_gold(warehouse, materialize=given.materialize, sales_table=latest_sales_table(warehouse))
+    load_gold(_warehouse(spark, given), materialize=given.materialize)
 
 
 def _deliver(spark: SparkSession, given: Namespace) -> None:
@@ -85,9 +91,42 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
     catch_up(_warehouse(spark, given), partial(stream_input, spark, given.data_dir), compact=given.compact)
 
 
+def _journal(spark: SparkSession, given: Namespace) -> None:
+    """Append sales deliveries to the journal of all delivered lines."""
+    journal_deliveries(_warehouse(spark, given), Extracts(spark, given.data_dir).raw(SALES_DELIVERIES))
+
+
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Merge the small files of that journal."""
+    _present(compact_journal(_warehouse(spark, given)), given)
+
+
+def _rollback(spark: SparkSession, given: Namespace) -> None:
+    """Return silver to its state before a load that did not finish."""
+    _warehouse(spark, given).roll_back()
+
+
+def _erase(spark: SparkSession, given: Namespace) -> None:
+    """Erase the personal records of inactive customers for good."""
+    _present(erase_inactive(spark, given.location, given.cutoff, prefix=given.prefix), given)
+
+
+def _report(spark: SparkSession, given: Namespace) -> None:
+    """Run a report on a stored warehouse."""
+    _present(run_report(_warehouse(spark, given), given.report), given)
+
+
+def _sql(spark: SparkSession, given: Namespace) -> None:
+    """Run a statement on the tables and views of a stored warehouse."""
+    _present(_warehouse(spark, given).spark.sql(given.statement), given)
+
+
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query."""
-    result = ready_made_queries()[given.name](spark, given.data_dir)
+    _present(ready_made_queries()[given.name](spark, given.data_dir), given)
+
+
+def _present(result: DataFrame, given: Namespace) -> None:
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -99,12 +138,18 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
         _refresh,
         "source_dir location --prefix --run-date --infer --single-line --strict --materialize --verify",
     ),
-    "validate": (_validate, "source_dir location --prefix"),
+    "validate": (_validate, "source_dir location --prefix --single-line"),
     "bronze": (_bronze, "source_dir location --prefix --infer --single-line"),
     "silver": (_silver, "location --prefix --run-date --strict --resume"),
     "gold": (_gold, "location --prefix --materialize"),
     "deliver": (_deliver, "data_dir location --prefix --materialize"),
     "stream": (_stream, "data_dir location --prefix --compact"),
+    "journal": (_journal, "data_dir location --prefix"),
+    "compact": (_compact, "location --prefix --output"),
+    "rollback": (_rollback, "location --prefix"),
+    "erase": (_erase, "location cutoff --prefix --output"),
+    "report": (_report, "report location --prefix --output"),
+    "sql": (_sql, "statement location --prefix --output"),
     "query": (_query, "name data_dir --output"),
 }
 

@@ -14,17 +14,21 @@ from starloom.functions.text import parse_integer
 # A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive repeats keep matching linear.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-_PARSERS = {T.LongType(): parse_integer, T.DateType(): parse_iso_date}
+# The types that can be inferred, in order of preference, each with a bit of its own.
+_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "boolean": 8}
+_DECIMAL, _TRUTH = r"\A[+-]?[0-9]++(\.[0-9]++)?\z", r"(?i)\A(yes|no|true|false)\z"
+
+_PARSERS = {
+    T.LongType(): parse_integer,
+    T.DoubleType(): lambda field: F.when(field.rlike(_DECIMAL), field.try_cast("double")),
+    T.DateType(): parse_iso_date,
+    T.BooleanType(): lambda field: F.when(field.rlike(_TRUTH), field.try_cast("boolean")),
+}
 
 
 def has_odd_quotes(text: Column) -> Column:
     """Whether a line opens or closes a quoted field that it does not hold in full."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-
-
-def breaks_inside_quotes(line: Column) -> Column:
-    """Whether a quoted field is still open at a carriage return or at the end of the line."""
-    return line.contains('"') & line.rlike(r'\A[^"]*+(?:"[^"\r]*+"[^"]*+)*+"')
+    return text.contains('"') & ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
 
 
 def split_record(record: Column) -> Column:
@@ -43,3 +47,20 @@ def _unquote(field: Column) -> Column:
 def typed_value(field: Column, kind: T.DataType) -> Column:
     """A field as a value of its declared type; null if it is empty or does not fit."""
     return F.when(field != "", field) if kind == T.StringType() else _PARSERS[kind](field)
+
+
+def fitting_types(field: Column) -> Column:
+    """The bits of the types that a non-empty field can be read as. Their ``bit_and`` gives those of a column."""
+    return (
+        F.when(parse_integer(field).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(field.rlike(_DECIMAL), _TYPE_BITS["double"])
+        .when(parse_iso_date(field).isNotNull(), _TYPE_BITS["date"])
+        .when(field.rlike(_TRUTH), _TYPE_BITS["boolean"])
+        .otherwise(0)
+    )
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """The name of the preferred one of some :func:`fitting_types`, else ``string``; null if they are null."""
+    fits = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    return F.coalesce(*fits, F.when(fitting == 0, "string"))

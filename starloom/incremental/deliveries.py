@@ -3,34 +3,23 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.incremental.customers import merge_customer_deliveries
 from starloom.incremental.products import merge_product_deliveries
-from starloom.incremental.sales import CURRENT_SALES, CurrentSales
+from starloom.incremental.sales import CurrentSales
 from starloom.plans.gold import load_gold
 from starloom.plans.silver import Layer
-from starloom.schemas import CUSTOMER_DELIVERIES, LOAD_TIME, PRODUCT_DELIVERIES, SALES, SALES_DELIVERIES
+from starloom.schemas import CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES
 from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
 
 
-def _last_load(rows: DataFrame) -> int:
-    return rows.agg(F.max(F.unix_micros(LOAD_TIME))).first()[0] or 0
-
-
-def latest_sales_table(warehouse: Warehouse) -> str:
-    """The silver table with the most recent sales: the extract, unless deliveries were applied after its load."""
-    delivered, extract = CurrentSales(warehouse).table.read_for_update(), warehouse.silver(SALES).read()
-    return CURRENT_SALES if _last_load(delivered) > _last_load(extract) else SALES
-
-
 def merge_sales_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Apply raw deliveries to the current sales, which start again from the extract whenever that was loaded anew."""
-    current = CurrentSales(warehouse)
-    if latest_sales_table(warehouse) == SALES:
-        current.start_from(warehouse.silver(SALES).read())
-    current.apply(deliveries)
+    """Apply raw deliveries to the silver sales. The first ones after a full load divide that table by month."""
+    sales = CurrentSales(warehouse)
+    if not sales.table.as_stored().partition_by:
+        sales.start_from(sales.table.read())
+    sales.apply(deliveries)
 
 
 _MERGES: dict[str, Callable[[Warehouse, DataFrame], object]] = {
@@ -43,4 +32,4 @@ _MERGES: dict[str, Callable[[Warehouse, DataFrame], object]] = {
 def apply_deliveries(warehouse: Warehouse, deliveries: Layer, *, materialize: bool = False) -> None:
     """Merge the three kinds of CRM deliveries side by side, then publish or store gold over the result."""
     run_together(warehouse.spark, lambda name: _MERGES[name](warehouse, deliveries(name)), _MERGES)
-    load_gold(warehouse, materialize=materialize, sales_table=CURRENT_SALES)
+    load_gold(warehouse, materialize=materialize)

@@ -8,7 +8,9 @@ from starloom.functions.codes import UNKNOWN
 from starloom.functions.money import total
 from starloom.operators.ordering import with_dense_key
 from starloom.plans.cleansing import cleanse_customer_fields, newest_customer_records
-from starloom.sources.scratch import checkpointed
+from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, dimension
+from starloom.plans.silver import stored_silver
+from starloom.sources.scratch import checkpointed, written
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -36,6 +38,26 @@ def assign_customer_keys(keys: Table, records: DataFrame) -> int:
     return last_key
 
 
+def journal_keys(warehouse: Warehouse, name: str) -> DataFrame:
+    """The keys of a dimension as the sales journal uses them, from the gold table ``journal_<dimension>``.
+
+    They start as the dimension's own. After that a member keeps its keys for good, and new members get the next ones,
+    so a key means the same in the oldest and the newest journal row.
+    """
+    natural = {DIM_CUSTOMERS: "customer_id", DIM_PRODUCTS: "product_number"}[name]
+    members = dimension(warehouse.spark, name, stored_silver(warehouse))
+    key = members.columns[0]
+    table = warehouse.table("gold", f"journal_{name}", members.select(key, natural).schema)
+    stored = table.read()
+    is_known = members[natural].eqNullSafe(stored[natural])
+    unseen = written(members.join(stored.select(natural).distinct(), is_known, "anti").select(key, natural))
+    last_key = stored.agg(F.max(key)).first()[0] or 0
+    added = with_dense_key(unseen, "place", [key]).select(F.col("place") + last_key, natural)
+    if not unseen.isEmpty():
+        table.replace(stored.union(added))
+    return table.read()
+
+
 def store_placeholders(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> Table:
     """Store a placeholder, with its lines and revenue, for each buyer in cleansed ``sales`` who is no customer."""
     unknown = (

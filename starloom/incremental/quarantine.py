@@ -7,6 +7,10 @@ from starloom.sources.warehouse import Warehouse
 
 
 def quarantine_keyless(warehouse: Warehouse, name: str, deliveries: DataFrame, key: str) -> None:
-    """Add the rows without a ``key`` to the bronze table ``<name>_quarantine``, once per delivery."""
+    """Add the rows without a ``key`` to the bronze table ``<name>_quarantine``.
+
+    Only the copies of a row that it does not hold yet are added, so a delivery may be applied in parts, or again.
+    """
     keyless = deliveries.where(F.col(key).isNull()).withColumn("reason", F.lit(f"{key} is missing"))
-    warehouse.table("bronze", f"{name}_quarantine", keyless.schema).merge(keyless, ["delivered_ts"])
+    quarantine = warehouse.table("bronze", f"{name}_quarantine", keyless.schema)
+    quarantine.append(keyless.exceptAll(quarantine.read()))

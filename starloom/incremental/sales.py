@@ -12,13 +12,11 @@ from starloom.incremental.quarantine import quarantine_keyless
 from starloom.operators.joins import lookup
 from starloom.plans.cleansing import cleanse_sales
 from starloom.plans.silver import stamped
-from starloom.schemas import SALES, SALES_DELIVERIES, SILVER
+from starloom.schemas import LOAD_TIME, SALES, SALES_DELIVERIES, SILVER
 from starloom.sources.scratch import checkpointed
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
-CURRENT_SALES = "crm_sales_current"
-
 
 def _latest_statements(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The cleansed lines of each order's latest delivery, unless a later one is already stored."""
@@ -37,16 +35,19 @@ def _as_undelivered(sales: DataFrame) -> DataFrame:
 
 
 class CurrentSales:
-    """The silver sales with deliveries applied. ``delivered_ts`` is null on lines that come from the extract."""
+    """The silver sales in the form in which they take deliveries, until the next full load.
+
+    They have two more columns: ``delivered_ts``, which is null on lines from the extract, and ``order_month``.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         columns = StructType([*SILVER[SALES], *StructType.fromDDL("delivered_ts timestamp, order_month date")])
         self._warehouse = warehouse
-        self.table: Table = warehouse.table("silver", CURRENT_SALES, columns, partition_by="order_month")
+        self.table: Table = warehouse.table("silver", SALES, columns, partition_by="order_month")
 
     def start_from(self, sales: DataFrame) -> None:
-        """Replace everything by the cleansed lines of an extract."""
-        self.table.replace(stamped(_as_undelivered(sales)))
+        """Replace everything by the cleansed lines of an extract, which keep their load time if they have one."""
+        self.table.replace(_as_undelivered(sales if LOAD_TIME in sales.columns else stamped(sales)))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Replace or add each order in the raw ``deliveries``. Lines without an order number go to a quarantine."""

@@ -1,21 +1,23 @@
 """Checks of landed files before they are loaded: their records, their headers and the types that they hold."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.csv import split_record
+from starloom.functions.csv import fitting_types, narrowest_type, split_record
 from starloom.functions.dates import parse_iso_date
 from starloom.functions.text import parse_integer, strip
 from starloom.operators.projection import union_all, with_computed
 from starloom.schemas import BRONZE, LOCATIONS
+from starloom.session import run_together
+from starloom.sources.feeds import feed_files
 from starloom.sources.lines import FAULTS, parse_placed_lines, place_lines, record_fault, starts_record
 from starloom.sources.scratch import written
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
-# The types that can be inferred, in order of preference, each with a bit of its own.
-_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "boolean": 8}
-
 
 def _by_feed(values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == feed, value) for feed, value in values.items()))
@@ -33,6 +35,21 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
         # Headers and empty lines count for nothing, but give a row to a file without records.
         lines.where(F.col("feed").isin(*BRONZE) & ~starts_record()).selectExpr("*", "NULL AS fault", "0 AS records"),
     ]
+    return _tallied(parts)
+
+
+def feed_verdicts(spark: SparkSession, source_dir: str, *, single_line: bool = False) -> DataFrame:
+    """Like :func:`file_verdicts` for the CSV feeds in a folder, from the very records that a load would read."""
+
+    def parts(feed: str) -> list[DataFrame]:
+        files = feed_files(spark, source_dir, feed, single_line=single_line)
+        records, paths = files.records(BRONZE[feed]), files.paths().withColumn("fault", F.lit(None))
+        return [rows.selectExpr("*", f"'{feed}' AS feed", f"{n} AS records") for n, rows in enumerate([paths, records])]
+
+    return _tallied(chain.from_iterable(run_together(spark, parts, BRONZE)))
+
+
+def _tallied(parts: Iterable[DataFrame]) -> DataFrame:
     return (
         union_all(part.select("feed", "file_path", "fault", "records") for part in parts)
         .groupBy("feed", "file_path")
@@ -44,9 +61,9 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_verdicts(warehouse: Warehouse, lines: DataFrame) -> Table:
-    """Replace the bronze table ``file_verdicts`` by the :func:`file_verdicts` on these lines."""
-    return warehouse.store("bronze", "file_verdicts", file_verdicts(lines))
+def store_verdicts(warehouse: Warehouse, verdicts: DataFrame) -> Table:
+    """Replace the bronze table ``file_verdicts``."""
+    return warehouse.store("bronze", "file_verdicts", verdicts)
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
@@ -68,16 +85,6 @@ def header_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_types(value: Column) -> Column:
-    return (
-        F.when(parse_integer(value).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(value.rlike(r"\A[+-]?[0-9]++(\.[0-9]++)?\z"), _TYPE_BITS["double"])
-        .when(parse_iso_date(value).isNotNull(), _TYPE_BITS["date"])
-        .when(value.rlike(r"(?i)\A(yes|no|true|false)\z"), _TYPE_BITS["boolean"])
-        .otherwise(0)
-    )
-
-
 def inferred_schemas(lines: DataFrame) -> DataFrame:
     """For each file and header field, the first type that fits all its values. Records must not span lines.
 
@@ -90,9 +97,8 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     evidence = (
         cells.where("line_no != 1 AND value != ''")
         .groupBy("file_path", "width", "place")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fitting"), F.count("*").alias("value_count"))
+        .agg(F.bit_and(fitting_types(F.col("value"))).alias("fitting"), F.count("*").alias("value_count"))
     )
-    fits = [F.when(F.col("fitting").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return (
         cells.where("line_no = 1")
         .join(evidence, ["file_path", "width", "place"], "left")
@@ -100,7 +106,7 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
             "file_path",
             (F.col("place") + 1).alias("ordinal"),
             F.col("value").alias("column_name"),
-            F.coalesce(*fits, F.lit("string")).alias("inferred_type"),
+            F.coalesce(narrowest_type(F.col("fitting")), F.lit("string")).alias("inferred_type"),
             F.zeroifnull("value_count").alias("value_count"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.schemas import BRONZE, LOCATIONS
-from starloom.sources.lines import parse_placed_lines, parse_records, place_lines, starts_record
+from starloom.sources.lines import RECORD, parse_placed_lines, parse_records, place_lines, starts_record
 from starloom.sources.scratch import written
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
@@ -21,8 +21,8 @@ def sort_records(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     if feed == LOCATIONS:
         placed = written(place_lines(own))
         records = parse_placed_lines(placed, schema)
-        faults = records.where(fault.isNotNull()).select("file_path", F.col("line_no").alias("record_line_no"), fault)
-        bad = lookup(placed, faults, ["file_path", "record_line_no"], "inner")
+        faults = records.where(fault.isNotNull()).select("file_path", "line_no", "line_id", fault)
+        bad = lookup(placed, faults.toDF(*RECORD, "fault"), RECORD, "inner")
     else:
         records = parse_records(own.where(starts_record()), schema)
         bad = records.where(fault.isNotNull()).withColumn("record_line_no", F.col("line_no"))

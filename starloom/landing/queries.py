@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.landing.inspection import header_drift, inferred_schemas, store_verdicts
+from starloom.landing.inspection import file_verdicts, header_drift, inferred_schemas, store_verdicts
 from starloom.landing.loading import load_landed_feed
 from starloom.schemas import FEED_LINES, LOCATIONS, SALES
 from starloom.sources.inputs import read_input
@@ -22,7 +22,7 @@ def load_location_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return which files a strict load would accept, with the faults of the others."""
-    return store_verdicts(Warehouse.scratch(spark), read_input(spark, data_dir, FEED_LINES)).read()
+    return store_verdicts(Warehouse.scratch(spark), file_verdicts(read_input(spark, data_dir, FEED_LINES))).read()
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

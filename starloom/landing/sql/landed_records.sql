@@ -4,14 +4,15 @@ WITH counted AS (
            if(feed = 'erp_loc_a101' AND line_no <> 1, len(regexp_extract_all(line, '"')), 0) AS quotes
     FROM feed_lines),
 opened AS (
-    SELECT *, (sum(quotes) OVER (PARTITION BY feed, file_path ORDER BY line_no) - quotes) % 2 = 0 AS opens
+    SELECT *, (sum(quotes) OVER (PARTITION BY feed, file_path ORDER BY line_no, line_id) - quotes) % 2 = 0 AS opens
     FROM counted),
 joined AS (
-    SELECT feed, file_path, first_line AS line_no, string_agg(line, chr(10) ORDER BY placed.line_no) AS record
+    SELECT feed, file_path, record_no, min(line_no) AS line_no,
+           string_agg(line, chr(10) ORDER BY placed.line_no, line_id) AS record
     FROM (
-        SELECT *, max(if(opens, line_no, NULL)) OVER (PARTITION BY feed, file_path ORDER BY line_no) AS first_line
+        SELECT *, count_if(opens) OVER (PARTITION BY feed, file_path ORDER BY line_no, line_id) AS record_no
         FROM opened) AS placed
-    GROUP BY feed, file_path, first_line)
+    GROUP BY feed, file_path, record_no)
 SELECT *,
        CASE WHEN regexp_full_match(record || ',', '(("([^"]|"")*"|[^",]*),)*') THEN [
            if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)

@@ -1,6 +1,6 @@
 """Joins from a large, possibly skewed table to a table that describes its keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,7 @@ VERSIONS_PER_ERA = 64
 
 def broadcast_within_limit(table: DataFrame, size: int) -> DataFrame:
     """Mark a table of ``size`` bytes for broadcast, unless that exceeds the limit; then joins shuffle it as usual."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -29,10 +28,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Adaptive execution would also notice a small table, but only after it has shuffled the large side of the join.
     """
+    return broadcast_within_limit(*_measured(table))
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
     size = Observation()
     stored = written(table.observe(size, total(sum(texts, F.lit(ROW_BYTES + 8 * len(table.columns)))).alias("bytes")))
-    return broadcast_within_limit(stored, size.get["bytes"])
+    return stored, size.get["bytes"]
 
 
 def splittable_match_sql(left: str, right: str) -> str:
@@ -70,9 +77,15 @@ def lookup_all(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> Data
     return lookup(rows, table, on, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
-def has_hot_key(table: DataFrame, key: str) -> bool:
-    """Whether a lookup table calls for :func:`lookup_all`, which reads the other side twice."""
-    return not table.dropna(subset=key).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty()
+def measured_lookup(table: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Store ``table`` now, and return the left join that suits it, as a function of rows and their referring column.
+
+    A small table is broadcast. A large one is searched for a hot key, which calls for :func:`lookup_all`.
+    """
+    stored, size = _measured(table)
+    hot_keys = stored.dropna(subset=key).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+    join = lookup if size <= _broadcast_limit(table) or hot_keys.isEmpty() else lookup_all
+    return lambda rows, referring: join(rows, broadcast_within_limit(stored, size), {referring: key})
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, start: str) -> DataFrame:

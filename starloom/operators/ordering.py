@@ -78,6 +78,24 @@ def numbered_sql(source: str, key: str, columns: Sequence[str], order: Sequence[
         FROM _placed JOIN _offsets USING (_slice)"""
 
 
+def key_ranges_sql(source: str, order: Sequence[str], cuts: int) -> str:
+    """SQL that adds the ``first_key`` and ``last_key`` which :func:`numbered_sql` gives to each value of ``order``.
+
+    ``source`` names a relation with one row for each such value and its ``copies``. No other column is needed.
+    """
+    in_slice = f"PARTITION BY _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return f"""
+        WITH _sliced AS ({_sliced_sql(source, order, cuts)}),
+        _placed AS (SELECT *, sum(copies) OVER ({in_slice}) AS _place FROM _sliced),
+        _offsets AS (
+            SELECT _slice, sum(sum(copies)) OVER (ORDER BY _slice) - sum(copies) AS _offset
+            FROM _sliced
+            GROUP BY _slice)
+        SELECT /*+ BROADCAST(_offsets) */ {", ".join(order)},
+               _offset + _place - copies + 1 AS first_key, _offset + _place AS last_key
+        FROM _placed JOIN _offsets USING (_slice)"""
+
+
 def with_dense_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number distinct rows from 1 without gaps, by ``order`` and then their other columns, in a new first column."""
     spark = rows.sparkSession

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import prefer_source_sql
-from starloom.operators.joins import broadcast_if_small, has_hot_key, lookup, lookup_all, splittable_match_sql
+from starloom.operators.joins import broadcast_if_small, lookup, measured_lookup, splittable_match_sql
 from starloom.operators.ordering import cut_count, numbered_sql
+from starloom.plans.keyed_sales import keyed_sales_sql
 from starloom.plans.silver import Layer, stored_silver
 from starloom.schemas import SALES, SILVER
 from starloom.session import run_together
@@ -79,12 +80,6 @@ _PRODUCT_MEMBERS = f"""
     WHERE prd_end_dt IS NULL
     GROUP BY ALL"""
 
-_FACT_VIEW = f"""
-    SELECT {_select_list(FACT_COLUMNS)}
-    FROM {{crm_sales_details}}
-    LEFT JOIN {{dim_products}} ON product_number = sls_prd_key
-    LEFT JOIN {{dim_customers}} ON customer_id = sls_cust_id"""
-
 
 def _dimension_sql(spark: SparkSession, name: str) -> str:
     members, key, columns, order = {
@@ -123,14 +118,9 @@ def sales_fact(sales: DataFrame, customers: DataFrame, products: DataFrame, *fur
         "sls_prd_key": products.select(F.col("product_number").alias("_natural"), "product_key"),
         "sls_cust_id": customers.select(F.col("customer_id").alias("_natural"), "customer_key"),
     }
-
-    def measured(key_map: DataFrame) -> tuple[DataFrame, bool]:
-        stored = broadcast_if_small(key_map)
-        return stored, has_hot_key(stored, "_natural")
-
-    for referring, (key_map, is_hot) in zip(key_maps, run_together(sales.sparkSession, measured, key_maps.values())):
-        join = lookup_all if is_hot else lookup
-        sales = join(sales, key_map, {referring: "_natural"}).drop("_natural")
+    joins = run_together(sales.sparkSession, lambda key_map: measured_lookup(key_map, "_natural"), key_maps.values())
+    for referring, join in zip(key_maps, joins):
+        sales = join(sales, referring).drop("_natural")
     return sales.select(*(F.col(source).alias(name) for name, source in FACT_COLUMNS.items()), *further)
 
 
@@ -158,14 +148,13 @@ def weighted_fact(sales: DataFrame, silver: Layer, *attributes: str) -> DataFram
     )
 
 
-def publish_star(warehouse: Warehouse, sales_table: str = SALES) -> None:
+def publish_star(warehouse: Warehouse) -> None:
     """Create or replace the three gold views. They show later changes to silver without being published again."""
-    names = {table: warehouse.silver(table).name for table in SILVER}
-    names |= {name: warehouse.name_of("gold", name) for name in STAR}
-    names[SALES] = warehouse.name_of("silver", sales_table)
-    for name in DIMENSIONS:
-        warehouse.publish_view("gold", name, _dimension_sql(warehouse.spark, name).format(**names))
-    warehouse.publish_view("gold", FACT_SALES, _FACT_VIEW.format(**names))
+    spark, names = warehouse.spark, {table: warehouse.silver(table).name for table in SILVER}
+    queries = {name: _dimension_sql(spark, name).format(**names) for name in DIMENSIONS}
+    run_together(spark, lambda name: warehouse.publish_view("gold", name, queries[name]), DIMENSIONS)
+    fact = f"SELECT {_select_list(FACT_COLUMNS)} FROM ({keyed_sales_sql(spark)})"
+    warehouse.publish_view("gold", FACT_SALES, fact.format(**names))
 
 
 def store_dimensions(warehouse: Warehouse, silver: Layer) -> tuple[DataFrame, DataFrame]:
@@ -185,17 +174,12 @@ def store_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
     warehouse.store("gold", FACT_SALES, fact.withColumn("order_month", F.trunc("order_date", "month")), "order_month")
 
 
-def load_gold(warehouse: Warehouse, *, materialize: bool = False, sales_table: str = SALES) -> None:
-    """Make the star available over the stored silver tables: as views, or with ``materialize`` as tables.
-
-    The fact takes its lines from the silver table ``sales_table``.
-    """
+def load_gold(warehouse: Warehouse, *, materialize: bool = False) -> None:
+    """Make the star available over the stored silver tables: as views, or with ``materialize`` as tables."""
     if materialize:
-        silver = stored_silver(warehouse)
-        sales = silver(SALES) if sales_table == SALES else warehouse.read("silver", sales_table)
-        store_star(warehouse, lambda table: sales if table == SALES else silver(table))
+        store_star(warehouse)
     else:
-        publish_star(warehouse, sales_table)
+        publish_star(warehouse)
 
 
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:

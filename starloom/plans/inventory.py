@@ -1,6 +1,6 @@
 """What a load has left in a warehouse, read back from storage."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,11 @@ from starloom.functions.money import total
 from starloom.operators.ordering import with_preceding
 from starloom.operators.projection import labelled_union
 from starloom.operators.summary import column_summary
-from starloom.plans.gold import read_star
+from starloom.plans.gold import STAR
 from starloom.schemas import BRONZE, SILVER
+from starloom.session import run_together
 from starloom.sources.audit_log import COMPLETED, LOAD_STEP_PREFIX, START_STEP, AuditLog
+from starloom.sources.scratch import written
 from starloom.sources.warehouse import Warehouse
 
 
@@ -34,7 +36,34 @@ def silver_inventory(warehouse: Warehouse) -> DataFrame:
 
 def gold_inventory(warehouse: Warehouse) -> DataFrame:
     """Place, rows and nulls of every column of the star."""
-    return labelled_union("view_name", {name: column_summary(rows) for name, rows in read_star(warehouse).items()})
+    return labelled_union("view_name", _side_by_side(warehouse, "gold", STAR, column_summary))
+
+
+def contents(warehouse: Warehouse) -> DataFrame:
+    """The rows, revenue and nulls that the declared columns of each silver table and of the star hold right now."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        rows = rows.drop("delivered_ts", "order_month")
+        amounts = [total(name) for name in ("sls_sales", "sales_amount") if name in rows.columns]
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.coalesce(*amounts, F.lit(None).cast("long")).alias("amount"),
+            sum(F.count("*") - F.count(name) for name in rows.columns).alias("null_count"),
+        )
+
+    counted = _side_by_side(warehouse, "silver", SILVER, totals) | _side_by_side(warehouse, "gold", STAR, totals)
+    return labelled_union("table_name", counted)
+
+
+def _side_by_side(
+    warehouse: Warehouse, layer: str, names: Iterable[str], summary: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Summarise relations now, each in a job of its own, so that they are also planned at the same time."""
+
+    def summarised(name: str) -> tuple[str, DataFrame]:
+        return name, written(summary(warehouse.spark.table(warehouse.name_of(layer, name))))
+
+    return dict(run_together(warehouse.spark, summarised, names))
 
 
 def numbered_log(warehouse: Warehouse) -> DataFrame:

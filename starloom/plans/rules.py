@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import codes, dates, keys, money, text
 from starloom.operators import versions
-from starloom.operators.joins import broadcast_if_small, lookup, lookup_all
+from starloom.operators.joins import lookup, lookup_all, measured_lookup
 from starloom.operators.projection import project
 from starloom.plans import cleansing, gold
 from starloom.plans.extracts import RUN_DATE, Extracts
@@ -122,9 +122,9 @@ def null_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maintenance flag that every product version gets from its category."""
+    """The maintenance flag that every product version gets from its category; null without one."""
     products = read_input(spark, data_dir, PRODUCTS).withColumn("id", keys.category_id(F.col("prd_key")))
-    flagged = lookup(products, read_input(spark, data_dir, CATEGORIES), ["id"], "inner")
+    flagged = lookup(products, read_input(spark, data_dir, CATEGORIES), ["id"])
     return _beside(flagged, "prd_id", "maintenance", needs_maintenance=text.coerce_flag)
 
 
@@ -172,11 +172,11 @@ def product_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer keys that every sales line finds."""
-    sales, key_map = read_input(spark, data_dir, SALES), broadcast_if_small(customer_surrogate_key(spark, data_dir))
-    return lookup(sales, key_map, {"sls_cust_id": "customer_id"}).select("sls_ord_num", "sls_cust_id", "customer_key")
+    join = measured_lookup(customer_surrogate_key(spark, data_dir), "customer_id")
+    return join(read_input(spark, data_dir, SALES), "sls_cust_id").select("sls_ord_num", "sls_cust_id", "customer_key")
 
 
 def lookup_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product keys that every sales line finds."""
-    sales, key_map = read_input(spark, data_dir, SALES), broadcast_if_small(product_surrogate_key(spark, data_dir))
-    return lookup(sales, key_map, {"sls_prd_key": "product_number"}).select("sls_ord_num", "sls_prd_key", "product_key")
+    join = measured_lookup(product_surrogate_key(spark, data_dir), "product_number")
+    return join(read_input(spark, data_dir, SALES), "sls_prd_key").select("sls_ord_num", "sls_prd_key", "product_key")

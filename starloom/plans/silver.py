@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.plans.cleansing import cleanse, require_convertible
 from starloom.schemas import LOAD_TIME, SILVER
-from starloom.session import run_together
+from starloom.session import run_together, started_together
 from starloom.sources.audit_log import LOAD_STEP_PREFIX, UNKNOWN_STEP, AuditLog
+from starloom.sources.tables import Prepared
 from starloom.sources.warehouse import Warehouse
 
 # Gives the rows of a layer's table by its name.
@@ -22,36 +23,43 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.current_timestamp())
 
 
-def load_silver_table(warehouse: Warehouse, table: str, raw: DataFrame, run_date: date, *, strict: bool = False) -> int:
+def load_silver_table(warehouse: Warehouse, table: str, raw: DataFrame, run_date: date) -> int:
     """Replace the contents of one silver table by the cleansed ``raw`` rows, and return how many were written."""
-    checked = require_convertible(table, raw) if strict else raw
-    return warehouse.silver(table).replace(stamped(cleanse(table, checked, run_date)))
+    return warehouse.silver(table).replace(stamped(cleanse(table, raw, run_date)))
 
 
 def load_silver(
     warehouse: Warehouse, run_date: date, *, raw: Layer | None = None, strict: bool = False, resume: bool = False
 ) -> None:
-    """Rebuild the six silver tables in order, from the bronze tables or from ``raw``.
+    """Rebuild the six silver tables, from the bronze tables or from ``raw``.
 
-    An error is logged and raised, and the tables after the failed one keep their rows. With ``strict``, a value that
-    cannot be converted is such an error. With ``resume``, the tables that a stopped load for the same date has
-    finished are left alone; the log is the only record needed for that.
+    Their new rows are prepared side by side, and the tables take them in order. An error is logged and raised; the
+    failed table and those after it keep their rows, and :meth:`Warehouse.roll_back` restores those before it. With
+    ``strict``, a value that cannot be converted is such an error. With ``resume``, the tables that a stopped load for
+    the same date has finished are left alone, unless it was rolled back.
     """
     raw = raw or stored_bronze(warehouse)
     log = AuditLog(warehouse)
-    finished = log.steps_to_keep(run_date) if resume else set()
+    finished = log.steps_to_keep(run_date) if resume and warehouse.savepoint("silver") else set()
+    names = [name for name in SILVER if LOAD_STEP_PREFIX + name not in finished]
     began = time.monotonic()
+
+    def prepare(name: str) -> tuple[Prepared, float]:
+        checked = require_convertible(name, raw(name)) if strict else raw(name)
+        return warehouse.silver(name).prepare(stamped(cleanse(name, checked, run_date))), time.monotonic() - began
+
     log.started(run_date, resumed=bool(finished))
     step = UNKNOWN_STEP
     try:
-        for table in SILVER:
-            warehouse.silver(table)
-        for table in SILVER:
-            step = LOAD_STEP_PREFIX + table
-            if step not in finished:
-                step_began = time.monotonic()
-                rows = load_silver_table(warehouse, table, raw(table), run_date, strict=strict)
-                log.loaded(step, rows, time.monotonic() - step_began)
+        run_together(warehouse.spark, lambda name: warehouse.silver(name).read_for_update(), SILVER)
+        warehouse.set_savepoint("silver", SILVER)
+        with started_together(warehouse.spark, prepare, names) as running:
+            for name, future in zip(names, running):
+                step = LOAD_STEP_PREFIX + name
+                prepared, seconds = future.result()
+                warehouse.silver(name).switch_to(prepared.slot)
+                log.loaded(step, prepared.row_count, seconds)
+        warehouse.release_savepoint("silver")
     except Exception as error:
         log.failed(step, error)
         raise
@@ -70,4 +78,4 @@ def stored_bronze(warehouse: Warehouse) -> Layer:
 
 def stored_silver(warehouse: Warehouse) -> Layer:
     """The business columns of the stored silver tables."""
-    return lambda table: warehouse.silver(table).read().drop(LOAD_TIME)
+    return lambda table: warehouse.silver(table).read().select(*SILVER[table].names).drop(LOAD_TIME)

@@ -22,7 +22,8 @@ REPAIR_PRICE = "SELECT sls_ord_num, sls_sales, sls_quantity, sls_price, price FR
 STRIP_ID_PREFIX = "SELECT cid, customer_number FROM demographic_records"
 STRIP_ID_SEPARATORS = "SELECT cid, customer_number FROM location_records"
 NULL_FUTURE_DATES = "SELECT cid, bdate, birthdate FROM demographic_records"
-COERCE_FLAG = "SELECT prd_id, maintenance, needs_maintenance FROM silver_products JOIN category_records ON id = cat_id"
+COERCE_FLAG = """
+    SELECT prd_id, maintenance, needs_maintenance FROM silver_products LEFT JOIN category_records ON id = cat_id"""
 PROJECT_RENAME = """
     SELECT sls_ord_num AS order_number, order_date, ship_date, due_date, amount AS sales_amount,
            sls_quantity AS quantity, price

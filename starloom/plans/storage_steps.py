@@ -3,13 +3,18 @@
 They prove a new catalog or file system one step at a time before the whole load is pointed at it.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.projection import labelled_union
+from starloom.plans.cleansing import cleanse_sales
 from starloom.plans.extracts import RUN_DATE, Extracts
 from starloom.plans.inventory import verified_log
 from starloom.plans.silver import load_silver, stamped
-from starloom.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES
+from starloom.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES, SALES_DELIVERIES, SILVER
+from starloom.session import run_together
 from starloom.sources.inputs import read_input
 from starloom.sources.warehouse import Warehouse
 
@@ -39,6 +44,31 @@ def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_insert_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert into the silver tables by plain SQL, and count the rows that they stamp and those that bring a time."""
+    warehouse, extracts = Warehouse.scratch(spark), Extracts(spark, data_dir)
+
+    def insert(name: str, rows: DataFrame) -> None:
+        spark.sql(f"INSERT INTO {warehouse.silver(name).name} ({', '.join(rows.columns)}) TABLE {{rows}}", rows=rows)
+
+    def counted(name: str) -> DataFrame:
+        began = time.time_ns() // 1000
+        insert(name, extracts.silver(name))
+        is_default = F.unix_micros(LOAD_TIME).between(began, time.time_ns() // 1000)
+        if name == SALES:
+            insert(name, cleanse_sales(extracts.raw(SALES_DELIVERIES)).withColumnRenamed("delivered_ts", LOAD_TIME))
+        default, stated = (F.when(chosen, F.col(LOAD_TIME)) for chosen in (is_default, ~is_default))
+        return warehouse.read("silver", name).agg(
+            F.count("*").alias("row_count"),
+            F.count(default).alias("default_rows"),
+            F.count_distinct(default).alias("default_times"),
+            F.count(stated).alias("stated_rows"),
+            F.max(stated).alias("last_stated_ts"),
+        )
+
+    return labelled_union("table_name", dict(zip(SILVER, run_together(spark, counted, SILVER))))
+
+
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view of current products over an empty table, then load the table and read the view."""
     warehouse = Warehouse.scratch(spark)

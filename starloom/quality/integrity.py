@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import total
+from starloom.functions.money import repair_sales, total
 from starloom.operators.projection import labelled_union
 from starloom.plans import gold
 from starloom.plans.silver import Layer, stored_bronze, stored_silver
@@ -19,24 +19,31 @@ def _figures(relation: DataFrame, **aggregates: Column) -> DataFrame:
 def integrity_checks(warehouse: Warehouse, raw: Layer | None = None) -> DataFrame:
     """Hold each silver and gold relation against what the layer before it calls for.
 
-    Silver must have every raw row, or every customer id. A dimension must have all its members, with keys that are
-    distinct and end at their number. The fact must have the lines and revenue of silver, as the dimensions multiply
-    them. ``raw`` stands in for the bronze tables.
+    Silver must have every raw row, or every customer id, and the repaired revenue of the raw sales. A dimension must
+    have all its members, with keys that are distinct and end at their number. The fact must have the lines and revenue
+    of silver, as the dimensions multiply them, and each of its keys must be in its dimension. ``raw`` stands in for
+    the bronze tables.
     """
     raw, silver, rows = raw or stored_bronze(warehouse), stored_silver(warehouse), F.count("*")
     expected = {t: _figures(raw(t), rows=F.count_distinct("cst_id") if t == CUSTOMERS else rows) for t in SILVER}
     found = {table: _figures(silver(table), rows=rows) for table in SILVER}
+    repaired = repair_sales(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
+    expected[SALES] = _figures(raw(SALES), rows=rows, revenue=total(repaired))
+    found[SALES] = _figures(silver(SALES), rows=rows, revenue=total("sls_sales"))
+
+    copies, fact = total("copies"), warehouse.read("gold", gold.FACT_SALES)
+    revenue = total(F.col("sls_sales") * F.col("copies"))
+    expected[gold.FACT_SALES] = _figures(gold.weighted_fact(silver(SALES), silver), rows=copies, revenue=revenue)
+    found[gold.FACT_SALES] = _figures(fact, rows=rows, revenue=total("sales_amount"))
 
-    copies = total("copies")
     for name, members in ((gold.DIM_CUSTOMERS, gold.customer_members), (gold.DIM_PRODUCTS, gold.product_members)):
         stored = warehouse.read("gold", name)
         key = stored.columns[0]
         expected[name] = _figures(members(warehouse.spark, silver), rows=copies, keys=copies, last_key=copies)
         found[name] = _figures(stored, rows=rows, keys=F.count_distinct(key), last_key=F.zeroifnull(F.max(key)))
-
-    revenue, fact = total(F.col("sls_sales") * F.col("copies")), warehouse.read("gold", gold.FACT_SALES)
-    expected[gold.FACT_SALES] = _figures(gold.weighted_fact(silver(SALES), silver), rows=copies, revenue=revenue)
-    found[gold.FACT_SALES] = _figures(fact, rows=rows, revenue=total("sales_amount"))
+        used, resolved = fact.select(key).dropna().distinct(), {f"resolved_{key}s": rows}
+        for side, keys in ((expected, used), (found, used.join(stored, key, "semi"))):
+            side[gold.FACT_SALES] = side[gold.FACT_SALES].union(_figures(keys, **resolved))
 
     sides = {"expected": labelled_union("relation", expected), "found": labelled_union("relation", found)}
     both = labelled_union("side", sides).groupBy("relation", "measure").pivot("side", list(sides)).max("value")

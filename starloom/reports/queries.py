@@ -17,6 +17,11 @@ def revenue_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_years(Extracts(spark, data_dir).silver)
 
 
+def revenue_price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from year to year, by prices, volume, mix, and products gained or lost."""
+    return revenue.price_volume_mix(Extracts(spark, data_dir).silver)
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and distinct buyers by country, category and year, with every subtotal."""
     return revenue.cube(Extracts(spark, data_dir).silver)

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import or_unknown
 from starloom.functions.dates import completed_years, month_number
 from starloom.functions.money import total
-from starloom.plans.gold import weighted_fact
+from starloom.operators.joins import lookup
+from starloom.plans.gold import product_members, weighted_fact
 from starloom.plans.silver import Layer
 from starloom.schemas import SALES
 
 # The first and last age of each band; other ages are not believable.
 AGE_BANDS = {"under 30": (0, 29), "30-44": (30, 44), "45-59": (45, 59), "60+": (60, 110)}
 
+_TWO_YEARS = ("revenue", "units", "prior_revenue", "prior_units")
+
 
 def fact_total(column: str) -> Column:
     """Aggregate: the sum of a column of the weighted fact."""
@@ -36,6 +39,46 @@ def category_years(silver: Layer) -> DataFrame:
     )
 
 
+def price_volume_mix(silver: Layer) -> DataFrame:
+    """Explain each category's revenue against the year before.
+
+    Products that sold units in only one of the two years make up ``gained_revenue`` and ``lost_revenue``. For the
+    others the ratio of the two revenues is the product of three factors: how prices moved, how many more units were
+    sold, and how far those shifted towards dearer products. Each dated line counts once.
+    """
+    sales = silver(SALES).dropna(subset="sls_order_dt")
+    categories = product_members(sales.sparkSession, silver).groupBy("product_number").agg(F.min("category"))
+    both_years = (
+        sales.groupBy("sls_prd_key", F.year("sls_order_dt").alias("year"))
+        .agg(total("sls_sales").alias("sold"), total(F.abs("sls_quantity")).alias("units"))
+        .selectExpr("sls_prd_key", "stack(2, year, sold, units, 0L, 0L, year + 1, 0L, 0L, sold, units)")
+        .toDF("sls_prd_key", "order_year", *_TWO_YEARS)
+        .groupBy("sls_prd_key", "order_year")
+        .agg(*(F.sum(name).alias(name) for name in _TWO_YEARS))
+    )
+    revenue, units, prior_revenue, prior_units = map(F.col, _TWO_YEARS)
+    continues = (units > 0) & (prior_units > 0)
+
+    def continuing(values: Column) -> Column:
+        return F.sum(F.when(continues, values))
+
+    at_prior_prices = continuing(units * F.try_divide(prior_revenue, prior_units))
+    volume = F.try_divide(continuing(units), continuing(prior_units))
+    return (
+        lookup(both_years, categories.toDF("sls_prd_key", "category"), ["sls_prd_key"])
+        .groupBy("category", "order_year")
+        .agg(
+            F.sum(revenue).alias("revenue"),
+            F.sum(prior_revenue).alias("prior_revenue"),
+            total(F.when(~continues, revenue)).alias("gained_revenue"),
+            total(F.when(~continues, prior_revenue)).alias("lost_revenue"),
+            F.try_divide(continuing(revenue), at_prior_prices).alias("price_factor"),
+            volume.alias("volume_factor"),
+            F.try_divide(at_prior_prices, continuing(prior_revenue) * volume).alias("mix_factor"),
+        )
+    )
+
+
 def cube(silver: Layer) -> DataFrame:
     """Lines, revenue and exact distinct buyers for all subtotals of country, category and year.
 

@@ -17,6 +17,8 @@ FEED_LINES = "feed_lines"
 AUDIT_LOG = "procedure_logs"
 
 LOAD_TIME = "dwh_create_date"
+# In a column's metadata: the SQL of the value that it gets when an insert leaves it out.
+DEFAULT = "default"
 
 _BOOLEAN, _DATE, _DOUBLE = T.BooleanType(), T.DateType(), T.DoubleType()
 _LONG, _STRING, _TIMESTAMP = T.LongType(), T.StringType(), T.TimestampType()
@@ -26,6 +28,10 @@ def _schema(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
     return T.StructType([*inherited, *(T.StructField(name, kind) for name, kind in columns.items())])
 
 
+def _stamped(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
+    return _schema(*inherited, **columns).add(LOAD_TIME, _TIMESTAMP, metadata={DEFAULT: "current_timestamp()"})
+
+
 # The six feeds, in the order in which they are loaded into silver.
 BRONZE = {
     CUSTOMERS: _schema(
@@ -63,8 +69,8 @@ BRONZE = {
 }
 
 SILVER = {
-    CUSTOMERS: _schema(*BRONZE[CUSTOMERS], dwh_create_date=_TIMESTAMP),
-    PRODUCTS: _schema(
+    CUSTOMERS: _stamped(*BRONZE[CUSTOMERS]),
+    PRODUCTS: _stamped(
         prd_id=_LONG,
         cat_id=_STRING,
         prd_key=_STRING,
@@ -73,9 +79,8 @@ SILVER = {
         prd_line=_STRING,
         prd_start_dt=_DATE,
         prd_end_dt=_DATE,
-        dwh_create_date=_TIMESTAMP,
     ),
-    SALES: _schema(
+    SALES: _stamped(
         sls_ord_num=_STRING,
         sls_prd_key=_STRING,
         sls_cust_id=_LONG,
@@ -85,11 +90,10 @@ SILVER = {
         sls_sales=_LONG,
         sls_quantity=_LONG,
         sls_price=_DOUBLE,
-        dwh_create_date=_TIMESTAMP,
     ),
-    DEMOGRAPHICS: _schema(*BRONZE[DEMOGRAPHICS], dwh_create_date=_TIMESTAMP),
-    LOCATIONS: _schema(*BRONZE[LOCATIONS], dwh_create_date=_TIMESTAMP),
-    CATEGORIES: _schema(id=_STRING, cat=_STRING, subcat=_STRING, maintenance=_BOOLEAN, dwh_create_date=_TIMESTAMP),
+    DEMOGRAPHICS: _stamped(*BRONZE[DEMOGRAPHICS]),
+    LOCATIONS: _stamped(*BRONZE[LOCATIONS]),
+    CATEGORIES: _stamped(id=_STRING, cat=_STRING, subcat=_STRING, maintenance=_BOOLEAN),
 }
 
 # The extract whose columns each hourly CRM delivery has.
@@ -99,7 +103,7 @@ DELIVERY_OF = {CUSTOMER_DELIVERIES: CUSTOMERS, PRODUCT_DELIVERIES: PRODUCTS, SAL
 INPUTS = {
     **BRONZE,
     **{name: _schema(*BRONZE[extract], delivered_ts=_TIMESTAMP) for name, extract in DELIVERY_OF.items()},
-    FEED_LINES: _schema(feed=_STRING, file_path=_STRING, line_no=_LONG, line=_STRING),
+    FEED_LINES: _schema(feed=_STRING, file_path=_STRING, line_no=_LONG, line=_STRING, line_id=_LONG),
     AUDIT_LOG: _schema(
         log_id=_STRING,
         execution_ts=_TIMESTAMP,

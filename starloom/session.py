@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -61,13 +61,21 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
-def run_together[Item, Result](
+@contextmanager
+def started_together[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> Iterator[list[Future[Result]]]:
     """Submit one independent Spark job per item, so that small ones do not wait for large ones.
 
-    All jobs have ended when this returns their results in order, or raises the first error.
+    The block gets their futures in order, and does not end before they have.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+
+
+def run_together[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The results of jobs that are :func:`started_together`. All have ended when this raises the first error."""
+    with started_together(spark, job, items) as running:
+        return [future.result() for future in running]

@@ -1,42 +1,21 @@
-"""The CSV feeds: comma-separated, one header row, fields quoted where needed and inner quotes doubled.
+"""The CSV feeds: comma-separated, one header line, fields quoted where needed and inner quotes doubled.
 
-Records end in LF or CRLF. Text is read as it is, except that empty text becomes null. A record that does not fit stops
-the read.
+Records end in LF or CRLF, and empty lines between them are skipped. Text is read as it is, except that empty text
+becomes null. Every file is read by the grammar of :mod:`starloom.functions.csv` and by as many tasks as its size calls
+for, whatever other files lie beside it.
 """
 
-from typing import NamedTuple
-
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from starloom.functions.csv import breaks_inside_quotes, has_odd_quotes
-from starloom.operators.projection import labelled_union
+from starloom.functions.csv import fitting_types, has_odd_quotes, narrowest_type, split_record
+from starloom.operators.joins import broadcast_within_limit, lookup
 from starloom.schemas import BRONZE, LOCATIONS
-from starloom.sources.lines import parse_placed_lines, place_lines, read_lines
+from starloom.sources.lines import parse_placed_lines, parse_records, place_lines, read_lines
 from starloom.sources.scratch import written
 
-# The largest file that one task reads from end to end.
-WHOLE_FILE_BYTES = 128 * 2**20
-
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "dateFormat": "yyyy-MM-dd",
-    "enableDateTimeParsingFallback": False,
-    # With pruning, a record of the wrong width would pass whenever a query needs only some columns.
-    "columnPruning": False,
-}
-
-
-class _LineBreaks(NamedTuple):
-    """Of the files with a line break inside a field: the size of the largest, and whether such a line holds a CR."""
-
-    file_bytes: int = 0
-    has_returns: bool = False
-
 
 def source_system(feed: str) -> str:
     """``crm`` or ``erp``."""
@@ -51,72 +30,102 @@ def feed_path(source_dir: str, feed: str) -> str:
 def read_feed(
     spark: SparkSession, source_dir: str, feed: str, *, infer: bool = False, single_line: bool = False
 ) -> DataFrame:
-    """Read a feed into its declared columns, which bind by position.
+    """Read a feed into its declared columns, which bind by position. A record that does not fit stops the read.
 
-    With ``infer``, every feed but locations is typed by its contents first, so a cost of ``007`` arrives as ``7``.
-    ``single_line`` promises that only locations have line breaks in their fields, which saves looking for them.
+    With ``infer``, every feed but locations is typed by its contents first, and refused at once if a column of numbers
+    or dates holds anything else. Columns that are declared as text keep their text either way, so ``007`` stays
+    ``007``. With ``single_line``, only locations may have line breaks in their fields.
     """
-    path, schema = feed_path(source_dir, feed), BRONZE[feed]
-    if feed == LOCATIONS:
-        return read_typed_csv(spark, path, schema)
-    if not infer:
-        return read_typed_csv(spark, path, schema, single_line=single_line)
-    inferred = read_inferred_csv(spark, path, single_line=single_line).toDF(*schema.names)
-    return inferred.select(*(_strict_cast(column.name, column.dataType.simpleString()) for column in schema))
-
-
-def read_typed_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    single_line: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read CSV files with a declared schema. Quoted fields may span lines unless ``single_line`` rules it out.
+    files, schema = feed_files(spark, source_dir, feed, single_line=single_line), BRONZE[feed]
+    if infer and feed != LOCATIONS:
+        for column, kind in zip(schema, files.inferred_types(len(schema))):
+            if column.dataType not in (kind or column.dataType, StringType()):
+                raise ValueError(f"Malformed feed: {feed}.{column.name} holds {kind.simpleString()} values")
+    return files.read(schema)
 
-    Spark's reader cannot split a file with such fields, and turns CRLF inside them into LF. If one is larger than
-    ``whole_file_bytes`` or has such a CR, the files are read as lines, and many tasks put the records together.
-    """
-    breaks = _LineBreaks() if single_line else _find_line_breaks(spark, path)
-    if breaks.file_bytes <= whole_file_bytes and not breaks.has_returns:
-        return spark.read.options(**_DIALECT, multiLine=breaks.file_bytes > 0).schema(schema).csv(path)
-    placed = place_lines(read_lines(spark, path, line_end="\n"))
-    line = F.when(F.col("ends_inside"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
-    records = parse_placed_lines(written(placed.withColumn("line", line).where("starts_inside OR line != ''")), schema)
-    complaint = F.format_string("Malformed record (%s) at line %d of %s", "fault", "line_no", "file_path")
-    return records.where(F.assert_true(F.col("fault").isNull(), complaint).isNull()).select(*schema.names)
+
+def feed_files(spark: SparkSession, source_dir: str, feed: str, *, single_line: bool = False) -> "CsvFiles":
+    """The files of a feed, as :func:`read_feed` sees them."""
+    return CsvFiles(spark, feed_path(source_dir, feed), single_line=single_line and feed != LOCATIONS)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, *, single_line: bool = False) -> DataFrame:
+    """Read CSV files with a declared schema. Quoted fields may span lines unless ``single_line`` rules it out."""
+    return CsvFiles(spark, path, single_line=single_line).read(schema)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, *, single_line: bool = False) -> DataFrame:
-    """Read CSV files with names from the header and types from a first pass over all values."""
-    multiline = not single_line and _find_line_breaks(spark, path).file_bytes > 0
-    rows = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=True).csv(path)
-    return rows.withColumns({name: rows[f"`{name}`"].cast("long") for name, kind in rows.dtypes if kind == "int"})
-
-
-def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The numbered lines of all six feeds, unparsed, as :mod:`starloom.landing` takes them."""
-    return labelled_union("feed", {feed: read_lines(spark, feed_path(source_dir, feed)) for feed in BRONZE})
-
-
-def _find_line_breaks(spark: SparkSession, path: str) -> _LineBreaks:
-    """Scan the files once. A quote that never closes is an error, as Spark would read all the rest as one value."""
-    line = F.col("value")
-    largest, has_returns, unclosed = (
-        spark.read.text(path, lineSep="\n")
-        .where(breaks_inside_quotes(line))
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.count_if(has_odd_quotes(line)).alias("flips"), F.bool_or(line.contains("\r")).alias("has_returns"))
-        .selectExpr("max(file_size)", "bool_or(has_returns)", "min(file_path) FILTER (WHERE flips % 2 = 1)")
-        .first()
-    )
-    if unclosed:
-        raise ValueError(f"Malformed record: a quote is never closed in {unclosed}")
-    return _LineBreaks(largest or 0, bool(has_returns))
-
-
-def _strict_cast(name: str, kind: str) -> Column:
-    text = F.col(name).cast("string")
-    complaint = F.raise_error(F.concat(F.lit(f"Malformed record: {name} is no {kind}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), complaint)).alias(name)
+    """Read CSV files with names from the first one's header, and types from a first pass over all values."""
+    files = CsvFiles(spark, path, single_line=single_line)
+    names = files.header()
+    kinds = files.inferred_types(len(names))
+    return files.read(StructType([StructField(name, kind or StringType()) for name, kind in zip(names, kinds)]))
+
+
+class CsvFiles:
+    """The CSV files at a path. A quick first pass finds their headers, and the files in which a field spans lines.
+
+    Only the lines of those files are shuffled to put their records together. All others are parsed where they are read.
+    What the first pass gathers is one row per split of a file, as in Spark's own listing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, single_line: bool = False) -> None:
+        self._lines = read_lines(spark, path)
+        is_open = F.lit(False) if single_line else has_odd_quotes(F.col("line"))
+        splits = (
+            self._lines.groupBy("file_path", "file_block_start")
+            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last"), F.bool_or(is_open).alias("open"))
+            .toArrow()
+            .sort_by("file_block_start")
+        )
+        of_file = splits.to_pandas().groupby("file_path")
+        splits = splits.append_column("shift", pc.subtract(of_file["lines"].cumsum().to_numpy(), splits["last"]))
+        splits = splits.append_column("spans_lines", [of_file["open"].transform("any").to_numpy(bool)])
+        self._any_spans_lines = pc.any(splits["open"]).as_py()
+        self._splits = broadcast_within_limit(spark.createDataFrame(splits), splits.nbytes)
+
+    def paths(self) -> DataFrame:
+        """The ``file_path`` of every file that has a line."""
+        return self._splits.select("file_path").distinct()
+
+    def header(self) -> list[str]:
+        """The fields of the first file's first line."""
+        headers = self._numbered().where("line_no = 1").orderBy("file_path")
+        first = headers.select(split_record(_without_return())).first()
+        if not first or not first[0]:
+            raise ValueError("Malformed header: the first file must start with the names of its columns")
+        return first[0]
+
+    def records(self, schema: StructType) -> DataFrame:
+        """Every record with its ``file_path``, ``line_no``, the declared columns, and its ``fault`` if it has one."""
+        lines = self._numbered().where("line_no != 1")
+        plain = lines.where("NOT spans_lines").select("file_path", "line_no", _without_return().alias("line"))
+        records = parse_records(plain.where("line != ''"), schema).drop("line")
+        if not self._any_spans_lines:
+            return records
+        placed = place_lines(lines.where("spans_lines").select("file_path", "line_no", "line_id", "line"))
+        placed = placed.withColumn("line", F.when(F.col("ends_inside"), F.col("line")).otherwise(_without_return()))
+        spanning = parse_placed_lines(written(placed.where("starts_inside OR line != ''")), schema)
+        return records.union(spanning.select(*records.columns))
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The declared columns of all records. Reading them fails at the first that has a fault."""
+        placed = StructType([StructField(f"_{place}", column.dataType) for place, column in enumerate(schema)])
+        complaint = F.format_string("Malformed record (%s) at line %d of %s", "fault", "line_no", "file_path")
+        checked = self.records(placed).where(F.assert_true(F.col("fault").isNull(), complaint).isNull())
+        return checked.select(*placed.names).toDF(*schema.names)
+
+    def inferred_types(self, width: int) -> list[DataType | None]:
+        """For each of ``width`` columns the narrowest type that fits all its values, or None if it has none."""
+        texts = self.read(StructType([StructField(f"_{place}", StringType()) for place in range(width)]))
+        fitting = [F.bit_and(F.when(F.isnotnull(name), fitting_types(F.col(name)))) for name in texts.columns]
+        return [name and DataType.fromDDL(name) for name in texts.agg(*map(narrowest_type, fitting)).first()]
+
+    def _numbered(self) -> DataFrame:
+        located = lookup(self._lines, self._splits, ["file_path", "file_block_start"], "inner")
+        return located.withColumn("line_no", F.col("line_id") + F.col("shift"))
+
+
+def _without_return() -> Column:
+    line = F.col("line")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

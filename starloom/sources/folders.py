@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import json
+from contextlib import suppress
+from copy import copy
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,11 +13,17 @@ class Folder:
     """A folder, named by a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(self._path_of(path))
         self.uri: str = self._root.toString()
 
+    def child(self, name: str) -> "Folder":
+        """A folder inside this one."""
+        inner = copy(self)
+        inner._root, inner.uri = self._path_of(self._root, name), f"{self.uri}/{name}"
+        return inner
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder is missing."""
         if not self._files.exists(self._root):
@@ -24,22 +34,31 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Write a new small text file."""
-        stream = self._files.create(self._path_of(self._root, name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def read_note(self, name: str) -> Any:
+        """The value of the last :meth:`write_note` that ran to its end, or None."""
+        return self._latest(name)[1]
 
-    def read_note(self, name: str) -> str:
-        """Read a small text file."""
-        stream = self._files.open(self._path_of(self._root, name))
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a small JSON value. Two numbered files take turns, so a stop in the middle leaves the value before."""
+        serial = self._latest(name)[0] + 1
+        stream = self._files.create(self._path_of(self._root, f"{name}-{serial % 2}.json"), True)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(json.dumps([serial, value]).encode())
         finally:
             stream.close()
 
+    def _latest(self, name: str) -> tuple[int, Any]:
+        found = [(-1, None)]
+        for path in (self._path_of(self._root, f"{name}-{turn}.json") for turn in (0, 1)):
+            if self._files.exists(path):
+                stream = self._files.open(path)
+                try:
+                    with suppress(json.JSONDecodeError):
+                        found.append(tuple(json.loads(bytes(stream.readAllBytes()))))
+                finally:
+                    stream.close()
+        return max(found, key=lambda numbered: numbered[0])
+
 
 class OwnFolder(Folder):
     """A folder that this run makes under a fresh name. It is the only kind that the library ever removes."""
@@ -48,10 +67,6 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/starloom-{uuid4().hex}")
         self._files.mkdirs(self._root)
 
-    def remove_note(self, name: str) -> None:
-        """Remove one file."""
-        self._files.delete(self._path_of(self._root, name), False)
-
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         self._files.delete(self._root, True)

@@ -1,9 +1,10 @@
 """CSV files as numbered lines, and the records in them. A file of any size is spread over many tasks.
 
-Lines have ``file_path``, ``line_no`` (from 1, the header first) and ``line``.
+Lines have ``file_path``, ``line_no`` (from 1, the header first), ``line``, and a ``line_id`` that orders those which
+share a number.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -19,24 +20,18 @@ BAD_QUOTING, BAD_WIDTH, BAD_VALUE = FAULTS = ("bad_quoting", "bad_width", "bad_v
 # The most lines of one file that a window holds.
 LINES_PER_BLOCK = 8192
 
-_RECORD = ["file_path", "record_line_no"]
+# What tells the records of placed lines apart.
+RECORD = ["file_path", "record_line_no", "record_line_id"]
 
 
-def read_lines(spark: SparkSession, path: str | list[str], line_end: str | None = None) -> DataFrame:
-    """Read text files as numbered lines. By default any of LF, CR and CRLF ends a line.
-
-    Each split of a file counts its own lines, and only these counts are brought together.
-    """
-    lines = spark.read.text(path, lineSep=line_end).select(
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as lines that end in LF, not yet numbered. ``line_id`` counts up within each split of a file."""
+    return spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
+        F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
     )
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    splits = lines.groupBy("file_path", "file_block_start").agg((lines_so_far - F.max("position")).alias("shift"))
-    numbered = lookup(lines, splits, ["file_path", "file_block_start"])
-    return numbered.select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
 def starts_record() -> Column:
@@ -65,26 +60,26 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
 def place_lines(lines: DataFrame) -> DataFrame:
     """Find the record of each line, in files whose quoted fields may span lines.
 
-    A record runs to the first line end at which it holds an even number of quotes. This adds ``record_line_no``,
-    where the record starts, and whether the line ``starts_inside`` and ``ends_inside`` a quoted field. Headers and
-    empty lines between records are dropped.
+    A record runs to the first line end at which it holds an even number of quotes. This adds ``record_line_no`` and
+    ``record_line_id``, where the record starts, and whether the line ``starts_inside`` and ``ends_inside`` a quoted
+    field. Headers and empty lines between records are dropped.
     """
-    odd = has_odd_quotes(F.col("line"))
+    odd, order = has_odd_quotes(F.col("line")), ["line_no", "line_id"]
     marked = lines.where(F.col("line_no") != 1).withColumns(
-        {"flips": odd.cast("long"), "flip_line": F.when(odd, F.col("line_no"))}
+        {"flips": odd.cast("long"), "flip_line": F.when(odd, F.struct(*order))}
     )
     block = whole_quotient(F.col("line_no"), LINES_PER_BLOCK)
-    counted = with_preceding(marked, ["file_path"], ["line_no"], sums=["flips"], maxima=["flip_line"], slice_by=block)
+    counted = with_preceding(marked, ["file_path"], order, sums=["flips"], maxima=["flip_line"], slice_by=block)
     return counted.selectExpr(
         *lines.columns,
         "flips_before % 2 = 1 AS starts_inside",
         "(flips_before + flips) % 2 = 1 AS ends_inside",
-        "if(flips_before % 2 = 1, flip_line_before, line_no) AS record_line_no",
+        *(f"if(flips_before % 2 = 1, flip_line_before.{name}, {name}) AS record_{name}" for name in order),
     ).where(F.col("starts_inside") | starts_record())
 
 
 def parse_placed_lines(placed: DataFrame, schema: StructType) -> DataFrame:
-    """One row per record of :func:`place_lines`: ``file_path``, ``line_no``, ``fault`` and the declared columns.
+    """One row per record of :func:`place_lines`: the place of its first line, ``fault`` and the declared columns.
 
     A stray quote can swallow the rest of a huge file, so long records are judged before they are put together: each
     line is closed with the quotes that it lacks and checked alone. ``placed`` is read three times.
@@ -94,7 +89,7 @@ def parse_placed_lines(placed: DataFrame, schema: StructType) -> DataFrame:
     fields = F.col("_fields")
     verdicts = (
         with_computed(placed.where(spans), _fields=split_record(closed))
-        .groupBy(*_RECORD)
+        .groupBy(*RECORD)
         .agg(
             F.when(F.bool_and("ends_inside") | F.bool_or(fields.isNull()), BAD_QUOTING)
             .when(F.sum(F.size(fields) - 1) + 1 != len(schema), BAD_WIDTH)
@@ -102,14 +97,14 @@ def parse_placed_lines(placed: DataFrame, schema: StructType) -> DataFrame:
         )
     )
     joined = (
-        lookup(placed.where(spans), verdicts.where(F.col("fault").isNull()), _RECORD, "semi")
-        .groupBy(*_RECORD)
+        lookup(placed.where(spans), verdicts.where(F.col("fault").isNull()), RECORD, "semi")
+        .groupBy(*RECORD)
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"))
     )
-    whole = placed.where(~spans).select(*_RECORD, "line").unionByName(joined)
+    whole = placed.where(~spans).select(*RECORD, "line").unionByName(joined)
     return (
         parse_records(whole, schema)
         .drop("line")
         .unionByName(verdicts.where(F.col("fault").isNotNull()), allowMissingColumns=True)
-        .withColumnRenamed("record_line_no", "line_no")
+        .withColumnsRenamed({"record_line_no": "line_no", "record_line_id": "line_id"})
     )

@@ -1,30 +1,50 @@
-"""Parquet tables in the Spark catalog, and the ways to load them. A table has one writer at a time."""
+"""Parquet tables in the Spark catalog, and the ways to load them. A table has one writer at a time.
+
+A table's folder holds a few *slots* for rows, and a note of its *state*: its columns and its live slot. New contents go
+to a spare slot and the note changes only when they are complete, so a failed load leaves the earlier rows readable.
+The note is all that another catalog needs to find the table again.
+"""
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.schemas import DEFAULT
 from starloom.session import setting
 from starloom.sources.folders import Folder, OwnFolder
 
+# The note in a table's or view's folder, and the note in a layer's folder of the states that it can go back to.
+STATE, SAVEPOINT = "state", "savepoint"
+
 # Whether an overwrite spares the partitions that get no rows is a setting of the session, which threads share.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _OVERWRITE_MODE_LOCK = Lock()
-
-# Notes in a staging folder: the partitions left without rows, "all rows are staged" and "nothing is left to do".
-_EMPTIED, _READY, _SETTLED = "emptied.json", "ready", "settled"
+_SLOT, _STAGING = "rows-", "staging"
+# The note in a staging folder, from when all rows are staged until they are in the table.
+_PENDING = "pending"
+# Staged rows may name the file of their partition that they belong in.
+_FILE = "_file"
 
 
 class TableNotEmptyError(RuntimeError):
     """A load that may only fill an empty table found rows in it."""
 
 
+class Prepared(NamedTuple):
+    """Rows that lie complete in a spare slot, and that no reader sees yet."""
+
+    slot: int
+    row_count: int
+
+
 def forget(spark: SparkSession, name: str) -> None:
     """Take a view or an external table out of the catalog. No file is touched."""
     if not spark.catalog.tableExists(name):
@@ -35,54 +55,66 @@ def forget(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+def truncate_earlier_states(spark: SparkSession, folder: Folder) -> None:
+    """Leave no rows in the folder of a table or view but the live ones: none in spare slots, and none staged."""
+    live = f"{_SLOT}{(folder.read_note(STATE) or {}).get('slot')}"
+    spare = [name for name in folder.names() if name.startswith(_SLOT) and name != live]
+    for name in [*spare, *(f"{_STAGING}/{name}" for name in folder.child(_STAGING).names())]:
+        spark.range(0).write.parquet(f"{folder.uri}/{name}", mode="overwrite")
+
+
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table. ``partition_by``, if given, is the last column of ``schema``.
+    """An external Parquet table in the folder of its ``layer``. ``partition_by`` is the last column of ``schema``.
 
     Rows are bound to the declared columns by name, and further columns are ignored.
     """
 
     spark: SparkSession
     name: str
-    path: str
+    layer: Folder
     schema: StructType
     partition_by: str | None = None
     comment: str = ""
 
+    @property
+    def path(self) -> str:
+        """Where the live rows lie."""
+        return self._slot(self.state()["slot"]).uri
+
+    def state(self) -> dict | None:
+        """What the folder says about the table, or None if it holds none."""
+        state = self._folder.read_note(STATE)
+        return state if state and "slot" in state else None
+
+    def as_stored(self, state: dict | None = None) -> "Table":
+        """The table with the columns and partitions of its stored state, or of an earlier one."""
+        state = state or self.state()
+        schema = StructType.fromJson(state["schema"])
+        return replace(self, schema=schema, partition_by=state["partition_by"], comment=state["comment"])
+
     def create_if_missing(self) -> "Table":
-        """Enter the table in the catalog, with any rows that an earlier application left at its path."""
+        """Enter the table in the catalog: as an earlier application left it, or else empty."""
         if not self.spark.catalog.tableExists(self.name):
-            columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in self.schema)
-            layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION :path COMMENT :comment",
-                args={"path": self.path, "comment": self.comment},
-            )
-            if self.partition_by and Folder(self.spark, self.path).exists():
-                self.spark.catalog.recoverPartitions(self.name)
+            if state := self.state():
+                self.as_stored(state).enter(state["slot"])
+            else:
+                self.reset()
         return self
 
-    def redeclare(self) -> "Table":
-        """Put the declared columns in place of whatever the catalog holds under the table's name."""
-        forget(self.spark, self.name)
-        return self.create_if_missing()
-
     def reset(self) -> "Table":
         """Create the table anew: empty, with the declared columns."""
-        had_files = Folder(self.spark, self.path).exists()
-        self.redeclare()
-        if had_files:
-            self.replace(self._no_rows())
+        self.switch_to(self.prepare(self._no_rows()).slot if self._folder.exists() else 0)
         return self
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now, including what other sessions wrote."""
+        """The rows as they are stored now."""
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, and return how many."""
-        return self._insert(rows, overwrite=False)
+    def append(self, rows: DataFrame, *, as_arranged: bool = False) -> int:
+        """Add rows, and return how many. With ``as_arranged`` each task writes the rows that it already has."""
+        return self._insert(rows if as_arranged else self._arranged(rows), overwrite=False)
 
     def load_if_empty(self, rows: DataFrame) -> int:
         """Fill the table if it has no rows; otherwise raise :class:`TableNotEmptyError` and change nothing."""
@@ -91,14 +123,49 @@ class Table:
         return self.append(rows)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows, and return how many there are now.
-
-        This is not atomic: after a failure the table may be empty until the load is repeated. Use :meth:`rewrite`
-        for rows that are derived from the table itself.
-        """
-        for staging in self._unsettled():
-            staging.write_note(_SETTLED)
-        return self._overwrite(rows, "static")
+        """Replace all rows at once, and return how many there are now. They may be derived from the table itself."""
+        prepared = self.prepare(rows)
+        self.switch_to(prepared.slot)
+        return prepared.row_count
+
+    def prepare(self, rows: DataFrame) -> Prepared:
+        """The first half of :meth:`replace`: overwrite a slot that is neither live nor kept by a savepoint."""
+        taken = {state["slot"] for state in (self.state(), self._saved_state()) if state}
+        slot, written = next(slot for slot in count() if slot not in taken), Observation()
+        declared = self._arranged(self._declared(rows)).observe(written, F.count("*").alias("rows"))
+        writer = declared.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._slot(slot).uri, mode="overwrite", partitionBy=self.partition_by)
+        return Prepared(slot, written.get["rows"])
+
+    def switch_to(self, slot: int) -> None:
+        """The second half of :meth:`replace`: make a slot with the declared columns the live one."""
+        for staging in self._pending():
+            staging.write_note(_PENDING, None)
+        layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "comment": self.comment}
+        self._folder.write_note(STATE, layout | {"slot": slot})
+        self.enter(slot)
+
+    def enter(self, slot: int) -> None:
+        """Make the catalog show the declared columns over a slot. No file is touched."""
+        spark, folder = self.spark, self._slot(slot)
+        layout = f"{self.schema.simpleString()} by {self.partition_by}"
+        if spark.catalog.tableExists(self.name):
+            known = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+            if known.get("table_properties", {}).get("layout") == layout:
+                if known["location"].endswith(f"/{_SLOT}{slot}"):
+                    return
+                if not self.partition_by:
+                    spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", args={"path": folder.uri})
+                    return
+            forget(spark, self.name)
+        spark.sql(
+            f"""CREATE TABLE {self.name} ({", ".join(map(_definition, self.schema))}) USING parquet
+                {f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""}
+                LOCATION :path COMMENT :comment TBLPROPERTIES (layout = :layout)""",
+            args={"path": folder.uri, "comment": self.comment, "layout": layout},
+        )
+        if self.partition_by and folder.exists():
+            spark.catalog.recoverPartitions(self.name)
 
     def replace_partition(self, rows: DataFrame, value: str | None) -> None:
         """Replace one partition, named by its value as text. ``rows`` need not have the partition column."""
@@ -110,28 +177,29 @@ class Table:
 
     def read_for_update(self) -> DataFrame:
         """Finish a :meth:`rewrite` that was stopped midway, then read."""
-        for staging in self._unsettled():
-            self._apply(staging)
-            staging.write_note(_SETTLED)
+        for staging in self._pending():
+            self.as_stored()._apply(staging)
         return self.read()
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str | None] = ()) -> None:
         """Store rows that were derived from :meth:`read_for_update`, so that a stop at any point loses nothing.
 
         In a partitioned table they replace the partitions in which they fall and those listed, as text, in
-        ``partitions``; otherwise they replace the table. They are first written in full to a staging folder. A stop
-        before that leaves the table as it was, and a later one is made good by the next update.
+        ``partitions``. They are first written in full to a staging folder. A stop before that leaves the table as it
+        was, and a later one is made good by the next update. In any other table this is :meth:`replace`.
         """
-        staging = OwnFolder(self.spark, self._staging_root)
-        filled = Observation()
-        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        observed = rows.observe(filled, F.collect_set(F.array(partition.cast("string"))).alias("values"))
-        observed.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(f"{staging.uri}/rows")
-        emptied = set(partitions) - {value for (value,) in filled.get["values"]}
-        staging.write_note(_EMPTIED, json.dumps(list(emptied)))
-        staging.write_note(_READY)
+        if not self.partition_by:
+            self.replace(rows)
+            return
+        if self._saved_state() == self.state():
+            # Partitions change in place, so move away from the rows that the savepoint keeps.
+            self.replace(self.read())
+        staging, filled = OwnFolder(self.spark, self._folder.child(_STAGING).uri), Observation()
+        values = F.collect_set(F.array(F.col(self.partition_by).cast("string"))).alias("values")
+        staged = self._declared(rows.observe(filled, values), *{_FILE}.intersection(rows.columns))
+        staged.write.parquet(f"{staging.uri}/rows")
+        staging.write_note(_PENDING, {"emptied": list(set(partitions) - {value for (value,) in filled.get["values"]})})
         self._apply(staging)
-        staging.remove_note(_READY)
         staging.remove()
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -143,12 +211,11 @@ class Table:
 
     def prepare_merge(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str | None]]:
         """What :meth:`merge` passes to :meth:`rewrite`: the new rows of the touched partitions, and their names."""
-        stored, replaced = self.read_for_update(), rows.select(*keys).distinct()
+        stored, replaced = self.read_for_update(), broadcast_if_small(rows.select(*keys).distinct())
         partitions = []
         if self.partition_by:
             losing = lookup(stored, replaced, keys, "semi").select(self.partition_by)
-            touched = losing.union(rows.select(self.partition_by)).distinct()
-            partitions = [value for (value,) in touched.select(F.col(self.partition_by).cast("string")).collect()]
+            partitions = self._partitions_of(losing.union(rows.select(self.partition_by)))
             stored = stored.where(self.in_partitions(partitions))
         return lookup(stored, replaced, keys, "anti").unionByName(rows.select(*self.schema.names)), partitions
 
@@ -157,35 +224,69 @@ class Table:
         listed = F.col(self.partition_by).cast("string").isin([value for value in partitions if value is not None])
         return F.coalesce(listed, F.lit(None in partitions))
 
+    def file_totals(self) -> DataFrame:
+        """For each partition, the number of ``files`` that hold its rows and their ``bytes``."""
+        files = self.read().select(self.partition_by, "_metadata.file_name", "_metadata.file_size").distinct()
+        return files.groupBy(self.partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+    def compact(self, file_bytes: int) -> None:
+        """Rewrite the partitions that have more files than their bytes need at ``file_bytes`` each. No row changes."""
+        stored, partition = self.read_for_update(), F.struct(self.partition_by).alias("_partition")
+        needed = F.ceil(F.col("bytes") / file_bytes).alias("_needed")
+        scattered = broadcast_if_small(self.file_totals().where(F.col("files") > needed).select(partition, needed))
+        if partitions := self._partitions_of(scattered.select("_partition.*")):
+            lot = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_lot")
+            rows = stored.where(self.in_partitions(partitions)).select("*", partition, lot)
+            self.rewrite(lookup(rows, scattered, ["_partition"]).withColumn(_FILE, F.pmod("_lot", "_needed")))
+
     @property
-    def _staging_root(self) -> str:
-        return f"{self.path}.staging"
+    def _own_name(self) -> str:
+        return self.name.rpartition(".")[2]
+
+    @property
+    def _folder(self) -> Folder:
+        return self.layer.child(self._own_name)
+
+    def _slot(self, slot: int) -> Folder:
+        return self._folder.child(f"{_SLOT}{slot}")
 
-    def _unsettled(self) -> list[Folder]:
-        root = Folder(self.spark, self._staging_root)
-        folders = [Folder(self.spark, f"{root.uri}/{name}") for name in root.names()]
-        return [folder for folder in folders if {_READY, _SETTLED} & set(folder.names()) == {_READY}]
+    def _saved_state(self) -> dict | None:
+        return (self.layer.read_note(SAVEPOINT) or {}).get(self._own_name)
+
+    def _pending(self) -> list[Folder]:
+        root = self._folder.child(_STAGING)
+        return [staging for staging in map(root.child, root.names()) if staging.read_note(_PENDING)]
+
+    def _partitions_of(self, rows: DataFrame) -> list[str | None]:
+        return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
     def _apply(self, staging: Folder) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{staging.uri}/rows")
-        self._overwrite(rows, "dynamic")
-        for value in json.loads(staging.read_note(_EMPTIED)):
+        rows = self.spark.read.parquet(f"{staging.uri}/rows")
+        rows = rows.repartition(self.partition_by, _FILE) if _FILE in rows.columns else self._arranged(rows)
+        with _OVERWRITE_MODE_LOCK, setting(self.spark, _OVERWRITE_MODE, "dynamic"):
+            self._insert(rows, overwrite=True)
+        for value in staging.read_note(_PENDING)["emptied"]:
             self.replace_partition(self._no_rows(), value)
+        staging.write_note(_PENDING, None)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> int:
-        if not self.partition_by:
-            return self._insert(rows, overwrite=True)
-        with _OVERWRITE_MODE_LOCK, setting(rows.sparkSession, _OVERWRITE_MODE, mode):
-            return self._insert(rows, overwrite=True)
+    def _declared(self, rows: DataFrame, *further: str) -> DataFrame:
+        columns = StructType([*self.schema.toNullable(), *(rows.schema[name] for name in further)])
+        return rows.select(*columns.names).to(columns)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition, while a partition that is too large for one task is still split."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> int:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Few files per partition, while a partition that is too large for one task is still split.
-            rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.insertInto(self.name, overwrite=overwrite)
+        observed = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
+        observed.write.insertInto(self.name, overwrite=overwrite)
         return written.get["rows"]
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+
+
+def _definition(column: StructField) -> str:
+    default = f" DEFAULT {column.metadata[DEFAULT]}" if DEFAULT in column.metadata else ""
+    return f"`{column.name}` {column.dataType.simpleString()}{default}"

@@ -1,7 +1,9 @@
 """A warehouse: one folder, and one catalog namespace for each layer in it."""
 
+import atexit
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from graphlib import TopologicalSorter
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,31 +14,45 @@ from starloom.schemas import BRONZE, SILVER
 from starloom.session import run_together
 from starloom.sources.folders import Folder
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import Table, forget
+from starloom.sources.tables import SAVEPOINT, STATE, Table, forget, truncate_earlier_states
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Stands for the prefix in the stored text of a view.
+_PREFIX = "${prefix}"
+_RELATION = rf"_({'|'.join(LAYERS)})\.(\w+)"
+
+_scratch_warehouses: list["Warehouse"] = []
+
 
 class Warehouse:
-    """The tables under ``location``, known to Spark SQL as ``<prefix>_<layer>.<table>``.
+    """The tables and views under ``location``, known to Spark SQL as ``<prefix>_<layer>.<name>``.
 
-    Opening a warehouse creates the namespaces that are missing. All rows live in the folder, so a later
-    application finds them again even if the catalog was not kept.
+    All rows and definitions live in the folder. Opening a warehouse enters them in the session's catalog, under any
+    prefix and without a metastore. It reads and changes no row.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = "dwh") -> None:
         if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", prefix):
             raise ValueError(f"A prefix is a letter followed by letters, digits or underscores, not {prefix!r}")
         self.spark = spark
-        self.location = Folder(spark, location).uri
+        self._root = Folder(spark, location)
+        self.location = self._root.uri
         self.prefix = prefix
         for layer in LAYERS:
             self._create_layer(layer)
+        self._enter_stored()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark).uri, prefix=f"scratch_{uuid4().hex[:16]}")
+        """A new, empty warehouse that lasts until the application ends or calls :func:`drop_scratch_warehouses`."""
+        return cls._kept_as_scratch(spark, scratch_folder(spark).uri)
+
+    def reopened_scratch(self) -> "Warehouse":
+        """This scratch warehouse as a later application would find it: by its location alone, under unknown names."""
+        if self not in _scratch_warehouses:
+            raise ValueError(f"{self.location} is no scratch warehouse")
+        return self._kept_as_scratch(self.spark, self.location)
 
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer."""
@@ -56,6 +72,11 @@ class Warehouse:
         """Create or replace a table that has the declared columns and no rows."""
         return self._declare(layer, name, schema, None).reset()
 
+    def stored_table(self, layer: str, name: str) -> Table | None:
+        """A table with the columns that it was last given, or None if there is no table of that name."""
+        table = self._declare(layer, name, StructType(), None)
+        return table.as_stored(state) if (state := table.state()) else None
+
     def bronze(self, name: str) -> Table:
         """The raw table of a feed."""
         return self.table("bronze", name, BRONZE[name])
@@ -66,7 +87,7 @@ class Warehouse:
 
     def store(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Create or replace a table with the columns and rows of a result."""
-        table = self._declare(layer, name, rows.schema, partition_by).redeclare()
+        table = self._declare(layer, name, rows.schema, partition_by)
         table.replace(rows)
         return table
 
@@ -76,22 +97,57 @@ class Warehouse:
 
     def publish_view(self, layer: str, name: str, query: str) -> None:
         """Create or replace a view, which is evaluated whenever it is read."""
-        view, catalog = self.name_of(layer, name), self.spark.catalog
-        if catalog.tableExists(view) and catalog.getTable(view).tableType != "VIEW":
-            forget(self.spark, view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self._enter_view(layer, name, query)
+        portable = re.sub(rf"\b{self.prefix}(?={_RELATION})", _PREFIX, query)
+        self._folder(layer, name).write_note(STATE, {"view": portable})
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The present rows of a table or view."""
         self.spark.catalog.refreshTable(self.name_of(layer, name))
         return self.spark.table(self.name_of(layer, name))
 
+    def savepoint(self, layer: str) -> dict[str, dict] | None:
+        """The states that :meth:`roll_back` would restore, by table."""
+        return self._root.child(layer).read_note(SAVEPOINT)
+
+    def set_savepoint(self, layer: str, names: Iterable[str]) -> None:
+        """Keep the present rows of some tables through later loads, unless a savepoint is still set. Copies nothing."""
+        if not self.savepoint(layer):
+            states = {name: self._folder(layer, name).read_note(STATE) for name in names}
+            self._root.child(layer).write_note(SAVEPOINT, states)
+
+    def release_savepoint(self, layer: str) -> None:
+        """Accept the present rows of a layer as its last good state."""
+        self._root.child(layer).write_note(SAVEPOINT, None)
+
+    def roll_back(self, layer: str = "silver") -> None:
+        """Return the tables of a layer to its savepoint, if one is set. No row is read or written."""
+        for name, state in (self.savepoint(layer) or {}).items():
+            self.stored_table(layer, name).as_stored(state).switch_to(state["slot"])
+        self.release_savepoint(layer)
+
+    def relations(self) -> list[tuple[str, str]]:
+        """The layer and name of everything that has a folder."""
+        return [(layer, name) for layer in LAYERS for name in self._root.child(layer).names()]
+
+    def truncate_earlier_states(self) -> None:
+        """Leave only the rows that tables show now. Set no savepoint and finish stopped rewrites before."""
+        run_together(self.spark, lambda at: truncate_earlier_states(self.spark, self._folder(*at)), self.relations())
+
+    @classmethod
+    def _kept_as_scratch(cls, spark: SparkSession, location: str) -> "Warehouse":
+        warehouse = cls(spark, location, prefix=f"scratch_{uuid4().hex[:16]}")
+        _scratch_warehouses.append(warehouse)
+        return warehouse
+
+    def _folder(self, layer: str, name: str) -> Folder:
+        return self._root.child(f"{layer}/{name}")
+
     def _declare(
         self, layer: str, name: str, schema: StructType, partition_by: str | None, comment: str = ""
     ) -> Table:
         columns = StructType(sorted(schema, key=lambda column: column.name == partition_by))
-        path = f"{self.location}/{layer}/{name}"
-        return Table(self.spark, self.name_of(layer, name), path, columns, partition_by, comment)
+        return Table(self.spark, self.name_of(layer, name), self._root.child(layer), columns, partition_by, comment)
 
     def _create_layer(self, layer: str) -> None:
         namespace, path = self.namespace(layer), f"{self.location}/{layer}"
@@ -101,3 +157,32 @@ class Warehouse:
         found = self.spark.catalog.getDatabase(namespace).locationUri
         if unquote(found) != unquote(path):
             raise ValueError(f"{namespace} belongs to the warehouse at {found}; choose another prefix")
+
+    def _enter_stored(self) -> None:
+        views = {}
+        for relation in self.relations():
+            state = self._folder(*relation).read_note(STATE) or {}
+            if "view" in state:
+                views[relation] = state["view"]
+            elif state:
+                self.stored_table(*relation).enter(state["slot"])
+        sources = {view: re.findall(re.escape(_PREFIX) + _RELATION, query) for view, query in views.items()}
+        for relation in TopologicalSorter(sources).static_order():
+            if relation in views:
+                self._enter_view(*relation, views[relation].replace(_PREFIX, self.prefix))
+
+    def _enter_view(self, layer: str, name: str, query: str) -> None:
+        view, catalog = self.name_of(layer, name), self.spark.catalog
+        if catalog.tableExists(view) and catalog.getTable(view).tableType != "VIEW":
+            forget(self.spark, view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+@atexit.register
+def drop_scratch_warehouses() -> None:
+    """Take this application's scratch warehouses out of the catalog. With a metastore, call it before ``stop()``."""
+    while _scratch_warehouses:
+        warehouse = _scratch_warehouses.pop()
+        if warehouse.spark.sparkContext._jsc is not None:
+            for layer in LAYERS:
+                warehouse.spark.sql(f"DROP DATABASE IF EXISTS {warehouse.namespace(layer)} CASCADE")

@@ -1,7 +1,8 @@
 """Run all delivery streams of a warehouse, for a scheduler that calls them as often as deliveries land."""
 
-from starloom.plans.gold import DIMENSIONS, dimension
-from starloom.plans.silver import Layer, stored_silver
+from starloom.incremental.members import journal_keys
+from starloom.plans.gold import DIMENSIONS
+from starloom.plans.silver import Layer
 from starloom.schemas import CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import dimensions, lines, matches, orders
@@ -10,11 +11,11 @@ from starloom.streaming import dimensions, lines, matches, orders
 def catch_up(warehouse: Warehouse, streams: Layer, *, compact: bool = False) -> None:
     """Take in whatever the three delivery ``streams`` have brought since the last call.
 
-    The fact journal gets the keys that the stored silver tables give at this moment. ``compact`` then drops
+    The fact journal gets lasting keys, which new members of silver are given first. ``compact`` then drops
     superseded rows from the upserted tables, which makes them quicker to read.
     """
     sales, customers = streams(SALES_DELIVERIES), streams(CUSTOMER_DELIVERIES)
-    keyed_by = [dimension(warehouse.spark, name, stored_silver(warehouse)) for name in DIMENSIONS]
+    keyed_by = [journal_keys(warehouse, name) for name in DIMENSIONS]
     lines.append_fact_journal(warehouse, sales, *keyed_by)
     lines.append_distinct_lines(warehouse, sales)
     matches.append_customer_matches(warehouse, sales, customers)

@@ -89,7 +89,9 @@ def _feed_lines(random: Random) -> list[tuple]:
             records += [[], names, ["short"]] if number % 2 else []
             text = "\n".join(",".join(fields) for fields in [header, *records])
             lines += [(feed, f"{feed}/{number}.csv", *line) for line in enumerate(text.split("\n"), start=1)]
-    return lines
+    # Some lines share their number, and only their ids tell their order.
+    lines += random.sample([line for line in lines if line[0] == schemas.LOCATIONS and line[2] > 1], 12)
+    return [(*line, line_id) for line_id, line in enumerate(lines)]
 
 
 def _log(random: Random) -> list[tuple]:

@@ -40,6 +40,11 @@ def test_layer_by_layer_and_then_deliveries(warehouse, tmp_path):
     assert bag(warehouse.read("gold", gold.FACT_SALES).select(*columns)) == bag([("SO1", 1, 30), ("SO2", None, 7)])
     assert bag(warehouse.read("gold", "sales_journal").select(*columns)) == bag([("SO1", 1, 30)])
 
+    unknown_names = [warehouse.location, "--prefix", f"{warehouse.prefix}_later"]
+    main(["report", "revenue_by_category_year", *unknown_names, "--output", str(tmp_path / "out")])
+    report = warehouse.spark.read.parquet(str(tmp_path / "out"))
+    assert bag(report) == bag([("Shelter", 2025, 1, 1, 30, 3, 1), (None, None, 1, 1, 7, 1, 0)])
+
 
 def test_validation_fails_on_a_bad_file(warehouse, tmp_path):
     source_dir = write_feeds(tmp_path / "feeds", SHOP | {SALES: [("too", "short")]})

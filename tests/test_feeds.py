@@ -1,63 +1,119 @@
-"""Reading CSV feeds: text survives exactly, and a record that does not fit stops the read."""
+"""Reading CSV feeds: text survives exactly, and a record that does not fit stops the read, at any size of file."""
 
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.schemas import BRONZE, DEMOGRAPHICS, LOCATIONS, PRODUCTS
+from starloom.landing.inspection import feed_verdicts, file_verdicts
+from starloom.plans.cleansing import cleanse_products
+from starloom.schemas import BRONZE, CUSTOMERS, DEMOGRAPHICS, FEED_LINES, LOCATIONS, PRODUCTS
 from starloom.session import setting
 from starloom.sources import lines
-from starloom.sources.feeds import WHOLE_FILE_BYTES, read_feed, read_inferred_csv, read_typed_csv
-from tests.support import bag, write_feeds
+from starloom.sources.feeds import CsvFiles, read_feed, read_inferred_csv, read_typed_csv
+from tests.odd_tables import odd_tables
+from tests.support import bag, frame, write_feeds
 
 TEXTS = [" padded\t", "a,b", 'say "hi"', '"', "two\n\nlines", "cr\r\nlf", "\n", "#7", "back\\slash\\", "007", "😀", None]
 
-both_readers = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+both_sizes = pytest.mark.parametrize("split_bytes", ["128m", "500"], ids=["whole", "split"])
 
 
-@both_readers
+@both_sizes
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_text_survives_a_round_trip(spark, tmp_path, monkeypatch, whole_file_bytes, line_end):
+def test_text_survives_a_round_trip(spark, tmp_path, monkeypatch, split_bytes, line_end):
     rows = [(left, right) for left in TEXTS for right in TEXTS]
     with (tmp_path / "feed.csv").open("w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("cid", "cntry"), *rows, ("cid", "cntry"), ("", "")])
     monkeypatch.setattr(lines, "LINES_PER_BLOCK", 7)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
-        read = read_typed_csv(spark, str(tmp_path), BRONZE[LOCATIONS], whole_file_bytes=whole_file_bytes)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        read = read_typed_csv(spark, str(tmp_path), BRONZE[LOCATIONS])
         assert bag(read) == bag([*rows, ("cid", "cntry"), (None, None)])
 
 
-@pytest.mark.parametrize("text", ["lone\rreturn", "\r", '""', "\0", "next\x85line\u2028"])
+@pytest.mark.parametrize("text", ["lone\rreturn", "\r", '""', "\0", "next\x85line "])
 def test_odd_characters_survive_in_a_file_without_other_line_breaks(spark, tmp_path, text):
     rows = [(text, text), ("cid", "cntry")]
     assert bag(read_feed(spark, write_feeds(tmp_path, {LOCATIONS: rows}), LOCATIONS)) == bag(rows)
 
 
 # The records are broken on purpose.
-@both_readers
+@pytest.mark.parametrize("first_gender", ["F", '"F\n"'], ids=["plain", "spanning"])
 @pytest.mark.parametrize("record", ["C1,2023-02-29,M", "C1,soon,M", "C1,", "C1,,M,extra", '"C1"x,,M', 'C1,,"open'])
-def test_a_bad_record_stops_the_read(spark, tmp_path, record, whole_file_bytes):
-    (tmp_path / "feed.csv").write_text(f'cid,bdate,gen\nC0,2000-01-01,"F\n"\n{record}\nC2,,F\n')
-    with pytest.raises(Exception, match="Malformed|Unescaped quote"):
-        read_typed_csv(spark, str(tmp_path), BRONZE[DEMOGRAPHICS], whole_file_bytes=whole_file_bytes).collect()
+def test_a_bad_record_stops_the_read(spark, tmp_path, record, first_gender):
+    (tmp_path / "feed.csv").write_text(f"cid,bdate,gen\nC0,2000-01-01,{first_gender}\n{record}\nC2,,F\n")
+    with pytest.raises(Exception, match="Malformed record"):
+        read_typed_csv(spark, str(tmp_path), BRONZE[DEMOGRAPHICS]).select("cid").count()
+
+
+@both_sizes
+def test_the_load_judges_every_record_as_the_validation_of_landed_lines_does(spark, tmp_path, split_bytes):
+    # All files but the first are broken on purpose.
+    header, sound = ",".join(BRONZE[CUSTOMERS].names), ["1,C1,,,,,"] * 60
+    faulty = ['2,the "big" one,,,,,', '3,"C3" ,,,,,', "١٢,C4,,,,,", "   "]
+    files = [[header, *sound], *([header, *sound, record] for record in faulty), ["", header, *sound]]
+    for number, text in enumerate([*files, [header, '5,"two', 'lines",,,,,']]):
+        (tmp_path / f"{number}.csv").write_text("\n".join(text))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        faults = CsvFiles(spark, str(tmp_path)).records(BRONZE[CUSTOMERS]).dropna(subset="fault").collect()
+    found = sorted((row.file_path[-5], row.line_no, row.fault) for row in faults)
+    expected = [(62, "bad_quoting"), (62, "bad_quoting"), (62, "bad_value"), (62, "bad_width"), (2, "bad_value")]
+    assert [row[1:] for row in found] == expected
+
+    landed = [(CUSTOMERS, str(n), *line, 0) for n, text in enumerate(files) for line in enumerate(text, start=1)]
+    verdicts = file_verdicts(frame(spark, FEED_LINES, landed)).collect()
+    assert sorted((row.file_path, f) for row in verdicts for f in lines.FAULTS if row[f]) == [row[::2] for row in found]
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_validation_allows_line_breaks_where_the_load_does(spark, tmp_path, single_line):
+    source_dir = write_feeds(tmp_path, {DEMOGRAPHICS: [("C1", None, "F\n")]})
+    rejected = feed_verdicts(spark, source_dir, single_line=single_line).where("NOT accepted").select("feed")
+    assert bag(rejected) == bag([(DEMOGRAPHICS,)] * single_line)
+
+
+@pytest.mark.parametrize("infer", [False, True])
+def test_a_large_file_keeps_its_tasks_beside_one_with_a_line_break(spark, tmp_path, infer):
+    (tmp_path / "large.csv").write_text("cid,cntry\n" + "".join(f"C{number},DE\n" for number in range(1000)))
+    (tmp_path / "spanning.csv").write_text('cid,cntry\nC,"a\nb"\n')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        path = str(tmp_path)
+        rows = read_inferred_csv(spark, path) if infer else read_typed_csv(spark, path, BRONZE[LOCATIONS])
+        of_tasks = bag(rows.select(F.spark_partition_id()))
+    assert of_tasks.total() == 1001 and max(of_tasks.values()) < 200
 
 
 def test_inference_finds_names_and_wide_types(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text("id,price,day,note\n1,2.5,2024-02-29,x\n,3,,\n")
-    expected = [("id", "bigint"), ("price", "double"), ("day", "date"), ("note", "string")]
-    assert read_inferred_csv(spark, str(tmp_path)).dtypes == expected
+    (tmp_path / "feed.csv").write_text("id,a.b,day,line,fault,none\n1,2.5,2024-02-29,x,Yes,\n,3,,,no,\n")
+    kinds = ["bigint", "double", "date", "string", "boolean", "string"]
+    assert read_inferred_csv(spark, str(tmp_path)).dtypes == list(zip("id a.b day line fault none".split(), kinds))
 
 
-def test_an_inferred_feed_ends_in_its_declared_types(spark, tmp_path):
-    source_dir = write_feeds(tmp_path, {PRODUCTS: [(1, "K", "Tent", "007", "M", "2024-01-01", None)]})
-    inferred, typed = (read_feed(spark, source_dir, PRODUCTS, infer=infer) for infer in (True, False))
-    assert inferred.dtypes == typed.dtypes
-    assert (inferred.first().prd_cost, typed.first().prd_cost) == ("7", "007")
+def test_inference_leaves_the_text_of_costs_alone(spark, tmp_path):
+    costs = ["12", "007", "12.5"]
+    source_dir = write_feeds(tmp_path, {PRODUCTS: [(1, "K", "Tent", cost, "M", "2024-01-01", None) for cost in costs]})
+    bronze = read_feed(spark, source_dir, PRODUCTS, infer=True)
+    assert bronze.schema == BRONZE[PRODUCTS] and bag(bronze.select("prd_cost")) == bag(zip(costs))
+    assert bag(cleanse_products(bronze).select("prd_cost")) == bag(zip([12, 7, None]))
+
+
+def test_every_inferred_feed_keeps_its_odd_rows(spark, tmp_path):
+    tables = odd_tables()
+    source_dir = write_feeds(tmp_path, tables)
+    for feed in BRONZE:
+        expected = bag(tuple(None if value == "" else value for value in row) for row in tables[feed])
+        assert bag(read_feed(spark, source_dir, feed, infer=True)) == expected
+
+
+def test_inference_refuses_a_column_of_another_type(spark, tmp_path):
+    with pytest.raises(ValueError, match="bdate holds bigint"):
+        read_feed(spark, write_feeds(tmp_path, {DEMOGRAPHICS: [("C1", 19990101, "F")]}), DEMOGRAPHICS, infer=True)
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
-    for name, count in (("long", 900), ("short", 3)):
-        (tmp_path / name).write_text("\n".join(map(str, range(1, count + 1))))
+    for name, count in (("long", 900), ("short", 3), ("empty", 0)):
+        (tmp_path / name).write_text("\n".join(f"{number},x" for number in range(1, count + 1)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
-        numbered = lines.read_lines(spark, str(tmp_path)).collect()
-    assert len(numbered) == 903 and all(row.line == str(row.line_no) for row in numbered)
+        numbered = CsvFiles(spark, str(tmp_path)).records(BRONZE[LOCATIONS]).collect()
+    assert len(numbered) == 901 and all(row.cid == str(row.line_no) for row in numbered)
+    assert read_typed_csv(spark, str(tmp_path / "empty"), BRONZE[LOCATIONS]).isEmpty()

@@ -67,7 +67,7 @@ def test_customers_in_parts_and_again(warehouse, raw, odd_dir):
 def test_products_after_a_stop_between_the_layers_and_again(warehouse, raw, odd_dir, stopped):
     warehouse.bronze(PRODUCTS).replace(raw(PRODUCTS))
     load_silver_table(warehouse, PRODUCTS, raw(PRODUCTS), RUN_DATE)
-    stopped(lambda: merge_product_deliveries(warehouse, raw(PRODUCT_DELIVERIES)), at_rewrite=3)
+    stopped(lambda: merge_product_deliveries(warehouse, raw(PRODUCT_DELIVERIES)), at_rewrite=2)
     for _ in range(2):
         merge_product_deliveries(warehouse, raw(PRODUCT_DELIVERIES))
         assert_matches_sql(stored_silver(warehouse)(PRODUCTS), crosscheck_sql("merge_product_versions"), odd_dir)

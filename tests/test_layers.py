@@ -2,16 +2,17 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from starloom.crosscheck import crosscheck_sql
-from starloom.plans import gold
+from starloom.plans import gold, rules
 from starloom.plans.bronze import load_bronze
 from starloom.plans.extracts import RUN_DATE
 from starloom.plans.inventory import numbered_log
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.silver import fill_silver, load_silver, load_silver_table
 from starloom.quality.integrity import integrity_checks
-from starloom.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, SALES, SILVER
+from starloom.schemas import BRONZE, CUSTOMERS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SILVER
 from tests.odd_tables import odd_tables
 from tests.shop import SHOP
 from tests.support import assert_matches_sql, bag, data_folder, frame, write_feeds
@@ -38,7 +39,7 @@ def test_a_second_refresh_gives_the_same_star_and_a_longer_log(spark, warehouse,
 
     for name in BRONZE:
         assert bag(warehouse.read("bronze", name)) == bag(fed[name])
-        assert warehouse.read("silver", name).schema == SILVER[name]
+        assert warehouse.read("silver", name).schema.simpleString() == SILVER[name].simpleString()
         assert warehouse.read("silver", name).where(f"{LOAD_TIME} IS NULL").isEmpty()
     data_dir = data_folder(tmp_path / "fed", **fed)
     for name in gold.STAR:
@@ -90,6 +91,23 @@ def test_storing_the_star_again_leaves_no_stale_month_and_the_check_notices_unti
     gold.store_star(warehouse)
     load_silver_table(warehouse, SALES, frame(spark, SALES, [IMPOSSIBLE_SALE]), RUN_DATE)
     failed = integrity_checks(warehouse, _layer(spark, SHOP)).where("NOT passed").drop("passed")
-    assert bag(failed) == bag([(SALES, "rows", 2, 1), ("fact_sales", "rows", 1, 3), ("fact_sales", "revenue", 1, 47)])
+    in_silver = [(SALES, "rows", 2, 1), (SALES, "revenue", 27, 1)]
+    assert bag(failed) == bag([*in_silver, ("fact_sales", "rows", 1, 3), ("fact_sales", "revenue", 1, 47)])
     gold.store_star(warehouse)
     assert bag(warehouse.read("gold", gold.FACT_SALES).select("order_number", "order_month")) == bag([("SO3", None)])
+
+
+def test_zeroed_revenue_and_a_dangling_key_fail_their_checks(spark, warehouse):
+    fill_silver(warehouse, _layer(spark, SHOP), RUN_DATE)
+    warehouse.silver(SALES).replace(warehouse.read("silver", SALES).withColumn("sls_sales", F.lit(0)))
+    gold.store_star(warehouse)
+    fact = warehouse.stored_table("gold", gold.FACT_SALES)
+    fact.replace(fact.read().replace(3, 99, "customer_key"))
+    failed = integrity_checks(warehouse, _layer(spark, SHOP)).where("NOT passed").drop("passed")
+    assert bag(failed) == bag([(SALES, "revenue", 27, 0), ("fact_sales", "resolved_customer_keys", 2, 1)])
+
+
+def test_a_product_without_a_category_keeps_its_row_and_gets_no_flag(spark, tmp_path):
+    products = [*SHOP[PRODUCTS], (3, "ZZ-ZZ-P-3", "Peg", "1", "M", None, None)]
+    flagged = rules.coerce_flag(spark, data_folder(tmp_path, **SHOP | {PRODUCTS: products}))
+    assert bag(flagged) == bag([(1, "Yes", True), (2, "Yes", True), (3, None, None)])

@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.crosscheck import crosscheck_sql
 from starloom.operators import joins
-from starloom.plans import gold
-from starloom.plans.extracts import Extracts
+from starloom.plans import gold, keyed_sales
+from starloom.plans.extracts import RUN_DATE, Extracts
 from starloom.plans.queries import fact_sales
+from starloom.plans.silver import fill_silver
 from starloom.reports import queries as reports
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starloom.session import setting
 from starloom.streaming.queries import stream_fact_sales
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, frame, physical_plan
 
 
 @pytest.fixture
@@ -52,6 +55,46 @@ def test_one_month_of_the_stored_fact_is_read_alone(warehouse, silver):
 @pytest.mark.parametrize("query", [fact_sales, stream_fact_sales])
 def test_a_dimension_with_a_hot_member_is_joined_so_that_both_sides_can_be_split(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
-    fact = query(spark, odd_dir)
+    with setting(spark, joins.BROADCAST_SETTING, "0"):
+        fact = query(spark, odd_dir)
     assert "LeftOuter" not in physical_plan(fact)
     assert_matches_sql(fact, crosscheck_sql(query.__name__), odd_dir)
+
+
+def test_the_fact_view_reads_only_keys_and_is_right_with_members_in_pieces(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(keyed_sales, "KEYS_PER_PIECE", 2)
+    monkeypatch.setattr(keyed_sales, "SPREAD_MEMBERS", 2)
+    fill_silver(warehouse, Extracts(spark, odd_dir).raw, RUN_DATE)
+    gold.publish_star(warehouse)
+    fact = warehouse.read("gold", gold.FACT_SALES)
+    assert not re.search("cst_firstname|cst_lastname|bdate|cntry|prd_nm", physical_plan(fact))
+    assert_matches_sql(fact, crosscheck_sql(gold.FACT_SALES), odd_dir)
+
+
+def test_the_fact_view_splits_a_hot_buyer_a_hot_member_and_lines_without_a_buyer(spark, warehouse):
+    # Customer 0 has a third of the lines, and another third has no buyer. Customer 1 has one line and 40,000 rows.
+    people, lines = spark.range(2000), spark.range(60_000, numPartitions=8)
+    tables = {
+        CUSTOMERS: people.selectExpr("id AS cst_id", "string(id) AS cst_key"),
+        DEMOGRAPHICS: spark.range(40_000).selectExpr("'1' AS cid"),
+        SALES: lines.selectExpr(
+            "string(id) AS sls_ord_num", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS sls_cust_id"
+        ),
+    }
+
+    def raw(name):
+        return frame(spark, name, []).unionByName(tables.get(name, frame(spark, name, [])), allowMissingColumns=True)
+
+    fill_silver(warehouse, raw, RUN_DATE)
+    gold.publish_star(warehouse)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "3"),
+    ):
+        placed = warehouse.read("gold", gold.FACT_SALES).withColumn("task", F.spark_partition_id()).toPandas()
+    number = placed.order_number.astype(int)
+    for is_hot, rows in ((placed.customer_key == 1, 20_000), (number == 1, 40_000), (number % 3 == 2, 20_000)):
+        assert is_hot.sum() == rows and placed.task[is_hot].value_counts().max() < 0.55 * rows

@@ -3,6 +3,7 @@
 import pytest
 
 from starloom.crosscheck import standalone
+from starloom.incremental.quarantine import quarantine_keyless
 from starloom.landing.loading import load_landed_feed
 from starloom.plans.extracts import Extracts
 from starloom.quality.values import screen_unconvertible
@@ -18,13 +19,13 @@ def test_every_landed_record_is_loaded_or_quarantined(spark, warehouse, odd_dir,
     statement = standalone(f"SELECT sum(record_count) FROM validate_feed_files WHERE feed = '{feed}'")
     records = good.count() + bad.select("file_path", "record_line_no").distinct().count()
     assert [(records,)] == duck(odd_dir).sql(statement).fetchall()
-    assert bag([]) < bag(bad.select("file_path", "line_no", "raw_text")) < bag(lines.drop("feed"))
+    assert bag([]) < bag(bad.select("file_path", "line_no", "raw_text")) < bag(lines.drop("feed", "line_id"))
 
 
 def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark, warehouse):
     # The first file is broken on purpose.
     files = {"broken": ["cid,cntry", "C1,US", 'C2,"open', "C3,DE"], "sound": ["cid,cntry", 'C4,"a', "", 'b"']}
-    rows = [(LOCATIONS, path, *line) for path, text in files.items() for line in enumerate(text, start=1)]
+    rows = [(LOCATIONS, path, *line, 0) for path, text in files.items() for line in enumerate(text, start=1)]
     good = load_landed_feed(warehouse, frame(spark, FEED_LINES, rows), LOCATIONS).read()
     assert bag(good) == bag([("broken", 2, "C1", "US"), ("sound", 2, "C4", "a\n\nb")])
     assert bag(warehouse.read("bronze", f"{LOCATIONS}_landed_quarantine")) == bag(
@@ -32,6 +33,19 @@ def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark, warehouse
     )
 
 
+def test_lines_that_share_a_number_all_count_in_the_order_of_their_ids(spark, warehouse):
+    lines = [(2, 'd"', 4), (2, 'C1,"a', 1), (2, 'C2,"c', 3), (2, 'b"', 2), (1, "cid,cntry", 5), (1, "cid,cntry", 6)]
+    good = load_landed_feed(warehouse, frame(spark, FEED_LINES, [(LOCATIONS, "f", *line) for line in lines]), LOCATIONS)
+    assert bag(good.read()) == bag([("f", 2, "C1", "a\nb"), ("f", 2, "C2", "c\nd")])
+
+
+def test_a_delivery_in_two_parts_and_again_keeps_every_keyless_row_once(spark, warehouse):
+    first, second = [(None, "a", 7), (None, "a", 7), (1, "keyed", 7)], [(None, "b", 7), (None, None, 7)]
+    for rows in (first, second, first + second):
+        quarantine_keyless(warehouse, "delta", frame(spark, "id int, note string, delivered_ts long", rows), "id")
+    assert bag(warehouse.read("bronze", "delta_quarantine").select("note")) == bag(zip(["a", "a", "b", None]))
+
+
 def test_every_row_is_passed_or_set_aside_whole(spark, warehouse, odd_dir):
     raw = Extracts(spark, odd_dir).raw
     screen_unconvertible(warehouse, raw)

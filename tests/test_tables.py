@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starloom.sources.batches import UpsertTable
+from starloom.sources.folders import Folder
 from starloom.sources.scratch import shared_folder, written
 from starloom.sources.tables import Table, TableNotEmptyError
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, drop_scratch_warehouses
 from tests.support import bag, frame
 
 COLUMNS = "id bigint, part string"
@@ -46,8 +47,39 @@ def test_a_merge_leaves_other_partitions_alone(spark, warehouse):
     assert untouched < set(table.read().inputFiles())
 
 
-def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_by_the_next(spark, table, monkeypatch):
-    insert = Table._insert
+def test_a_failed_load_leaves_the_earlier_rows(spark, table):
+    with pytest.raises(Exception, match="Stop"):
+        table.replace(spark.range(99).selectExpr("id", "if(id < 98, 'a', raise_error('Stop')) AS part"))
+    assert bag(table.read()) == bag(OLD)
+
+
+def test_a_savepoint_outlasts_any_number_of_loads_and_merges(spark, warehouse, table):
+    warehouse.set_savepoint("silver", ["things"])
+    for number in range(3):
+        table.merge(frame(spark, COLUMNS, [(number, "z")]), ["id"])
+        table.replace(table.read().limit(3))
+    warehouse.roll_back()
+    assert bag(table.read()) == bag(OLD)
+
+
+def test_a_torn_note_leaves_the_value_before(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("state", "first")
+    # The second write is cut off on purpose.
+    (tmp_path / "state-1.json").write_text('[1, "sec')
+    assert folder.read_note("state") == "first"
+
+
+def test_scratch_warehouses_leave_the_catalog(spark, monkeypatch):
+    monkeypatch.setattr("starloom.sources.warehouse._scratch_warehouses", [])
+    scratch = Warehouse.scratch(spark)
+    scratch.store("gold", "things", frame(spark, COLUMNS, OLD))
+    drop_scratch_warehouses()
+    assert not spark.catalog.databaseExists(scratch.namespace("gold"))
+
+
+def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_by_the_next(spark, warehouse, monkeypatch):
+    table, insert = warehouse.store("silver", "things", frame(spark, COLUMNS, OLD), partition_by="part"), Table._insert
 
     def empty_then_stop(self, rows, *, overwrite):
         insert(self, rows.limit(0), overwrite=overwrite)
@@ -62,7 +94,7 @@ def test_a_rewrite_that_stops_with_the_table_emptied_is_finished_by_the_next(spa
 
 def test_a_new_catalog_finds_the_stored_rows(spark, warehouse, table):
     reopened = Warehouse(spark, warehouse.location, f"{warehouse.prefix}_again")
-    assert bag(reopened.table("silver", "things", table.schema, table.partition_by).read()) == bag(OLD)
+    assert bag(reopened.read("silver", "things")) == bag(OLD)
 
 
 def test_a_prefix_belongs_to_one_location(spark, warehouse, tmp_path):
