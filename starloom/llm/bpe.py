@@ -11,7 +11,7 @@ The functions here take and return columns. They shuffle nothing, and know nothi
 from base64 import b64decode
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 from typing import Self
 
