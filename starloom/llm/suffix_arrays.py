@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from starloom.sources.scratch import Workspace
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int = 2**20, batch_suffixes: int = 2**14, crowd: int = CROWD
+    docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int = 2**18, batch_suffixes: int = 2**13, crowd: int = CROWD
 ) -> DataFrame:
     """Remove each byte of UTF-8 under a string of ``min_bytes`` that also starts anywhere else, the first one too.
 
@@ -57,25 +58,27 @@ class Level(NamedTuple):
 
 
 class SuffixLevels:
-    """The suffix arrays over one buffer. ``repeated`` marks the starts that share ``length`` bytes with another."""
+    """The suffix arrays over one buffer. ``repeated`` marks the starts that share ``length`` bytes with another.
+
+    Of suffixes that match, only the first stays in the levels, as it will find all later ones.
+    """
 
     def __init__(self, data: np.ndarray, length: int) -> None:
         self.levels: list[Level] = []
         self.repeated = np.zeros(len(data), bool)
-        self._suffixes = windows(data, f"S{length}")
-        self._heads = windows(data, ">u8" if length >= 8 else "u1")
+        self._suffixes = sliding_window_view(data, length)
+        self._heads = windows(data, ">u8" if length >= 16 else "u1")
+        self._after_heads = self._heads[8:] if length >= 16 else self._heads
 
     def add(self, starts: np.ndarray) -> None:
         """Index a batch of suffixes, and mark their matches with each other and with all earlier ones."""
         new = self._sorted(starts)
-        self._mark(new, np.arange(len(starts) - 1), new, np.arange(1, len(starts)))
         for level in self.levels:
-            places = self._places(new, level)
-            inside = np.flatnonzero(places < len(level.starts))
-            self._mark(new, inside, level, places[inside])
+            new, places = self._scanned(new, level)
         while self.levels and self.levels[-1].batches == new.batches:
             old = self.levels.pop()
-            places = self._places(new, old)
+            if new.batches > 1:
+                new, places = self._scanned(new, old)
             starts, heads = np.insert(old.starts, places, new.starts), np.insert(old.heads, places, new.heads)
             new = Level(starts, heads, 2 * new.batches)
         self.levels.append(new)
@@ -84,27 +87,36 @@ class SuffixLevels:
         heads = self._heads[starts].astype(np.uint64)
         order = np.argsort(heads)
         starts, heads = starts[order], heads[order]
-        same = np.concatenate([[False], heads[1:] == heads[:-1], [False]])
-        tied = same[1:] | same[:-1]
-        starts[tied] = starts[tied][np.argsort(self._suffixes[starts[tied]], kind="stable")]
-        return Level(starts, heads, 1)
-
-    def _places(self, new: Level, level: Level) -> np.ndarray:
-        """Scan two suffix arrays side by side: for each new suffix, the first place in ``level`` that is not less."""
+        like_last = np.concatenate([[False], heads[1:] == heads[:-1]])
+        tied = like_last | np.roll(like_last, -1)
+        unsettled = np.sort(starts[tied])
+        as_strings = self._suffixes[unsettled].view(f"S{self._suffixes.shape[1]}").ravel()
+        starts[tied] = unsettled[np.argsort(as_strings, kind="stable")]
+        places = np.flatnonzero(like_last)
+        matched = places[self._compared(starts[places], starts[places - 1]) == 0]
+        return Level(np.delete(starts, matched), np.delete(heads, matched), 1)
+
+    def _scanned(self, new: Level, level: Level) -> tuple[Level, np.ndarray]:
+        """Scan two suffix arrays side by side: the new suffixes that ``level`` lacks, and where they belong in it."""
         low, high = (np.searchsorted(level.heads, new.heads, side) for side in ("left", "right"))
-        tied = np.flatnonzero(low < high)
+        tied, lacking = np.flatnonzero(low < high), np.ones(len(low), bool)
         while len(tied):
             middle = (low[tied] + high[tied]) // 2
-            less = self._suffixes[level.starts[middle]] < self._suffixes[new.starts[tied]]
-            low[tied[less]], high[tied[~less]] = middle[less] + 1, middle[~less]
+            signs = self._compared(new.starts[tied], level.starts[middle])
+            lacking[tied] = signs != 0
+            low[tied], high[tied] = np.where(signs < 0, low[tied], middle + 1), np.where(signs > 0, high[tied], middle)
             tied = tied[low[tied] < high[tied]]
-        return low
-
-    def _mark(self, one: Level, places: np.ndarray, other: Level, other_places: np.ndarray) -> None:
-        alike = one.heads[places] == other.heads[other_places]
-        starts, other_starts = one.starts[places[alike]], other.starts[other_places[alike]]
-        equal = self._suffixes[starts] == self._suffixes[other_starts]
-        self.repeated[starts[equal]] = self.repeated[other_starts[equal]] = True
+        return Level(new.starts[lacking], new.heads[lacking], new.batches), low[lacking]
+
+    def _compared(self, starts: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For suffixes with equal heads, a number that has the sign of their order. Those that match are marked."""
+        left, right = self._after_heads[starts], self._after_heads[others]
+        signs, tied = np.where(left < right, -1, 1), np.flatnonzero(left == right)
+        left, right = self._suffixes[starts[tied]], self._suffixes[others[tied]]
+        first_difference = np.arange(len(tied)), (left != right).argmax(axis=1)
+        signs[tied] = left[first_difference].astype(int) - right[first_difference]
+        self.repeated[starts[signs == 0]] = self.repeated[others[signs == 0]] = True
+        return signs
 
 
 def _repeats(shard: pa.Table, min_bytes: int, batch_suffixes: int) -> Columns:
