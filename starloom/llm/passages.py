@@ -5,14 +5,16 @@ shorter stretches inside it (a minimizer; Roberts et al., 2004), so equal window
 do too. A *passage* is the text under a run of windows with one route. Passages that are dealt by route therefore bring
 all occurrences of a window together, and one that is alone on its route holds no repeat and need not travel.
 
-Boilerplate makes some routes crowded. Their passages are reduced to one per content and routed again by longer
-stretches, at last by the whole window, so that every shard is small whatever the corpus repeats.
+Boilerplate makes some routes crowded. Those are dealt over several shards, each of which passes on one occurrence of
+every distinct window. These are routed again by longer stretches, at last by the whole window, so every shard is small
+whatever the corpus repeats.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +24,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import WORDS, flattened, gram_hashes, sliding, tokenised
 from starloom.llm.documents import KEY, corpus, with_findings
-from starloom.llm.tasks import Columns, map_chunks
+from starloom.llm.tasks import Columns, map_chunks, map_shards
 from starloom.operators.joins import lookup
+from starloom.operators.projection import union_all
 from starloom.session import task_count
 from starloom.sources.scratch import Workspace, written
 
 # Where a passage lies: its document, and the unit at which it starts. This is also the order of the corpus.
 PLACE = [*KEY, "start"]
-# A run of repeated windows: the place of the first, and their number.
-REPEATS = "doc_id long, version long, start long, windows long"
 SPANS = "array<struct<start: long, end: long>>"
 # Inside the search, rows without an id take this one, and so come after all others.
 NO_ID = 2**63 - 1
@@ -39,16 +40,21 @@ CROWD = 256
 # Bounds a passage in periodic text, where the route never changes.
 LONGEST_RUN = 2**15
 
-_RUNS = "doc_id long, version long, start long, offset long, windows long, route long, weight long"
-_PASSAGES = f"{REPEATS}, route long, crowded boolean, copies long, content binary"
+_RUNS = "doc_id long, source long, offset long, windows long, route long, weight long"
+_WINDOWS = "doc_id long, version long, start long, windows long"
+
+# Searches a shard of passages. For each window of each in turn, it tells whether the window counts as repeated, and
+# whether it is the one occurrence that stands for all equal windows of the shard.
+type Matcher = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Routing:
-    """How windows are routed: their unit, and rising lengths of stretches, of which the last is the window's."""
+    """The unit, rising lengths of stretches of which the last is the window's, and the units that a shard aims at."""
 
     in_words: bool
     stretches: Sequence[int]
+    shard_size: int
     crowd: int = CROWD
 
     @property
@@ -57,65 +63,57 @@ class Routing:
         return self.stretches[-1]
 
 
-class Routed(NamedTuple):
-    """What :func:`route_passages` finds."""
+class Passages(NamedTuple):
+    """Stored passages with their ``windows``, ``content``, ``route`` and its ``parts``, and the units in all."""
 
-    # Passages with their ``route``, ``windows``, ``content``, and the ``copies`` of it that they stand for.
-    passages: DataFrame
-    # The places of those further copies, as :data:`REPEATS`. Each comes after the passage that stands for it.
-    later_copies: list[DataFrame]
-    # The units in all passages.
+    rows: DataFrame
     size: int
 
-    def shard_count(self, shard_size: int) -> int:
-        """Enough shards to keep them near ``shard_size`` units and to fill the tasks evenly."""
-        return max(math.ceil(self.size / shard_size), 8 * task_count(self.passages.sparkSession))
-
 
 def placed_texts(docs: DataFrame) -> DataFrame:
     """The :func:`corpus`, with each whole text as a passage."""
-    whole = {"start": F.lit(0).cast("long"), "copies": F.lit(1).cast("long"), "content": F.col("text").cast("binary")}
+    whole = {"start": F.lit(0).cast("long"), "content": F.col("text").cast("binary")}
     return corpus(docs).withColumns({"doc_id": F.coalesce("doc_id", F.lit(NO_ID)), **whole})
 
 
-def route_passages(docs: DataFrame, routing: Routing, space: Workspace) -> Routed:
-    """Find all passages that may hold a repeated window."""
-    texts = placed_texts(docs).select(*PLACE, "copies", "content")
-    routed, later_copies, size = [], [], 0
-    units, crowded = F.col("windows") + routing.window - 1, F.col("crowded")
-    for stretch in routing.stretches:
-        shared = _shared_passages(texts, routing, stretch, space)
-        passages, sizes = space.measured(shared, routed=F.sum(F.when(~crowded, units)), crowded=F.count_if(crowded))
-        routed.append(passages.where(~crowded).drop("crowded"))
-        size += sizes["routed"] or 0
-        if not sizes["crowded"]:
-            break
-        texts, sizes = space.measured(_first_copies(passages.where(crowded)), distinct=F.sum(units))
-        later_copies.append(passages.where(crowded).join(texts, PLACE, "anti").select(*PLACE, "windows"))
-    else:
-        routed.append(texts)
-        size += sizes["distinct"]
-    return Routed(reduce(DataFrame.unionByName, routed), later_copies, size)
-
-
-def repeat_runs(passages: pa.Table, repeated: np.ndarray) -> Columns:
-    """Turn a flag for each window of each passage in turn into rows of :data:`REPEATS`."""
-    counts = passages["windows"].to_numpy()
-    bounds = np.cumsum(counts) - counts
-    cuts = np.union1d(bounds, np.flatnonzero(repeated[1:] != repeated[:-1]) + 1)
-    firsts, lengths = cuts[repeated[cuts]], np.diff(cuts, append=len(repeated))[repeated[cuts]]
-    owners = np.searchsorted(bounds, firsts, "right") - 1
-    doc_ids, versions, starts = (passages[name].to_numpy()[owners] for name in PLACE)
-    return [doc_ids, versions, starts + firsts - bounds[owners], lengths]
-
-
-def with_spans(docs: DataFrame, repeats: Sequence[DataFrame], window: int) -> DataFrame:
+def shared_passages(texts: DataFrame, routing: Routing, space: Workspace, step: int = 0) -> Passages:
+    """Count routes without the placed ``texts``, then cut out the passages whose route is taken more than once."""
+    # The limit rises once the stretches are used up, so that not even colliding hashes keep a route crowded.
+    overrun = max(step - len(routing.stretches) + 1, 0)
+    stretch, crowd = routing.stretches[step - overrun], routing.crowd << overrun
+    texts = texts.select(*PLACE, F.xxhash64("version", "start", F.length("content")).alias("source"), "content")
+    with Workspace(texts.sparkSession) as counting:
+        runs = counting.written(map_chunks(texts, "content", partial(_runs, routing=routing, stretch=stretch), _RUNS))
+        routes = runs.groupBy("route").agg(F.sum("weight").alias("takers")).where("takers > 1")
+        run = F.struct("offset", "windows", "route", F.ceil(F.col("takers") / crowd).alias("parts"))
+        of_texts = lookup(runs, routes, ["route"], "inner").groupBy("doc_id", "source")
+        shared = space.written(of_texts.agg(F.collect_set(run).alias("runs")))
+    columns = f"{_WINDOWS}, content binary, route long, parts long"
+    cut = map_chunks(texts.join(shared, ["doc_id", "source"]), "content", partial(_cut, routing=routing), columns)
+    rows, sizes = space.measured(cut, units=F.sum(F.col("windows") + routing.window - 1))
+    return Passages(rows, sizes["units"] or 0)
+
+
+def find_repeats(passages: Passages, routing: Routing, matcher: Matcher, space: Workspace) -> DataFrame:
+    """The runs of repeated windows in :func:`shared_passages`: the place of the first, and their number."""
+    found, search = [], partial(_searched, routing=routing, matcher=matcher)
+    for step in count(1):
+        dealt = passages.rows.withColumn("lot", F.xxhash64("route", F.pmod(F.xxhash64(*PLACE), "parts")))
+        shards = max(math.ceil(passages.size / routing.shard_size), 8 * task_count(dealt.sparkSession))
+        searched = map_shards(dealt.drop("route"), "lot", shards, search, f"{_WINDOWS}, content binary")
+        searched, sizes = space.measured(searched, passed_on=F.count("content"))
+        found.append(searched.where("content IS NULL").drop("content"))
+        if not sizes["passed_on"]:
+            return union_all(found)
+        passages = shared_passages(searched.where("content IS NOT NULL"), routing, space, step)
+
+
+def with_spans(docs: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
     """The :func:`corpus` with ``spans``: the maximal runs of units under repeated windows, in order, end excluded."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        reduce(DataFrame.unionByName, repeats)
-        .withColumn("end", F.col("start") + F.col("windows") + window - 1)
+        repeats.withColumn("end", F.col("start") + F.col("windows") + window - 1)
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy(*KEY, "span")
@@ -132,26 +130,8 @@ def removed_units() -> Column:
     return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def _shared_passages(texts: DataFrame, routing: Routing, stretch: int, space: Workspace) -> DataFrame:
-    """Count routes without the texts, then cut out the passages whose route is taken more than once."""
-    with Workspace(texts.sparkSession) as counting:
-        runs = counting.written(map_chunks(texts, "content", partial(_runs, routing=routing, stretch=stretch), _RUNS))
-        routes = runs.groupBy("route").agg(F.sum("weight").alias("takers")).where("takers > 1")
-        run = F.struct("offset", "windows", "route", (F.col("takers") > routing.crowd).alias("crowded"))
-        shared = lookup(runs, routes, ["route"], "inner").groupBy(*PLACE).agg(F.collect_set(run).alias("runs"))
-        shared = space.written(shared)
-    cuttable = texts.select(*PLACE, "copies", "content").join(shared, PLACE)
-    return map_chunks(cuttable, "content", partial(_cut, routing=routing), _PASSAGES)
-
-
-def _first_copies(passages: DataFrame) -> DataFrame:
-    merged = passages.groupBy("route", "windows", "content")
-    firsts = merged.agg(F.min(F.struct(*PLACE)).alias("place"), F.sum("copies").alias("copies"))
-    return firsts.select("place.*", "windows", "route", "copies", "content")
-
-
 def _runs(chunks: Iterator[pa.RecordBatch], routing: Routing, stretch: int) -> Iterator[Columns]:
-    """The runs of windows with one route. One that has copies, or may repeat within itself, weighs 2."""
+    """The runs of windows with one route. One that may repeat within itself weighs 2."""
     for chunk in chunks:
         if routing.in_words:
             words = tokenised(chunk["content"], WORDS)
@@ -165,9 +145,8 @@ def _runs(chunks: Iterator[pa.RecordBatch], routing: Routing, stretch: int) -> I
         if blocks:
             firsts, counts, routes, may_repeat = map(np.concatenate, zip(*blocks))
             owners = np.searchsorted(bounds, firsts, "right") - 1
-            texts = chunk.select([*PLACE, "copies"]).take(owners)
-            weights = 1 + (may_repeat | (texts["copies"].to_numpy() > 1))
-            columns = [*(texts[name].to_numpy() for name in PLACE), firsts - bounds[owners], counts, routes, weights]
+            sources = (chunk[name].to_numpy()[owners] for name in ("doc_id", "source"))
+            columns = [*sources, firsts - bounds[owners], counts, routes, 1 + may_repeat]
             yield [column[firsts < limits[owners]] for column in columns]
 
 
@@ -193,15 +172,45 @@ def _block_runs(units: np.ndarray, edges: np.ndarray, first: int, window: int, s
 def _cut(chunks: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[Columns]:
     for chunk in chunks:
         owners = np.repeat(np.arange(len(chunk)), chunk["runs"].value_lengths())
-        offsets, windows, routes, crowded = chunk["runs"].flatten().flatten()
-        offsets, lengths = offsets.to_numpy(), windows.to_numpy() + routing.window - 1
-        if routing.in_words:
-            data, word_starts, word_ends, bounds = tokenised(chunk["content"], WORDS)
-            starts, ends = word_starts[bounds[owners] + offsets], word_ends[bounds[owners] + offsets + lengths - 1]
-        else:
-            data, bounds = flattened(chunk["content"])
-            starts, ends = bounds[owners] + offsets, bounds[owners] + offsets + lengths
-        whole = data.tobytes()
-        contents = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        doc_ids, versions, text_starts, copies = chunk.select([*PLACE, "copies"]).take(owners).columns
-        yield [doc_ids, versions, text_starts.to_numpy() + offsets, windows, routes, crowded, copies, contents]
+        offsets, windows, routes, parts = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
+        contents = _under_windows(chunk["content"], owners, offsets, windows, routing)
+        yield [*_placed(chunk, owners, offsets, windows), contents, routes, parts]
+
+
+def _searched(shard: pa.Table, routing: Routing, matcher: Matcher) -> Columns:
+    """The runs of repeated windows, without content, and then the passages that crowded routes pass on."""
+    counts, (repeated, standing) = shard["windows"].to_numpy(), matcher(shard)
+    repeats = _flagged_runs(repeated, counts)
+    passed_on = _flagged_runs(standing & np.repeat(shard["parts"].to_numpy() > 1, counts), counts)
+    contents = [None] * len(repeats[0]) + _under_windows(shard["content"].combine_chunks(), *passed_on, routing)
+    return [*_placed(shard, *map(np.concatenate, zip(repeats, passed_on))), contents]
+
+
+def _flagged_runs(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage, offset and length of each run of flagged windows, in passages of ``counts`` windows."""
+    bounds = np.cumsum(counts) - counts
+    cuts = np.union1d(bounds, np.flatnonzero(flags[1:] != flags[:-1]) + 1)
+    firsts, lengths = cuts[flags[cuts]], np.diff(cuts, append=len(flags))[flags[cuts]]
+    owners = np.searchsorted(bounds, firsts, "right") - 1
+    return owners, firsts - bounds[owners], lengths
+
+
+def _placed(texts: pa.Table | pa.RecordBatch, owners: np.ndarray, offsets: np.ndarray, windows: np.ndarray) -> Columns:
+    doc_ids, versions, starts = (texts[name].to_numpy()[owners] for name in PLACE)
+    return [doc_ids, versions, starts + offsets, windows]
+
+
+def _under_windows(
+    texts: pa.Array, owners: np.ndarray, offsets: np.ndarray, windows: np.ndarray, routing: Routing
+) -> list[bytes]:
+    if not len(owners):
+        return []
+    ends = offsets + windows + routing.window - 1
+    if routing.in_words:
+        data, word_starts, word_ends, bounds = tokenised(texts, WORDS)
+        starts, ends = word_starts[bounds[owners] + offsets], word_ends[bounds[owners] + ends - 1]
+    else:
+        data, bounds = flattened(texts)
+        starts, ends = bounds[owners] + offsets, bounds[owners] + ends
+    whole = data.tobytes()
+    return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]

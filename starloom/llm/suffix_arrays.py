@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import flattened, ranges, windows
-from starloom.llm.passages import CROWD, REPEATS, Routing, removed_units, repeat_runs, route_passages, with_spans
-from starloom.llm.tasks import Columns, map_shards
+from starloom.llm.passages import CROWD, Routing, find_repeats, placed_texts, removed_units, shared_passages, with_spans
 from starloom.sources.scratch import Workspace
 
 
@@ -34,11 +33,11 @@ def remove_repeated_bytes(
     repeats itself. The last three settings affect speed and memory alone.
     """
     stretches = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 12, min_bytes})
+    routing = Routing(False, stretches, shard_bytes, crowd)
+    matcher = partial(_matched, min_bytes=min_bytes, batch_suffixes=batch_suffixes)
     with Workspace(docs.sparkSession) as space:
-        routed = route_passages(docs, Routing(False, stretches, crowd), space)
-        search = partial(_repeats, min_bytes=min_bytes, batch_suffixes=batch_suffixes)
-        repeats = map_shards(routed.passages, "route", routed.shard_count(shard_bytes), search, REPEATS)
-        found = with_spans(docs, [repeats, *routed.later_copies], min_bytes)
+        passages = shared_passages(placed_texts(docs), routing, space)
+        found = with_spans(docs, find_repeats(passages, routing, matcher, space), min_bytes)
     return found.withColumn("content", F.col("text").cast("binary")).select(
         "doc_id",
         "document",
@@ -119,7 +118,7 @@ class SuffixLevels:
         return signs
 
 
-def _repeats(shard: pa.Table, min_bytes: int, batch_suffixes: int) -> Columns:
+def _matched(shard: pa.Table, min_bytes: int, batch_suffixes: int) -> tuple[np.ndarray, np.ndarray]:
     """Index each distinct passage of a shard once. One with copies is repeated throughout."""
     encoded = shard["content"].combine_chunks().dictionary_encode()
     content_of = encoded.indices.to_numpy()
@@ -128,10 +127,14 @@ def _repeats(shard: pa.Table, min_bytes: int, batch_suffixes: int) -> Columns:
     index = SuffixLevels(data, min_bytes)
     for first in range(0, len(starts), batch_suffixes):
         index.add(starts[first : first + batch_suffixes])
+    indexed = np.zeros(len(data), bool)
+    indexed[np.concatenate([level.starts for level in index.levels])] = True
 
-    has_copies = np.bincount(content_of, shard["copies"].to_numpy())[content_of] > 1
+    _, firsts, copies = np.unique(content_of, return_index=True, return_counts=True)
     counts = shard["windows"].to_numpy()
-    return repeat_runs(shard, np.repeat(has_copies, counts) | index.repeated[ranges(offsets[content_of], counts)])
+    has_copies, is_first = copies[content_of] > 1, firsts[content_of] == np.arange(len(shard))
+    starts = ranges(offsets[content_of], counts)
+    return np.repeat(has_copies, counts) | index.repeated[starts], np.repeat(is_first, counts) & indexed[starts]
 
 
 def _outside_spans() -> Column:

@@ -9,7 +9,6 @@ lie. A larger one would not fit, so each automaton stays in the task that built
 to it stream through it there. The result is the same.
 """
 
-import math
 import pickle
 from collections.abc import Sequence
 from functools import partial
@@ -23,14 +22,13 @@ from starloom.llm.arrays import WORDS, ranges, tokenised
 from starloom.llm.passages import (
     CROWD,
     PLACE,
-    REPEATS,
     SPANS,
-    Routed,
+    Passages,
     Routing,
+    find_repeats,
     placed_texts,
     removed_units,
-    repeat_runs,
-    route_passages,
+    shared_passages,
     with_spans,
 )
 from starloom.llm.tasks import Columns, column_function, map_shards
@@ -55,15 +53,14 @@ def remove_repeated_words(
     hash, and rows that agree in id and text are one document and share its result. The last three settings affect
     speed and memory alone.
     """
-    stretches = sorted({max(2 * min_words // 5, 1), min_words})
+    routing = Routing(True, sorted({max(2 * min_words // 5, 1), min_words}), shard_words, crowd)
     with Workspace(docs.sparkSession) as space:
-        routed = route_passages(docs, Routing(True, stretches, crowd), space)
-        if routed.size <= broadcast_words:
-            found = _streamed_in_place(docs, routed, min_words, shard_words)
+        reference = shared_passages(placed_texts(docs), routing, space)
+        if reference.size <= broadcast_words:
+            found = _streamed_in_place(docs, reference, min_words, shard_words)
         else:
-            search = partial(_repeats, min_words=min_words)
-            repeats = map_shards(routed.passages, "route", routed.shard_count(shard_words), search, REPEATS)
-            found = with_spans(docs, [repeats, *routed.later_copies], min_words)
+            repeats = find_repeats(reference, routing, partial(_matched, min_words=min_words), space)
+            found = with_spans(docs, repeats, min_words)
     rest = column_function(_outside_spans, "n_words long, kept_text string")("text", "spans")
     return found.withColumn("rest", rest).select(
         "doc_id", "document", "rest.n_words", "spans", removed_units().alias("n_removed"), "rest.kept_text"
@@ -130,8 +127,12 @@ class ReferenceShard:
         self._automaton = SuffixAutomaton([word for words in texts for word in words])
         self._places = _places(ordered.select(PLACE).take(firsts), np.array([len(words) for words in texts]))
 
-    def earlier_windows(self, texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The number of windows in each text, and for each window whether this shard has it at an earlier place."""
+    def matches(self, texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stream placed texts through the automaton.
+
+        Returns the number of windows in each, and for each window where the automaton has it first (or -1) and whether
+        that is an earlier place.
+        """
         encoded = texts["content"].combine_chunks().dictionary_encode()
         found = [self._automaton.first_starts(text.split(), self._window) for text in encoded.dictionary.to_pylist()]
         counts, content_of = np.array([len(starts) for starts in found]), encoded.indices.to_numpy()
@@ -141,7 +142,7 @@ class ReferenceShard:
         for of_reference, own in zip(self._places, _places(texts, counts[content_of])):
             earlier |= undecided & (of_reference[firsts] < own)
             undecided &= of_reference[firsts] == own
-        return counts[content_of], earlier
+        return counts[content_of], firsts, earlier
 
 
 def _places(texts: pa.Table, counts: np.ndarray) -> list[np.ndarray]:
@@ -150,22 +151,26 @@ def _places(texts: pa.Table, counts: np.ndarray) -> list[np.ndarray]:
     return [np.repeat(doc_ids, counts), np.repeat(versions, counts), ranges(starts, counts)]
 
 
-def _repeats(shard: pa.Table, min_words: int) -> Columns:
-    return repeat_runs(shard, ReferenceShard(shard, min_words).earlier_windows(shard)[1])
+def _matched(shard: pa.Table, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    _, firsts, earlier = ReferenceShard(shard, min_words).matches(shard)
+    # The copies of a repeated row all lie at the first place, and only one of them stands for the window.
+    at_first, standing = np.flatnonzero(~earlier), np.zeros(len(firsts), bool)
+    standing[at_first[np.unique(firsts[at_first], return_index=True)[1]]] = True
+    return earlier, standing
 
 
-def _streamed_in_place(docs: DataFrame, routed: Routed, min_words: int, shard_words: int) -> DataFrame:
+def _streamed_in_place(docs: DataFrame, reference: Passages, min_words: int, shard_words: int) -> DataFrame:
     def built(shard: pa.Table) -> Columns:
         return [[pickle.dumps(ReferenceShard(shard, min_words))]]
 
-    automata = map_shards(routed.passages, "route", math.ceil((routed.size + 1) / shard_words), built, "shard binary")
+    automata = map_shards(reference.rows, "route", reference.size // shard_words + 1, built, "shard binary")
     shards = docs.sparkSession.sparkContext.broadcast([pickle.loads(row.shard) for row in automata.collect()])
 
     def spans(*columns: pa.Array) -> list[list[tuple[int, int]]]:
         texts = pa.table(list(columns), ["content", *PLACE])
         counts, earlier = np.zeros(len(texts), int), False
         for shard in shards.value:
-            counts, in_shard = shard.earlier_windows(texts)
+            counts, _, in_shard = shard.matches(texts)
             earlier |= in_shard
         of_texts = np.split(np.broadcast_to(earlier, counts.sum()), np.cumsum(counts)[:-1])
         return [_covered(np.flatnonzero(of_text), min_words) for of_text in of_texts]

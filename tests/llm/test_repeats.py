@@ -9,10 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm.passages import Routing, route_passages
+from starloom.llm import passages
 from starloom.llm.suffix_arrays import SuffixLevels, remove_repeated_bytes
 from starloom.llm.suffix_automata import SuffixAutomaton, remove_repeated_words
-from starloom.sources.scratch import Workspace
 from tests.llm.corpora import odd_docs, prose, spans_of, table
 from tests.support import bag
 
@@ -109,8 +108,15 @@ def test_kept_words_keep_their_layout(spark):
     assert bag(found.select("doc_id", "kept_text")) == bag([(1, "a b c"), (2, " x\n\ny\tz\n")])
 
 
-def test_no_route_stays_crowded_around_boilerplate(spark):
-    docs = table(spark, [(n, f"{prose(n, 40)} {prose(0, 90)} {prose(-n - 1000, 40)}") for n in range(1, 301)])
-    with Workspace(spark) as space:
-        passages = route_passages(docs, Routing(False, [100, 367, 400], crowd=20), space).passages
-        assert passages.groupBy("route").count().agg(F.max("count")).first()[0] <= 20
+def test_boilerplate_is_spread_over_shards_and_thinned_out_before_it_is_routed_again(spark, monkeypatch):
+    steps, map_shards = [], passages.map_shards
+
+    def watched(rows, key, *given):
+        steps.append(rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first())
+        return map_shards(rows, key, *given)
+
+    monkeypatch.setattr(passages, "map_shards", watched)
+    docs = [(n, f"{prose(n, 40)} {prose(0, 90)} {prose(n + 1000, 40)}") for n in range(1, 301)]
+    rows = remove_repeated_bytes(table(spark, docs), crowd=20).select("doc_id", "n_bytes", "n_removed", "kept_bytes")
+    assert bag(rows) == bag(row[:4] for row in expected_bytes(docs, 400))
+    assert len(steps) > 1 and all(largest <= 40 and total <= 2 * steps[0][1] for largest, total in steps), steps
