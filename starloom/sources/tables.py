@@ -176,9 +176,12 @@ class Table:
         )
 
     def read_for_update(self) -> DataFrame:
-        """Finish a :meth:`rewrite` that was stopped midway, then read."""
+        """Follow a replacement by another application, finish a :meth:`rewrite` that was stopped, then read."""
+        state = self.state()
+        stored = self.as_stored(state)
+        stored.enter(state["slot"])
         for staging in self._pending():
-            self.as_stored()._apply(staging)
+            stored._apply(staging)
         return self.read()
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str | None] = ()) -> None:

@@ -97,6 +97,13 @@ def test_a_new_catalog_finds_the_stored_rows(spark, warehouse, table):
     assert bag(reopened.read("silver", "things")) == bag(OLD)
 
 
+def test_a_merge_starts_from_what_another_catalog_has_stored(spark, warehouse, table):
+    other = Warehouse(spark, warehouse.location, f"{warehouse.prefix}_other")
+    other.stored_table("silver", "things").replace(frame(spark, COLUMNS, [(8, "y")]))
+    table.merge(frame(spark, COLUMNS, [(9, "z")]), ["id"])
+    assert bag(table.read()) == bag([(8, "y"), (9, "z")])
+
+
 def test_a_prefix_belongs_to_one_location(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="another prefix"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.prefix)
