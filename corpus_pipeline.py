@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import stages
 from starloom.llm.documents import read_table
-from starloom.sources.scratch import written
+from starloom.sources.scratch import Workspace, written
 
 STAGES = [
     ("toxicity", stages.without_toxic),
@@ -17,7 +17,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. Each result is stored in the shared folder and read again."""
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    with Workspace(spark) as space:
+        for _, stage in earlier:
+            docs = space.written(stage(spark, docs, sf_dir))
+        return written(last(spark, docs, sf_dir))
