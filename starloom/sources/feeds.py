@@ -5,16 +5,21 @@ becomes null. Every file is read by the grammar of :mod:`starloom.functions.csv`
 for, whatever other files lie beside it.
 """
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from starloom.functions.csv import fitting_types, has_odd_quotes, narrowest_type, split_record
 from starloom.operators.joins import broadcast_within_limit, lookup
 from starloom.schemas import BRONZE, LOCATIONS
-from starloom.sources.lines import parse_placed_lines, parse_records, place_lines, read_lines
-from starloom.sources.scratch import written
+from starloom.sources.lines import parse_placed_lines, parse_records, place_counted_lines
+
+_SPLITS = """
+    file_path string, task int, first_id long, last_id long, shift long,
+    spans_lines boolean, earlier_flips long, earlier_flip_no long"""
 
 
 def source_system(feed: str) -> str:
@@ -70,19 +75,24 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str, *, single_line: bool = False) -> None:
-        self._lines = read_lines(spark, path)
-        is_open = F.lit(False) if single_line else has_odd_quotes(F.col("line"))
-        splits = (
-            self._lines.groupBy("file_path", "file_block_start")
-            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last"), F.bool_or(is_open).alias("open"))
-            .toArrow()
-            .sort_by("file_block_start")
+        self._lines = spark.read.text(path, lineSep="\n").select(
+            F.spark_partition_id().alias("task"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
+            "_metadata",
+        )
+        flips = F.lit(False) if single_line else has_odd_quotes(F.col("line"))
+        counted = self._lines.groupBy("_metadata.file_path", "_metadata.file_block_start", "task").agg(
+            F.min("line_id").alias("first_id"),
+            F.max("line_id").alias("last_id"),
+            F.count_if(flips).alias("flips"),
+            F.max(F.when(flips, F.col("line_id")).otherwise(-1)).alias("last_flip_id"),
+            F.min_by(flips, "line_id").alias("first_flips"),
         )
-        of_file = splits.to_pandas().groupby("file_path")
-        splits = splits.append_column("shift", pc.subtract(of_file["lines"].cumsum().to_numpy(), splits["last"]))
-        splits = splits.append_column("spans_lines", [of_file["open"].transform("any").to_numpy(bool)])
-        self._any_spans_lines = pc.any(splits["open"]).as_py()
-        self._splits = broadcast_within_limit(spark.createDataFrame(splits), splits.nbytes)
+        splits = _with_carried_state(counted.toArrow().to_pandas())
+        self._any_spans_lines = splits["spans_lines"].any()
+        table = pa.Table.from_pandas(splits, to_arrow_schema(StructType.fromDDL(_SPLITS)))
+        self._splits = broadcast_within_limit(spark.createDataFrame(table), table.nbytes)
 
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file that has a line."""
@@ -99,13 +109,13 @@ class CsvFiles:
     def records(self, schema: StructType) -> DataFrame:
         """Every record with its ``file_path``, ``line_no``, the declared columns, and its ``fault`` if it has one."""
         lines = self._numbered().where("line_no != 1")
-        plain = lines.where("NOT spans_lines").select("file_path", "line_no", _without_return().alias("line"))
+        plain = lines.where("spans_lines IS NOT TRUE").select("file_path", "line_no", _without_return().alias("line"))
         records = parse_records(plain.where("line != ''"), schema).drop("line")
         if not self._any_spans_lines:
             return records
-        placed = place_lines(lines.where("spans_lines").select("file_path", "line_no", "line_id", "line"))
+        placed = place_counted_lines(_with_flips_before(lines.where("spans_lines")))
         placed = placed.withColumn("line", F.when(F.col("ends_inside"), F.col("line")).otherwise(_without_return()))
-        spanning = parse_placed_lines(written(placed.where("starts_inside OR line != ''")), schema)
+        spanning = parse_placed_lines(placed.where("starts_inside OR line != ''"), schema)
         return records.union(spanning.select(*records.columns))
 
     def read(self, schema: StructType) -> DataFrame:
@@ -122,8 +132,39 @@ class CsvFiles:
         return [name and DataType.fromDDL(name) for name in texts.agg(*map(narrowest_type, fitting)).first()]
 
     def _numbered(self) -> DataFrame:
-        located = lookup(self._lines, self._splits, ["file_path", "file_block_start"], "inner")
-        return located.withColumn("line_no", F.col("line_id") + F.col("shift"))
+        in_split = F.expr("line_id BETWEEN first_id AND last_id")
+        located = lookup(self._lines.drop("_metadata"), self._splits, ["task"], also=in_split)
+        shift = F.coalesce("shift", F.raise_error("The files or their splits have changed since the first pass"))
+        return located.withColumn("line_no", F.col("line_id") + shift)
+
+
+def _with_carried_state(splits: pd.DataFrame) -> pd.DataFrame:
+    """Tell each split what came before it in its file: the lines, and those that open or close a quoted field."""
+    splits = splits.sort_values("file_block_start", ignore_index=True)
+    file, lines = splits["file_path"], splits["last_id"] - splits["first_id"] + 1
+    shift = lines.groupby(file).cumsum() - splits["last_id"]
+    flips = splits["flips"] - (splits["first_flips"] & (splits["first_id"] + shift == 1))
+    last_flip_no = (splits["last_flip_id"] + shift).where(flips > 0, 0).groupby(file).cummax()
+    return splits.assign(
+        shift=shift,
+        spans_lines=flips.groupby(file).transform("sum") > 0,
+        earlier_flips=flips.groupby(file).cumsum() - flips,
+        earlier_flip_no=last_flip_no.groupby(file).shift(fill_value=0),
+    )
+
+
+def _with_flips_before(lines: DataFrame) -> DataFrame:
+    """Carry on from :func:`_with_carried_state` within each split. No two lines of a file share a number here."""
+    flips = has_odd_quotes(F.col("line"))
+    earlier = Window.partitionBy("first_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    flip_no = F.coalesce(F.max(F.when(flips, F.col("line_no"))).over(earlier), "earlier_flip_no")
+    return lines.withColumns(
+        {
+            "line_id": F.lit(0),
+            "flips_before": F.col("earlier_flips") + F.count_if(flips).over(earlier),
+            "flip_line_before": F.struct(flip_no.alias("line_no"), F.lit(0).alias("line_id")),
+        }
+    )
 
 
 def _without_return() -> Column:

@@ -4,7 +4,9 @@ Lines have ``file_path``, ``line_no`` (from 1, the header first), ``line``, and
 share a number.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -24,37 +26,33 @@ LINES_PER_BLOCK = 8192
 RECORD = ["file_path", "record_line_no", "record_line_id"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as lines that end in LF, not yet numbered. ``line_id`` counts up within each split of a file."""
-    return spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-
-
 def starts_record() -> Column:
     """Whether a line that lies outside any quoted field is the start of a record."""
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
-def record_fault(fields: Column, schema: StructType) -> Column:
-    """The fault of a split record against declared columns, which bind by position; null for a good record."""
+def record_fault(fields: Column, schema: StructType, values: Sequence[Column] = ()) -> Column:
+    """The fault of a split record against declared columns, which bind by position; null for a good record.
+
+    Pass its typed ``values`` if they have been computed already.
+    """
     fault = F.when(fields.isNull(), BAD_QUOTING).when(F.size(fields) != len(schema), BAD_WIDTH)
-    for place, column in enumerate(schema):
+    for place, (column, value) in enumerate(zip(schema, values or _typed_values(fields, schema))):
         if column.dataType != StringType():
-            field = F.get(fields, place)
-            fault = fault.when((field != "") & typed_value(field, column.dataType).isNull(), BAD_VALUE)
+            fault = fault.when(value.isNull() & (F.get(fields, place) != ""), BAD_VALUE)
     return fault
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add ``fault`` and the declared columns to rows whose ``line`` is a whole record. Works on streams too."""
-    fields = F.col("_fields")
-    values = [typed_value(F.get(fields, place), c.dataType).alias(c.name) for place, c in enumerate(schema)]
+    fields, values = F.col("_fields"), list(map(F.col, schema.names))
     split = with_computed(records, _fields=split_record(F.col("line")))
-    return split.select(*records.columns, record_fault(fields, schema).alias("fault"), *values)
+    typed = with_computed(split, **dict(zip(schema.names, _typed_values(fields, schema))))
+    return typed.select(*records.columns, record_fault(fields, schema, values).alias("fault"), *values)
+
+
+def _typed_values(fields: Column, schema: StructType) -> list[Column]:
+    return [typed_value(F.get(fields, place), column.dataType) for place, column in enumerate(schema)]
 
 
 def place_lines(lines: DataFrame) -> DataFrame:
@@ -70,12 +68,26 @@ def place_lines(lines: DataFrame) -> DataFrame:
     )
     block = whole_quotient(F.col("line_no"), LINES_PER_BLOCK)
     counted = with_preceding(marked, ["file_path"], order, sums=["flips"], maxima=["flip_line"], slice_by=block)
-    return counted.selectExpr(
-        *lines.columns,
-        "flips_before % 2 = 1 AS starts_inside",
-        "(flips_before + flips) % 2 = 1 AS ends_inside",
-        *(f"if(flips_before % 2 = 1, flip_line_before.{name}, {name}) AS record_{name}" for name in order),
-    ).where(F.col("starts_inside") | starts_record())
+    return place_counted_lines(counted)
+
+
+def place_counted_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`place_lines`, given the number of earlier lines with odd quotes and the last of them.
+
+    These are in ``flips_before`` and ``flip_line_before``.
+    """
+    inside = F.col("flips_before") % 2 == 1
+    start = F.when(inside, F.col("flip_line_before")).otherwise(F.struct("line_no", "line_id"))
+    return lines.where(inside | starts_record()).select(
+        "file_path",
+        "line_no",
+        "line_id",
+        "line",
+        inside.alias("starts_inside"),
+        (inside != has_odd_quotes(F.col("line"))).alias("ends_inside"),
+        start["line_no"].alias("record_line_no"),
+        start["line_id"].alias("record_line_id"),
+    )
 
 
 def parse_placed_lines(placed: DataFrame, schema: StructType) -> DataFrame:
@@ -96,10 +108,11 @@ def parse_placed_lines(placed: DataFrame, schema: StructType) -> DataFrame:
             .alias("fault")
         )
     )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "line")))
     joined = (
         lookup(placed.where(spans), verdicts.where(F.col("fault").isNull()), RECORD, "semi")
         .groupBy(*RECORD)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"))
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
     whole = placed.where(~spans).select(*RECORD, "line").unionByName(joined)
     return (

@@ -90,10 +90,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert row == expected_row or all(map(_same, row, expected_row)), f"{row} instead of {expected_row}"
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The plan as ``explain`` prints it: final if the result has been read, else initial."""
     with redirect_stdout(StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -14,8 +14,9 @@ from starloom.plans.silver import fill_silver
 from starloom.reports import queries as reports
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from starloom.session import setting
+from starloom.sources.feeds import read_feed
 from starloom.streaming.queries import stream_fact_sales
-from tests.support import assert_matches_sql, frame, physical_plan
+from tests.support import assert_matches_sql, frame, physical_plan, write_feeds
 
 
 @pytest.fixture
@@ -29,6 +30,13 @@ def test_row_rules_are_one_compiled_stage(silver, table):
     assert "*(1) Project" in plan and "Exchange" not in plan
 
 
+def test_the_sales_are_parsed_and_cleansed_by_methods_that_the_jvm_compiles(spark, silver, tmp_path):
+    # The JVM only interprets a method of more than 8,000 bytes, which takes several times as long.
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        for rows in (read_feed(spark, write_feeds(tmp_path, {}), SALES), silver(SALES)):
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(rows, "codegen")))) < 8000
+
+
 def test_customers_are_reduced_before_their_only_shuffle(silver):
     _, below = physical_plan(silver(CUSTOMERS)).split("Exchange")
     assert "partial_min" in below

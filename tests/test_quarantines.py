@@ -34,9 +34,9 @@ def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark, warehouse
 
 
 def test_lines_that_share_a_number_all_count_in_the_order_of_their_ids(spark, warehouse):
-    lines = [(2, 'd"', 4), (2, 'C1,"a', 1), (2, 'C2,"c', 3), (2, 'b"', 2), (1, "cid,cntry", 5), (1, "cid,cntry", 6)]
+    lines = [(2, 'd"', 4), (2, 'C1,"a', 1), (2, 'C2,"c', 3), (2, 'B"', 2), (1, "cid,cntry", 5), (1, "cid,cntry", 6)]
     good = load_landed_feed(warehouse, frame(spark, FEED_LINES, [(LOCATIONS, "f", *line) for line in lines]), LOCATIONS)
-    assert bag(good.read()) == bag([("f", 2, "C1", "a\nb"), ("f", 2, "C2", "c\nd")])
+    assert bag(good.read()) == bag([("f", 2, "C1", "a\nB"), ("f", 2, "C2", "c\nd")])
 
 
 def test_a_delivery_in_two_parts_and_again_keeps_every_keyless_row_once(spark, warehouse):
