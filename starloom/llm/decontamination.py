@@ -22,7 +22,7 @@ from starloom.llm.tasks import column_function
 from starloom.operators.ordering import with_preceding
 from starloom.sources.scratch import written
 
-LEAKS = "array<struct<item_id: long, edits: int>>"
+LEAKS = "array<struct<item_id: long, in_part: boolean, edits: int>>"
 
 _ASCII_SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK blocks.
@@ -35,14 +35,16 @@ def find_leaks(
     *,
     error_rate: float = 0.1,
     min_length: int = 20,
+    min_line_length: float = math.inf,
     shard_chars: int = 2_000_000,
 ) -> DataFrame:
     """List for every row the items of ``benchmark`` (``item_id``, ``text``) that some stretch of its text matches.
 
     Both sides are :func:`normalised`, and an item may differ by ``error_rate`` of its characters. Items that are null
-    or shorter than ``min_length`` prove nothing and are ignored; repeated items count once.
+    or shorter than ``min_length`` prove nothing and are ignored; repeated items count once. Each line of an item that
+    has ``min_line_length`` characters is also looked for on its own, which finds items that were cut up.
 
-    Returns ``doc_id``, ``document``, ``leaks`` (``item_id`` and fewest ``edits``, in the order of the ids) and
+    Returns ``doc_id``, ``document``, ``leaks`` (by ``item_id``: whether only ``in_part``, and the fewest ``edits``) and
     ``is_contaminated``. A null or empty text has no leak, and null or repeated ids on either side are passed through.
 
     The documents are never shuffled. The items are broadcast in shards of about ``shard_chars`` characters, and each
@@ -52,7 +54,7 @@ def find_leaks(
     for number, shard in enumerate(_shards(benchmark, shard_chars)):
         # Storing the pass before keeps one shard in a worker's memory at a time.
         found = written(found) if number else found
-        leaks = _leaks(docs, ItemIndex(shard.collect(), error_rate, min_length))
+        leaks = _leaks(docs, ItemIndex(shard.collect(), error_rate, min_length, min_line_length))
         found = found.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
     return found.withColumn("is_contaminated", F.size("leaks") > 0)
 
@@ -86,6 +88,7 @@ def fewest_edits(pattern: str, text: str) -> int:
 
 class _Item(NamedTuple):
     item_id: int | None
+    in_part: bool
     text: str
     budget: int
     half_pieces: list[str]
@@ -94,32 +97,46 @@ class _Item(NamedTuple):
 class ItemIndex:
     """The pieces of one shard of benchmark items."""
 
-    def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float, min_length: int) -> None:
+    def __init__(
+        self,
+        items: Iterable[tuple[int | None, str]],
+        error_rate: float,
+        min_length: int,
+        min_line_length: float = math.inf,
+    ) -> None:
         if not 0 <= error_rate < 1:
             raise ValueError("The error rate must be at least 0 and below 1")
         self._items: list[_Item] = []
         self._pieces = ahocorasick.Automaton()
-        holders = defaultdict(list)
-        for item_id, text in dict.fromkeys((item_id, normalised(text)) for item_id, text in items):
+        holders, wanted = defaultdict(list), {}
+        for item_id, text in items:
+            lines = (line for line in map(normalised, text.split("\n")) if len(line) >= min_line_length)
+            wanted |= {(item_id, line): True for line in lines} | {(item_id, normalised(text)): False}
+        for (item_id, text), in_part in wanted.items():
             if len(text) >= max(min_length, 1):
                 budget = math.floor(error_rate * len(text))
                 for offset, piece in _cut(text, budget + 1):
                     holders[piece].append((len(self._items), offset + len(piece) - 1))
-                self._items.append(_Item(item_id, text, budget, [half for _, half in _cut(text, 2 * budget + 2)]))
+                half_pieces = [half for _, half in _cut(text, 2 * budget + 2)]
+                self._items.append(_Item(item_id, in_part, text, budget, half_pieces))
         for piece, held in holders.items():
             self._pieces.add_word(piece, held)
         self._pieces.make_automaton()
 
-    def leaks(self, text: str | None) -> list[tuple[int | None, int]]:
-        """The id and the fewest edits of each item that the text holds."""
+    def leaks(self, text: str | None) -> list[tuple[int | None, bool, int]]:
+        """For each item that the text holds: its id, whether only a line of it, and the fewest edits."""
         if not text or not self._items:
             return []
         text, starts = normalised(text), defaultdict(set)
         for end, held in self._pieces.iter(text):
             for number, end_in_item in held:
                 starts[number].add(end - end_in_item)
-        verified = ((self._items[number], _verified(self._items[number], text, at)) for number, at in starts.items())
-        return [(item.item_id, edits) for item, edits in verified if edits <= item.budget]
+        found = defaultdict(list)
+        for number, at in starts.items():
+            item = self._items[number]
+            if (edits := _verified(item, text, at)) <= item.budget:
+                found[item.item_id].append((item.in_part, edits))
+        return [(item_id, *min(matches)) for item_id, matches in found.items()]
 
 
 def _cut(text: str, count: int) -> Iterator[tuple[int, str]]:

@@ -38,8 +38,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return find_leaks(docs, read_table(spark, data_dir, "benchmark")).where("NOT is_contaminated").select("document.*")
+    """Drop the documents that hold an item of the folder's benchmark, or one of its long lines.
+
+    An item that many documents quote may have lost some of its lines as boilerplate by now.
+    """
+    found = find_leaks(docs, read_table(spark, data_dir, "benchmark"), min_line_length=40)
+    return found.where("NOT is_contaminated").select("document.*")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_the_bit_parallel_distance_is_exact(pattern, text):
 )
 def test_no_match_within_the_budget_is_missed(items, text, error_rate):
     distances = [(number, plain_fewest_edits(item, text)) for number, item in enumerate(items)]
-    expected = [(number, edits) for number, edits in distances if edits <= math.floor(error_rate * len(items[number]))]
+    expected = [(n, False, edits) for n, edits in distances if edits <= math.floor(error_rate * len(items[n]))]
     assert sorted(ItemIndex(enumerate(items), error_rate, 1).leaks(text)) == expected
 
 
@@ -53,10 +53,17 @@ def test_copied_reformatted_and_edited_items_are_found(spark, shard_chars):
     found = find_leaks(table(spark, docs + odd_docs()), benchmark, shard_chars=shard_chars).collect()
     assert len(found) == len(docs + odd_docs())
     assert bag((row.doc_id, *map(tuple, row.leaks)) for row in found if row.is_contaminated) == bag(
-        [(1, (1, 0)), (2, (1, 0)), (3, (1, 2)), (None, (None, 0), (1, 0))]
+        [(1, (1, False, 0)), (2, (1, False, 0)), (3, (1, False, 2)), (None, (None, False, 0), (1, False, 0))]
     )
 
 
+def test_a_long_line_gives_away_an_item_that_was_cut_up():
+    lines = [prose(1, 12), prose(2, 30), prose(3, 4)]
+    index = ItemIndex([(7, "\n".join(lines))], 0.1, 20, min_line_length=40)
+    texts = [" ".join(lines), f"{lines[0]}\n{lines[2]}", lines[2]]
+    assert list(map(index.leaks, texts)) == [[(7, False, 0)], [(7, True, 0)], []]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_leaks(table(spark, odd_docs()), frame(spark, "item_id long, text string", []))
     assert found.where("NOT is_contaminated").count() == len(odd_docs())
