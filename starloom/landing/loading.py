@@ -25,10 +25,10 @@ def sort_records(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
         bad = lookup(placed, faults.toDF(*RECORD, "fault"), RECORD, "inner")
     else:
         records = parse_records(own.where(starts_record()), schema)
-        bad = records.where(fault.isNotNull()).withColumn("record_line_no", F.col("line_no"))
+        bad = records.where(fault.isNotNull()).selectExpr("*", "line_no AS record_line_no", "line_id AS record_line_id")
     return (
         records.where(fault.isNull()).select("file_path", "line_no", *schema.names),
-        bad.selectExpr("file_path", "record_line_no", "line_no", "line AS raw_text", "fault AS reason"),
+        bad.selectExpr(*RECORD, "line_no", "line_id", "line AS raw_text", "fault AS reason"),
     )
 
 

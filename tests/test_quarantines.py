@@ -17,7 +17,7 @@ def test_every_landed_record_is_loaded_or_quarantined(spark, warehouse, odd_dir,
     good = load_landed_feed(warehouse, lines, feed).read()
     bad = warehouse.read("bronze", f"{feed}_landed_quarantine")
     statement = standalone(f"SELECT sum(record_count) FROM validate_feed_files WHERE feed = '{feed}'")
-    records = good.count() + bad.select("file_path", "record_line_no").distinct().count()
+    records = good.count() + bad.select("file_path", "record_line_no", "record_line_id").distinct().count()
     assert [(records,)] == duck(odd_dir).sql(statement).fetchall()
     assert bag([]) < bag(bad.select("file_path", "line_no", "raw_text")) < bag(lines.drop("feed", "line_id"))
 
@@ -29,7 +29,7 @@ def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark, warehouse
     good = load_landed_feed(warehouse, frame(spark, FEED_LINES, rows), LOCATIONS).read()
     assert bag(good) == bag([("broken", 2, "C1", "US"), ("sound", 2, "C4", "a\n\nb")])
     assert bag(warehouse.read("bronze", f"{LOCATIONS}_landed_quarantine")) == bag(
-        [("broken", 3, 3, 'C2,"open', "bad_quoting"), ("broken", 3, 4, "C3,DE", "bad_quoting")]
+        [("broken", 3, 0, 3, 0, 'C2,"open', "bad_quoting"), ("broken", 3, 0, 4, 0, "C3,DE", "bad_quoting")]
     )
 
 
