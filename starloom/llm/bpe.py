@@ -155,9 +155,7 @@ def encode(text: Column | str, vocabulary: Broadcast[Vocabulary]) -> Column:
     """The token ids of a whole text, each piece of the split pattern on its own. A null or empty text has none."""
 
     def encoded(texts: pa.Array) -> pa.Array:
-        packed = [vocabulary.value.packed_ids(text) for text in texts.to_pylist()]
-        offsets = [offset // 4 for offset in accumulate(map(len, packed), initial=0)]
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        return _as_lists(list(map(vocabulary.value.packed_ids, texts.to_pylist())))
 
     return column_function(encoded, "array<int>")(_or_empty(text))
 
@@ -166,22 +164,24 @@ def decode(ids: Column | str, vocabulary: Broadcast[Vocabulary]) -> Column:
     """The bytes of a list of token ids; null if the list is null or holds an id that is null or unknown."""
 
     def decoded(lists: pa.Array) -> pa.Array:
-        tokens = pa.array(vocabulary.value.tokens, pa.binary())
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        spelled = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-        offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+        return _decoded(lists, vocabulary.value)
 
     return column_function(decoded, "binary")(ids)
 
 
-def pack(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which training jobs read them."""
+def round_trip(text: Column | str, vocabulary: Broadcast[Vocabulary], *, packed: bool = False) -> Column:
+    """The ``ids`` of :func:`encode` and the bytes that they are ``decoded`` to, from one worker instead of two.
 
-    def packed(lists: pa.Array) -> list[bytes | None]:
-        return [None if ids is None else ids.astype("<u4").tobytes() for ids in lists.to_numpy(zero_copy_only=False)]
+    With ``packed``, the ids come as little-endian unsigned 32-bit integers, the form in which training jobs read them.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        as_bytes = list(map(vocabulary.value.packed_ids, texts.to_pylist()))
+        lists = _as_lists(as_bytes)
+        ids = pa.array(as_bytes, pa.binary()) if packed else lists
+        return pa.StructArray.from_arrays([ids, _decoded(lists, vocabulary.value)], ["ids", "decoded"])
 
-    return column_function(packed, "binary")(ids)
+    return column_function(both, f"ids {'binary' if packed else 'array<int>'}, decoded binary")(_or_empty(text))
 
 
 def prefix_table(
@@ -211,6 +211,19 @@ def table_ids(table: Column | str, vocabulary: Broadcast[Vocabulary]) -> Column:
     return column_function(read_back, "array<int>")(table)
 
 
+def _as_lists(packed: list[bytes]) -> pa.Array:
+    offsets = [offset // 4 for offset in accumulate(map(len, packed), initial=0)]
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+
+
+def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    tokens = pa.array(vocabulary.tokens, pa.binary())
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    spelled = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+    offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+
+
 def _or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

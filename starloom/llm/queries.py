@@ -43,13 +43,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, with digests of their ids and of the bytes that they decode to."""
-    vocabulary = default_vocabulary(spark)
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    tokens = bpe.round_trip("text", default_vocabulary(spark), packed=True).alias("tokens")
+    encoded = _documents(spark, data_dir).select("doc_id", tokens)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        "length(tokens.ids) DIV 4 AS n_tokens",
+        "sha2(tokens.ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 

@@ -48,8 +48,10 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """For every row ``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to its text."""
-    vocabulary = default_vocabulary(spark)
-    encoded = corpus(docs).withColumn("token_ids", bpe.encode("text", vocabulary))
-    round_trips = bpe.decode("token_ids", vocabulary) == F.col("text").cast("binary")
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    encoded = corpus(docs).withColumn("tokens", bpe.round_trip("text", default_vocabulary(spark)))
+    return encoded.selectExpr(
+        "doc_id",
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.decoded = binary(text) AS round_trips",
+    )

@@ -15,6 +15,8 @@ from starloom.session import let_workers_import
 
 # A chunk holds whole values, about this many bytes or list elements together. Work arrays then fit the CPU's cache.
 CHUNK_SIZE = 2**20
+# What Spark hands to a worker at once, unless the session says otherwise. A worker holds several times as much.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 # The columns of some result rows, each as an Arrow array, a NumPy array or a list.
 type Columns = list
@@ -30,7 +32,7 @@ def chunks(values: pa.Array) -> Iterator[slice]:
 
 def column_function(function: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
     """A function of columns from one that gives a value for each row. Chunks are measured on its first argument."""
-    let_workers_import(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def in_chunks(*arrays: pa.Array) -> pa.Array:
@@ -45,7 +47,7 @@ def map_chunks(
     rows: DataFrame, measured: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], returns: str
 ) -> DataFrame:
     """Call ``function`` once in each task, with its rows in chunks of the column ``measured``."""
-    let_workers_import(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +61,7 @@ def map_shards(
     rows: DataFrame, key: str, shards: int, function: Callable[[pa.Table], Columns], returns: str
 ) -> DataFrame:
     """Deal the rows into ``shards`` by a hash of ``key``, and call ``function`` on each. A shard must fit in memory."""
-    let_workers_import(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
     def on_shard(shard: pa.Table) -> pa.Table:
@@ -69,6 +71,11 @@ def map_shards(
     return dealt.groupBy("shard").applyInArrow(on_shard, returns)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    let_workers_import(spark)
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = zip(columns or [[]] * len(schema), schema.types, strict=True)
     return pa.record_batch([_as_arrow(values, kind) for values, kind in typed], schema=schema)

@@ -68,11 +68,12 @@ def test_only_the_entries_near_a_change_are_computed(monkeypatch):
 def test_columns_encode_and_decode_whole_texts(spark, vocabulary):
     docs = table(spark, [*odd_docs(), (1, "<|endoftext|> isn't special")])
     docs = docs.withColumn("ids", bpe.encode("text", vocabulary))
-    rows = docs.select("text", "ids", bpe.pack("ids"), bpe.decode("ids", vocabulary)).collect()
+    at_once = bpe.round_trip("text", vocabulary, packed=True)
+    rows = docs.select("text", "ids", bpe.decode("ids", vocabulary), at_once).collect()
     assert len(rows) == len(odd_docs()) + 1
-    for text, ids, as_bytes, decoded in rows:
+    for text, ids, decoded, round_trip in rows:
         assert ids == both()[1].encode_ordinary(text or "")
-        assert (as_bytes, decoded) == (packed(ids), (text or "").encode())
+        assert decoded == (text or "").encode() and round_trip == (packed(ids), decoded)
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
