@@ -23,10 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.llm.pieces import SPLIT_PATTERN, pieces
 from starloom.llm.tasks import column_function
 
-# The split pattern of the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a worker remembers between texts: pairs of tokens, and prefixes up to a length.
 REMEMBERED_PAIRS, REMEMBERED_PREFIXES, LONGEST_REMEMBERED = 2**17, 600_000, 64
 
@@ -61,7 +60,7 @@ class Vocabulary:
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._prefixes.__getitem__, map(str.encode, self.pattern.findall(text, concurrent=False))))
+        return b"".join(map(self._prefixes.__getitem__, map(str.encode, pieces(text, self.pattern))))
 
     def last_token(self, piece: bytes, end: int, last_before: Callable[[int], int]) -> int:
         """The one valid last token of ``piece[:end]``, given those of the shorter prefixes by their length."""
@@ -91,9 +90,9 @@ class Vocabulary:
         """The prefix table of ``text``, reusing the entries of the start and the end that an earlier text shares."""
         data, earlier = np.frombuffer(text.encode(), np.uint8), np.frombuffer(earlier_text.encode(), np.uint8)
         same_until, same_from = _common_start(data, earlier), len(data) - _common_start(data[::-1], earlier[::-1])
-        lengths = [len(piece.encode()) for piece in self.pattern.findall(earlier_text)]
+        lengths = [len(piece.encode()) for piece in pieces(earlier_text, self.pattern)]
         earlier_pieces, table = dict(zip(accumulate(lengths, initial=0), lengths)), []
-        for piece in map(str.encode, self.pattern.findall(text)):
+        for piece in map(str.encode, pieces(text, self.pattern)):
             if len(table) >= same_from:
                 source, unchanged = len(table) - len(data) + len(earlier), len(piece)
             else:

@@ -6,17 +6,19 @@ from functools import cache
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe
+from starloom.llm.pieces import pieces
 from tests.llm.corpora import odd_docs, prose, table
 from tests.support import frame
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'l", "l", "a", "aaa", "the", "ing", "0", "00", "é", "😀", "!", "="])
-TEXTS = st.lists(FRAGMENTS | st.characters(exclude_categories=["Cs", "Cn"]), max_size=40).map("".join)
+TEXTS = st.lists(FRAGMENTS | st.characters(exclude_categories=["Cs"]), max_size=40).map("".join)
 MANY = settings(deadline=None, database=None, max_examples=300)
 
 
@@ -46,6 +48,21 @@ def test_ids_are_those_of_merging(name, text):
     assert ours.read_back(ours.revised(text, "", [])) == theirs.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_class_that_tiktoken_gives_it(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matching = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    assert not set(pieces(text, regex.compile(pattern))) ^ set(bytes(matching.encode_ordinary(text)).decode())
+
+
+@pytest.mark.parametrize("character", "\u1c89\u088f\U00011de0\U000323b0")
+def test_a_recent_letter_or_digit_before_an_apostrophe(character):
+    ours, theirs = both()
+    text = f"a{character}'s {character}'ll 1{character}"
+    assert ours.packed_ids(text) == packed(theirs.encode_ordinary(text))
+
+
 @MANY
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
 def test_an_edited_table_equals_a_fresh_one(before, old, new, after):
