@@ -13,6 +13,9 @@ from starloom.functions.text import parse_integer
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive repeats keep matching linear.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# In a sound record: what a field holds inside its quotes, if it has any, and the comma after it.
+_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 
 # The types that can be inferred, in order of preference, each with a bit of its own.
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4, "boolean": 8}
@@ -33,20 +36,25 @@ def has_odd_quotes(text: Column) -> Column:
 
 def split_record(record: Column) -> Column:
     """The unquoted, untrimmed fields of a record; null if its quoting is faulty."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, _unquote)
-    )
+    return F.transform(escaped_fields(record), _unescaped)
+
+
+def escaped_fields(record: Column) -> Column:
+    """Like :func:`split_record`, but inner quotes are still doubled.
+
+    Spark compiles this, whereas one function over the elements of an array has the whole step interpreted.
+    """
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CONTENT))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), fields)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def typed_value(field: Column, kind: T.DataType) -> Column:
-    """A field as a value of its declared type; null if it is empty or does not fit."""
-    return F.when(field != "", field) if kind == T.StringType() else _PARSERS[kind](field)
+    """One of the :func:`escaped_fields` as a value of its declared type; null if it is empty or does not fit."""
+    return F.when(field != "", _unescaped(field)) if kind == T.StringType() else _PARSERS[kind](field)
 
 
 def fitting_types(field: Column) -> Column:

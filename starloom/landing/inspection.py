@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.csv import fitting_types, narrowest_type, split_record
+from starloom.functions.csv import escaped_fields, fitting_types, narrowest_type, split_record
 from starloom.functions.text import strip
 from starloom.operators.projection import union_all, with_computed
 from starloom.schemas import BRONZE, LOCATIONS
@@ -26,7 +26,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     """Count the records and faults of each file of the six feeds. A file is ``accepted`` if it has no fault."""
     faults = {feed: record_fault(F.col("fields"), schema) for feed, schema in BRONZE.items() if feed != LOCATIONS}
     one_line = lines.where(F.col("feed").isin(*faults) & starts_record())
-    one_line = with_computed(one_line, fields=split_record(F.col("line")))
+    one_line = with_computed(one_line, fields=escaped_fields(F.col("line")))
     placed = written(place_lines(lines.where(F.col("feed") == LOCATIONS).drop("feed")))
     parts = [
         with_computed(one_line, fault=_by_feed(faults), records=F.lit(1)),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starloom.functions.csv import has_odd_quotes, split_record, typed_value
+from starloom.functions.csv import escaped_fields, has_odd_quotes, typed_value
 from starloom.functions.dates import whole_quotient
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_preceding
@@ -46,7 +46,7 @@ def record_fault(fields: Column, schema: StructType, values: Sequence[Column] =
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add ``fault`` and the declared columns to rows whose ``line`` is a whole record. Works on streams too."""
     fields, values = F.col("_fields"), list(map(F.col, schema.names))
-    split = with_computed(records, _fields=split_record(F.col("line")))
+    split = with_computed(records, _fields=escaped_fields(F.col("line")))
     typed = with_computed(split, **dict(zip(schema.names, _typed_values(fields, schema))))
     return typed.select(*records.columns, record_fault(fields, schema, values).alias("fault"), *values)
 
@@ -100,7 +100,7 @@ def parse_placed_lines(placed: DataFrame, schema: StructType) -> DataFrame:
     closed = F.concat_ws("", F.when(F.col("starts_inside"), '"'), "line", F.when(F.col("ends_inside"), '"'))
     fields = F.col("_fields")
     verdicts = (
-        with_computed(placed.where(spans), _fields=split_record(closed))
+        with_computed(placed.where(spans), _fields=escaped_fields(closed))
         .groupBy(*RECORD)
         .agg(
             F.when(F.bool_and("ends_inside") | F.bool_or(fields.isNull()), BAD_QUOTING)

@@ -1,6 +1,7 @@
 """Reading CSV feeds: text survives exactly, and a record that does not fit stops the read, at any size of file."""
 
 import csv
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_odd_characters_survive_in_a_file_without_other_line_breaks(spark, tmp_p
     assert bag(read_feed(spark, write_feeds(tmp_path, {LOCATIONS: rows}), LOCATIONS)) == bag(rows)
 
 
+def test_every_short_mix_of_quotes_and_commas_survives(spark, tmp_path):
+    texts = ["".join(signs) for length in (1, 2, 3) for signs in product('",a', repeat=length)]
+    rows = list(product([*texts, None], texts))
+    assert bag(read_feed(spark, write_feeds(tmp_path, {LOCATIONS: rows}), LOCATIONS)) == bag(rows)
+
+
+def test_records_are_parsed_by_compiled_code(spark, tmp_path, capsys):
+    rows = read_feed(spark, write_feeds(tmp_path, {DEMOGRAPHICS: [('C"1', "2000-01-01", "F")]}), DEMOGRAPHICS)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        rows.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Generate" in line]
+    assert steps and all("*(" in step.partition("Generate")[0] for step in steps)
+
+
 # The records are broken on purpose.
 @pytest.mark.parametrize("first_gender", ["F", '"F\n"'], ids=["plain", "spanning"])
 @pytest.mark.parametrize("record", ["C1,2023-02-29,M", "C1,soon,M", "C1,", "C1,,M,extra", '"C1"x,,M', 'C1,,"open'])
