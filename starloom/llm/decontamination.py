@@ -14,13 +14,15 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import corpus
+from starloom.llm.documents import KEY, corpus, with_findings
 from starloom.llm.tasks import column_function
 from starloom.operators.ordering import with_preceding
-from starloom.sources.scratch import written
+from starloom.operators.projection import union_all
+from starloom.sources.scratch import Workspace, written
 
 LEAKS = "array<struct<item_id: long, in_part: boolean, edits: int>>"
 
@@ -47,16 +49,22 @@ def find_leaks(
     Returns ``doc_id``, ``document``, ``leaks`` (by ``item_id``: whether only ``in_part``, and the fewest ``edits``) and
     ``is_contaminated``. A null or empty text has no leak, and null or repeated ids on either side are passed through.
 
-    The documents are never shuffled. The items are broadcast in shards of about ``shard_chars`` characters, and each
-    shard takes one pass over the documents.
+    The items are broadcast in shards of about ``shard_chars`` characters, which affects speed and memory alone. Each
+    shard takes one pass over the documents. With one shard nothing is stored or shuffled. With more, a pass stores only
+    its hits, and the documents are shuffled once to meet them.
     """
-    found = corpus(docs).select("doc_id", "document", F.array().cast(LEAKS).alias("leaks"))
-    for number, shard in enumerate(_shards(benchmark, shard_chars)):
-        # Storing the pass before keeps one shard in a worker's memory at a time.
-        found = written(found) if number else found
-        leaks = _leaks(docs, ItemIndex(shard.collect(), error_rate, min_length, min_line_length))
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
-    return found.withColumn("is_contaminated", F.size("leaks") > 0)
+
+    def indexed(shard: DataFrame) -> Broadcast[ItemIndex]:
+        index = ItemIndex(shard.collect(), error_rate, min_length, min_line_length)
+        return docs.sparkSession.sparkContext.broadcast(index)
+
+    shards = _shards(benchmark, shard_chars)
+    if len(shards) == 1:
+        found = corpus(docs).withColumn("leaks", _leaks(indexed(shards[0])))
+    else:
+        found = with_findings(docs, _gathered_leaks(docs, map(indexed, shards)))
+    leaks = F.sort_array(F.coalesce("leaks", F.array().cast(LEAKS)))
+    return found.select("doc_id", "document", leaks.alias("leaks"), (F.size(leaks) > 0).alias("is_contaminated"))
 
 
 def normalised(text: str) -> str:
@@ -175,10 +183,20 @@ def _shards(benchmark: DataFrame, shard_chars: int) -> list[DataFrame]:
     return [placed.where(shard == number).select(*items.columns) for number in range(math.ceil(total / shard_chars))]
 
 
-def _leaks(docs: DataFrame, index: ItemIndex) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _gathered_leaks(docs: DataFrame, indexes: Iterable[Broadcast[ItemIndex]]) -> DataFrame:
+    """The ``leaks`` of each id and version that has any. Workers hold one index at a time."""
+    with Workspace(docs.sparkSession) as space:
+        hits = []
+        for index in indexes:
+            searched = corpus(docs).withColumn("leaks", _leaks(index))
+            hits.append(space.written(searched.select(*KEY, F.explode("leaks").alias("leak"))))
+            index.destroy()
+        best = union_all(hits).groupBy(*KEY, "leak.item_id").agg(F.min("leak").alias("leak"))
+        return written(best.groupBy(*KEY).agg(F.collect_list("leak").alias("leaks")))
+
 
+def _leaks(index: Broadcast[ItemIndex]) -> Column:
     def search(texts: pa.Array) -> list:
-        return list(map(shared.value.leaks, texts.to_pylist()))
+        return list(map(index.value.leaks, texts.to_pylist()))
 
-    return column_function(search, LEAKS)(F.col("document.text").cast("string"))
+    return column_function(search, LEAKS)("text")

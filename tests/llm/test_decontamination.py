@@ -67,3 +67,13 @@ def test_a_long_line_gives_away_an_item_that_was_cut_up():
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_leaks(table(spark, odd_docs()), frame(spark, "item_id long, text string", []))
     assert found.where("NOT is_contaminated").count() == len(odd_docs())
+
+
+@pytest.mark.parametrize("shard_chars", [150, 10**6], ids=["apart", "together"])
+def test_items_that_share_an_id_give_their_best_match_in_any_shards(spark, shard_chars):
+    first, second = prose(1, 30), prose(2, 30)
+    items = frame(spark, "item_id long, text string", [(7, first), (7, f"q{second}")])
+    docs = table(spark, [(1, f"{first} {second}"), (None, second), (None, second), (2, None)])
+    found = find_leaks(docs, items, shard_chars=shard_chars).collect()
+    expected = [(1, (7, False, 0)), (None, (7, False, 1)), (None, (7, False, 1)), (2,)]
+    assert bag((row.doc_id, *map(tuple, row.leaks)) for row in found) == bag(expected)
