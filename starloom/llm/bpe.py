@@ -8,6 +8,7 @@ entries, and an edit only changes those up to the end of the pieces that it touc
 The functions here take and return columns. They shuffle nothing, and know nothing of ids or other columns.
 """
 
+import os
 from base64 import b64decode
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.pieces import SPLIT_PATTERN, pieces
@@ -150,6 +151,12 @@ class _SharedPrefixes(dict):
         return ids
 
 
+def default_vocabulary(spark: SparkSession, folder: str | None = None) -> Broadcast[Vocabulary]:
+    """The 50k byte-level vocabulary from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return spark.sparkContext.broadcast(Vocabulary.from_rank_file(path))
+
+
 def encode(text: Column | str, vocabulary: Broadcast[Vocabulary]) -> Column:
     """The token ids of a whole text, each piece of the split pattern on its own. A null or empty text has none."""
 

@@ -1,8 +1,5 @@
 """Each corpus operator on the whole ``documents`` table of a data folder, reported by one row per document."""
 
-import os
-
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +40,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, with digests of their ids and of the bytes that they decode to."""
-    tokens = bpe.round_trip("text", default_vocabulary(spark), packed=True).alias("tokens")
+    tokens = bpe.round_trip("text", bpe.default_vocabulary(spark), packed=True).alias("tokens")
     encoded = _documents(spark, data_dir).select("doc_id", tokens)
     return encoded.selectExpr(
         "doc_id",
@@ -112,12 +109,6 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def default_vocabulary(spark: SparkSession, folder: str | None = None) -> Broadcast[bpe.Vocabulary]:
-    """The 50k byte-level vocabulary from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return spark.sparkContext.broadcast(bpe.Vocabulary.from_rank_file(path))
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

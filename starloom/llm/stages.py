@@ -12,7 +12,6 @@ from starloom.llm import bpe
 from starloom.llm.decontamination import find_leaks
 from starloom.llm.documents import corpus, read_table
 from starloom.llm.line_dedup import drop_frequent_lines
-from starloom.llm.queries import default_vocabulary
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -48,7 +47,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """For every row ``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to its text."""
-    encoded = corpus(docs).withColumn("tokens", bpe.round_trip("text", default_vocabulary(spark)))
+    encoded = corpus(docs).withColumn("tokens", bpe.round_trip("text", bpe.default_vocabulary(spark)))
     return encoded.selectExpr(
         "doc_id",
         "tokens.ids AS token_ids",
