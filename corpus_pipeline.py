@@ -1,9 +1,13 @@
 """From raw documents to training tokens: drop toxic ones, boilerplate, near duplicates and benchmark leaks."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import stages
 from starloom.llm.documents import read_table
+from starloom.llm.runs import run_stages
+from starloom.session import build_session
 from starloom.sources.scratch import Workspace, written
 
 STAGES = [
@@ -23,3 +27,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = space.written(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the stages into a lasting folder, and print the rows and the path of each result."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where the results go; name that of a stopped run to go on with it")
+    arguments = parser.parse_args()
+    for stage in run_stages(build_session(), STAGES, arguments.data_dir, arguments.output_dir):
+        print(stage.name, stage.row_count, stage.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
