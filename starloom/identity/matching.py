@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import known
 from starloom.identity.clusters import real_birthdates
 from starloom.operators.joins import lookup
-from starloom.operators.projection import with_computed
-from starloom.operators.similarity import is_near, links_to_smallest, with_block_size
+from starloom.operators.projection import union_all, with_computed
+from starloom.operators.similarity import is_near, links_to_smallest, near_pairs, with_block_size
 from starloom.session import task_count
 from starloom.sources.scratch import written
 
@@ -32,6 +32,7 @@ FIELDS = {
     "gender": _VALUE_GUESS,
     "country": _VALUE_GUESS,
 }
+_NAMES = [field for field, guess in FIELDS.items() if CLOSE in guess]
 # The model is learned from the blocks in which the first guess allows the higher of these probabilities, and in them
 # from the pairs that it gives the lower one.
 _LEARN_BLOCKS_FROM, _LEARN_PAIRS_FROM = 0.1, 0.001
@@ -77,18 +78,18 @@ class MatchModel:
         """The log odds that a compared pair is one person."""
         return self.log_prior + sum(_log_rate(field, self.same_person[field]) for field in FIELDS) - self.log_chance()
 
-    def best_log_odds(self, shared: Column) -> Column:
+    def best_log_odds(self, shared: Column, both_close: bool) -> Column:
         """What the person ``left`` can reach with someone who shares only the fields whose bits are set in ``shared``.
 
-        At best the other fields are missing, but for one name that is close.
+        At best the other fields are missing, but for one name that is close, or with ``both_close`` for the two.
         """
         weights, typos = [], [F.lit(0.0)]
         for bit, (field, rates) in enumerate(self.same_person.items()):
             is_shared = F.getbit(shared, F.lit(bit)) == 1
             weights.append(F.when(is_shared, F.ln(rates[SAME] / self._share(field))).otherwise(0.0))
             if CLOSE in rates:
-                typos.append(F.when(~is_shared, math.log(rates[CLOSE] / self.strangers[field][CLOSE])))
-        return self.log_prior + sum(weights) + F.greatest(*typos)
+                typos.append(F.when(~is_shared, math.log(rates[CLOSE] / self.strangers[field][CLOSE])).otherwise(0.0))
+        return self.log_prior + sum(weights) + (sum(typos) if both_close else F.greatest(*typos))
 
     def _share(self, field: str) -> Column:
         return F.col("left")[f"{field}_holders"] / max(self.filled[field], 1)
@@ -109,9 +110,9 @@ def fit_model(people: DataFrame) -> tuple[DataFrame, MatchModel]:
 def scored_pairs(described: DataFrame, model: MatchModel, review_from: float = 0.1) -> DataFrame:
     """The pairs of :func:`fit_model` that reach ``review_from``, with how each field compares.
 
-    No block is too crowded: a pair is only left uncompared if what it shares cannot lift it that far, even with the
-    help of one close name. People who are equal in every field are paired with the smallest of them, who stands for
-    them in all other pairs.
+    No block is too crowded: a pair is only left uncompared if its equal fields and its close names together cannot
+    lift it that far. People who are equal in every field are paired with the smallest of them, who stands for them in
+    all other pairs.
     """
     return _likely_pairs(described, model, review_from, review_from).select(
         F.col("a").alias("customer_id_a"),
@@ -129,34 +130,60 @@ def review_queue(scored: DataFrame, match_from: float = 0.95) -> DataFrame:
 def _likely_pairs(described: DataFrame, model: MatchModel, blocks_from: float, pairs_from: float) -> DataFrame:
     people = described.select("node", F.struct("*").alias("left"))
     equals = written(links_to_smallest(described.withColumn("profile", F.struct(*FIELDS)), "profile"))
-    blocks = written(with_block_size(_blocks(lookup(people, equals, {"node": "b"}, "anti"), model, blocks_from)))
+    distinct = lookup(people, equals, {"node": "b"}, "anti")
+    blocks = written(with_block_size(_blocks(distinct, model, blocks_from, both_close=False)))
     spread = blocks.repartition(task_count(people.sparkSession), "node").withColumnRenamed("node", "a")
     partners = blocks.selectExpr("block", "node AS b", "left AS right")
     sharing = lookup(spread, partners, ["block"], "inner", F.expr("a < b"))
+    mistyped = _close_in_both_names(distinct, model, blocks_from)
     twins = lookup(equals, people, {"b": "node"}, "inner").selectExpr("a", "b", "left", "left AS right")
     probability = (1 / (1 + F.exp(-model.log_odds()))).alias("match_probability")
-    scored = _compared(sharing.select(*twins.columns).union(twins))
+    scored = _compared(union_all(pairs.select(*twins.columns) for pairs in (sharing, mistyped, twins)))
     scored = scored.select("a", "b", *FIELDS, model.log_chance().alias("log_chance"), probability)
     return scored.where(F.col("match_probability") >= pairs_from).distinct()
 
 
-def _blocks(people: DataFrame, model: MatchModel, least: float) -> DataFrame:
+def _close_in_both_names(people: DataFrame, model: MatchModel, least: float) -> DataFrame:
+    """The pairs that need two close names to reach ``least``.
+
+    Their blocks can be as wide as a country, so people meet through the near spellings of the name in which strangers
+    are close less often. A spelling is searched once in a block, however many people have it.
+    """
+    name = min(_NAMES, key=lambda field: model.strangers[field][CLOSE])
+    named = people.where(F.least(*(F.col("left")[field].isNotNull() for field in _NAMES)))
+    blocks = _blocks(named, model, least, both_close=True).withColumn("text", F.col("left")[name])
+    members = written(blocks.withColumn("spelling", F.xxhash64("block", "text")))
+    near = written(near_pairs(members.selectExpr("block", "text", "spelling AS node").distinct()))
+    pairs = lookup(members.selectExpr("spelling AS a", "left AS one"), near, ["a"], "inner")
+    are_near = F.least(*(is_near(F.col("one")[field], F.col("other")[field]) for field in _NAMES))
+    pairs = lookup(pairs, members.selectExpr("spelling AS b", "left AS other"), ["b"], "inner", are_near)
+    return pairs.selectExpr(
+        "least(one.node, other.node) AS a",
+        "greatest(one.node, other.node) AS b",
+        "if(one.node < other.node, one, other) AS left",
+        "if(one.node < other.node, other, one) AS right",
+    )
+
+
+def _blocks(people: DataFrame, model: MatchModel, least: float, both_close: bool) -> DataFrame:
     """A ``block`` for each set of a person's values that could give a pair the probability ``least``.
 
     So a common name is divided by further fields, while a rare one is a block by itself, in which a missing birthdate
     meets any other. A set that would do without one of its values is left out, as the smaller block holds its pairs.
+    With ``both_close`` these are the sets that need two close names, and otherwise those that do with at most one.
     """
-    shared = F.col("shared")
-
-    def suffices(fields: Column) -> Column:
-        return model.best_log_odds(fields) >= math.log(least / (1 - least))
-
+    shared, sets = F.col("shared"), F.sequence(F.lit(0), F.lit(2 ** len(FIELDS) - 1))
+    needed = math.log(least / (1 - least))
+    enough = F.filter(sets, lambda fields: model.best_log_odds(fields, both_close) >= needed)
     has = [F.getbit(shared, F.lit(bit)) == 1 for bit in range(len(FIELDS))]
-    could_spare = F.greatest(*(has[bit] & suffices(shared - 2**bit) for bit in range(len(FIELDS))))
+    could_spare = F.greatest(*(has[bit] & F.array_contains("enough", shared - 2**bit) for bit in range(len(FIELDS))))
+    if both_close:
+        could_spare |= model.best_log_odds(shared, both_close=False) >= needed
     values = [F.when(is_shared, F.col("left")[field]) for is_shared, field in zip(has, FIELDS)]
     return (
-        people.withColumn("shared", F.explode(F.lit(list(range(2 ** len(FIELDS))))))
-        .where(suffices(shared) & ~could_spare)
+        with_computed(people, enough=enough)
+        .withColumn("shared", F.explode("enough"))
+        .where(~could_spare)
         .select("node", "left", F.xxhash64(shared, *values).alias("block"))
     )
 

@@ -6,9 +6,11 @@ Rows have a ``block``, a ``text`` and an integer ``node``. Three steps share the
 2. A crowded block is divided by thirds of its texts, as two edits leave one third intact (Li et al., "Pass-Join",
    2011). The small parts are compared directly.
 3. What is still crowded is linked through patterns with two gaps. All texts that fit one pattern are within two edits
-   of each other, so each needs only one link, to the pattern's smallest node.
+   of each other, so they are paired without comparing, or connected by one link each to the pattern's smallest node.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,15 @@ def links_to_smallest(rows: DataFrame, *keys: str) -> DataFrame:
 
 def near_links(rows: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
     """Links ``a < b`` between near texts of one block: not every such pair, but enough to connect them all."""
+    return _near(rows, small_block, links_to_smallest)
+
+
+def near_pairs(rows: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
+    """Every pair ``a < b`` of near texts of one block, once."""
+    return _near(rows, small_block, _all_links).distinct()
+
+
+def _near(rows: DataFrame, small_block: int, link: Callable[..., DataFrame]) -> DataFrame:
     blocks = written(with_block_size(rows))
     is_small = F.col("members") <= small_block
     crowded = blocks.where(~is_small)
@@ -61,10 +72,15 @@ def near_links(rows: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
     # A text has about twice its squared length in patterns, so for long texts comparing stays cheaper for longer.
     is_cheap = is_small | (F.col("members") <= F.pow("block.third.length", 2))
     rest = parts.where(~is_cheap).select("block.block", "text", "node").distinct()
-    by_pattern = links_to_smallest(_patterns(rest), "block", "head", "middle", "tail")
+    by_pattern = link(_patterns(rest), "block", "head", "middle", "tail")
     return union_all([_compared(blocks.where(is_small)), _compared(parts.where(is_cheap)), by_pattern])
 
 
+def _all_links(rows: DataFrame, *keys: str) -> DataFrame:
+    left, right = (rows.selectExpr(*keys, f"node AS {end}") for end in "ab")
+    return lookup(left, right, keys, "inner", F.expr("a < b")).select("a", "b")
+
+
 def _compared(rows: DataFrame) -> DataFrame:
     left, right = (rows.selectExpr("block", f"node AS {end}", f"text AS text_{end}") for end in "ab")
     return left.join(right, "block").where(F.expr("a < b") & is_near(F.col("text_a"), F.col("text_b"))).select("a", "b")

@@ -1,5 +1,6 @@
 """Clusters and matches of customers, against comparing all pairs and against planted duplicates."""
 
+import math
 from datetime import date, timedelta
 from itertools import combinations, pairwise
 from random import Random
@@ -8,7 +9,7 @@ import pytest
 
 from starloom.identity import matching, queries
 from starloom.operators.components import with_component
-from starloom.operators.similarity import near_links
+from starloom.operators.similarity import near_links, near_pairs
 from starloom.plans.extracts import Extracts
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS
 from tests import brute_force
@@ -49,6 +50,7 @@ def test_near_links_connect_exactly_the_near_texts(spark, small_block):
     links = set(bag(near_links(frame(spark, "node bigint, block boolean, text string", rows), small_block)))
     assert links <= near
     assert brute_force.components(range(len(rows)), links) == brute_force.components(range(len(rows)), near)
+    assert bag(near_pairs(frame(spark, "node bigint, block boolean, text string", rows), small_block)) == bag(near)
 
 
 @pytest.mark.parametrize("data", ["odd", "sample"])
@@ -120,6 +122,40 @@ def test_matching_finds_planted_duplicates_despite_typos_and_gaps(spark):
     assert all(row.customer_id_b < 20_000 for row in queue)
 
 
+def test_matching_equals_scoring_all_pairs_with_a_typo_in_each_name_and_no_birthdate(spark):
+    random, letters = Random(6), "abcdefghiklmnoprstuz"
+    # Made-up people. Every fifth is entered again with a typo in each name, mostly without a birthdate.
+    people = []
+    for node in range(1000, 1250):
+        names = ["".join(random.choices(letters, k=7)) for _ in range(2)]
+        born = date(1970, 1, 1) + timedelta(node)
+        rest = [random.choice(["male", "female", None]), random.choice(["chile", "japan", "peru"])]
+        people.append([node, *names, born, *rest])
+        if node % 5 == 0:
+            typos = [_mistyped(random, name, letters) + "x" for name in names]
+            people.append([node + random.choice([-1000, 1000]), *typos, None if node % 3 else born, *rest])
+    described, model = matching.fit_model(frame(spark, PROFILE, people))
+
+    def probability(a, b):
+        odds = math.exp(model.log_prior)
+        for field, rates in model.same_person.items():
+            if a[field] is None or b[field] is None:
+                continue
+            if a[field] == b[field]:
+                odds *= rates["same"] * model.filled[field] / a[f"{field}_holders"]
+            else:
+                is_close = "close" in rates and brute_force.edit_distance(a[field], b[field]) <= 2
+                level = "close" if is_close else "different"
+                odds *= rates[level] / model.strangers[field][level]
+        return odds / (1 + odds)
+
+    scores = {(a.node, b.node): probability(a, b) for a, b in combinations(described.orderBy("node").collect(), 2)}
+    found = matching.scored_pairs(described, model).collect()
+    assert bag(row[:2] for row in found) == bag(pair for pair, score in scores.items() if score >= 0.1)
+    assert all(row.match_probability == pytest.approx(scores[row[:2]]) for row in found)
+    assert sum(row[2:5] == ("close", "close", None) for row in found) >= 30
+
+
 def test_the_review_queue_of_odd_rows_is_well_formed(spark, odd_dir):
     queue = queries.probabilistic_customer_matching(spark, odd_dir).collect()
     assert len({row[:2] for row in queue}) == len(queue)
