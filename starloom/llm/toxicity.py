@@ -18,8 +18,6 @@ from starloom.sources.scratch import Workspace
 FOLDS = 3
 # A text is measured as if it had this many more neutral words, so that one odd word does not condemn a short one.
 NEUTRAL_WORDS = 20
-# Longer runs of letters are scored, but not learned from.
-LONGEST_LEARNED_WORD = 256
 
 _SIGNS_TO_SPACES = bytes(byte if LETTER_RUNS[byte] else ord(" ") for byte in range(256))
 _LIKELIHOODS = "n_words long, ordinary_log_likelihood double, toxic_log_likelihood double"
@@ -34,13 +32,11 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, docs_per_class: int = 10_000, vocabulary: int = 200_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, docs_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    The sample is bounded: ``docs_per_class`` whole documents of each class, chosen by a hash of their id, and of
-    their words the ``vocabulary`` most widespread. That also bounds the models, which are broadcast. Near copies
+    The sample is bounded: ``docs_per_class`` whole documents of each class, chosen by a hash of their id. That
+    also bounds the models, which are broadcast. The sample's words are learned however rare they are. Near copies
     count once, and a word counts once in a document. The log-odds are fitted to cross-validated ratios.
 
     Labels with a null id or value are ignored, and an id that has both labels is toxic. Without examples of both
@@ -50,7 +46,7 @@ def fit_toxicity(
     chosen, class_weights = _chosen_labels(labels, docs_per_class)
     with Workspace(spark) as space:
         examples = space.written(_examples(docs, chosen))
-        words, counts = _word_counts(examples, vocabulary)
+        words, counts = _word_counts(examples)
 
         def fitted(word_counts: np.ndarray) -> Broadcast[ClassModels]:
             return spark.sparkContext.broadcast(estimate(*flattened(words), word_counts))
@@ -107,8 +103,8 @@ def _examples(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def _word_counts(examples: DataFrame, vocabulary: int) -> tuple[pa.Array, np.ndarray]:
-    """The most widespread words, and by fold, word and class the number of examples that hold them."""
+def _word_counts(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The words of the examples, and by fold, word and class the number of examples that hold them."""
 
     def distinct_words(texts: pa.Array) -> list[list[bytes]]:
         lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
@@ -118,12 +114,10 @@ def _word_counts(examples: DataFrame, vocabulary: int) -> tuple[pa.Array, np.nda
     counted = (
         examples.withColumn("words", column_function(distinct_words, "array<binary>")("text"))
         .select("fold", "toxic", F.explode("words").alias("word"))
-        .where(F.length("word") <= LONGEST_LEARNED_WORD)
         .groupBy("word")
-        .agg(F.count("*").alias("examples"), F.array(*cells).alias("counts"))
-        .orderBy(F.desc("examples"), F.xxhash64("word"))
-        .limit(vocabulary)
+        .agg(F.array(*cells).cast("array<int>").alias("counts"))
         .toArrow()
+        .sort_by("word")
     )
     counts = counted["counts"].combine_chunks().flatten().to_numpy()
     return counted["word"].combine_chunks(), counts.reshape(-1, FOLDS, 2).swapaxes(0, 1)

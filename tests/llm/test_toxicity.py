@@ -1,5 +1,7 @@
 """Toxicity: sound language models, and accuracy on held-out labels. The insults are made up."""
 
+from itertools import islice, product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -52,6 +54,14 @@ def test_unseen_toxic_texts_are_found_among_odd_rows(spark):
     assert bag((row.doc_id, row.document.text) for row in rows if row.is_toxic) == bag(toxic)
 
 
+def test_every_word_of_the_sample_is_learned(spark):
+    words = [*map("".join, islice(product("abcdefghijkl", repeat=5), 210_000)), "z" * 300]
+    docs = table(spark, [(doc_id, " ".join(words[doc_id::6])) for doc_id in range(6)])
+    model = fit_toxicity(docs, frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(6)]))
+    openings = [int.from_bytes(f" {word[:5]}".encode()) for word in words]
+    assert np.isin(openings, model.models.value.grams).sum() == len(words)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = table(spark, odd_docs())
     scores = toxicity_scores(docs, fit_toxicity(docs, frame(spark, LABELS, [])))
