@@ -4,9 +4,9 @@ A word is read between two spaces, and each byte is predicted from the ``ORDER -
 that was seen with one ending is recognised with others. An n-gram is packed into one integer, its last byte lowest.
 No byte of a word is zero, so shorter n-grams are smaller numbers.
 
-The classes have counts of their own only for telling words: those with an n-gram that one class clearly favours. For
-all other words, rare ones above all, and for the shorter n-grams that the models back off to, both use the counts of
-the two classes together. Otherwise the sampling noise of hundreds of harmless words would drown the few that matter.
+Every word has its own count in each class, smoothed towards that of the two classes together: the less clearly a class
+favours any n-gram of the word, the more. Otherwise the sampling noise of hundreds of harmless words would drown the few
+that matter. For the shorter n-grams that the models back off to, both use the counts of the two classes together.
 """
 
 from typing import NamedTuple
@@ -17,9 +17,11 @@ from starloom.llm.arrays import ranges, windows
 
 ORDER = 6
 DISCOUNT = 0.75
-# A class clearly favours an n-gram if it uses it this many times as often as the other, and if the likelihood-ratio
-# statistic of that difference is so high that chance gives it about once in a million times.
+# An n-gram's counts are fully trusted if one class uses it this many times as often as the other, and if the
+# likelihood-ratio statistic of that difference is so high that chance gives it about once in a million times.
 TELLING_RATIO, TELLING_SURPRISE = 20.0, 24.0
+# Below that, trust grows with this power of the evidence, so that many chance differences add up to little.
+TRUST_POWER = 4
 # The largest n-gram of each length.
 _LARGEST = np.array([256**length - 1 for length in range(ORDER + 1)], np.int64)
 
@@ -101,17 +103,19 @@ def _class_counts(data: np.ndarray, offsets: np.ndarray, word_counts: np.ndarray
         return np.stack([np.bincount(gram_at, counts[word_at], len(grams)) for counts in per_word.T], axis=1)
 
     shares = (word_counts.sum(axis=0) + 1) / (word_counts.sum() + 2)
-    telling = np.unique(word_at[_favoured(per_gram(word_counts), shares)[gram_at]])
-    used = np.repeat(word_counts.sum(axis=1, keepdims=True, dtype=float), 2, axis=1)
-    used[telling] = word_counts[telling] / shares
+    trust = np.zeros(len(starts))
+    np.maximum.at(trust, word_at, _trust(per_gram(word_counts), shares)[gram_at])
+    pooled = word_counts.sum(axis=1, keepdims=True)
+    used = pooled + trust[:, None] * (word_counts / shares - pooled)
     return grams, per_gram(used).astype(np.float32)
 
 
-def _favoured(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Which counts are far from being split by ``shares``. The statistic is that of Dunning (1993)."""
+def _trust(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How clearly counts are not split by ``shares``, from 0 to 1. The statistic is that of Dunning (1993)."""
     excess = counts / (counts.sum(axis=1, keepdims=True) * shares)
     surprise = 2 * (counts * np.log(np.where(counts > 0, excess, 1))).sum(axis=1)
-    return (surprise > TELLING_SURPRISE) & (excess.max(axis=1) > TELLING_RATIO * excess.min(axis=1))
+    log_ratio = -np.log(np.maximum(excess.min(axis=1) / excess.max(axis=1), 1 / TELLING_RATIO))
+    return (np.minimum(surprise / TELLING_SURPRISE, 1) * log_ratio / np.log(TELLING_RATIO)) ** TRUST_POWER
 
 
 def _shortened(grams: np.ndarray) -> np.ndarray:

@@ -36,6 +36,13 @@ def test_a_probability_worked_out_by_hand():
     assert np.exp(found[0]) == pytest.approx([expected, expected], rel=1e-5)
 
 
+def test_a_rare_insult_gives_evidence_that_grows_with_its_count():
+    grams = np.array([int.from_bytes(b" zorb "[:end]) for end in range(2, 7)])
+    models = (models_of({"tent": (900, 90), "zone": (50, 5), "zorb": (0, count)}) for count in range(1, 5))
+    evidence = [model.log_likelihoods(grams).sum(axis=0) @ [-1, 1] for model in models]
+    assert (np.diff([0, *evidence]) > 0).all() and evidence[-1] > 1
+
+
 def test_held_out_labels_are_predicted(spark):
     data_dir = sample_dir("sf0.1")
     scored = queries.toxicity(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
