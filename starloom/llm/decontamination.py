@@ -9,7 +9,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,8 +27,12 @@ from starloom.sources.scratch import Workspace, written
 LEAKS = "array<struct<item_id: long, in_part: boolean, edits: int>>"
 
 _ASCII_SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# Spaces and punctuation of the Latin-1, General Punctuation and CJK blocks.
-_OTHER_SIGNS = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u301f]")
+# Spaces and punctuation of the Latin-1, General Punctuation, CJK and full-width blocks.
+_OTHER_SIGNS = re.compile(
+    r"[\u0080-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u301f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
+# A word of a script that puts spaces between words, or any other single character.
+_WORD = re.compile(r"[^\W_\u0080-\u00bf\u0e00-\u1dff\u2000-\U0010ffff]+|.", re.DOTALL)
 
 
 def find_leaks(
@@ -42,9 +46,11 @@ def find_leaks(
 ) -> DataFrame:
     """List for every row the items of ``benchmark`` (``item_id``, ``text``) that some stretch of its text matches.
 
-    Both sides are :func:`normalised`, and an item may differ by ``error_rate`` of its characters. Items that are null
-    or shorter than ``min_length`` prove nothing and are ignored; repeated items count once. Each line of an item that
-    has ``min_line_length`` characters is also looked for on its own, which finds items that were cut up.
+    Both sides are :func:`normalised`, and an item may differ by ``error_rate`` of its characters. An item shorter
+    than ``min_length`` would turn up inside other words by chance, so it has to match whole words; in scripts without
+    spaces it may start and end anywhere. Items that are null or empty once normalised match nothing, and repeated
+    items count once. Each line of an item that has ``min_line_length`` characters is also looked for on its own, which
+    finds items that were cut up.
 
     Returns ``doc_id``, ``document``, ``leaks`` (by ``item_id``: whether only ``in_part``, and the fewest ``edits``) and
     ``is_contaminated``. A null or empty text has no leak, and null or repeated ids on either side are passed through.
@@ -72,8 +78,8 @@ def normalised(text: str) -> str:
     return _OTHER_SIGNS.sub("", text.encode().translate(None, _ASCII_SIGNS).decode().casefold())
 
 
-def fewest_edits(pattern: str, text: str) -> int:
-    """The smallest edit distance between a non-empty ``pattern`` and any substring of ``text``."""
+def fewest_edits(pattern: str, text: str, whole: bool = False) -> int:
+    """The smallest edit distance between a non-empty ``pattern`` and any substring of ``text``, or its ``whole``."""
     places: dict[str, int] = defaultdict(int)
     for place, char in enumerate(pattern):
         places[char] |= 1 << place
@@ -89,9 +95,10 @@ def fewest_edits(pattern: str, text: str) -> int:
         elif falls & last_row:
             distance -= 1
             best = min(best, distance)
-        down = (rises << 1) & level & all_rows
-        up = (falls << 1 | ~(rises << 1 | level)) & all_rows
-    return best
+        rises = rises << 1 | whole
+        down = rises & level & all_rows
+        up = (falls << 1 | ~(rises | level)) & all_rows
+    return distance if whole else best
 
 
 class _Item(NamedTuple):
@@ -114,6 +121,7 @@ class ItemIndex:
     ) -> None:
         if not 0 <= error_rate < 1:
             raise ValueError("The error rate must be at least 0 and below 1")
+        self._min_length = min_length
         self._items: list[_Item] = []
         self._pieces = ahocorasick.Automaton()
         holders, wanted = defaultdict(list), {}
@@ -121,7 +129,7 @@ class ItemIndex:
             lines = (line for line in map(normalised, text.split("\n")) if len(line) >= min_line_length)
             wanted |= {(item_id, line): True for line in lines} | {(item_id, normalised(text)): False}
         for (item_id, text), in_part in wanted.items():
-            if len(text) >= max(min_length, 1):
+            if text:
                 budget = math.floor(error_rate * len(text))
                 for offset, piece in _cut(text, budget + 1):
                     holders[piece].append((len(self._items), offset + len(piece) - 1))
@@ -135,14 +143,19 @@ class ItemIndex:
         """For each item that the text holds: its id, whether only a line of it, and the fewest edits."""
         if not text or not self._items:
             return []
-        text, starts = normalised(text), defaultdict(set)
-        for end, held in self._pieces.iter(text):
+        letters, starts = normalised(text), defaultdict(set)
+        for end, held in self._pieces.iter(letters):
             for number, end_in_item in held:
                 starts[number].add(end - end_in_item)
-        found = defaultdict(list)
+        found, edges = defaultdict(list), None
         for number, at in starts.items():
             item = self._items[number]
-            if (edits := _verified(item, text, at)) <= item.budget:
+            if len(item.text) >= self._min_length:
+                edits = _verified(item, letters, at)
+            else:
+                edges = edges or _word_edges(text)
+                edits = _verified_as_words(item, letters, at, edges)
+            if edits <= item.budget:
                 found[item.item_id].append((item.in_part, edits))
         return [(item_id, *min(matches)) for item_id, matches in found.items()]
 
@@ -163,6 +176,19 @@ def _verified(item: _Item, text: str, starts: set[int]) -> int:
     return best
 
 
+def _word_edges(text: str) -> set[int]:
+    """The places in the :func:`normalised` text at which a word can start or end."""
+    return set(accumulate((len(normalised(word)) for word in _WORD.findall(text)), initial=0))
+
+
+def _verified_as_words(item: _Item, text: str, starts: set[int], edges: set[int]) -> int:
+    """Like :func:`_verified`, for the stretches that start and end at ``edges``."""
+    shifts = range(-item.budget, item.budget + 1)
+    spans = ((start + early, start + len(item.text) + late) for start, early, late in product(starts, shifts, shifts))
+    stretches = {text[first:end] for first, end in spans if first in edges and end in edges}
+    return min((fewest_edits(item.text, stretch, whole=True) for stretch in stretches), default=item.budget + 1)
+
+
 def _regions(text: str, places: list[int], before: int, after: int) -> Iterator[str]:
     """The stretches around sorted places, joined where they overlap, so that no character is verified twice."""
     first = places[0]

@@ -1,12 +1,14 @@
 """Benchmark matching against the plain edit-distance table."""
 
 import math
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm.decontamination import ItemIndex, fewest_edits, find_leaks
+from tests.brute_force import edit_distance
 from tests.llm.corpora import odd_docs, prose, table
 from tests.support import bag, frame
 
@@ -54,9 +56,30 @@ def test_copied_reformatted_and_edited_items_are_found(spark, shard_chars):
     assert len(found) == len(docs + odd_docs())
     assert bag((row.doc_id, *map(tuple, row.leaks)) for row in found if row.is_contaminated) == bag(
         [(1, (1, False, 0)), (2, (1, False, 0)), (3, (1, False, 2)), (None, (None, False, 0), (1, False, 0))]
+        + [(9003, (5, False, 0))]
     )
 
 
+def test_short_items_are_found_but_not_inside_other_words():
+    # Made-up questions, and made-up texts that quote or misspell them.
+    index = ItemIndex([(1, "帐篷有几根杆？"), (2, "Who pitched it?"), (3, "one"), (4, "?!")], 0.1, 20)
+    texts = ["他问帐篷有几根杆呢", "Straße: WHO pitched\nit", "So who piched it?", "Just one!", "someone on earth?!"]
+    assert list(map(index.leaks, texts)) == [[(1, False, 0)], [(2, False, 0)], [(2, False, 1)], [(3, False, 0)], []]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.text("ab", min_size=1, max_size=19),
+    st.lists(st.text("ab", min_size=1, max_size=5), min_size=1, max_size=10),
+    st.sampled_from([0, 0.1, 0.25, 0.6]),
+)
+def test_a_short_item_matches_exactly_the_runs_of_words_within_its_budget(item, words, error_rate):
+    runs = ("".join(words[first:end]) for first, end in combinations(range(len(words) + 1), 2))
+    edits = min(edit_distance(item, run) for run in runs)
+    expected = [(1, False, edits)] if edits <= math.floor(error_rate * len(item)) else []
+    assert ItemIndex([(1, item)], error_rate, 20).leaks(" ".join(words)) == expected
+
+
 def test_a_long_line_gives_away_an_item_that_was_cut_up():
     lines = [prose(1, 12), prose(2, 30), prose(3, 4)]
     index = ItemIndex([(7, "\n".join(lines))], 0.1, 20, min_line_length=40)
