@@ -5,7 +5,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
@@ -33,6 +33,19 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex}")
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of each result that is written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plans.append(writer._df.select("*")._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())

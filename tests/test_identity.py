@@ -13,7 +13,7 @@ from starloom.operators.similarity import near_links, near_pairs
 from starloom.plans.extracts import Extracts
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS
 from tests import brute_force
-from tests.support import bag, frame, sample_dir
+from tests.support import bag, frame, physical_plan, sample_dir
 
 PROFILE = "node bigint, first_name string, last_name string, birthdate date, gender string, country string"
 
@@ -160,3 +160,11 @@ def test_the_review_queue_of_odd_rows_is_well_formed(spark, odd_dir):
     queue = queries.probabilistic_customer_matching(spark, odd_dir).collect()
     assert len({row[:2] for row in queue}) == len(queue)
     assert all(row.customer_id_a < row.customer_id_b and 0.1 <= row.match_probability <= 1 for row in queue)
+
+
+def test_no_candidates_are_broadcast_however_small_their_files_are(spark, written_plans):
+    fitted = matching.fit_model(frame(spark, PROFILE, _people_with_duplicates()[:60]))
+    written_plans.clear()
+    crowd = frame(spark, "block int, text string, node bigint", [(0, f"aa{node}", node) for node in range(40)])
+    plans = [physical_plan(matching.scored_pairs(*fitted)), physical_plan(near_pairs(crowd, small_block=2))]
+    assert not any("Broadcast" in plan for plan in [*plans, *written_plans])
