@@ -4,6 +4,8 @@ A view cannot store or measure a dimension first, so it does not join the dimens
 a natural key first, so each member owns a range of surrogate keys, and the ranges follow from counts of key columns.
 A line is joined to a range, and only then spelled out once for each key.
 
+- As many products as fit the broadcast limit, drawn by hash at each read, come to their lines. Only the lines of the
+  others are shuffled to find their product.
 - A buyer or product with very many lines is split by adaptive execution, which the form of the joins always allows.
 - Lines without a natural key are dealt over all tasks.
 - A member with very many keys has its range cut into pieces, and its lines go to the task of each piece.
@@ -11,13 +13,15 @@ A line is joined to a range, and only then spelled out once for each key.
 
 from pyspark.sql import SparkSession
 
-from starloom.operators.joins import splittable_match_sql
+from starloom.operators.joins import ROW_BYTES, broadcast_limit, splittable_match_sql
 from starloom.operators.ordering import cut_count, key_ranges_sql
 from starloom.session import task_count
 
 KEYS_PER_PIECE = 2**12
 # So many of the members with the most pieces are spread over tasks. The pieces of any other stay together.
 SPREAD_MEMBERS = 64
+# What a piece takes in memory besides the text of its member.
+_PIECE_BYTES = ROW_BYTES + 3 * 8
 
 # The rows of each dimension, counted by the columns that they are numbered by. Only a repeated key multiplies.
 _CUSTOMERS = """
@@ -39,16 +43,32 @@ _PRODUCTS = """
 
 def keyed_sales_sql(spark: SparkSession) -> str:
     """The columns of the sales, ``product_key`` and ``customer_key``. The names of the tables are in braces."""
-    lines = _keyed_sql(spark, "TABLE {crm_sales_details}", "sls_prd_key", _PRODUCTS, ["prd_start_dt"], "product_key")
-    return _keyed_sql(spark, lines, "sls_cust_id", _CUSTOMERS, [], "customer_key")
+    sales = "TABLE {crm_sales_details}"
+    lines = _keyed_sql(spark, sales, "sls_prd_key", _PRODUCTS, ["prd_start_dt"], "product_key", broadcast=True)
+    return _keyed_sql(spark, lines, "sls_cust_id", _CUSTOMERS, [], "customer_key", broadcast=False)
 
 
-def _keyed_sql(spark: SparkSession, lines: str, referring: str, members: str, leading: list[str], key: str) -> str:
+def _keyed_sql(
+    spark: SparkSession, lines: str, referring: str, members: str, leading: list[str], key: str, *, broadcast: bool
+) -> str:
     """Add ``key``, which numbers the ``members`` by their ``leading`` columns and then their natural key, to ``lines``.
 
     Both sides meet on the natural key and a *lane*, which is 0 except for null keys and members that are spread.
+    With ``broadcast``, that is only for the lines of members that are spread or that exceed the broadcast limit.
     """
     lanes = task_count(spark)
+
+    def is_sent(natural_key: str) -> str:
+        size = f"SELECT coalesce(sum({_PIECE_BYTES} + octet_length(member)), 1) FROM _members"
+        return f"""({natural_key} IS NULL OR pmod(xxhash64({natural_key}), ({size})) < {broadcast_limit(spark)}
+                    AND try_element_at((TABLE _spread), {natural_key}) IS NULL)"""
+
+    keys = f"explode_outer(sequence(_first, _last)) AS {key}"
+    in_place = f"""
+        SELECT /*+ BROADCAST(_sent) */ _staying.*, {keys}
+        FROM (SELECT * FROM ({lines}) WHERE {is_sent(referring)}) AS _staying
+        LEFT JOIN (SELECT * FROM _pieces WHERE {is_sent("member")}) AS _sent ON member = {referring}
+        UNION ALL"""
     return f"""
         WITH _members AS ({members}),
         _spread AS (
@@ -70,7 +90,9 @@ def _keyed_sql(spark: SparkSession, lines: str, referring: str, members: str, le
                 {referring} IS NULL,
                 array(pmod(xxhash64(sls_ord_num, sls_order_dt, sls_sales), {8 * lanes})),
                 sequence(0, coalesce(try_element_at((TABLE _spread), {referring}), 1) - 1))) AS _lane
-            FROM ({lines}))
-        SELECT _lines.* EXCEPT (_lane), explode_outer(sequence(_first, _last)) AS {key}
+            FROM ({lines})
+            {f"WHERE NOT {is_sent(referring)}" if broadcast else ""})
+        {in_place if broadcast else ""}
+        SELECT _lines.* EXCEPT (_lane), {keys}
         FROM _lines
         LEFT JOIN _pieces ON {splittable_match_sql("member", referring)} AND _piece_lane = _lane"""

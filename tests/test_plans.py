@@ -106,3 +106,14 @@ def test_the_fact_view_splits_a_hot_buyer_a_hot_member_and_lines_without_a_buyer
     number = placed.order_number.astype(int)
     for is_hot, rows in ((placed.customer_key == 1, 20_000), (number == 1, 40_000), (number % 3 == 2, 20_000)):
         assert is_hot.sum() == rows and placed.task[is_hot].value_counts().max() < 0.55 * rows
+
+
+@pytest.mark.parametrize("limit", ["0", "600"])
+def test_the_fact_view_sends_the_products_that_fit_the_limit_to_their_lines(spark, warehouse, odd_dir, limit):
+    fill_silver(warehouse, Extracts(spark, odd_dir).raw, RUN_DATE)
+    with setting(spark, joins.BROADCAST_SETTING, limit):
+        gold.publish_star(warehouse)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        fact = warehouse.read("gold", gold.FACT_SALES)
+        assert re.search(r"BroadcastHashJoin \[sls_prd_key", physical_plan(fact))
+        assert_matches_sql(fact, crosscheck_sql(gold.FACT_SALES), odd_dir)
