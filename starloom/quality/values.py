@@ -14,6 +14,8 @@ from starloom.operators.projection import labelled_union
 from starloom.plans.cleansing import UNCONVERTIBLE
 from starloom.plans.silver import Layer
 from starloom.schemas import CUSTOMERS, DELIVERY_OF, DEMOGRAPHICS, INPUTS, LOCATIONS, PRODUCTS
+from starloom.session import small_tasks
+from starloom.sources.scratch import written
 from starloom.sources.warehouse import Warehouse
 
 # The coded columns, with their tables and code lists.
@@ -47,11 +49,11 @@ def _value_counts(rows: DataFrame) -> DataFrame:
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of nulls, blanks, padded and distinct values for every column, and its most frequent value.
 
-    Each table is read once.
+    The values of each table are read once, now. A task holds a bounded share of the distinct ones.
     """
     value, count, trimmed = F.col("value"), F.col("count"), F.col("trimmed")
     top = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
-    return (
+    profiles = (
         labelled_union("table_name", {name: _value_counts(rows) for name, rows in tables.items()})
         .withColumn("trimmed", strip(value))
         .groupBy("table_name", "column_name")
@@ -66,6 +68,8 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
         )
     )
+    with small_tasks(*tables.values()):
+        return written(profiles)
 
 
 def code_coverage(raw: Layer) -> DataFrame:
