@@ -10,11 +10,13 @@ from starloom.plans.gold import joined_star
 from starloom.plans.silver import stored_silver
 from starloom.reports import revenue
 from starloom.schemas import SALES
+from starloom.session import small_tasks
+from starloom.sources.scratch import written
 from starloom.sources.warehouse import Warehouse
 
 
 def _category_years(warehouse: Warehouse) -> DataFrame:
-    return (
+    report = (
         joined_star(warehouse, "category", "customer_id")
         .groupBy("category", F.year("order_date").alias("order_year"))
         .agg(
@@ -25,6 +27,9 @@ def _category_years(warehouse: Warehouse) -> DataFrame:
             F.count_distinct("customer_id").alias("buyers"),
         )
     )
+    # A task holds the distinct orders and buyers of all its lines.
+    with small_tasks(warehouse.silver(SALES).read()):
+        return written(report)
 
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {

@@ -9,7 +9,7 @@ from starloom.catalogue import ready_made_queries
 from starloom.crosscheck import crosscheck_sql
 from starloom.schemas import SALES
 from starloom.sources.inputs import read_input
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, duck
 
 QUERIES = ready_made_queries()
 TASKS = 10
@@ -38,3 +38,12 @@ def test_column_profiles_are_divided_by_the_size_of_the_tables(spark, odd_dir, w
     name = "profile_bronze_columns"
     assert_matches_sql(QUERIES[name](spark, odd_dir), crosscheck_sql(name), odd_dir)
     assert _fewest_tasks(written_plans[-1]) >= TASKS
+
+
+def test_the_report_of_a_reopened_warehouse_is_divided_by_the_size_of_the_sales(
+    spark, odd_dir, written_plans, monkeypatch
+):
+    name, merged = "reopen_warehouse", duck(odd_dir).sql(crosscheck_sql("merge_sales_orders")).fetchall()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", len(merged) // TASKS)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), crosscheck_sql(name), odd_dir)
+    assert _fewest_tasks(written_plans[-1]) >= TASKS
