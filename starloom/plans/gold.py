@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import prefer_source_sql
-from starloom.operators.joins import broadcast_if_small, lookup, measured_lookup, splittable_match_sql
+from starloom.operators.joins import (
+    broadcast_if_small,
+    broadcast_or_hashed,
+    lookup,
+    measured_lookup,
+    splittable_match_sql,
+)
 from starloom.operators.ordering import cut_count, numbered_sql
 from starloom.plans.keyed_sales import keyed_sales_sql
 from starloom.plans.silver import Layer, stored_silver
@@ -192,6 +198,6 @@ def joined_star(warehouse: Warehouse, *attributes: str) -> DataFrame:
     *dimensions, fact = read_star(warehouse).values()
     wanted = ["customer_key", "product_key", *attributes]
     tables = [rows.select(*(name for name in wanted if name in rows.columns)) for rows in dimensions]
-    customers, products = run_together(warehouse.spark, broadcast_if_small, tables)
+    customers, products = run_together(warehouse.spark, broadcast_or_hashed, tables)
     joined = lookup(lookup(fact, customers, ["customer_key"]), products, ["product_key"])
     return joined.select(*fact.columns, *attributes)

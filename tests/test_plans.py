@@ -117,3 +117,10 @@ def test_the_fact_view_sends_the_products_that_fit_the_limit_to_their_lines(spar
         fact = warehouse.read("gold", gold.FACT_SALES)
         assert re.search(r"BroadcastHashJoin \[sls_prd_key", physical_plan(fact))
         assert_matches_sql(fact, crosscheck_sql(gold.FACT_SALES), odd_dir)
+
+
+def test_the_fact_is_not_sorted_to_meet_dimensions_that_are_too_large_to_broadcast(spark, warehouse, silver):
+    gold.store_star(warehouse, silver)
+    with setting(spark, joins.BROADCAST_SETTING, "0"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = physical_plan(gold.joined_star(warehouse, "country", "category"))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
