@@ -10,6 +10,8 @@ from starloom.operators.versions import current_versions
 from starloom.plans.gold import customer_members, product_members
 from starloom.plans.silver import Layer
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starloom.session import small_tasks
+from starloom.sources.scratch import written
 
 
 def repeated_values(rows: DataFrame, key: str) -> DataFrame:
@@ -38,10 +40,11 @@ def repeated_keys(raw: Layer) -> DataFrame:
 
 
 def unmatched_values(rows: DataFrame, key: str, targets: DataFrame, target_key: str) -> DataFrame:
-    """The values of ``key``, null included, that no target has, with their rows. Both sides are reduced first."""
-    counted = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
-    found = targets.select(F.col(target_key).alias("key_value")).distinct()
-    return counted.join(found, "key_value", "anti").withColumn("key_value", F.col("key_value").cast("string"))
+    """The values of ``key``, null included, that no target has, with their rows. One grouping counts both sides."""
+    referring = rows.select(F.col(key).alias("value"), F.lit(False).alias("found"))
+    held = targets.dropna(subset=target_key).select(target_key, F.lit(True))
+    counted = referring.union(held).groupBy("value").agg(F.count("*").alias("row_count"), F.max("found").alias("found"))
+    return counted.where(~F.col("found")).select(F.col("value").cast("string").alias("key_value"), "row_count")
 
 
 def orphan_keys(silver: Layer) -> DataFrame:
@@ -55,7 +58,8 @@ def orphan_keys(silver: Layer) -> DataFrame:
         "customer_demographics": (customers, "cst_key", silver(DEMOGRAPHICS), "cid"),
         "customer_location": (customers, "cst_key", silver(LOCATIONS), "cid"),
     }
-    return labelled_union("relation", {name: unmatched_values(*ends) for name, ends in relations.items()})
+    with small_tasks(sales, silver(DEMOGRAPHICS), silver(LOCATIONS)):
+        return written(labelled_union("relation", {name: unmatched_values(*ends) for name, ends in relations.items()}))
 
 
 def join_fanout(spark: SparkSession, silver: Layer) -> DataFrame:

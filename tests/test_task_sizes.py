@@ -47,3 +47,9 @@ def test_the_report_of_a_reopened_warehouse_is_divided_by_the_size_of_the_sales(
     monkeypatch.setattr(session, "ROWS_PER_TASK", len(merged) // TASKS)
     assert_matches_sql(QUERIES[name](spark, odd_dir), crosscheck_sql(name), odd_dir)
     assert _fewest_tasks(written_plans[-1]) >= TASKS
+
+
+def test_orphans_are_found_without_a_join_and_divided_by_the_size_of_the_tables(spark, odd_dir, written_plans):
+    name = "orphan_key_report"
+    assert_matches_sql(QUERIES[name](spark, odd_dir), crosscheck_sql(name), odd_dir)
+    assert _fewest_tasks(written_plans[-1]) >= TASKS and "Join" not in written_plans[-1]
