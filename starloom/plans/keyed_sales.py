@@ -7,6 +7,7 @@ A line is joined to a range, and only then spelled out once for each key.
 - As many products as fit the broadcast limit, drawn by hash at each read, come to their lines. Only the lines of the
   others are shuffled to find their product.
 - A buyer or product with very many lines is split by adaptive execution, which the form of the joins always allows.
+- A task hashes its share of the ranges and streams its lines past them, so lines are never sorted or held.
 - Lines without a natural key are dealt over all tasks.
 - A member with very many keys has its range cut into pieces, and its lines go to the task of each piece.
 """
@@ -93,6 +94,6 @@ def _keyed_sql(
             FROM ({lines})
             {f"WHERE NOT {is_sent(referring)}" if broadcast else ""})
         {in_place if broadcast else ""}
-        SELECT _lines.* EXCEPT (_lane), {keys}
+        SELECT /*+ SHUFFLE_HASH(_pieces) */ _lines.* EXCEPT (_lane), {keys}
         FROM _lines
         LEFT JOIN _pieces ON {splittable_match_sql("member", referring)} AND _piece_lane = _lane"""

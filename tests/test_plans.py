@@ -135,3 +135,9 @@ def test_the_first_deliveries_after_a_full_load_write_the_sales_once(spark, ware
     merge_sales_deliveries(warehouse, raw(SALES_DELIVERIES))
     merged = warehouse.read("silver", SALES).drop(LOAD_TIME, "order_month")
     assert_matches_sql(merged, crosscheck_sql("merge_sales_orders"), odd_dir)
+
+
+def test_the_fact_view_never_sorts_its_lines(spark, warehouse):
+    gold.publish_star(warehouse)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert not re.search(r"Sort \[.*sls_", physical_plan(warehouse.read("gold", gold.FACT_SALES)))
