@@ -15,7 +15,7 @@ from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.ordering import with_dense_key, with_previous
 from starloom.operators.projection import union_all
 from starloom.reports.customers import purchases
-from starloom.session import task_count
+from starloom.session import small_tasks, task_count
 from starloom.sources.scratch import written
 
 # The popular products that stand by for a buyer with a long history are listed by several tasks, so many each.
@@ -28,7 +28,13 @@ def next_offers(sales: DataFrame, cutoff: date, offers: int = 10, neighbours: in
     """The best ``offers`` products that each buyer had not bought before ``cutoff``, or all that are left.
 
     Each product that a buyer owns votes for its strongest ``neighbours``. Popular products fill the remaining places.
+    The offers are computed now, by tasks that each hold a bounded share of the purchases and votes.
     """
+    with small_tasks(sales):
+        return written(_best_offers(sales, cutoff, offers, neighbours))
+
+
+def _best_offers(sales: DataFrame, cutoff: date, offers: int, neighbours: int) -> DataFrame:
     firsts = written(
         purchases(sales)
         .where(F.isnotnull("sls_prd_key") & (F.col("sls_order_dt") < date_literal(cutoff)))
@@ -40,7 +46,9 @@ def next_offers(sales: DataFrame, cutoff: date, offers: int = 10, neighbours: in
     history = lookup(firsts, catalogue, ["product_number"], "inner")
     owned = firsts.groupBy("customer_id").agg(F.count("*").alias("owned"))
 
-    votes = lookup(history, broadcast_if_small(_neighbours(history, neighbours)), ["product"], "inner")
+    # A purchase fans out into several votes, so a task takes fewer purchases than a file split holds.
+    spread = history.repartition(task_count(sales.sparkSession), "customer_id", "product")
+    votes = lookup(spread, broadcast_if_small(_neighbours(history, neighbours)), ["product"], "inner")
     candidates = [
         votes.selectExpr("customer_id", "neighbour AS product", "score"),
         _popular(owned, offers, catalogue.count()),

@@ -53,3 +53,8 @@ def test_orphans_are_found_without_a_join_and_divided_by_the_size_of_the_tables(
     name = "orphan_key_report"
     assert_matches_sql(QUERIES[name](spark, odd_dir), crosscheck_sql(name), odd_dir)
     assert _fewest_tasks(written_plans[-1]) >= TASKS and "Join" not in written_plans[-1]
+
+
+def test_votes_for_offers_are_divided_by_the_size_of_the_sales(spark, odd_dir, written_plans):
+    assert not QUERIES["product_recommendations"](spark, odd_dir).isEmpty()
+    assert "offer_rank" in written_plans[-1] and _fewest_tasks(written_plans[-1]) >= TASKS
