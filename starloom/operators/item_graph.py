@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import ROW_BYTES, broadcast_if_small, broadcast_within_limit, lookup
 from starloom.session import task_count
-from starloom.sources.scratch import checkpointed, written
+from starloom.sources.scratch import written
 
 
 def neighbour_counts(edges: DataFrame, wide: DataFrame) -> DataFrame:
@@ -17,11 +17,13 @@ def neighbour_counts(edges: DataFrame, wide: DataFrame) -> DataFrame:
     An item's widest basket, its *home*, counts by its size without being expanded. In its other wide baskets it meets
     whole :func:`_kinds` of items at once, so even several huge baskets give few pairs.
     """
-    kinds, at_home = _kinds(wide), wide.selectExpr("basket AS home", "item AS other_kind")
+    kinds, at_home = _kinds(wide), broadcast_if_small(wide.selectExpr("basket AS home", "item AS other_kind"))
     stand_ins = lookup(wide.drop("width"), kinds.where("item = kind"), ["item"], "inner")
     away = stand_ins.where("basket != home").select("basket", "kind", "home")
-    spread = away.repartition(task_count(wide.sparkSession), "kind", "basket")
-    met = lookup(spread, stand_ins.selectExpr("basket", "kind AS other_kind", "members"), ["basket"], "inner")
+    # The pairs of a kind arise in one task, which drops their repeats without shuffling them.
+    spread = away.repartition(task_count(wide.sparkSession), "kind")
+    partners = broadcast_if_small(stand_ins.selectExpr("basket", "kind AS other_kind", "members"))
+    met = lookup(spread, partners, ["basket"], "inner")
     met = written(lookup(met, at_home, ["home", "other_kind"], "anti").drop("basket", "home").distinct())
     reached = lookup(kinds, met.groupBy("kind").agg(F.sum("members").alias("further")), ["kind"])
 
@@ -49,22 +51,27 @@ def page_rank(edges: DataFrame, wide: DataFrame, iterations: int, damping: float
 
     The links of ``wide`` baskets are never built. Scores flow from the items into such a basket and back, and each item
     takes out what it put in itself. That is the same product of matrix and vector, at a cost linear in the basket.
+
+    The other links are stored by the item that they lead to, so a task adds up all that flows to an item, and an
+    iteration shuffles about one sum per item.
     """
     wide = wide.where("width > 1")
     weights = edges.drop("other").union(wide.selectExpr("item", "width - 1"))
-    strengths = broadcast_if_small(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
+    strengths = written(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
     direct = edges.union(wide.groupBy("item").count().selectExpr("item", "item", "-count"))
-    direct = written(lookup(direct, strengths, ["item"]).selectExpr("item", "other", "weight / strength AS share"))
-    members = written(lookup(wide.drop("width"), strengths, ["item"]))
+    direct = written(direct.hint("rebalance", "other").sortWithinPartitions("other", "item"))
+    members = written(wide.drop("width"))
     item_count, basket_count = strengths.count(), members.select("basket").distinct().count()
 
     start = 1 / max(item_count, 1)
     score = ((1 - damping) * start + damping * F.sum("flow")).alias("score")
-    scores = strengths.select("item", F.lit(start).alias("score"))
+    scores = strengths.withColumn("score", F.lit(start))
     for _ in range(iterations):
-        scores = broadcast_within_limit(scores, item_count * 2 * ROW_BYTES)
-        pools = lookup(members, scores, ["item"]).groupBy("basket").agg(F.expr("sum(score / strength) AS pool"))
+        shares = scores.selectExpr("item", "score / strength AS share")
+        shares = broadcast_within_limit(shares, item_count * (ROW_BYTES + 2 * 8))
+        pools = lookup(members, shares, ["item"]).groupBy("basket").agg(F.sum("share").alias("pool"))
         returned = lookup(members, broadcast_within_limit(pools, basket_count * 2 * ROW_BYTES), ["basket"])
-        flows = lookup(direct, scores, ["item"]).selectExpr("other AS item", "score * share AS flow")
-        scores = checkpointed(flows.union(returned.select("item", "pool")).groupBy("item").agg(score))
-    return scores
+        flows = lookup(direct, shares, ["item"]).selectExpr("other AS item", "share * weight AS flow")
+        flows = flows.union(returned.select("item", "pool")).unionByName(strengths, allowMissingColumns=True)
+        scores = written(flows.groupBy("item").agg(score, F.max("strength").alias("strength")))
+    return scores.select("item", "score")

@@ -7,6 +7,8 @@ from starloom.operators.baskets import Baskets, frequent_sets, narrow_edges
 from starloom.operators.item_graph import neighbour_counts, page_rank
 from starloom.operators.joins import lookup
 from starloom.operators.projection import union_all
+from starloom.session import small_tasks
+from starloom.sources.scratch import written
 
 
 def order_baskets(sales: DataFrame) -> Baskets:
@@ -53,5 +55,7 @@ def bundles(orders: Baskets, max_size: int = 4, min_orders: int = 5, one_order_i
 def centrality(orders: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The number of products that each product is bought with, and its weighted PageRank among them."""
     edges = narrow_edges(orders)
-    ranked = neighbour_counts(edges, orders.wide).join(page_rank(edges, orders.wide, iterations, damping), "item")
+    with small_tasks(edges, orders.wide):
+        neighbours = written(neighbour_counts(edges, orders.wide))
+    ranked = neighbours.join(page_rank(edges, orders.wide, iterations, damping), "item")
     return ranked.join(orders.items, "item").selectExpr("name AS product_number", "neighbours", "score")

@@ -1,5 +1,6 @@
 """Products bought together, against counting every pair and set."""
 
+import re
 from random import Random
 
 import pytest
@@ -67,3 +68,11 @@ def test_orders_of_the_whole_catalogue_are_never_expanded(spark, huge_orders, sm
     assert bag(baskets.pairs(orders).select("product_a", "product_b", "pair_orders")) == bag([("1", "2", 3)])
     ranked = baskets.centrality(orders, iterations=1)
     assert bag(ranked.groupBy("neighbours").count()) == bag([(products - 1, products)])
+
+
+def test_links_are_stored_by_their_target_and_pairs_of_wide_orders_are_not_shuffled(spark, orders, written_plans):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        baskets.centrality(orders, iterations=1)
+    (pairs,) = [plan for plan in written_plans if "REPARTITION_BY_NUM" in plan]
+    assert pairs.count("Exchange hashpartitioning") == 1
+    assert any(re.search(r"hashpartitioning\(other#\d+L, \d+\), REBALANCE", plan) for plan in written_plans)
