@@ -4,15 +4,14 @@ A *statement* is all lines of an order with one ``delivered_ts``. Its lines may
 batch needs to know is kept, already reduced, in the stream's keyed state, so no batch reads the history of the tables.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from starloom.operators.projection import with_computed
 from starloom.plans.cleansing import cleanse_sales
 from starloom.session import let_workers_import
 from starloom.sources.batches import UpsertTable
@@ -75,19 +74,15 @@ def _status(changed: DataFrame) -> DataFrame:
 def upsert_daily_revenue(warehouse: Warehouse, deliveries: DataFrame) -> UpsertTable:
     """Keep lines, orders and revenue per order date, counting only the latest statement of each order.
 
-    The state of an order is what that statement adds to each date. A batch takes back what its orders had added and
-    adds what they add now. It starts from the totals that the batch before it wrote, one row per date, so a replay
-    gives the same result. A day that has lost all its lines stays, with zeros.
+    The state of an order is what its statements add to each date, marked with the time of the batch that brought it.
+    A batch takes back what its orders had added and adds what they add now. It starts from the totals that the batch
+    before it wrote, one row per date, so a replay gives the same result. A day that has lost all its lines stays, with
+    zeros.
     """
     let_workers_import(warehouse.spark)
     figures = "unix_micros(delivered_ts) AS micros", "order_date", "1L AS lines", "zeroifnull(sls_sales) AS amount"
     lines = _order_lines(deliveries).selectExpr("order_number", *figures)
-    state = "micros bigint, dates array<struct<order_date: date, lines: bigint, amount: bigint>>"
-    movements = (
-        lines.mapInArrow(_summed_nearby, lines.schema)
-        .groupBy("order_number")
-        .applyInPandasWithState(_movements, _DAY_TOTALS, state, "update", GroupStateTimeout.NoTimeout)
-    )
+    movements = _movements(lines.mapInArrow(_summed_nearby, lines.schema))
     days = UpsertTable(warehouse, "gold", "daily_revenue", StructType.fromDDL(_DAY_TOTALS), ["order_date"])
 
     def apply(moved: DataFrame, batch_id: int) -> None:
@@ -106,18 +101,20 @@ def _summed_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
 
 
-def _movements(order: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, before = state.getOption or (None, [])
-    dates = {day: (lines, amount) for day, lines, amount in before}
-    for rows in arrived:
-        for micros, day, lines, amount in zip(rows["micros"], rows["order_date"], rows["lines"], rows["amount"]):
-            if latest is None or micros > latest:
-                latest, dates = micros, {}
-            if micros == latest:
-                lines_so_far, amount_so_far = dates.get(day, (0, 0))
-                dates[day] = lines_so_far + lines, amount_so_far + amount
-    after = [(day, *totals) for day, totals in dates.items()]
-    state.update((latest, after))
-    signed = [(-1, *totals) for totals in before] + [(1, *totals) for totals in after]
-    moved = [(day, sign * lines, sign, sign * amount) for sign, day, lines, amount in signed]
-    yield pd.DataFrame(moved, columns=["order_date", "line_count", "order_count", "revenue"])
+def _movements(sums: DataFrame) -> DataFrame:
+    """What each order of a batch takes from and adds to the totals of its dates."""
+    # In a stream this is the time of the batch, which a replay keeps.
+    batch = F.current_timestamp()
+    parts = F.collect_list(F.struct("batch", "micros", "order_date", "lines", "amount")).alias("parts")
+    orders = sums.withColumn("batch", batch).groupBy("order_number").agg(parts, F.max("micros").alias("latest"))
+    earlier = F.filter("parts", lambda part: part["batch"] != batch)
+    orders = with_computed(orders, earlier=earlier, latest_before=F.array_max(earlier["micros"]))
+    return orders.select(F.inline(F.concat(_totals("earlier", "latest_before", -1), _totals("parts", "latest", 1))))
+
+
+def _totals(parts: str, micros: str, sign: int) -> Column:
+    """The lines and amounts of the statement at ``micros``, and its order once for each date, all times ``sign``."""
+    stated, zero = F.filter(parts, lambda part: part["micros"] == F.col(micros)), F.lit(0)
+    sums = F.transform(stated, lambda part: F.struct(part.order_date, sign * part.lines, zero, sign * part.amount))
+    counts = F.transform(F.array_distinct(stated["order_date"]), lambda day: F.struct(day, zero, F.lit(sign), zero))
+    return F.concat(*(totals.cast(f"array<struct<{_DAY_TOTALS}>>") for totals in (sums, counts)))

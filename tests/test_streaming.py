@@ -13,7 +13,7 @@ from starloom.sources.batches import BatchLog
 from starloom.sources.inputs import stream_input
 from starloom.streaming import dimensions, lines, matches, orders
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, data_folder, land
+from tests.support import assert_matches_sql, data_folder, land, physical_plan
 
 # Each statement, with the job that must give its rows and the tables that the job reads as streams.
 JOBS = {
@@ -75,3 +75,10 @@ def test_a_batch_reads_no_more_stored_rows_after_a_long_history(spark, warehouse
     stored = job(warehouse, stream_input(spark, str(tmp_path), table, files_per_batch=1))
     monkeypatch.undo()
     assert max(rows_read, default=0) <= 1 and not stored.read().isEmpty()
+
+
+def test_daily_revenue_keeps_its_state_without_calling_python_for_each_order(spark, warehouse, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(orders, "for_each_update", lambda _, name, rows, apply: plans.append(physical_plan(rows)))
+    orders.upsert_daily_revenue(warehouse, stream_input(spark, odd_dir, SALES_DELIVERIES))
+    assert "StateStoreSave" in plans[0] and "InPandasWithState" not in plans[0]
